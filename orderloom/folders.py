@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,14 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self.file_system.create((self / name).hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self.file_system.open((self / name).hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder for intermediate tables, which every executor must be able to reach."""

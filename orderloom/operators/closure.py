@@ -30,13 +30,14 @@ def follow_references(
     """
     spark = rows.sparkSession
     starting = distinct_keys(keep_matching(rows.select(key), start, [key]), [key])
+    starting = starting.toDF("node").selectExpr("node", "0L AS distance")
     links = rows.select(F.col(key).alias("node"), F.col(points_to).alias("target"))
     links = links.where(F.col("node") != F.col("target"))
     links = keep_matching(links, rows.select(F.col(key).alias("target")), ["target"])
     reached, steps = run_together(
         spark,
         [
-            lambda: staging.write("reached-0", starting.toDF("node").selectExpr("*", "0L distance")),
+            lambda: staging.write("reached-0", starting),
             lambda: staging.write("steps", links.distinct()),
         ],
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import CharType, DataType, StringType, StructField, Struc
 
 from orderloom.functions.predicates import any_of, has_null, is_true
 from orderloom.functions.text import exceeds_width, fit_width, needs_trimming
+from orderloom.operators.reshape import aggregate_to_rows
 from orderloom.operators.skew import balanced_join
 
 NULL_KEY = "null_key"
@@ -56,8 +57,8 @@ class TableSpec:
         """The column's value as the table stores it, provided that it doesn't overflow."""
         kind = self.columns[name]
         if name in self.widths:
-            return fit_width(F.col(name), kind.length, isinstance(kind, CharType)).alias(name)
-        return F.col(name).cast(kind).alias(name)
+            return fit_width(F.col(name), kind.length, isinstance(kind, CharType))
+        return F.col(name).cast(kind)
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class Validation:
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert valid rows: dates lose their time, numbers are rounded, text is cut and padded."""
-    return rows.select(*(spec.stored(name) for name in spec.columns))
+    return rows.select(*(spec.stored(name).alias(name) for name in spec.columns))
 
 
 def validate(rows: DataFrame, spec: TableSpec) -> Validation:
@@ -156,5 +157,19 @@ def limit_report(rows: DataFrame, spec: TableSpec, columns: Sequence[str], label
             F.min(F.when(spec.overflows(name), F.col(label))).alias(f"first_{label}"),
         )
 
-    summaries = rows.agg(F.array(*map(summary, columns)).alias("summaries"))
-    return summaries.select(F.inline("summaries"))
+    return aggregate_to_rows(rows, map(summary, columns))
+
+
+def conversion_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per column: how many values can be stored, and how many of them change on the way."""
+
+    def summary(name: str) -> Column:
+        stored = F.when(~spec.overflows(name), spec.stored(name))
+        restored = stored.try_cast(rows.schema[name].dataType)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(stored).alias("stored_count"),
+            F.count_if(restored != F.col(name)).alias("changed_count"),
+        )
+
+    return aggregate_to_rows(rows, map(summary, spec.columns))

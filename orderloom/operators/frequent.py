@@ -56,11 +56,10 @@ def approx_frequent_values(
     partial = values.groupBy((F.spark_partition_id() % _MERGE_FAN_IN).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS n")
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_count"
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row for an empty table.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n")
     )
-    listed = merged.where("total_count > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {most}))", "total_count"
-    )
-    frequent = listed.where(F.col("count") >= (min_share - max_error) * F.col("total_count"))
+    listed = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "n")
+    frequent = listed.where(F.col("count") >= (min_share - max_error) * F.col("n"))
     return frequent.toDF(column, "approx_count", "total_count")

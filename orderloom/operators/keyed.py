@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from orderloom.functions.predicates import has_null
-from orderloom.operators.skew import balanced_join, is_small
+from orderloom.operators.sizes import is_small
+from orderloom.operators.skew import balanced_join
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import HotKeys, balanced_join, hot_keys
 
 
 def attach(
@@ -19,8 +19,35 @@ def attach(
 
     A null or unknown key gives nulls. A key that the lookup repeats gives one row per match:
     picking one silently would hide a fault that the destination's key check is there to catch.
-    ``like`` is passed on to ``balanced_join``.
+    Keys may be hot on either side. ``like`` is passed on to ``balanced_join``.
     """
-    renamed = lookup.select(key, *(F.col(old).alias(new) for old, new in attributes.items()))
-    joined = balanced_join(rows, renamed, [key], "left", like)
-    return joined.select(*rows.columns, *attributes.values())
+    renamed = lookup.select(key, *attributes).toDF(key, *attributes.values())
+    columns = [*rows.columns, *attributes.values()]
+    crowding = hot_keys(renamed, [key])
+    if crowding:
+        return _join_crowded(rows, renamed, crowding, like).select(*columns)
+    return balanced_join(rows, renamed, [key], "left", like).select(*columns)
+
+
+def prefixed(prefix: str, *columns: str) -> dict[str, str]:
+    """Attributes for ``attach`` that keep their names after a prefix, which may be empty."""
+    return {column: prefix + column for column in columns}
+
+
+def _join_crowded(
+    rows: DataFrame, lookup: DataFrame, crowding: HotKeys, like: DataFrame | None
+) -> DataFrame:
+    """A left join that splits the lookup's hot keys, which adaptive execution cannot do.
+
+    A row whose key is among them visits every part. It is sure to match in at least one, so its
+    visits to empty parts can be dropped.
+    """
+    key = list(crowding.key)
+    # One row per hot key, so never more than MAX_HOT_KEYS.
+    crowded = lookup.where(crowding.is_hot).selectExpr(*key, "true AS _crowded").distinct()
+    visits = rows.join(F.broadcast(crowded), key, "left")
+    visits = visits.withColumn("_part", crowding.every_part(F.col("_crowded")))
+    parts = lookup.withColumns({"_part": crowding.own_part(lookup), "_found": F.lit(True)})
+    like = (rows if like is None else like).select(*key, crowding.every_part().alias("_part"))
+    joined = balanced_join(visits, parts, [*key, "_part"], "left", like)
+    return joined.where("_crowded IS NULL OR _found")

@@ -18,8 +18,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     as_text = F.array(*(F.col(name).cast(StringType()) for name in rows.columns))
     cells = rows.select(F.posexplode(as_text).alias("position", "value"))
     counted = cells.groupBy("position", "value").agg(F.count("*").alias("n"))
-    placeholders = [(position, 0) for position in range(len(rows.columns))]
-    counted = stack([counted, inline_table(rows.sparkSession, placeholders, "position int, n long")])
+    zeros = [(position, 0) for position in range(len(rows.columns))]
+    counted = stack([counted, inline_table(rows.sparkSession, zeros, "position int, n long")])
 
     value, position = F.col("value"), F.col("position")
     is_text = position.isin([i for i, f in enumerate(rows.schema) if f.dataType == StringType()])

@@ -16,9 +16,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, DataType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, StructType
 
-from orderloom.operators.skew import fingerprint, hot_keys, salt_count
+from orderloom.operators.skew import HotKeys, hot_keys
 
 log = logging.getLogger(__name__)
 
@@ -101,19 +101,17 @@ def reduce_groups(
     hot = hot_keys(pairs, ["group"])
     if not hot:
         return reduce_ordinary(pairs).toDF(group, result)
-    is_hot = fingerprint(pairs, ["group"]).isin(hot)
-    reduced = _reduce_hot(pairs.where(is_hot), reducer, result_type)
-    return reduce_ordinary(pairs.where(~is_hot)).union(reduced).toDF(group, result)
+    reduced = _reduce_hot(hot, reducer, result_type)
+    return reduce_ordinary(pairs.where(~hot.is_hot)).union(reduced).toDF(group, result)
 
 
-def _reduce_hot(pairs: DataFrame, reducer: Reducer, result_type: DataType) -> DataFrame:
-    counted = pairs.groupBy("group", "value").count()
+def _reduce_hot(hot: HotKeys, reducer: Reducer, result_type: DataType) -> DataFrame:
+    counted = hot.rows.where(hot.is_hot).groupBy("group", "value").count()
     if reducer.merge is None:
-        log.warning("the reducer cannot merge, so one task streams each hot group's distinct values")
+        log.warning("the reducer cannot merge, so one task streams a hot group's distinct values")
         return _apply(counted.repartition("group"), ["group"], reducer.reduce, result_type)
-    parts = counted.withColumn("part", F.pmod(F.hash("value"), F.lit(salt_count(pairs))))
     states = _apply(
-        parts.repartition("group", "part"),
+        counted.withColumn("part", hot.part_by("value")).repartition("group", "part"),
         ["group", "part"],
         lambda values: pickle.dumps(reducer.partial(values)),
         BinaryType(),
@@ -130,7 +128,7 @@ def _apply(
     counted: DataFrame, key: list[str], rule: Callable[[GroupValues], Any], result_type: DataType
 ) -> DataFrame:
     """Run the rule on each key of ``counted``, whose partitions must hold whole keys."""
-    schema = StructType([*(counted.schema[name] for name in key), StructField("value", result_type)])
+    schema = StructType([counted.schema[name] for name in key]).add("value", result_type)
     arrow_schema, width = to_arrow_schema(schema), len(key)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,9 @@
-"""Stack tables, so that a report over several of them needs one aggregation rather than many."""
+"""Reshape tables, so that a report over several tables or columns needs a single aggregation."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,8 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``stack`` with each table's name in a new first column."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def aggregate_to_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """Compute structs of aggregates over the whole table in one pass, and make a row of each."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -4,30 +4,71 @@ Hot keys are found in a sample of the key columns. They only decide how rows are
 tasks, so a key that is missed or taken for hot by mistake never changes a result.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType
+
+from orderloom.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 20
 MIN_SAMPLE_ROWS = 20_000
 SAMPLE_ROWS_PER_PARTITION = 100
 ASSUMED_BYTES_PER_ROW = 16
-SALTS_PER_PARTITION = 16
+
+# Parts are hashed to partitions, so they must be several times smaller to fill them evenly.
+PARTS_PER_PARTITION = 32
 
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot keys of a table: by fingerprint, into how many ``parts`` each is to be split."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    parts: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.parts)
+
+    @cached_property
+    def is_hot(self) -> Column:
+        return fingerprint(self.rows, self.key).isin(list(self.parts))
+
+    @cached_property
+    def part_count(self) -> Column:
+        """The number of parts of the row's key; 1 unless it is hot."""
+        table = F.expr(f"map({', '.join(f'{k}L, {n}' for k, n in self.parts.items())})")
+        return F.when(self.is_hot, table[fingerprint(self.rows, self.key)]).otherwise(1)
 
+    def part_by(self, *columns: Column | str) -> Column:
+        """The part that the row falls into by a hash of the columns; 0 unless its key is hot."""
+        return F.when(self.is_hot, F.pmod(F.hash(*columns), self.part_count)).otherwise(0)
 
-def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is split; enough to reach all partitions evenly."""
-    return SALTS_PER_PARTITION * _settings(rows).numShufflePartitions()
+    def own_part(self, rows: DataFrame) -> Column:
+        """A part for each row, by its input partition and its first column outside the key.
+
+        That separates even exact copies, and leaves all other columns free to be pruned. Unlike a
+        random number it comes out the same when a lost task is run again, in any row order.
+        """
+        simple = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+        return self.part_by(F.spark_partition_id(), *[n for n in simple if n not in self.key][:1])
+
+    def every_part(self, wanted: Column | None = None) -> Column:
+        """A generator that copies the row to each part of its key, if ``wanted`` holds for it."""
+        last = self.part_count - 1
+        last = last if wanted is None else F.when(wanted, last).otherwise(0)
+        return F.explode(F.sequence(F.lit(0), last))
 
 
 def fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
@@ -35,23 +76,26 @@ def fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(key, _key_types(rows, key))))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Fingerprints of the heaviest keys that would each fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The heaviest of the keys that would each fill half a shuffle partition or more.
 
-    A small table has none, since one task can take all of it.
+    A small table has none and is not even sampled, since one task can take all of it.
     """
     if is_small(rows):
-        return []
-    partitions = _settings(rows).numShufflePartitions()
+        return HotKeys(rows, key, {})
+    partitions, size = shuffle_partitions(rows), estimated_bytes(rows)
     wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
-    size = _estimated_bytes(rows)
-    known = 0 < size < _settings(rows).defaultSizeInBytes()
-    fraction = min(1.0, wanted * ASSUMED_BYTES_PER_ROW / size) if known else 1.0
+    fraction = min(1.0, wanted * ASSUMED_BYTES_PER_ROW / size) if size else 1.0
     seen, counts = _heaviest(rows, key, fraction)
-    if fraction < 1 and seen < wanted / 10:
-        # Filters and joins inflate the size estimate, which left the sample too thin.
+    if fraction < 1 and seen < min(wanted / 2, 2 * partitions * MIN_HOT_ROWS):
+        # The size estimate ignores filters, which left the sample too thin to show a hot key.
         seen, counts = _heaviest(rows, key, min(1.0, fraction * wanted / seen) if seen else 1.0)
-    return [value for value, count in counts if count > 1 and 2 * partitions * count >= seen]
+    parts = {
+        value: min(count, math.ceil(PARTS_PER_PARTITION * partitions * count / seen))
+        for value, count in counts.items()
+        if count >= max(MIN_HOT_ROWS, seen / (2 * partitions))
+    }
+    return HotKeys(rows, key, parts)
 
 
 def balanced_join(
@@ -61,11 +105,11 @@ def balanced_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join in which no key of ``rows``, null included, lands in a single task.
+    """Equi-join in which no hot key of ``rows``, null included, lands in a single task.
 
-    Spark broadcasts ``other`` if it is small. Otherwise the rows of hot keys are spread by a hash
-    of their content, which a retried task reproduces, and only their partners are copied to each
-    part. Adaptive execution splits what skew remains, such as exact copies of one row.
+    Spark broadcasts ``other`` if it is small. Otherwise each hot key's rows are salted, and only
+    their partners are copied to every salt. Keys beyond the heaviest ``MAX_HOT_KEYS``, and those
+    of a stream, which cannot be sampled, are left to the skew handling of adaptive execution.
 
     ``like`` is a table with similarly distributed key columns that is sampled instead of
     ``rows``. Give one whenever ``rows`` is costly to compute.
@@ -75,16 +119,11 @@ def balanced_join(
     key = list(key)
     sampled = rows if like is None else like
     saltable = not sampled.isStreaming and _key_types(rows, key) == _key_types(other, key)
-    hot = hot_keys(sampled, key) if saltable and not is_small(other) else []
+    hot = saltable and not is_small(other) and hot_keys(sampled, key)
     if not hot:
         return rows.join(other, key, how)
-
-    salts = salt_count(rows)
-    is_hot = fingerprint(rows, key).isin(hot)
-    spread = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, spread)
-    return salted.join(other.withColumn(_SALT, copies), [*key, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(_SALT, hot.own_part(rows))
+    return salted.join(other.withColumn(_SALT, hot.every_part()), [*key, _SALT], how).drop(_SALT)
 
 
 def cluster_unless_hot(
@@ -98,24 +137,14 @@ def cluster_unless_hot(
     return rows if hot_keys(rows if like is None else like, key) else rows.repartition(*key)
 
 
-def _heaviest(
-    rows: DataFrame, key: Sequence[str], fraction: float
-) -> tuple[int, list[tuple[int, int]]]:
-    """The size of a sample, and its most frequent fingerprints with their counts."""
+def _heaviest(rows: DataFrame, key: Sequence[str], fraction: float) -> tuple[int, dict[int, int]]:
+    """The size of a sample, and the counts of its most frequent fingerprints."""
     sample = rows.select(*key).sample(fraction=fraction, seed=0)
     counts = sample.select(fingerprint(rows, key).alias("value")).rollup("value").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "value").limit(MAX_HOT_KEYS + 1).collect())
-    return heaviest.pop(None, 0), list(heaviest.items())
+    return heaviest.pop(None, 0), heaviest
 
 
 def _key_types(rows: DataFrame, key: Sequence[str]) -> list[DataType]:
     kinds = (rows.schema[name].dataType for name in key)
     return [LongType() if isinstance(kind, IntegralType) else kind for kind in kinds]
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jconf

@@ -78,7 +78,7 @@ def refresh_diff(
     """
     orders, lines = orders_and_lines(open_sources(spark, sources), cutoff)
     seen = recorded_before(earlier_run)
-    costed = lines.select("orderid", "productid", discounted_cost().alias("cost"), seen.alias("old"))
+    costed = lines.withColumns({"cost": discounted_cost(), "old": seen})
     tallies = (
         cluster_unless_hot(costed, ["orderid"])
         .groupBy("orderid", "productid")

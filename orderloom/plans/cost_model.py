@@ -70,7 +70,8 @@ def cost_examples(tables: OrderSources, cutoff: Moment) -> DataFrame:
     orders, lines = orders_and_lines(tables, cutoff)
     features = order_features(lines).where("totalcost > 0")
     featured = orders.join(features.withColumnRenamed("topproductid", "productid"), "orderid")
-    products = tables.read(PRODUCTS).groupBy("productid").agg(F.min("categoryid").alias("categoryid"))
+    one_category = F.min("categoryid").alias("categoryid")
+    products = tables.read(PRODUCTS).groupBy("productid").agg(one_category)
     described = balanced_join(featured, products, ["productid"], "left", like=lines)
     return described.select("orderid", "orderdate", "totalcost", *PREDICTORS)
 
@@ -84,7 +85,7 @@ def fit_cost_model(training: DataFrame, staging: Staging) -> CostModel | None:
     if count == 0:
         return None
     training = training.withColumn("deviation", log_cost - mean)
-    values = training.select(F.explode(F.array(*map(_level, PREDICTORS))).alias("level"), "deviation")
+    values = training.withColumn("level", F.explode(F.array(*map(_level, PREDICTORS))))
     levels = staging.write(
         "Levels",
         values.groupBy("level").agg(F.count("*").alias("n"), F.sum("deviation").alias("summed")),
@@ -96,7 +97,8 @@ def fit_cost_model(training: DataFrame, staging: Staging) -> CostModel | None:
     fitted = LinearRegression(
         labelCol="deviation", regParam=RIDGE, standardization=False, solver="normal"
     ).fit(vectors)
-    return CostModel(levels, mean + fitted.intercept, tuple(map(float, fitted.coefficients)), median)
+    weights = tuple(map(float, fitted.coefficients))
+    return CostModel(levels, mean + fitted.intercept, weights, median)
 
 
 def order_cost_model(
@@ -116,8 +118,8 @@ def order_cost_model(
     if model is None:
         log.warning("no orders to train on before %s", train_until)
         return examples.limit(0).selectExpr("orderid", "totalcost", "0D AS predicted_cost")
-    predicted = model.predict(examples.where(later)).select("orderid", "totalcost", "predicted_cost")
-    predicted = staging.write("Predictions", predicted)
+    predicted = model.predict(examples.where(later))
+    predicted = staging.write("Predictions", predicted.drop("orderdate", *PREDICTORS))
     log.info(
         "mean absolute log error on %d later orders: model %s, training median %s",
         *model.errors(predicted).first(),

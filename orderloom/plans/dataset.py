@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DateType, LongType, TimestampNTZType, VarcharType
 
-from orderloom.folders import Folder, new_scratch_path
+from orderloom.folders import new_scratch_path
 from orderloom.functions.dates import Moment
 from orderloom.functions.money import EXACT_TOTAL, WHOLE_TOTAL, discounted_cost
 from orderloom.functions.predicates import is_true
 from orderloom.operators.cascade import extract_related
 from orderloom.operators.constraints import TableSpec
-from orderloom.operators.lookup import attach
-from orderloom.operators.skew import balanced_join, is_small
+from orderloom.operators.lookup import attach, prefixed
+from orderloom.operators.sizes import is_small
+from orderloom.operators.skew import balanced_join
 from orderloom.plans.extracts import Stage, open_staging, refresh_entities
 from orderloom.plans.order_features import (
     CHOSEN_FEATURES_SQL,
@@ -32,7 +33,6 @@ from orderloom.plans.tables import (
     DEFAULT_CUTOFF,
     EMPLOYEES,
     ORDERS,
-    PRODUCTS,
     RECENT_ORDERS_SQL,
     SHIPPERS,
     OrderSources,
@@ -40,6 +40,7 @@ from orderloom.plans.tables import (
     id_column,
     open_sources,
 )
+from orderloom.sinks.parquet_table import LoadFolders
 from orderloom.sinks.staging import Staging
 from orderloom.sources.base import Source
 from orderloom.sources.inline import inline_table
@@ -67,6 +68,9 @@ DESTINATION = TableSpec(
 # The same columns as built, before a load drops times of day and fractions.
 BUILT = DESTINATION.with_types(orderdate=TimestampNTZType(), totalcost=EXACT_TOTAL)
 
+# The tables of those who take part in an order, as ``with_parties`` expects them.
+PARTIES = (SHIPPERS, CUSTOMERS, EMPLOYEES)
+
 # The columns that need no lines.
 ENRICHED_COLUMNS = [n for n in BUILT.columns if not n.startswith(("totalcost", "topproduct"))]
 
@@ -81,8 +85,7 @@ class Lookups(NamedTuple):
 
 
 def whole_lookups(tables: OrderSources) -> Lookups:
-    parties = (tables.read(table) for table in (SHIPPERS, CUSTOMERS, EMPLOYEES))
-    return Lookups(*parties, product_lookup(tables).read())
+    return Lookups(*map(tables.read, PARTIES), product_lookup(tables).read())
 
 
 @contextmanager
@@ -90,15 +93,14 @@ def lookups_for(tables: OrderSources, orders: DataFrame, lines: DataFrame) -> It
     """The lookups for a batch of orders: small ones whole, others narrowed to the ids in use."""
     with ExitStack() as scratch_tables:
 
-        def narrowed(table: str, referring: DataFrame, source: Source | None = None) -> DataFrame:
-            whole = tables.read(table)
+        def narrowed(source: Source, referring: DataFrame, key: str) -> DataFrame:
+            whole = source.read()
             if is_small(whole):
-                return whole if source is None else source.read()
-            matching = (source or tables[table]).matching(referring, [id_column(table)])
-            return scratch_tables.enter_context(matching)
+                return whole
+            return scratch_tables.enter_context(source.matching(referring, [key]))
 
-        parties = (narrowed(table, orders) for table in (SHIPPERS, CUSTOMERS, EMPLOYEES))
-        yield Lookups(*parties, narrowed(PRODUCTS, lines, product_lookup(tables)))
+        parties = (narrowed(tables[table], orders, id_column(table)) for table in PARTIES)
+        yield Lookups(*parties, narrowed(product_lookup(tables), lines, "productid"))
 
 
 def with_parties(
@@ -111,9 +113,9 @@ def with_parties(
     """Add the attributes of each order's shipper, customer and employee."""
     like = orders if like is None else like
     for lookup, key, attributes in (
-        (shippers, "shipperid", _prefixed("shipper", "phone")),
-        (employees, "empid", _prefixed("emp", "firstname", "birthdate", "hiredate")),
-        (customers, "custid", _prefixed("cust", "companyname", "contactname", "city")),
+        (shippers, "shipperid", prefixed("shipper", "phone")),
+        (employees, "empid", prefixed("emp", "firstname", "birthdate", "hiredate")),
+        (customers, "custid", prefixed("cust", "companyname", "contactname", "city")),
     ):
         orders = attach(orders, lookup, key, attributes, like)
     return orders
@@ -122,7 +124,7 @@ def with_parties(
 def with_top_product(featured: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Replace ``topproductid`` by that product's attributes; ``lines`` show which are hot."""
     keyed = featured.withColumnRenamed("topproductid", "productid")
-    attributes = _prefixed("topproduct", "categoryname", "suppliercontactname")
+    attributes = prefixed("topproduct", "categoryname", "suppliercontactname")
     return attach(keyed, products, "productid", attributes, like=lines).drop("productid")
 
 
@@ -147,6 +149,15 @@ def order_dataset(
     return assemble(orders, order_features(lines), whole_lookups(tables), lines)
 
 
+def enrich_orders(
+    spark: SparkSession, sources: Sources, cutoff: Moment | None = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Recent orders with their shipper, customer and employee, even while they have no lines."""
+    tables = open_sources(spark, sources)
+    enriched = with_parties(tables.orders_from(cutoff), *map(tables.read, PARTIES))
+    return enriched.select(*ENRICHED_COLUMNS)
+
+
 def stage_dataset(staging: Staging) -> DataFrame:
     """Build the dataset from the six staged extracts and stage it."""
     lookups = (Stage.SHIPPERS, Stage.CUSTOMERS, Stage.EMPLOYEES, Stage.PRODUCTS)
@@ -182,7 +193,7 @@ def order_line_dataset(
         balanced_join(costed, featured, ["orderid"]),
         product_lookup(tables).read(),
         "productid",
-        _prefixed("", "categoryname", "suppliercontactname"),
+        prefixed("", "categoryname", "suppliercontactname"),
         like=lines,
     )
     rows = described.select(
@@ -190,7 +201,8 @@ def order_line_dataset(
         *("suppliercontactname", "cost", "totalcost"),
         is_true(F.col("productid") == F.col("topproductid")).alias("is_top_product"),
     )
-    return Folder(spark, path or new_scratch_path(spark, "order-lines")).write(rows)
+    path = path or new_scratch_path(spark, "order-lines")
+    return LoadFolders(spark, path, rows.schema).replace(rows)
 
 
 def inline_values_lookup(
@@ -204,11 +216,7 @@ def inline_values_lookup(
     key, *attributes = labels.columns
     orders = open_sources(spark, sources).read(ORDERS).select("orderid", "shipperid")
     labels = labels.withColumnRenamed(key, "shipperid")
-    return attach(orders, labels, "shipperid", _prefixed("", *attributes))
-
-
-def _prefixed(prefix: str, *columns: str) -> dict[str, str]:
-    return {column: prefix + column for column in columns}
+    return attach(orders, labels, "shipperid", prefixed("", *attributes))
 
 
 _PARTY_COLUMNS_SQL = """

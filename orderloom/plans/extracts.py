@@ -6,6 +6,7 @@ uses the earlier extracts that it finds there, and replaces its own.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ from orderloom.plans.tables import (
 from orderloom.sinks.staging import Staging
 
 
-class Stage:
+class Stage(StrEnum):
     """Names of the tables that a refresh stages."""
 
     ORDERS = "Orders"

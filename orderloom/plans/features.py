@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import Moment, day_of
 from orderloom.functions.frequency import most_frequent
 from orderloom.functions.money import or_zero, total
-from orderloom.operators.lookup import attach
+from orderloom.operators.lookup import attach, prefixed
 from orderloom.operators.skew import balanced_join
 from orderloom.plans.order_features import (
     ORDER_TOTAL_COST_SQL,
@@ -47,8 +47,9 @@ def customer_features(
         F.max(day_of("orderdate")).alias("last_orderdate"),
     )
     figures = activity.join(purchases, "custid")
-    names = {"companyname": "companyname", "city": "city"}
-    described = attach(figures, tables.read(CUSTOMERS), "custid", names, like=tables.read(CUSTOMERS))
+    names = prefixed("", "companyname", "city")
+    buyers = orders.select("custid").distinct()
+    described = attach(figures, tables.read(CUSTOMERS), "custid", names, like=buyers)
     return described.select("custid", *names, *figures.columns[1:])
 
 

@@ -11,7 +11,7 @@ from orderloom.plans.dataset import DESTINATION, WHOLE_HISTORY_DATASET_SQL, orde
 from orderloom.plans.refresh import STORED_COLUMNS_SQL, TOO_WIDE_SQL, open_destination
 from orderloom.plans.tables import Sources, open_sources
 from orderloom.sinks.destination import Destination
-from orderloom.sinks.parquet_table import ParquetTable
+from orderloom.sinks.parquet_table import LoadFolders
 from orderloom.sinks.staging import scratch_staging
 
 # Quarantined rows keep their text whole, whatever its width.
@@ -33,7 +33,7 @@ def history_load_with_quarantine(
     tables.check_columns()
     destination = open_destination(spark, destination)
     quarantine_path = quarantine_path or new_scratch_path(spark, "quarantine")
-    quarantine = ParquetTable(spark, quarantine_path, QUARANTINE)
+    quarantine = LoadFolders(spark, quarantine_path, QUARANTINE.schema)
     with scratch_staging(spark) as staging:
         built = staging.write("History", order_dataset(spark, tables, cutoff=None))
         judged = with_rejection_reason(built, destination.spec)

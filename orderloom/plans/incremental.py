@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import pairwise
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from orderloom.folders import new_scratch_path
 from orderloom.functions.dates import Moment, parse_moment
+from orderloom.operators.reshape import stack
 from orderloom.plans.dataset import BUILT, ORDER_DATASET_SQL, assemble, lookups_for, order_dataset
 from orderloom.plans.extracts import Stage
 from orderloom.plans.order_features import order_features
@@ -29,39 +30,62 @@ from orderloom.sinks.staging import scratch_staging
 
 log = logging.getLogger(__name__)
 
+_STORED = BUILT.with_types(last_batch=IntegerType())
 
-def incremental_table(spark: SparkSession, path: str) -> BatchTable:
-    """The stored dataset: the built columns, and the batch that last rebuilt each order."""
-    return BatchTable(spark, path, BUILT.with_types(last_batch=IntegerType()).schema, BUILT.key)
 
+class IncrementalDataset:
+    """The order dataset, with the number of the batch that last rebuilt each order.
 
-def catch_up(
-    tables: OrderSources,
-    stored: BatchTable,
-    batch_ends: Sequence[Moment | None],
-    cutoff: Moment | None = DEFAULT_CUTOFF,
-) -> list[int]:
-    """Apply the batches that ``stored`` doesn't have yet, and return their numbers.
-
-    Batch n holds the orders and lines recorded from ``batch_ends[n - 1]`` until just before
-    ``batch_ends[n]``. Later calls may add ends but must keep the earlier ones. A last end of None
-    takes all remaining rows, and closes the table to further batches.
+    A batch holds the orders and lines recorded since the end of the batch before it. The sources
+    must only ever gain rows, and none with a ``recordedat`` before an end that has been applied.
     """
-    dated = [parse_moment(end) for end in batch_ends if end is not None]
-    if None in batch_ends[:-1] or any(first >= second for first, second in pairwise(dated)):
-        raise ValueError("batch ends must ascend, and only the last may be open")
-    finished = stored.last_batch()
-    pending = list(range(0 if finished is None else finished + 1, len(batch_ends)))
-    if pending:
+
+    def __init__(self, tables: OrderSources, path: str, cutoff: Moment | None = DEFAULT_CUTOFF):
         tables.check_columns(also=["recordedat"])
-    for number in pending:
-        arrived = tables.as_of(batch_ends[number])
-        if number == 0:
-            _commit(stored, 0, order_dataset(tables.spark, arrived, cutoff))
-        else:
-            _merge(arrived, stored, number, batch_ends[number - 1], cutoff)
-        log.info("finished batch %d", number)
-    return pending
+        self._tables = tables
+        self._cutoff = cutoff
+        self.stored = BatchTable(tables.spark, path, _STORED.schema, _STORED.key)
+
+    def read(self) -> DataFrame:
+        return self.stored.read()
+
+    def current_until(self) -> datetime | None:
+        """The end of the last finished batch: all rows recorded before it have been merged."""
+        last = self.stored.last_batch()
+        return None if last is None else parse_moment(self.stored.note(last))
+
+    def advance(self, until: Moment | None = None) -> int | None:
+        """Merge the rows recorded before ``until``, by default all, and return the batch number.
+
+        If they are merged already, nothing changes and the result is None.
+        """
+        start = self.current_until()
+        end = self._after_newest_row(start) if until is None else parse_moment(until)
+        if end is None or (start is not None and end <= start):
+            return None
+        arrived = self._tables.as_of(end)
+        if start is None:
+            return self._commit(order_dataset(arrived.spark, arrived, self._cutoff), end)
+
+        recent = arrived[ORDERS].where(dated_from(self._cutoff))
+        with scratch_staging(arrived.spark) as staging:
+            with recent.matching(_recorded_since(arrived, start), ["orderid"]) as touched:
+                orders = staging.write(Stage.ORDERS, touched.select(*core_columns(ORDERS)))
+            with arrived[LINES].matching(orders, ["orderid"]) as theirs:
+                lines = staging.write(Stage.LINES, theirs.select(*core_columns(LINES)))
+            with lookups_for(arrived, orders, lines) as lookups:
+                return self._commit(assemble(orders, order_features(lines), lookups, lines), end)
+
+    def _after_newest_row(self, start: datetime | None) -> datetime | None:
+        newest = _recorded_since(self._tables, start).agg(F.max("recordedat")).first()[0]
+        return newest and newest + timedelta(microseconds=1)
+
+    def _commit(self, rows: DataFrame, end: datetime) -> int:
+        last = self.stored.last_batch()
+        number = 0 if last is None else last + 1
+        self.stored.commit(number, rows.withColumn("last_batch", F.lit(number)), end.isoformat())
+        log.info("merged batch %d, of the rows recorded before %s", number, end)
+        return number
 
 
 def incremental_refresh_upsert(
@@ -71,32 +95,21 @@ def incremental_refresh_upsert(
     cutoff: Moment = DEFAULT_CUTOFF,
     path: str | None = None,
 ) -> DataFrame:
-    """Bring the dataset at ``path`` up to the last batch, and return its rows."""
-    stored = incremental_table(spark, path or new_scratch_path(spark, "incremental"))
-    catch_up(open_sources(spark, sources), stored, batch_ends, cutoff)
-    return stored.read()
-
-
-def _merge(
-    arrived: OrderSources, stored: BatchTable, number: int, start: Moment, cutoff: Moment | None
-) -> None:
-    """Rebuild, from all that has arrived, the orders with a row recorded since ``start``."""
-    new_orders, new_lines = (
-        arrived[table].where(~recorded_before(start)).read().select("orderid")
+    """Advance the dataset at ``path`` to each of the ends in turn, and return its rows."""
+    path = path or new_scratch_path(spark, "incremental")
+    dataset = IncrementalDataset(open_sources(spark, sources), path, cutoff)
+    for end in batch_ends:
+        dataset.advance(end)
+    return dataset.read()
+
+
+def _recorded_since(tables: OrderSources, start: Moment | None) -> DataFrame:
+    """``orderid`` and ``recordedat`` of the orders and lines recorded from ``start`` on."""
+    is_new = F.lit(True) if start is None else ~recorded_before(start)
+    return stack(
+        tables[table].where(is_new).read().select("orderid", "recordedat")
         for table in (ORDERS, LINES)
     )
-    recent = arrived[ORDERS].where(dated_from(cutoff))
-    with scratch_staging(arrived.spark) as staging:
-        with recent.matching(new_orders.union(new_lines), ["orderid"]) as touched:
-            orders = staging.write(Stage.ORDERS, touched.select(*core_columns(ORDERS)))
-        with arrived[LINES].matching(orders, ["orderid"]) as theirs:
-            lines = staging.write(Stage.LINES, theirs.select(*core_columns(LINES)))
-        with lookups_for(arrived, orders, lines) as lookups:
-            _commit(stored, number, assemble(orders, order_features(lines), lookups, lines))
-
-
-def _commit(stored: BatchTable, number: int, rows: DataFrame) -> None:
-    stored.commit(number, rows.withColumn("last_batch", F.lit(number)))
 
 
 INCREMENTAL_REFRESH_UPSERT_SQL = f"""

@@ -7,7 +7,7 @@ from orderloom.functions.dates import Moment
 from orderloom.functions.sketches import approx_distinct
 from orderloom.operators.bloom import KeySummary
 from orderloom.operators.frequent import heaviest_values
-from orderloom.operators.reshape import stack, stack_labelled
+from orderloom.operators.reshape import aggregate_to_rows, stack, stack_labelled
 from orderloom.operators.skew import balanced_join
 from orderloom.plans.order_features import orders_and_lines
 from orderloom.plans.tables import (
@@ -68,7 +68,7 @@ def approx_key_counts(
             )
             for name in names
         )
-        return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+        return aggregate_to_rows(rows, figures)
 
     orders, lines = _recent(open_sources(spark, sources), cutoff)
     return estimates(orders, _ORDER_KEYS).union(estimates(lines, ["productid"]))
@@ -102,8 +102,8 @@ def extract_selectivity(
         )
         for number, (name, table) in enumerate(_SENT_TO.items())
     )
-    placeholders = [(number, 0, 0) for number in range(len(_SENT_TO))]
-    mentions = stack([sent, *held, inline_table(spark, placeholders, "list int, sent int, held int")])
+    zeros = [(number, 0, 0) for number in range(len(_SENT_TO))]
+    mentions = stack([sent, *held, inline_table(spark, zeros, "list int, sent int, held int")])
     per_key = mentions.groupBy("list", "key_value").agg(
         F.max("sent").alias("sent"), F.sum("held").alias("held")
     )
@@ -121,7 +121,7 @@ def join_key_skew(spark: SparkSession, sources: Sources, top: int = 20) -> DataF
     """The ``top`` heaviest values of each key that the refresh joins on, over the whole tables."""
     tables = open_sources(spark, sources)
     scans = {table: tables.read(table) for table in (ORDERS, LINES)}
-    heaviest = {name: heaviest_values(scans[table], name, top) for name, table in _REPEATS_IN.items()}
+    heaviest = {key: heaviest_values(scans[table], key, top) for key, table in _REPEATS_IN.items()}
     by_weight = Window.partitionBy("key_name").orderBy(F.desc("row_count"), "key_value")
     return stack_labelled("key_name", heaviest).select(
         "key_name",

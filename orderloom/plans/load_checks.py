@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType
 
 from orderloom.functions.dates import Moment
-from orderloom.operators.constraints import key_violations, limit_report
+from orderloom.operators.constraints import conversion_report, key_violations, limit_report
 from orderloom.operators.profile import profile_columns
 from orderloom.operators.reshape import stack_labelled
 from orderloom.plans.dataset import (
@@ -13,6 +13,7 @@ from orderloom.plans.dataset import (
     WHOLE_HISTORY_DATASET_SQL,
     order_dataset,
 )
+from orderloom.plans.refresh import STORED_COLUMNS_SQL
 from orderloom.plans.tables import DEFAULT_CUTOFF, LINES, Sources, open_sources
 
 
@@ -41,6 +42,16 @@ def check_primary_key(
     return report.select("table_name", "orderid", "productid", "violation", "row_count")
 
 
+def load_conversions(
+    spark: SparkSession, sources: Sources, cutoff: Moment | None = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per column, how many values a load changes silently: by date, rounding, cutting or padding.
+
+    Those are the values that will not compare equal between destination and sources.
+    """
+    return conversion_report(order_dataset(spark, sources, cutoff), DESTINATION)
+
+
 def dataset_column_profile(
     spark: SparkSession, sources: Sources, cutoff: Moment | None = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -77,6 +88,21 @@ FROM src_lines GROUP BY orderid, productid
 HAVING count(*) > 1 OR orderid IS NULL OR productid IS NULL
 """
 
+_CONVERSIONS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS stored_count,
+           count(*) FILTER ({name} <> original.{name}) AS changed_count
+    FROM stored WHERE original.{name} IS NOT NULL
+    """
+    + (f"AND length(rtrim(original.{name}, ' ')) <= {width}" if width else "")
+    for name, width in {**dict.fromkeys(DESTINATION.columns), **DESTINATION.widths}.items()
+)
+
+LOAD_CONVERSIONS_SQL = f"""
+WITH stored AS (SELECT built AS original, {STORED_COLUMNS_SQL} FROM ({ORDER_DATASET_SQL}) built)
+{_CONVERSIONS_SQL}
+"""
+
 _COLUMN_PROFILES_SQL = " UNION ALL BY NAME ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,

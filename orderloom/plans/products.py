@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
-from orderloom.operators.lookup import attach
+from orderloom.operators.lookup import attach, prefixed
 from orderloom.plans.tables import (
     CATEGORIES,
     PRODUCTS,
@@ -38,7 +38,7 @@ def product_dimension(spark: SparkSession, sources: Sources) -> DataFrame:
     """
     tables = open_sources(spark, sources)
     products = tables.read(PRODUCTS)
-    named = attach(products, tables.read(CATEGORIES), "categoryid", {"categoryname": "categoryname"})
+    named = attach(products, tables.read(CATEGORIES), "categoryid", prefixed("", "categoryname"))
     contact = {"contactname": "suppliercontactname"}
     flat = attach(named, tables.read(SUPPLIERS), "supplierid", contact, like=products)
     return flat.select(*PRODUCT_LOOKUP_SCHEMA.names)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import Moment
 from orderloom.functions.money import discounted_cost
 from orderloom.functions.predicates import any_of, is_true
-from orderloom.operators.reshape import stack, stack_labelled
+from orderloom.operators.reshape import stack
 from orderloom.operators.skew import balanced_join
+from orderloom.operators.spellings import spelling_map
 from orderloom.plans.order_features import COST_SQL, orders_and_lines
 from orderloom.plans.tables import (
     DEFAULT_CUTOFF,
@@ -40,7 +41,7 @@ def repeated_lookup_keys(spark: SparkSession, sources: Sources) -> DataFrame:
         for number, link in enumerate(_LOOKUP_LINKS)
     )
     versions = lookups.groupBy(*lookups.columns).agg(F.count("*").alias("copies"))
-    mentions = stack([versions.select("link", "key_value", "copies"), _named(tables, _LOOKUP_LINKS)])
+    mentions = stack([versions, _named(tables, _LOOKUP_LINKS)])
     counted = mentions.groupBy("link", "key_value").agg(
         F.sum("copies").alias("row_count"),
         F.count("copies").alias("version_count"),
@@ -91,6 +92,16 @@ def suspect_lines(
     return recent.withColumns(flags)
 
 
+def ship_country_spellings(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Every spelling of a destination country, its orders, and the usual spelling of that country.
+
+    Summaries compare text exactly, so each stray spelling splits a country's figures. Joining
+    this table to the orders reunites them.
+    """
+    spellings = spelling_map(open_sources(spark, sources).read(ORDERS), "shipcountry")
+    return spellings.withColumnRenamed("row_count", "order_count")
+
+
 def _named(tables: OrderSources, links: tuple[Link, ...]) -> DataFrame:
     """One row per non-null id that a row names, with its link's position; one scan per table."""
     numbered: dict[str, list[str]] = {}
@@ -134,3 +145,13 @@ SELECT * FROM (
 )
 WHERE row_count > 1 OR no_product OR no_cost OR negative_cost OR odd_discount
 """
+
+SHIP_COUNTRY_SPELLINGS_SQL = r"""
+SELECT shipcountry,
+       first(shipcountry) OVER (
+           PARTITION BY nfc_normalize(lower(regexp_replace(shipcountry, '^\s+|\s+$', '', 'g')))
+           ORDER BY count(*) DESC, shipcountry
+       ) AS standard_spelling,
+       count(*) AS order_count
+FROM src_orders WHERE shipcountry IS NOT NULL GROUP BY shipcountry
+"""

@@ -45,7 +45,8 @@ def stage_subset(
     tables: OrderSources, root: str, condition: Column, staging: Staging | None = None
 ) -> dict[str, DataFrame]:
     """Stage the root's rows that meet the condition and all related rows, by table name."""
-    return extract_related(subset_entities(tables, root, condition), staging or Staging(tables.spark))
+    entities = subset_entities(tables, root, condition)
+    return extract_related(entities, staging or Staging(tables.spark))
 
 
 def subset_inventory(subset: Mapping[str, DataFrame]) -> DataFrame:

@@ -153,7 +153,10 @@ Sources = OrderSources | str
 
 
 def open_sources(spark: SparkSession, sources: Sources) -> OrderSources:
-    return sources if isinstance(sources, OrderSources) else OrderSources.from_folder(spark, sources)
+    """The sources as given, or the Parquet tables of the given folder."""
+    if isinstance(sources, OrderSources):
+        return sources
+    return OrderSources.from_folder(spark, sources)
 
 
 RECENT_ORDERS_SQL = "SELECT * FROM src_orders WHERE orderdate >= TIMESTAMP '2016-05-01'"

@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# SQL settings that suit these jobs. A value given at submit time takes precedence.
+# The jobs run many short statements of similar shape, so per-statement overhead is worth cutting.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# A value that is given at submit time takes precedence over these.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -16,10 +24,10 @@ def build_session(
     name: str = "orderloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. The jobs give the same rows on any other session."""
-    builder = SparkSession.builder.appName(name)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
-        if not submitted.contains(key) and key not in (settings or {}):
+        if key not in settings and not submitted.contains(key):
             spark.conf.set(key, value)
     return spark

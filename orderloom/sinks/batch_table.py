@@ -52,15 +52,21 @@ class BatchTable:
         last = self.last_batch()
         return last is not None and number <= last
 
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Apply a batch, unless it or a later one has been applied already."""
+    def commit(self, number: int, rows: DataFrame, note: str | None = None) -> None:
+        """Apply a batch and keep a note with it, unless it or a later one has been applied."""
         if self.has_batch(number):
             return
         # Compacting first leaves the newest batch readable on its own, should it be replayed.
         if len(self._parts()[1]) >= self._compact_every:
             self.compact()
+        if note is not None:
+            self._folder.write_text(f"_notes/{number}", note)
         self._part(_BATCH, number).write(rows.select(*self._schema.names).to(self._schema))
 
+    def note(self, number: int) -> str:
+        """The note of a batch that has been applied."""
+        return self._folder.read_text(f"_notes/{number}")
+
     def read_batch(self, number: int) -> DataFrame:
         """The rows that one batch brought."""
         return self._part(_BATCH, number).read(self._schema)

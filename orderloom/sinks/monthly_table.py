@@ -25,24 +25,24 @@ class MonthlyTable:
         return self._folder.read(self._schema).select(*self._schema.names)
 
     def replace_all(self, rows: DataFrame) -> None:
-        self._overwrite(rows, "static")
+        """Make the table hold exactly ``rows``."""
+        self._replace(rows, [n for n in self._folder.names() if n.startswith(f"{self._month}=")])
 
     def replace_months(self, rows: DataFrame, months: Sequence[date]) -> None:
         """Make the given months hold what ``rows`` has for them, even nothing.
 
         No file of another month is touched. After a failure, run it again.
         """
-        folders = [self._folder / f"{self._month}={month.isoformat()}" for month in months]
-        earlier_files = [folder.names() for folder in folders]
-        self._overwrite(rows.where(F.col(self._month).isin(list(months))), "dynamic")
-        # A dynamic overwrite passes over months without rows; they still have their old files.
-        nothing = empty_table(self._folder.spark, self._schema).drop(self._month)
-        for folder, files in zip(folders, earlier_files):
-            if files and folder.names() == files:
-                folder.write(nothing)
+        in_range = rows.where(F.col(self._month).isin(list(months)))
+        self._replace(in_range, [f"{self._month}={month.isoformat()}" for month in months])
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _replace(self, rows: DataFrame, month_folders: Sequence[str]) -> None:
+        earlier_files = {name: (self._folder / name).names() for name in month_folders}
         # Rebalancing gives a small month one file, and splits a large one among tasks.
         laid_out = rows.select(*self._schema.names).hint("rebalance", self._month)
-        writer = laid_out.write.partitionBy(self._month).option("partitionOverwriteMode", mode)
+        writer = laid_out.write.partitionBy(self._month).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._folder.path)
+        # A dynamic overwrite passes over months without rows; they still have their old files.
+        for name, files in earlier_files.items():
+            if files and (self._folder / name).names() == files:
+                (self._folder / name).write(laid_out.limit(0).drop(self._month))

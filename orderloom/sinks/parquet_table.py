@@ -1,9 +1,10 @@
-"""A destination on a file system."""
+"""Parquet tables that are replaced as a whole without ever being seen half-written."""
 
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.folders import Folder
 from orderloom.operators.constraints import TableSpec
@@ -13,28 +14,29 @@ from orderloom.sources.inline import empty_table
 _LOAD_NAME = re.compile(r"load-(\d{8})-[0-9a-f]{8}")
 
 
-class ParquetTable(Destination):
+class LoadFolders:
     """Each load goes to a new numbered folder, and the last finished one is the table.
 
     Overwriting in place would empty the table before the new rows exist. Here a failed load is
     never seen, overlapping loads cannot mix, and a reader that is under way keeps its files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        super().__init__(str(path), spec)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._folder = Folder(spark, path)
+        self._schema = schema
 
-    def replace(self, rows: DataFrame, row_count: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's content, and return a read of them."""
         loads = self._loads()
         number = int(_LOAD_NAME.fullmatch(loads[-1])[1]) + 1 if loads else 1
         load = self._folder / f"load-{number:08d}-{uuid.uuid4().hex[:8]}"
-        load.write(rows.select(*self.spec.columns))
+        return load.write(rows.select(*self._schema.names))
 
     def read(self) -> DataFrame:
         path = self.current_path()
         if path is None:
-            return empty_table(self._folder.spark, self.spec.schema)
-        return Folder(self._folder.spark, path).read(self.spec.schema)
+            return empty_table(self._folder.spark, self._schema)
+        return Folder(self._folder.spark, path).read(self._schema)
 
     def current_path(self) -> str | None:
         """The plain Parquet folder that holds the current rows, for other tools to read."""
@@ -49,3 +51,17 @@ class ParquetTable(Destination):
 
     def _loads(self) -> list[str]:
         return [name for name in self._folder.names() if _LOAD_NAME.fullmatch(name)]
+
+
+class ParquetTable(Destination):
+    """A destination on a file system."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        super().__init__(str(path), spec)
+        self.loads = LoadFolders(spark, path, spec.schema)
+
+    def replace(self, rows: DataFrame, row_count: int | None = None) -> None:
+        self.loads.replace(rows)
+
+    def read(self) -> DataFrame:
+        return self.loads.read()

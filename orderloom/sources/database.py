@@ -124,11 +124,14 @@ class Database:
     def copy_sql(
         self, origin: str, target: str, columns: Mapping[str, DataType], distinct: bool
     ) -> str:
-        """A statement that copies one table's rows into the named, typed columns of another."""
-        values = ", ".join(
-            f"CAST({quote(name)} AS {self.dialect.column_type(kind)})"
-            for name, kind in columns.items()
-        )
+        """A statement that copies an upload's rows into the named, typed columns of a table."""
+
+        def typed(name: str, kind: DataType) -> str:
+            # Long text has to become ordinary text before it can be read as a timestamp.
+            value = "CAST({} AS VARCHAR(32))" if isinstance(kind, TimestampNTZType) else "{}"
+            return f"CAST({value.format(quote(name))} AS {self.dialect.column_type(kind)})"
+
+        values = ", ".join(typed(name, kind) for name, kind in columns.items())
         return (
             f"INSERT INTO {quote_table(target)} ({quote_all(columns)}) "
             f"SELECT {'DISTINCT ' if distinct else ''}{values} FROM {quote_table(origin)}"

@@ -7,16 +7,8 @@ from pyspark.sql.types import StructType
 from orderloom.folders import Folder
 from orderloom.functions.dates import Moment
 from orderloom.operators.keyed import distinct_keys, keep_matching
-from orderloom.plans.dataset import BUILT, ENRICHED_COLUMNS, with_parties
-from orderloom.plans.tables import (
-    CUSTOMERS,
-    DEFAULT_CUTOFF,
-    EMPLOYEES,
-    SCHEMAS,
-    SHIPPERS,
-    OrderSources,
-    dated_from,
-)
+from orderloom.plans.dataset import BUILT, ENRICHED_COLUMNS, PARTIES, with_parties
+from orderloom.plans.tables import CUSTOMERS, DEFAULT_CUTOFF, SCHEMAS, OrderSources, dated_from
 from orderloom.sinks.batch_table import BatchTable
 from orderloom.sources.inline import empty_table
 from orderloom.streaming.base import StreamJob
@@ -36,10 +28,12 @@ class EnrichedOrderStream(StreamJob):
 
     def read(self) -> DataFrame:
         schema = StructType([BUILT.schema[name] for name in ENRICHED_COLUMNS])
-        return self._output.read(schema) if self._output.exists() else empty_table(self.spark, schema)
+        if not self._output.exists():
+            return empty_table(self.spark, schema)
+        return self._output.read(schema)
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
-        parties = (self._tables.read(table) for table in (SHIPPERS, CUSTOMERS, EMPLOYEES))
+        parties = map(self._tables.read, PARTIES)
         enriched = with_parties(orders.where(dated_from(self._cutoff)), *parties)
         writer = enriched.select(*ENRICHED_COLUMNS).writeStream
         return writer.format("parquet").option("path", self._output.path)
