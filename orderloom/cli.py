@@ -35,7 +35,7 @@ from orderloom.plans.tables import LINES, ORDERS
 from orderloom.session import build_session
 from orderloom.sinks.parquet_table import LoadFolders
 from orderloom.sinks.staging import Staging
-from orderloom.streaming.base import read_arrivals
+from orderloom.streaming.base import read_arrivals, read_arrived
 from orderloom.streaming.dataset import OrderDatasetStream
 from orderloom.streaming.extracts import CustomerExtractStream, EnrichedOrderStream
 from orderloom.streaming.features import OrderFeatureStream
@@ -153,6 +153,8 @@ def run_stream(site: Deployment, args: Namespace) -> None:
         raise ConfigError(f"this job needs the landing folders of {' and '.join(streamed)}")
     if kind is OrderFeatureStream:
         job = kind(spark, args.path)
+    elif kind is EnrichedOrderStream:
+        job = kind(site.tables, args.path, site.cutoff, read_arrived(spark, args.orders, ORDERS))
     else:
         job = kind(site.tables, args.path, site.cutoff)
     streams = (read_arrivals(spark, folders[t], t, args.files_per_batch) for t in streamed)

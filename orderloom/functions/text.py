@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def exceeds_width(text: Column, width: int) -> Column:
     """Whether the text is too long even without its trailing spaces."""
-    return F.length(F.rtrim(text)) > width
+    # The length in bytes is known without reading the text, and clears nearly every value.
+    return (F.octet_length(text) > width) & (F.length(F.rtrim(text)) > width)
 
 
 def needs_trimming(text: Column, width: int) -> Column:

@@ -1,11 +1,10 @@
 """Follow a table's reference to itself until nothing new is reached."""
 
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.concurrency import run_together
 from orderloom.operators.keyed import distinct_keys, keep_matching
 from orderloom.operators.skew import balanced_join
 from orderloom.sinks.staging import Staging
@@ -28,29 +27,19 @@ def follow_references(
     most one shortcut, no table grows beyond the input. Passes are staged, which keeps the plan
     short and survives the loss of executors.
     """
-    spark = rows.sparkSession
     starting = distinct_keys(keep_matching(rows.select(key), start, [key]), [key])
     starting = starting.toDF("node").selectExpr("node", "0L AS distance")
     links = rows.select(F.col(key).alias("node"), F.col(points_to).alias("target"))
     links = links.where(F.col("node") != F.col("target"))
     links = keep_matching(links, rows.select(F.col(key).alias("target")), ["target"])
-    reached, steps = run_together(
-        spark,
-        [
-            lambda: staging.write("reached-0", starting),
-            lambda: staging.write("steps", links.distinct()),
-        ],
-    )
+    reached, steps = staging.write_all({"reached-0": starting, "steps": links.distinct()})
     sole_steps = _sole_steps(steps)
     shortcuts, length = sole_steps, 1
-    for number in count(1):
-        advanced, doubled = _advance(reached, steps, shortcuts, length), _double(shortcuts)
-        reached, shortcuts = run_together(
-            spark,
-            [
-                lambda: staging.write(f"reached-{number % 2}", advanced),
-                lambda: staging.write(f"shortcuts-{number % 2}", doubled),
-            ],
+    # Each pass reads one pair of tables and replaces the other.
+    for slot in cycle("10"):
+        advanced = _advance(reached, steps, shortcuts, length)
+        reached, shortcuts = staging.write_all(
+            {f"reached-{slot}": advanced, f"shortcuts-{slot}": _double(shortcuts)}
         )
         ways = reached.agg(F.collect_set("way")).first()[0]
         if _BY_SHORTCUT in ways:

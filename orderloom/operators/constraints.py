@@ -130,9 +130,16 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return flagged.where(F.col("violation").isNotNull())
 
 
-def with_rejection_reason(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``reason``: why the table would refuse the row, or null if it would take it."""
-    repeated = key_violations(rows, spec.key).select(*spec.key, "violation")
+def with_rejection_reason(
+    rows: DataFrame, spec: TableSpec, violations: DataFrame | None = None
+) -> DataFrame:
+    """Add ``reason``: why the table would refuse the row, or null if it would take it.
+
+    Staged ``violations`` of the key have a known size, so that a few of them are broadcast and
+    the rows need no shuffle.
+    """
+    violations = key_violations(rows, spec.key) if violations is None else violations
+    repeated = violations.select(*spec.key, "violation")
     too_wide = any_of(spec.overflows(name) for name in spec.columns)
     reason = F.coalesce(
         F.when(has_null(spec.key), NULL_KEY), F.col("violation"), F.when(too_wide, TOO_WIDE)

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from orderloom.functions.predicates import has_null
-from orderloom.operators.sizes import is_small
-from orderloom.operators.skew import balanced_join
+from orderloom.functions.predicates import all_of, has_null
+from orderloom.operators.bloom import BROADCAST_LIMIT_BYTES, KeySummary
+from orderloom.operators.sizes import estimated_bytes, is_small
+from orderloom.operators.skew import balanced_join, hash_alike
+
+# Keys count as few if the table's own key columns are at least this many times as large.
+FEW_KEYS_RATIO = 25
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -16,11 +20,12 @@ def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*key).where(~has_null(key)).distinct()
 
 
-def within_key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop rows whose integer keys lie outside the range that ``referring`` uses.
+def key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> Column | None:
+    """Whether a row's integer keys lie in the range that ``referring`` uses. Never null.
 
-    No row with a match is lost. The range reaches the scan, so where ids grow over time a join
-    with recent rows neither reads nor shuffles the older part of a large table.
+    Every row with a match meets this condition, and a scan can apply it. So where ids grow over
+    time, a join with recent rows neither reads nor shuffles the older part of a large table.
+    There is none for a small table, or without an integer key.
     """
     numeric = [
         name
@@ -28,15 +33,39 @@ def within_key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str])
         if all(isinstance(side.schema[name].dataType, IntegralType) for side in (rows, referring))
     ]
     if not numeric or is_small(rows):
-        return rows
+        return None
     ranges = referring.agg(*(F.array(F.min(name), F.max(name)) for name in numeric)).first()
-    for name, (lowest, highest) in zip(numeric, ranges):
-        rows = rows.where(F.col(name).between(lowest, highest))
-    return rows
+    if any(lowest is None for lowest, _ in ranges):
+        return F.lit(False)
+    bounded = (F.col(name).between(*bounds) for name, bounds in zip(numeric, ranges))
+    return ~has_null(numeric) & all_of(bounded)
+
+
+def within_key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that meet ``key_range``."""
+    in_range = key_range(rows, referring, key)
+    return rows if in_range is None else rows.where(in_range)
 
 
 def keep_matching(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``referring``, each as often as ``rows`` has it."""
+    """The rows whose key occurs in ``referring``, each as often as ``rows`` has it.
+
+    Spark broadcasts a short list of keys. A longer one that is still few for this table is first
+    sent as a summary, if that fits, so that little more than the matching rows is shuffled.
+    """
     candidates = within_key_range(rows, referring, key).where(~has_null(key))
-    matching = balanced_join(candidates, distinct_keys(referring, key), key, "left_semi")
-    return matching.select(*rows.columns)
+    screened = candidates
+    if _too_many_to_broadcast_but_few(referring, rows, key):
+        summary = KeySummary.of(referring, key)
+        if summary.size_bytes <= BROADCAST_LIMIT_BYTES:
+            screened = summary.admit(candidates)
+    keys = distinct_keys(referring, key)
+    return balanced_join(screened, keys, key, "left_semi", candidates).select(*rows.columns)
+
+
+def _too_many_to_broadcast_but_few(keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> bool:
+    keys = keys.select(*key)
+    if is_small(keys) or not hash_alike(keys, rows, key):
+        return False
+    sizes = estimated_bytes(keys), estimated_bytes(rows.select(*key))
+    return None not in sizes and sizes[0] * FEW_KEYS_RATIO <= sizes[1]

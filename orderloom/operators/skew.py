@@ -76,6 +76,11 @@ def fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(key, _key_types(rows, key))))
 
 
+def hash_alike(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> bool:
+    """Whether keys that are equal in the two tables have the same fingerprint in both."""
+    return _key_types(rows, key) == _key_types(other, key)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """The heaviest of the keys that would each fill half a shuffle partition or more.
 
@@ -118,7 +123,7 @@ def balanced_join(
         raise ValueError(f"the join type must be one of {_ONE_SIDED_JOINS}, not {how!r}")
     key = list(key)
     sampled = rows if like is None else like
-    saltable = not sampled.isStreaming and _key_types(rows, key) == _key_types(other, key)
+    saltable = not sampled.isStreaming and hash_alike(rows, other, key)
     hot = saltable and not is_small(other) and hot_keys(sampled, key)
     if not hot:
         return rows.join(other, key, how)

@@ -9,6 +9,7 @@ weighs those few numbers.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -41,9 +42,9 @@ MIN_ORDERS_TO_FIT = 100
 
 @dataclass(frozen=True)
 class CostModel:
-    """``levels`` holds each predictor value's training orders and their summed log deviation."""
+    """``levels`` has a table per predictor: each value's training orders and summed deviation."""
 
-    levels: DataFrame
+    levels: Sequence[DataFrame]
     intercept: float
     weights: tuple[float, ...]
     median_log_cost: float
@@ -85,15 +86,14 @@ def fit_cost_model(training: DataFrame, staging: Staging) -> CostModel | None:
     if count == 0:
         return None
     training = training.withColumn("deviation", log_cost - mean)
-    values = training.withColumn("level", F.explode(F.array(*map(_level, PREDICTORS))))
-    levels = staging.write(
-        "Levels",
-        values.groupBy("level").agg(F.count("*").alias("n"), F.sum("deviation").alias("summed")),
-    )
+    levels = staging.write_all({name: _levels(training, name) for name in PREDICTORS})
     if count < MIN_ORDERS_TO_FIT or spread == 0:
         return CostModel(levels, median, (0.0,) * len(PREDICTORS), median)
     encoded = _with_effects(training, levels, leave_out=F.col("deviation"))
-    vectors = encoded.withColumn("features", array_to_vector(F.array(*map(_effect, PREDICTORS))))
+    effects = list(map(_effect, PREDICTORS))
+    # Fitting makes several passes, and each would repeat the joins.
+    encoded = staging.write("Encoded", encoded.select("deviation", *effects))
+    vectors = encoded.withColumn("features", array_to_vector(F.array(*effects)))
     fitted = LinearRegression(
         labelCol="deviation", regParam=RIDGE, standardization=False, solver="normal"
     ).fit(vectors)
@@ -128,8 +128,13 @@ def order_cost_model(
 
 
 def _level(predictor: str) -> Column:
-    """One id for a predictor's value, of whatever type; null is a value like any other."""
-    return F.xxhash64(F.lit(predictor), predictor)
+    """An id for the predictor's value, under which null is a value like any other."""
+    return F.xxhash64(predictor).alias("level")
+
+
+def _levels(training: DataFrame, predictor: str) -> DataFrame:
+    grouped = training.groupBy(_level(predictor))
+    return grouped.agg(F.count("*").alias("n"), F.sum("deviation").alias("summed"))
 
 
 def _effect(predictor: str) -> str:
@@ -137,7 +142,7 @@ def _effect(predictor: str) -> str:
 
 
 def _with_effects(
-    examples: DataFrame, levels: DataFrame, leave_out: Column | None = None
+    examples: DataFrame, levels: Sequence[DataFrame], leave_out: Column | None = None
 ) -> DataFrame:
     """Add each predictor's mean deviation. A training order must leave out its own."""
     summed, orders = F.col("summed"), F.col("n")
@@ -145,8 +150,8 @@ def _with_effects(
         summed, orders = summed - leave_out, orders - 1
     effect = F.zeroifnull(summed / (orders + PRIOR_ORDERS))
     encoded = examples
-    for name in PREDICTORS:
-        keyed, like = (rows.withColumn("level", _level(name)) for rows in (encoded, examples))
-        joined = balanced_join(keyed, levels, ["level"], "left", like)
+    for name, own_levels in zip(PREDICTORS, levels):
+        keyed, like = (rows.select("*", _level(name)) for rows in (encoded, examples))
+        joined = balanced_join(keyed, own_levels, ["level"], "left", like)
         encoded = joined.select(*encoded.columns, effect.alias(_effect(name)))
     return encoded

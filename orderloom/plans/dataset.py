@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DateType, LongType, TimestampNTZType, VarcharType
 
+from orderloom.concurrency import run_together
 from orderloom.folders import new_scratch_path
 from orderloom.functions.dates import Moment
 from orderloom.functions.money import EXACT_TOTAL, WHOLE_TOTAL, discounted_cost
@@ -41,7 +43,7 @@ from orderloom.plans.tables import (
     open_sources,
 )
 from orderloom.sinks.parquet_table import LoadFolders
-from orderloom.sinks.staging import Staging
+from orderloom.sinks.staging import Staging, scratch_staging
 from orderloom.sources.base import Source
 from orderloom.sources.inline import inline_table
 
@@ -88,21 +90,6 @@ def whole_lookups(tables: OrderSources) -> Lookups:
     return Lookups(*map(tables.read, PARTIES), product_lookup(tables).read())
 
 
-@contextmanager
-def lookups_for(tables: OrderSources, orders: DataFrame, lines: DataFrame) -> Iterator[Lookups]:
-    """The lookups for a batch of orders: small ones whole, others narrowed to the ids in use."""
-    with ExitStack() as scratch_tables:
-
-        def narrowed(source: Source, referring: DataFrame, key: str) -> DataFrame:
-            whole = source.read()
-            if is_small(whole):
-                return whole
-            return scratch_tables.enter_context(source.matching(referring, [key]))
-
-        parties = (narrowed(tables[table], orders, id_column(table)) for table in PARTIES)
-        yield Lookups(*parties, narrowed(product_lookup(tables), lines, "productid"))
-
-
 def with_parties(
     orders: DataFrame,
     shippers: DataFrame,
@@ -140,6 +127,31 @@ def assemble(
     return wide.select(*BUILT.columns)
 
 
+@contextmanager
+def assembled_batch(
+    tables: OrderSources, orders: DataFrame, features: DataFrame
+) -> Iterator[DataFrame]:
+    """The dataset's rows for a batch of orders. Store them before the context ends.
+
+    A batch uses few of a large lookup's rows, so such a lookup is first narrowed to the ids in use.
+    """
+    with scratch_staging(tables.spark) as staging:
+        orders, features = staging.write_all({"Orders": orders, "Features": features})
+        top_products = features.selectExpr("topproductid AS productid")
+
+        def narrowed(source: Source, referring: DataFrame, key: str) -> DataFrame:
+            whole = source.read()
+            if is_small(whole):
+                return whole
+            with source.matching(referring, [key]) as in_use:
+                return staging.write(key, in_use)
+
+        wanted = [(tables[table], orders, id_column(table)) for table in PARTIES]
+        wanted.append((product_lookup(tables), top_products, "productid"))
+        lookups = run_together(tables.spark, (partial(narrowed, *lookup) for lookup in wanted))
+        yield assemble(orders, features, Lookups(*lookups), top_products)
+
+
 def order_dataset(
     spark: SparkSession, sources: Sources, cutoff: Moment | None = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType
 
 from orderloom.concurrency import run_together
 from orderloom.folders import new_scratch_path
-from orderloom.operators.constraints import conform, with_rejection_reason
+from orderloom.operators.constraints import conform, key_violations, with_rejection_reason
 from orderloom.operators.reshape import stack
 from orderloom.plans.dataset import DESTINATION, WHOLE_HISTORY_DATASET_SQL, order_dataset
 from orderloom.plans.refresh import STORED_COLUMNS_SQL, TOO_WIDE_SQL, open_destination
@@ -36,7 +36,8 @@ def history_load_with_quarantine(
     quarantine = LoadFolders(spark, quarantine_path, QUARANTINE.schema)
     with scratch_staging(spark) as staging:
         built = staging.write("History", order_dataset(spark, tables, cutoff=None))
-        judged = with_rejection_reason(built, destination.spec)
+        violations = staging.write("KeyViolations", key_violations(built, destination.spec.key))
+        judged = with_rejection_reason(built, destination.spec, violations)
         valid = conform(judged.where("reason IS NULL"), destination.spec)
         refused = conform(judged.where("reason IS NOT NULL"), QUARANTINE)
         run_together(

@@ -10,9 +10,9 @@ from pyspark.sql.types import IntegerType
 
 from orderloom.folders import new_scratch_path
 from orderloom.functions.dates import Moment, parse_moment
+from orderloom.operators.keyed import distinct_keys
 from orderloom.operators.reshape import stack
-from orderloom.plans.dataset import BUILT, ORDER_DATASET_SQL, assemble, lookups_for, order_dataset
-from orderloom.plans.extracts import Stage
+from orderloom.plans.dataset import BUILT, ORDER_DATASET_SQL, assembled_batch, order_dataset
 from orderloom.plans.order_features import order_features
 from orderloom.plans.tables import (
     DEFAULT_CUTOFF,
@@ -20,7 +20,6 @@ from orderloom.plans.tables import (
     ORDERS,
     OrderSources,
     Sources,
-    core_columns,
     dated_from,
     open_sources,
     recorded_before,
@@ -66,15 +65,19 @@ class IncrementalDataset:
         arrived = self._tables.as_of(end)
         if start is None:
             return self._commit(order_dataset(arrived.spark, arrived, self._cutoff), end)
+        with scratch_staging(arrived.spark) as staging:
+            touched = distinct_keys(_recorded_since(arrived, start), ["orderid"])
+            return self._rebuild(arrived, staging.write("Touched", touched), end)
 
+    def _rebuild(self, arrived: OrderSources, touched: DataFrame, end: datetime) -> int:
+        """Replace the touched orders by what all their rows so far make of them."""
         recent = arrived[ORDERS].where(dated_from(self._cutoff))
-        with scratch_staging(arrived.spark) as staging:
-            with recent.matching(_recorded_since(arrived, start), ["orderid"]) as touched:
-                orders = staging.write(Stage.ORDERS, touched.select(*core_columns(ORDERS)))
-            with arrived[LINES].matching(orders, ["orderid"]) as theirs:
-                lines = staging.write(Stage.LINES, theirs.select(*core_columns(LINES)))
-            with lookups_for(arrived, orders, lines) as lookups:
-                return self._commit(assemble(orders, order_features(lines), lookups, lines), end)
+        with (
+            recent.matching(touched, ["orderid"]) as orders,
+            arrived[LINES].matching(touched, ["orderid"]) as lines,
+            assembled_batch(arrived, orders, order_features(lines, narrowed=True)) as rows,
+        ):
+            return self._commit(rows, end)
 
     def _after_newest_row(self, start: datetime | None) -> datetime | None:
         newest = _recorded_since(self._tables, start).agg(F.max("recordedat")).first()[0]

@@ -35,14 +35,15 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_tallies(lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def product_tallies(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     """Per ``orderid`` and ``productid``: ``line_count`` and ``cost``.
 
-    Tallies add up, and all features of an order follow from them. ``like`` is a scan with the
-    same hot orders as ``lines``, for when those are costly to compute.
+    Tallies add up, and all features of an order follow from them. Lines that a join on ``orderid``
+    has ``narrowed`` are either few or well placed already, so they are not clustered again.
     """
     costed = with_order(lines).select("orderid", "productid", discounted_cost().alias("cost"))
-    grouped = cluster_unless_hot(costed, ["orderid"], like).groupBy("orderid", "productid")
+    placed = costed if narrowed else cluster_unless_hot(costed, ["orderid"])
+    grouped = placed.groupBy("orderid", "productid")
     return grouped.agg(F.count("*").alias("line_count"), F.sum("cost").alias("cost"))
 
 
@@ -62,13 +63,13 @@ def features_by(tallies: DataFrame, group: str) -> DataFrame:
     )
 
 
-def order_features(lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def order_features(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     """Per ``orderid``: ``line_count``, ``totalcost`` and ``topproductid``.
 
     The top product is the one on most lines, whatever their quantities; ties go to the smallest
     id. This takes one shuffle, or two pre-aggregated ones if an order is hot.
     """
-    return features_by(product_tallies(lines, like), "orderid")
+    return features_by(product_tallies(lines, narrowed), "orderid")
 
 
 def line_cost(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from orderloom.folders import Folder
+from orderloom.operators.keyed import key_range
 from orderloom.operators.skew import balanced_join
 from orderloom.sources.inline import empty_table
 
@@ -83,12 +84,12 @@ class BatchTable:
         if not batches:
             return oldest
         newer = self._read_numbered(batches)
-        versions = oldest.withColumn(_BATCH, F.lit(-1).cast(LongType())).unionByName(newer)
-        if self._key:
-            latest = newer.groupBy(*self._key).agg(F.max(_BATCH).alias("_latest"))
-            current = F.col("_latest").isNull() | (F.col("_latest") == F.col(_BATCH))
-            versions = balanced_join(versions, latest, self._key, "left").where(current)
-        return versions.select(*self._schema.names)
+        if not self._key:
+            return oldest.unionByName(newer.drop(_BATCH))
+        in_range = key_range(oldest, newer, self._key)
+        if in_range is None:
+            return self._latest_versions(oldest, newer)
+        return oldest.where(~in_range).union(self._latest_versions(oldest.where(in_range), newer))
 
     def compact(self) -> str | None:
         """Write the current rows as one plain Parquet folder, and return its path."""
@@ -109,6 +110,13 @@ class BatchTable:
             if snapshot is not None and number < snapshot
         ]
 
+    def _latest_versions(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        versions = oldest.withColumn(_BATCH, F.lit(-1)).unionByName(newer)
+        latest = newer.groupBy(*self._key).agg(F.max(_BATCH).alias("_latest"))
+        current = F.col("_latest").isNull() | (F.col("_latest") == F.col(_BATCH))
+        joined = balanced_join(versions, latest, self._key, "left")
+        return joined.where(current).select(*self._schema.names)
+
     def _part(self, kind: str, number: int) -> Folder:
         return self._folder / f"{kind}={number}"
 

@@ -9,9 +9,11 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.folders import SUCCESS_MARKER, Folder, scratch_root
 
 log = logging.getLogger(__name__)
@@ -53,6 +55,10 @@ class Staging:
         log.info("staged %s", stage.path)
         return self._tables[name]
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Stage several independent tables at the same time."""
+        return run_together(self.spark, (partial(self.write, *named) for named in tables.items()))
+
     def read(self, name: str) -> DataFrame:
         if not self.is_finished(name):
             raise FileNotFoundError(f"{self._stage(name).path} is missing or half-written")

@@ -8,7 +8,7 @@ from orderloom.concurrency import run_together
 from orderloom.functions.dates import Moment
 from orderloom.operators.keyed import keep_matching
 from orderloom.operators.reshape import stack
-from orderloom.plans.dataset import BUILT, assemble, lookups_for
+from orderloom.plans.dataset import BUILT, assembled_batch
 from orderloom.plans.tables import (
     DEFAULT_CUTOFF,
     LINES,
@@ -19,7 +19,6 @@ from orderloom.plans.tables import (
     dated_from,
 )
 from orderloom.sinks.batch_table import BatchTable
-from orderloom.sinks.staging import scratch_staging
 from orderloom.streaming.base import StreamJob
 from orderloom.streaming.features import RunningTallies
 
@@ -56,18 +55,9 @@ class OrderDatasetStream(StreamJob):
             ],
         )
         touched = new_orders.select("orderid").union(new_tallies.select("orderid"))
-        their_orders = keep_matching(self.orders.read(), touched, ["orderid"])
-        with scratch_staging(self.spark) as staging:
-            orders, features = run_together(
-                self.spark,
-                [
-                    lambda: staging.write("Orders", their_orders),
-                    lambda: staging.write("Features", self.tallies.features_of(touched)),
-                ],
-            )
-            top_products = features.selectExpr("topproductid AS productid")
-            with lookups_for(self._tables, orders, top_products) as lookups:
-                self.dataset.commit(number, assemble(orders, features, lookups, top_products))
+        orders = keep_matching(self.orders.read(), touched, ["orderid"])
+        with assembled_batch(self._tables, orders, self.tallies.features_of(touched)) as rows:
+            self.dataset.commit(number, rows)
 
     def _add_orders(self, number: int, orders: DataFrame) -> DataFrame:
         self.orders.commit(number, orders.sortWithinPartitions("orderid"))

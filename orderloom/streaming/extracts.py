@@ -17,12 +17,20 @@ from orderloom.streaming.base import StreamJob
 class EnrichedOrderStream(StreamJob):
     """Append each arriving order with its shipper's, customer's and employee's attributes.
 
-    The job keeps no state and has no watermark, so an order counts however late it arrives.
+    The job keeps no state and has no watermark, so an order counts however late it arrives. A
+    stream cannot be sampled, so hot keys are looked for in ``typical_orders`` when the job starts.
     """
 
-    def __init__(self, tables: OrderSources, path: str, cutoff: Moment = DEFAULT_CUTOFF):
+    def __init__(
+        self,
+        tables: OrderSources,
+        path: str,
+        cutoff: Moment = DEFAULT_CUTOFF,
+        typical_orders: DataFrame | None = None,
+    ):
         super().__init__(tables.spark, path)
         self._tables = tables
+        self._typical_orders = typical_orders
         self._cutoff = cutoff
         self._output = Folder(self.spark, self._path("orders"))
 
@@ -34,7 +42,8 @@ class EnrichedOrderStream(StreamJob):
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
         parties = map(self._tables.read, PARTIES)
-        enriched = with_parties(orders.where(dated_from(self._cutoff)), *parties)
+        recent = orders.where(dated_from(self._cutoff))
+        enriched = with_parties(recent, *parties, like=self._typical_orders)
         writer = enriched.select(*ENRICHED_COLUMNS).writeStream
         return writer.format("parquet").option("path", self._output.path)
 

@@ -6,7 +6,6 @@ from pyspark.sql.types import LongType
 
 from orderloom.functions.money import EXACT_TOTAL
 from orderloom.operators.keyed import keep_matching
-from orderloom.operators.skew import cluster_unless_hot
 from orderloom.plans.order_features import add_up, features_by, product_tallies
 from orderloom.plans.tables import LINES, core_columns, schema_of
 from orderloom.sinks.batch_table import BatchTable
@@ -35,10 +34,8 @@ class RunningTallies:
 
     def features_of(self, orders: DataFrame) -> DataFrame:
         """The features, from all lines so far, of the orders whose ids occur in ``orders``."""
-        tallies = self.table.read()
-        theirs = keep_matching(tallies, orders, ["orderid"])
-        merged = add_up(cluster_unless_hot(theirs, ["orderid"], like=tallies), "orderid")
-        return features_by(merged, "orderid")
+        theirs = keep_matching(self.table.read(), orders, ["orderid"])
+        return features_by(add_up(theirs, "orderid"), "orderid")
 
 
 class OrderFeatureStream(StreamJob):

@@ -105,6 +105,13 @@ def test_matching_keeps_repeats_and_needs_all_columns_of_one_row(spark):
     assert bag(keep_matching(rows, keys, ["b", "a"])) == bag([(1, "x"), (1, "x"), (2, "")])
 
 
+def test_few_scattered_keys_are_sent_as_a_summary_and_still_match_exactly(spark, nothing_is_small):
+    rows, keys = spark.range(200_000), spark.range(0, 200_000, 100)
+    matching = keep_matching(rows, keys, ["id"])
+    assert "_block" in plan_of(matching) and bag(matching) == bag(keys)
+    assert "_block" not in plan_of(keep_matching(rows, spark.range(0, 200_000, 2), ["id"]))
+
+
 def test_the_key_range_reaches_the_scan(spark, tmp_path, nothing_is_small):
     spark.range(100).write.parquet(str(tmp_path / "ids"))
     ids = spark.read.parquet(str(tmp_path / "ids"))

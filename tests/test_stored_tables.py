@@ -51,6 +51,16 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, schema, named, c
     assert bag(spark.read.parquet(table.compact())) == current
 
 
+def test_rows_outside_the_range_of_changed_keys_are_kept(
+    spark, tmp_path, schema, named, nothing_is_small
+):
+    table = BatchTable(spark, str(tmp_path), schema, ["id"])
+    kept = [(None, "a"), (1, "a"), (3, "a"), (5, "a")]
+    table.commit(0, named(*kept, (2, "a"), (4, "a")))
+    table.commit(1, named((2, "b"), (4, "b")))
+    assert bag(table.read()) == bag([*kept, (2, "b"), (4, "b")])
+
+
 def test_a_replayed_batch_is_skipped_and_a_failed_one_is_redone(spark, tmp_path, schema, named):
     table = BatchTable(spark, str(tmp_path), schema)
     table.commit(0, named((1, "a")), note="first")

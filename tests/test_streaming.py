@@ -9,7 +9,7 @@ from orderloom.plans.dataset import ENRICH_ORDERS_SQL, ORDER_DATASET_SQL
 from orderloom.plans.extracts import COLLECT_CUSTOMERS_SQL
 from orderloom.plans.order_features import ORDER_FEATURES_SQL
 from orderloom.plans.tables import LINES, ORDERS, OrderSources
-from orderloom.streaming.base import read_arrivals
+from orderloom.streaming.base import read_arrivals, read_arrived
 from orderloom.streaming.dataset import OrderDatasetStream
 from orderloom.streaming.extracts import CustomerExtractStream, EnrichedOrderStream
 from orderloom.streaming.features import OrderFeatureStream
@@ -63,7 +63,8 @@ def test_enriched_orders_are_appended_once(feed):
     assert EnrichedOrderStream(feed.tables, feed.path).read().count() == 0
     for parts in ([0, 1], [2], []):
         feed.land(ORDERS, *parts)
-        job = EnrichedOrderStream(feed.tables, feed.path)
+        landed = read_arrived(feed.tables.spark, feed.root / ORDERS, ORDERS)
+        job = EnrichedOrderStream(feed.tables, feed.path, typical_orders=landed)
         job.catch_up(feed.orders)
     assert_matches_sql(job.read(), feed.folder, ENRICH_ORDERS_SQL)
 
