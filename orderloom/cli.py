@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.config import ConfigError, Deployment
+from orderloom.config import ConfigError, Deployment, read_settings
 from orderloom.functions.dates import parse_moment
 from orderloom.plans import (
     audits,
@@ -244,7 +244,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
-        site = Deployment.from_file(spark or build_session(), args.config)
+        settings = read_settings(args.config)
+        site = Deployment.from_settings(spark or build_session(), settings)
         return args.run(replace(site, cutoff=args.cutoff or site.cutoff), args) or 0
     except ConfigError as error:
         parser.error(str(error))

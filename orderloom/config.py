@@ -24,7 +24,7 @@ Section = Mapping[str, Any]
 
 
 class ConfigError(ValueError):
-    """The settings are incomplete, contradict each other, or hold an unknown name."""
+    """The settings are unreadable or incomplete, contradict each other, or hold an unknown name."""
 
 
 @dataclass(frozen=True)
@@ -36,11 +36,6 @@ class Deployment:
     staging_root: str | None
     destination: Destination | None
 
-    @classmethod
-    def from_file(cls, spark: SparkSession, path: str) -> Deployment:
-        with open(path, "rb") as file:
-            return cls.from_settings(spark, tomllib.load(file))
-
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Section) -> Deployment:
         _expect("the file", settings, may="cutoff staging databases sources destination")
@@ -62,6 +57,14 @@ class Deployment:
         return self.destination
 
 
+def read_settings(path: str) -> Section:
+    try:
+        with open(path, "rb") as file:
+            return tomllib.load(file)
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
+
+
 def _database(spark: SparkSession, where: str, section: Section) -> Database:
     _expect(where, section, must="dialect url", may="user password_env max_connections properties")
     properties = {name: str(value) for name, value in section.get("properties", {}).items()}
@@ -112,8 +115,8 @@ def _destination(
     spark: SparkSession, section: Section, databases: Mapping[str, Database]
 ) -> Destination:
     if "path" in section:
-        _expect("destination", section, must="path")
-        return ParquetTable(spark, section["path"], DESTINATION)
+        _expect("destination", section, must="path", may="view")
+        return ParquetTable(spark, section["path"], DESTINATION, section.get("view"))
     _expect("destination", section, must="database table")
     database = _named_database("destination", section, databases)
     return DatabaseTable(database, section["table"], DESTINATION)

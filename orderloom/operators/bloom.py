@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.predicates import any_of, has_null
 from orderloom.functions.sketches import approx_distinct
-from orderloom.operators.skew import balanced_join, fingerprint
+from orderloom.operators.skew import balanced_join, fingerprint, hash_alike
 
 # 16 keys to a block take 2.5 bytes each, and let about 0.15% of all other keys pass.
 KEYS_PER_BLOCK = 16
@@ -29,11 +29,11 @@ _BYTES_PER_BLOCK = 8 * (1 + len(_WORDS))
 
 @dataclass(frozen=True)
 class KeySummary:
-    """The non-empty blocks of a filter that has ``block_count`` of them."""
+    """A filter over ``keys`` that has ``block_count`` blocks; ``blocks`` are the non-empty ones."""
 
+    keys: DataFrame
     blocks: DataFrame
     block_count: int
-    key: Sequence[str]
 
     @classmethod
     def of(cls, referring: DataFrame, key: Sequence[str]) -> KeySummary:
@@ -44,7 +44,7 @@ class KeySummary:
         block_count = max(1, math.ceil(key_count / KEYS_PER_BLOCK))
         words = (F.bit_or(mask).alias(word) for word, mask in zip(_WORDS, _masks(hashed)))
         blocks = keys.groupBy(_block(hashed, block_count).alias(_BLOCK)).agg(*words)
-        return cls(blocks, block_count, key)
+        return cls(keys, blocks, block_count)
 
     @property
     def size_bytes(self) -> int:
@@ -57,9 +57,11 @@ class KeySummary:
         Up to ``broadcast_limit`` the summary goes to the rows, which are not shuffled. A larger
         one is joined to them by block.
         """
-        hashed = fingerprint(rows, self.key)
-        located = rows.where(~has_null(self.key))
-        located = located.withColumn(_BLOCK, _block(hashed, self.block_count))
+        key = self.keys.columns
+        if not hash_alike(rows, self.keys, key):
+            raise ValueError(f"{key} must have the summarized types, and no collation")
+        hashed = fingerprint(rows, key)
+        located = rows.where(~has_null(key)).withColumn(_BLOCK, _block(hashed, self.block_count))
         if self.size_bytes <= broadcast_limit:
             paired = located.join(F.broadcast(self.blocks), _BLOCK)
         else:

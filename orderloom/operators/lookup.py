@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import HotKeys, balanced_join, hot_keys
+from orderloom.operators.skew import HotKeys, balanced_join, hash_alike, hot_keys
 
 
 def attach(
@@ -23,7 +23,7 @@ def attach(
     """
     renamed = lookup.select(key, *attributes).toDF(key, *attributes.values())
     columns = [*rows.columns, *attributes.values()]
-    crowding = hot_keys(renamed, [key])
+    crowding = hash_alike(rows, renamed, [key]) and hot_keys(renamed, [key])
     if crowding:
         return _join_crowded(rows, renamed, crowding, like).select(*columns)
     return balanced_join(rows, renamed, [key], "left", like).select(*columns)

@@ -132,9 +132,7 @@ def _apply(
     arrow_schema, width = to_arrow_schema(schema), len(key)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(
-            zip(*(column.to_pylist() for column in batch.columns)) for batch in batches
-        )
+        records = chain.from_iterable(zip(*map(_as_list, batch.columns)) for batch in batches)
         value_and_count = itemgetter(width, width + 1)
         results = (
             (*own_key, rule(GroupValues(map(value_and_count, members))))
@@ -145,3 +143,12 @@ def _apply(
 
     ordered = counted.select(*key, "value", "count").sortWithinPartitions(*key)
     return ordered.mapInArrow(reduce_partition, schema)
+
+
+def _as_list(column: pa.Array) -> list:
+    """The column's Python values. Integers convert many times faster by way of NumPy."""
+    if not pa.types.is_integer(column.type):
+        return column.to_pylist()
+    values = column.fill_null(0).to_numpy().astype(object)
+    values[column.is_null().to_numpy(zero_copy_only=False)] = None
+    return values.tolist()

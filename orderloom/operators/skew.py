@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType, StringType
 
 from orderloom.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 
@@ -77,8 +77,14 @@ def fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
 
 
 def hash_alike(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> bool:
-    """Whether keys that are equal in the two tables have the same fingerprint in both."""
-    return _key_types(rows, key) == _key_types(other, key)
+    """Whether keys that a join takes for equal have the same fingerprint in both tables.
+
+    They may not if one side has to be converted, or if a collation equates different texts.
+    """
+    kinds = _key_types(rows, key)
+    texts = (kind for kind in kinds if isinstance(kind, StringType))
+    simple = all(isinstance(kind, AtomicType) for kind in kinds)
+    return simple and kinds == _key_types(other, key) and all(t == StringType() for t in texts)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -98,7 +104,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     parts = {
         value: min(count, math.ceil(PARTS_PER_PARTITION * partitions * count / seen))
         for value, count in counts.items()
-        if count >= max(MIN_HOT_ROWS, seen / (2 * partitions))
+        if count >= seen / (2 * partitions)
     }
     return HotKeys(rows, key, parts)
 
@@ -143,9 +149,10 @@ def cluster_unless_hot(
 
 
 def _heaviest(rows: DataFrame, key: Sequence[str], fraction: float) -> tuple[int, dict[int, int]]:
-    """The size of a sample, and the counts of its most frequent fingerprints."""
+    """The size of a sample, which is the rollup's total, and its most frequent fingerprints."""
     sample = rows.select(*key).sample(fraction=fraction, seed=0)
     counts = sample.select(fingerprint(rows, key).alias("value")).rollup("value").count()
+    counts = counts.where(f"value IS NULL OR count >= {MIN_HOT_ROWS}")
     heaviest = dict(counts.orderBy(F.desc("count"), "value").limit(MAX_HOT_KEYS + 1).collect())
     return heaviest.pop(None, 0), heaviest
 

@@ -49,7 +49,7 @@ _NAMED = (SHIPPERS, CUSTOMERS, EMPLOYEES, PRODUCTS)
 def rejection_causes(
     spark: SparkSession, sources: Sources, cutoff: Moment | None = None
 ) -> DataFrame:
-    """The source rows to correct before a load can pass, and how many orders each one blocks.
+    """The source rows to correct before a load can pass, those that block most orders first.
 
     One row per table, id and faulty column; ``problem`` is ``repeated_key`` or ``too_wide``.
     Faults that no order of the dataset uses are left out, so the report is empty exactly if the
@@ -58,9 +58,8 @@ def rejection_causes(
     tables = open_sources(spark, sources)
     faults = stack(_faults(tables, table) for table in _TEXT_FILLS)
     blocking = faults.join(_uses(tables, cutoff, (ORDERS, *_NAMED)), ["used_table", "used_id"])
-    return blocking.groupBy("table_name", "key_value", "column_name", "problem").agg(
-        F.sum("orders").alias("blocked_orders")
-    )
+    causes = blocking.groupBy("table_name", "key_value", "column_name", "problem")
+    return causes.agg(F.sum("orders").alias("blocked_orders")).orderBy(F.desc("blocked_orders"))
 
 
 def lookup_match_rates(

@@ -50,7 +50,7 @@ def open_staging(
     spark: SparkSession, cutoff: Moment | None, root: str | None = None, run_id: str | None = None
 ) -> Staging:
     """The staging of a run with this cutoff. Continuing it with another cutoff is refused."""
-    return Staging(spark, root, run_id, {"cutoff": cutoff and parse_moment(cutoff)})
+    return Staging(spark, root, run_id, {"cutoff": cutoff and str(parse_moment(cutoff))})
 
 
 def refresh_entities(tables: OrderSources, cutoff: Moment | None) -> list[Entity]:

@@ -1,5 +1,6 @@
 """Keep a stored order dataset current by rebuilding only the orders that new rows touch."""
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -42,7 +43,7 @@ class IncrementalDataset:
     def __init__(self, tables: OrderSources, path: str, cutoff: Moment | None = DEFAULT_CUTOFF):
         tables.check_columns(also=["recordedat"])
         self._tables = tables
-        self._cutoff = cutoff
+        self._cutoff = cutoff and parse_moment(cutoff).isoformat()
         self.stored = BatchTable(tables.spark, path, _STORED.schema, _STORED.key)
 
     def read(self) -> DataFrame:
@@ -51,7 +52,12 @@ class IncrementalDataset:
     def current_until(self) -> datetime | None:
         """The end of the last finished batch: all rows recorded before it have been merged."""
         last = self.stored.last_batch()
-        return None if last is None else parse_moment(self.stored.note(last))
+        if last is None:
+            return None
+        note = json.loads(self.stored.note(last))
+        if note["cutoff"] != self._cutoff:
+            raise ValueError(f"the stored orders are from {note['cutoff']} on, not {self._cutoff}")
+        return parse_moment(note["until"])
 
     def advance(self, until: Moment | None = None) -> int | None:
         """Merge the rows recorded before ``until``, by default all, and return the batch number.
@@ -86,7 +92,8 @@ class IncrementalDataset:
     def _commit(self, rows: DataFrame, end: datetime) -> int:
         last = self.stored.last_batch()
         number = 0 if last is None else last + 1
-        self.stored.commit(number, rows.withColumn("last_batch", F.lit(number)), end.isoformat())
+        note = json.dumps({"until": end.isoformat(), "cutoff": self._cutoff})
+        self.stored.commit(number, rows.withColumn("last_batch", F.lit(number)), note)
         log.info("merged batch %d, of the rows recorded before %s", number, end)
         return number
 

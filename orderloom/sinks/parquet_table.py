@@ -54,14 +54,23 @@ class LoadFolders:
 
 
 class ParquetTable(Destination):
-    """A destination on a file system."""
+    """A destination on a file system.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    With a ``view``, that name in Spark's catalog is pointed at each finished load, so that SQL
+    users need not know about the folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, view: str | None = None):
         super().__init__(str(path), spec)
         self.loads = LoadFolders(spark, path, spec.schema)
+        self._view = view
 
     def replace(self, rows: DataFrame, row_count: int | None = None) -> None:
         self.loads.replace(rows)
+        if self._view is not None:
+            folder = self.loads.current_path().replace("`", "``")
+            statement = f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS FROM parquet.`{folder}`"
+            rows.sparkSession.sql(statement, args={"view": self._view})
 
     def read(self) -> DataFrame:
         return self.loads.read()

@@ -36,15 +36,15 @@ class Staging:
         settings: Mapping[str, object] | None = None,
     ):
         self.spark = spark
-        self.run_id = _plain(uuid.uuid4().hex if run_id is None else run_id)
-        self.folder = Folder(spark, root or scratch_root(spark)) / f"run-{self.run_id}"
+        self.run_id = run_id or uuid.uuid4().hex
+        self.folder = Folder(spark, root or scratch_root(spark)) / _folder_name(self.run_id)
         self._mark = self.folder / f"_run-{_digest(settings or {})}"
         self._tables: dict[str, DataFrame] = {}
         self._started: set[str] = set()
         if not self.folder.exists():
             self.folder.file_system.createNewFile(self._mark.hadoop_path)
         elif not self._mark.exists():
-            raise ValueError(f"{self.folder.path} was not made by a run with these settings")
+            raise ValueError(f"{self.folder.path} was not made by a run with settings {settings}")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage ``rows``, replacing an earlier table of that name, and return a read of them."""
@@ -113,6 +113,13 @@ def _plain(name: str) -> str:
     return name
 
 
+def _folder_name(run_id: str) -> str:
+    """A plain name of its own for any id, such as a scheduler's timestamp with colons in it."""
+    name = f"run-{run_id}"
+    plain = "_".join(_PLAIN_NAME.findall(name))
+    return name if plain == name else f"{plain}-{_digest({'run': run_id})}"
+
+
 def _digest(settings: Mapping[str, object]) -> str:
     spelled = json.dumps(dict(settings), sort_keys=True, default=str)
     return hashlib.sha256(spelled.encode()).hexdigest()[:16]

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from orderloom.cli import EXIT_REJECTED, main
-from orderloom.config import ConfigError, Deployment
+from orderloom.config import ConfigError, Deployment, read_settings
 from orderloom.plans.refresh import open_destination
 from orderloom.plans.tables import LINES, ORDERS, SCHEMAS, SHIPPERS
 from orderloom.sinks.database_table import DatabaseTable
@@ -23,6 +23,7 @@ def command(spark, tmp_path, capsys):
         f"staging = '{tmp_path}/staging'\n"
         f"sources.folder = '{write_tables(tmp_path / 'sources', made_up.shop())}'\n"
         f"destination.path = '{tmp_path}/destination'\n"
+        "destination.view = 'current_orders'\n"
     )
 
     def run(*arguments, status=0):
@@ -37,7 +38,9 @@ def test_an_extract_and_a_refresh_share_a_run(spark, command, tmp_path):
     write_table(tmp_path / "sources" / f"{LINES}.parquet", LINES, [])
     assert "loaded 5 rows" in command("refresh", "--run-id", "2016-06-01")
     loaded = open_destination(spark, str(tmp_path / "destination")).read()
-    assert bag(loaded) == bag(made_up.SHOP_LOAD)
+    assert bag(loaded) == bag(spark.table("current_orders")) == bag(made_up.SHOP_LOAD)
+    assert "loaded 0 rows" in command("refresh")
+    assert spark.table("current_orders").count() == 0
 
 
 def test_a_rejection_has_its_own_exit_status_and_the_history_still_loads(command, tmp_path):
@@ -75,12 +78,19 @@ def test_a_stream_catches_up(spark, command, tmp_path):
         command("stream", "dataset", tmp_path / "job", "--lines", tmp_path / "landing")
 
 
+def test_a_missing_settings_file_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["--config", str(tmp_path / "absent.toml"), "refresh"])
+    assert "cannot read" in capsys.readouterr().err
+
+
 def test_the_example_deployment_loads_without_connecting(spark, monkeypatch):
+    settings = read_settings(str(EXAMPLE))
     with pytest.raises(ConfigError, match="is not set"):
-        Deployment.from_file(spark, str(EXAMPLE))
-    for section in tomllib.loads(EXAMPLE.read_text())["databases"].values():
+        Deployment.from_settings(spark, settings)
+    for section in settings["databases"].values():
         monkeypatch.setenv(section["password_env"], "made-up")  # not a real password
-    site = Deployment.from_file(spark, str(EXAMPLE))
+    site = Deployment.from_settings(spark, settings)
     assert set(site.tables.tables) == set(SCHEMAS)
     assert site.tables[ORDERS].database.dialect.name == "mssql"
     assert isinstance(site.destination, DatabaseTable)

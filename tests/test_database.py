@@ -4,6 +4,7 @@ import sqlite3
 from contextlib import closing
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderloom.concurrency import run_together
 from orderloom.functions.dates import moment
 from orderloom.operators.constraints import TableSpec
 from orderloom.plans.dataset import DESTINATION
@@ -141,6 +143,17 @@ def test_overlapping_extracts_have_their_own_key_tables_and_drop_them_on_failure
     assert tables_of(database) == ["T"]
 
 
+def test_many_extracts_can_run_at_once(spark, database):
+    source = store(database, "T", spark.range(100))
+
+    def extract(size):
+        with source.matching(spark.range(size), ["id"]) as rows:
+            return rows.count()
+
+    assert run_together(spark, (partial(extract, size) for size in range(8))) == list(range(8))
+    assert tables_of(database) == ["T"]
+
+
 def test_a_load_replaces_all_rows(spark, database):
     table = DatabaseTable(database, "Dest", SPEC)
     assert table.read().columns == ["id", "name"] and table.read().count() == 0

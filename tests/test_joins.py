@@ -72,6 +72,13 @@ def test_keys_of_different_types_still_match(spark, facts, nothing_is_small):
     assert bag(balanced_join(facts, decimals, ["k"])) == bag(facts.join(decimals, "k"))
 
 
+def test_keys_that_only_a_collation_equates_still_match(spark, nothing_is_small):
+    many = spark.range(100).selectExpr("collate('hot', 'UTF8_LCASE') AS k", "id")
+    one = spark.range(1).selectExpr("collate('HOT', 'UTF8_LCASE') AS k")
+    assert balanced_join(many, one, ["k"]).count() == 100
+    assert attach(one, many, "k", {"id": "id"}).count() == 100
+
+
 def test_joins_that_keep_unmatched_partners_are_refused(facts, labels):
     with pytest.raises(ValueError, match="join type"):
         balanced_join(facts, labels, ["k"], "full")

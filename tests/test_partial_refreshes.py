@@ -60,6 +60,8 @@ def test_merging_goes_on_from_the_last_finished_batch(tables, tmp_path):
     with pytest.raises(Exception, match="is not true"):
         IncrementalDataset(broken, path).advance(JULY)
 
+    with pytest.raises(ValueError, match="from 2016-05-01"):
+        IncrementalDataset(tables, path, cutoff="20150101").advance()
     resumed = IncrementalDataset(tables, path)
     assert resumed.current_until() == JUNE and resumed.advance() == 1
     assert totals(resumed) == bag([(1, 1), (2, 22), (3, 3)])

@@ -51,18 +51,24 @@ def test_a_foreign_folder_or_other_settings_are_refused(spark, tmp_path):
     (tmp_path / "run-foreign").mkdir()
     Staging(spark, str(tmp_path), "own", {"cutoff": 1})
     for run_id in ("foreign", "own"):
-        with pytest.raises(ValueError, match="not made by a run with these settings"):
+        with pytest.raises(ValueError, match="not made by a run with settings"):
             Staging(spark, str(tmp_path), run_id, {"cutoff": 2})
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/../..", "*"])
-def test_names_cannot_lead_out_of_the_folder(spark, name):
-    with pytest.raises(ValueError):
-        Staging(spark, run_id=name)
+def test_names_cannot_lead_out_of_the_folder(spark, tmp_path, name):
+    assert Path(Staging(spark, str(tmp_path), name).folder.path).resolve().parent == tmp_path
     with pytest.raises(ValueError):
         Staging(spark).write(name, spark.range(1))
 
 
+def test_a_schedulers_run_ids_get_folders_of_their_own(spark, tmp_path):
+    first, second = "daily 2018-03-01T00:00+01:00", "daily 2018-03-01T00:00 01:00"
+    Staging(spark, str(tmp_path), first).write("Numbers", spark.range(1))
+    assert Staging(spark, str(tmp_path), first).is_finished("Numbers")
+    assert not Staging(spark, str(tmp_path), second).is_finished("Numbers")
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_and_are_cleared(spark):
     with pytest.raises(ZeroDivisionError), scratch_staging(spark) as staging:
         staging.write("Numbers", spark.range(1))
