@@ -14,10 +14,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def is_true(condition: Column) -> Column:
     """The condition with an unknown outcome taken as false."""
     return F.coalesce(condition, F.lit(False))

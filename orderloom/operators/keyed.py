@@ -1,12 +1,14 @@
 """Narrow a table to the rows that another table refers to."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from orderloom.functions.predicates import all_of, has_null
+from orderloom.functions.predicates import any_of, has_null
 from orderloom.operators.bloom import BROADCAST_LIMIT_BYTES, KeySummary
 from orderloom.operators.sizes import estimated_bytes, is_small
 from orderloom.operators.skew import balanced_join, hash_alike
@@ -14,6 +16,10 @@ from orderloom.operators.skew import balanced_join, hash_alike
 # Keys count as few if the table's own key columns are at least this many times as large.
 FEW_KEYS_RATIO = 25
 
+# Several ranges keep a few stray ids, far from the others, from stretching one over everything.
+MAX_RANGES = 6
+CELLS_PER_DOUBLING = 16
+
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key once. A key with a null in it can match nothing and is left out."""
@@ -21,11 +27,11 @@ def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> Column | None:
-    """Whether a row's integer keys lie in the range that ``referring`` uses. Never null.
+    """Whether a row's first integer key lies in one of a few ranges that cover ``referring``.
 
-    Every row with a match meets this condition, and a scan can apply it. So where ids grow over
-    time, a join with recent rows neither reads nor shuffles the older part of a large table.
-    There is none for a small table, or without an integer key.
+    Every row with a match meets this condition, it is never null, and a scan can apply it. So
+    where ids grow over time, a join with recent rows neither reads nor shuffles the older part of
+    a large table. There is none for a small table, or without an integer key.
     """
     numeric = [
         name
@@ -34,11 +40,9 @@ def key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> Colu
     ]
     if not numeric or is_small(rows):
         return None
-    ranges = referring.agg(*(F.array(F.min(name), F.max(name)) for name in numeric)).first()
-    if any(lowest is None for lowest, _ in ranges):
-        return F.lit(False)
-    bounded = (F.col(name).between(*bounds) for name, bounds in zip(numeric, ranges))
-    return ~has_null(numeric) & all_of(bounded)
+    value = F.col(numeric[0])
+    ranges = _covering_ranges(referring, value)
+    return value.isNotNull() & any_of(value.between(*bounds) for bounds in ranges)
 
 
 def within_key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,6 +67,22 @@ def keep_matching(rows: DataFrame, referring: DataFrame, key: Sequence[str]) ->
     return balanced_join(screened, keys, key, "left_semi", candidates).select(*rows.columns)
 
 
+def _covering_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
+    """Ranges that hold all the integers and leave out the widest gaps between them.
+
+    The gaps are found in cells on a log scale, of which all 64-bit values make about 2,000.
+    """
+    cell = F.signum(value) * F.ceil(CELLS_PER_DOUBLING * F.log2(F.abs(value.cast("double")) + 1))
+    cells = rows.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value))
+    spans = sorted((lowest, highest) for _, lowest, highest in cells.collect())
+    if not spans:
+        return []
+    gaps = ((before[1], after[0]) for before, after in pairwise(spans))
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _too_many_to_broadcast_but_few(keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> bool:
     keys = keys.select(*key)
     if is_small(keys) or not hash_alike(keys, rows, key):

@@ -11,8 +11,6 @@ from orderloom.operators.skew import balanced_join
 from orderloom.plans.order_features import (
     ORDER_TOTAL_COST_SQL,
     TOTAL_SQL,
-    add_up,
-    features_by,
     order_totals,
     orders_and_lines,
     product_tallies,
@@ -35,18 +33,22 @@ def customer_features(
     """Per customer of recent orders: order count and dates, total cost, most frequent product."""
     tables = open_sources(spark, sources)
     orders, lines = orders_and_lines(tables, cutoff)
-    orders = orders.where("custid IS NOT NULL")
-    bought = balanced_join(
-        product_tallies(lines), orders.select("orderid", "custid"), ["orderid"], like=lines
+    orders = orders.where("custid IS NOT NULL").select("orderid", "custid", "orderdate")
+    bought = balanced_join(product_tallies(lines), orders, ["orderid"], like=lines)
+    # One grouping gives a customer's rows per order and per product, so the join runs once.
+    by_order, by_product = ["custid", "orderid"], ["custid", "productid"]
+    split = bought.groupingSets([by_order, by_product], "custid", "orderid", "productid").agg(
+        F.sum("line_count").alias("lines"),
+        F.sum("cost").alias("cost"),
+        F.min(day_of("orderdate")).alias("day"),
     )
-    purchases = features_by(add_up(bought, "custid"), "custid").drop("line_count")
-    with_lines = orders.join(lines.select("orderid").distinct(), "orderid", "left_semi")
-    activity = with_lines.groupBy("custid").agg(
-        F.count("*").alias("order_count"),
-        F.min(day_of("orderdate")).alias("first_orderdate"),
-        F.max(day_of("orderdate")).alias("last_orderdate"),
+    figures = split.groupBy("custid").agg(
+        F.count("orderid").alias("order_count"),
+        F.min("day").alias("first_orderdate"),
+        F.max("day").alias("last_orderdate"),
+        total(F.when(F.isnotnull("orderid"), F.col("cost"))).alias("totalcost"),
+        most_frequent("productid", "lines").alias("topproductid"),
     )
-    figures = activity.join(purchases, "custid")
     names = prefixed("", "companyname", "city")
     buyers = orders.select("custid").distinct()
     described = attach(figures, tables.read(CUSTOMERS), "custid", names, like=buyers)

@@ -47,16 +47,16 @@ def product_tallies(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     return grouped.agg(F.count("*").alias("line_count"), F.sum("cost").alias("cost"))
 
 
-def add_up(tallies: DataFrame, group: str) -> DataFrame:
-    """Merge tallies into one per group and product."""
-    return tallies.groupBy(group, "productid").agg(
+def add_up(tallies: DataFrame) -> DataFrame:
+    """Merge tallies into one per order and product."""
+    return tallies.groupBy("orderid", "productid").agg(
         F.sum("line_count").alias("line_count"), F.sum("cost").alias("cost")
     )
 
 
-def features_by(tallies: DataFrame, group: str) -> DataFrame:
-    """``line_count``, ``totalcost`` and ``topproductid``, from one tally per group and product."""
-    return tallies.groupBy(group).agg(
+def tally_features(tallies: DataFrame) -> DataFrame:
+    """The features of each order, from one tally per order and product."""
+    return tallies.groupBy("orderid").agg(
         F.sum("line_count").alias("line_count"),
         total("cost").alias("totalcost"),
         most_frequent("productid", "line_count").alias("topproductid"),
@@ -69,7 +69,7 @@ def order_features(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     The top product is the one on most lines, whatever their quantities; ties go to the smallest
     id. This takes one shuffle, or two pre-aggregated ones if an order is hot.
     """
-    return features_by(product_tallies(lines, narrowed), "orderid")
+    return tally_features(product_tallies(lines, narrowed))
 
 
 def line_cost(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType
 
 from orderloom.functions.money import EXACT_TOTAL
 from orderloom.operators.keyed import keep_matching
-from orderloom.plans.order_features import add_up, features_by, product_tallies
+from orderloom.plans.order_features import add_up, product_tallies, tally_features
 from orderloom.plans.tables import LINES, core_columns, schema_of
 from orderloom.sinks.batch_table import BatchTable
 from orderloom.streaming.base import StreamJob
@@ -21,7 +21,7 @@ class RunningTallies:
 
     A line may come months after the others of its order, so nothing can expire. The tallies are
     therefore Parquet files rather than executor state. They are sorted by order, so that a batch
-    reads only the range of order ids that it touches.
+    reads only the ranges of order ids that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,7 +35,7 @@ class RunningTallies:
     def features_of(self, orders: DataFrame) -> DataFrame:
         """The features, from all lines so far, of the orders whose ids occur in ``orders``."""
         theirs = keep_matching(self.table.read(), orders, ["orderid"])
-        return features_by(add_up(theirs, "orderid"), "orderid")
+        return tally_features(add_up(theirs))
 
 
 class OrderFeatureStream(StreamJob):
@@ -59,4 +59,4 @@ class OrderFeatureStream(StreamJob):
 
 
 def _condense(tallies: DataFrame) -> DataFrame:
-    return add_up(tallies, "orderid").orderBy("orderid", "productid")
+    return add_up(tallies).orderBy("orderid", "productid")

@@ -1,5 +1,7 @@
 """Skew-safe joins, keyed filters and lookups."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,9 +121,11 @@ def test_few_scattered_keys_are_sent_as_a_summary_and_still_match_exactly(spark,
     assert "_block" not in plan_of(keep_matching(rows, spark.range(0, 200_000, 2), ["id"]))
 
 
-def test_the_key_range_reaches_the_scan(spark, tmp_path, nothing_is_small):
-    spark.range(100).write.parquet(str(tmp_path / "ids"))
-    ids = spark.read.parquet(str(tmp_path / "ids"))
-    narrowed = within_key_range(ids, spark.range(40, 50), ["id"])
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan_of(narrowed)
+def test_key_ranges_reach_the_scan_and_strays_do_not_widen_them(spark, tmp_path, nothing_is_small):
+    strays = inline_table(spark, [[-(2**63)], [0], [17], [2**63 - 1], [None]], "id long")
+    spark.range(10_000).union(strays).write.parquet(str(tmp_path / "ids"))
+    ids, wanted = spark.read.parquet(str(tmp_path / "ids")), spark.range(5000, 7000).union(strays)
+    narrowed = within_key_range(ids, wanted, ["id"])
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(id", plan_of(narrowed))
+    assert bag(narrowed) == bag(ids.join(wanted, "id", "left_semi"))
     assert within_key_range(ids, spark.range(0), ["id"]).count() == 0
