@@ -1,4 +1,4 @@
-"""Follow a table's reference to itself until nothing new is reached."""
+"""Follow a table's links to its own rows until nothing new is reached."""
 
 from itertools import cycle
 

@@ -20,7 +20,7 @@ from orderloom.operators.cascade import extract_related
 from orderloom.operators.constraints import TableSpec
 from orderloom.operators.lookup import attach, prefixed
 from orderloom.operators.sizes import is_small
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import balanced_join, cluster_unless_hot
 from orderloom.plans.extracts import Stage, open_staging, refresh_entities
 from orderloom.plans.order_features import (
     CHOSEN_FEATURES_SQL,
@@ -191,28 +191,36 @@ def build_order_dataset(
     return stage_dataset(staging)
 
 
-def order_line_dataset(
-    spark: SparkSession, sources: Sources, cutoff: Moment = DEFAULT_CUTOFF, path: str | None = None
+def order_lines(
+    spark: SparkSession, sources: Sources, cutoff: Moment = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Write each recent line with its cost, its product's attributes and its order's features."""
+    """Each recent line with its cost, its product's attributes and its order's features."""
     tables = open_sources(spark, sources)
     orders, lines = orders_and_lines(tables, cutoff)
     featured = orders.select("orderid", "orderdate", "shipcountry").join(
         order_features(lines).drop("line_count"), "orderid"
     )
     costed = lines.select("orderid", "productid", discounted_cost().alias("cost"))
+    # Clustered just as they are for the features, the lines are shuffled once for both uses.
     described = attach(
-        balanced_join(costed, featured, ["orderid"]),
+        balanced_join(cluster_unless_hot(costed, ["orderid"]), featured, ["orderid"], like=lines),
         product_lookup(tables).read(),
         "productid",
         prefixed("", "categoryname", "suppliercontactname"),
         like=lines,
     )
-    rows = described.select(
+    return described.select(
         *("orderid", "orderdate", "shipcountry", "productid", "categoryname"),
         *("suppliercontactname", "cost", "totalcost"),
         is_true(F.col("productid") == F.col("topproductid")).alias("is_top_product"),
     )
+
+
+def order_line_dataset(
+    spark: SparkSession, sources: Sources, cutoff: Moment = DEFAULT_CUTOFF, path: str | None = None
+) -> DataFrame:
+    """Store the dataset at line level, replacing an earlier one, and return a read of it."""
+    rows = order_lines(spark, sources, cutoff)
     path = path or new_scratch_path(spark, "order-lines")
     return LoadFolders(spark, path, rows.schema).replace(rows)
 

@@ -2,18 +2,33 @@
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderloom.folders import Folder
 from orderloom.operators.keyed import key_range
 from orderloom.operators.skew import balanced_join
 from orderloom.sources.inline import empty_table
 
-_BATCH = "batch"
-_SNAPSHOT = "snapshot"
+_BATCHES = "batches"
+_FOLDER_NAME = re.compile(rf"{_BATCHES}=(\d+)-(\d+)")
+
+
+class _Span(NamedTuple):
+    """The batches that one folder holds."""
+
+    first: int
+    last: int
+
+    @property
+    def length(self) -> int:
+        return self.last - self.first + 1
+
+    def absorbs(self, other: "_Span") -> bool:
+        return other != self and self.first <= other.first and other.last <= self.last
 
 
 class BatchTable:
@@ -23,8 +38,9 @@ class BatchTable:
     appended. A finished folder is the record that its batch was applied, so rows and progress
     cannot disagree after a stop. One job at a time may write.
 
-    After every ``compact_every`` batches the current rows are written as a snapshot, which keeps
-    reads short. ``condense`` may merge or lay out the rows on their way into a snapshot.
+    Every ``merge_every`` folders of equally many batches are merged into one. That keeps folders
+    few, yet rewrites a row only a logarithmic number of times. ``condense`` may add up or lay out
+    the rows of a merge.
     """
 
     def __init__(
@@ -33,107 +49,103 @@ class BatchTable:
         path: str,
         schema: StructType,
         key: Sequence[str] = (),
-        compact_every: int = 32,
+        merge_every: int = 16,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        if _BATCH in schema.names:
-            raise ValueError(f"the column name {_BATCH!r} is taken by the table's folders")
-        self._folder = Folder(spark, path)
+        if _BATCHES in schema.names or merge_every < 2:
+            raise ValueError(f"no column may be called {_BATCHES!r}, and a merge needs two folders")
+        self._root = Folder(spark, path)
         self._schema = schema
         self._key = list(key)
-        self._compact_every = compact_every
+        self._merge_every = merge_every
         self._condense = condense
 
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied in full."""
-        snapshot, batches = self._parts()
-        return batches[-1] if batches else snapshot
-
-    def has_batch(self, number: int) -> bool:
-        last = self.last_batch()
-        return last is not None and number <= last
+        spans = self._current()
+        return spans[-1].last if spans else None
 
     def commit(self, number: int, rows: DataFrame, note: str | None = None) -> None:
         """Apply a batch and keep a note with it, unless it or a later one has been applied."""
-        if self.has_batch(number):
+        spans, many = self._current(), self._merge_every
+        if spans and number <= spans[-1].last:
             return
-        # Compacting first leaves the newest batch readable on its own, should it be replayed.
-        if len(self._parts()[1]) >= self._compact_every:
-            self.compact()
+        while len(spans) >= many and spans[-many].length <= spans[-1].length:
+            spans[-many:] = [self._merge(spans[-many:])]
         if note is not None:
-            self._folder.write_text(f"_notes/{number}", note)
-        self._part(_BATCH, number).write(rows.select(*self._schema.names).to(self._schema))
+            self._root.write_text(f"_notes/{number}", note)
+        self._folder(_Span(number, number)).write(rows.to(self._schema))
 
     def note(self, number: int) -> str:
         """The note of a batch that has been applied."""
-        return self._folder.read_text(f"_notes/{number}")
+        return self._root.read_text(f"_notes/{number}")
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._part(_BATCH, number).read(self._schema)
+        return self._read([_Span(number, number)])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, batches = self._parts()
-        if snapshot is not None:
-            oldest = self._part(_SNAPSHOT, snapshot).read(self._schema)
-        elif batches:
-            oldest = self.read_batch(batches.pop(0))
-        else:
-            return empty_table(self._folder.spark, self._schema)
-        if not batches:
-            return oldest
-        newer = self._read_numbered(batches)
-        if not self._key:
-            return oldest.unionByName(newer.drop(_BATCH))
-        in_range = key_range(oldest, newer, self._key)
-        if in_range is None:
-            return self._latest_versions(oldest, newer)
-        return oldest.where(~in_range).union(self._latest_versions(oldest.where(in_range), newer))
+        spans = self._current()
+        return self._read(spans) if spans else empty_table(self._root.spark, self._schema)
 
     def compact(self) -> str | None:
         """Write the current rows as one plain Parquet folder, and return its path."""
-        snapshot, batches = self._parts()
-        if batches:
-            snapshot = batches[-1]
-            self._part(_SNAPSHOT, snapshot).write(self._condense(self.read()).to(self._schema))
-        return None if snapshot is None else self._part(_SNAPSHOT, snapshot).path
+        spans = self._current()
+        return self._folder(self._merge(spans)).path if spans else None
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the last snapshot has absorbed; a retention policy may remove them."""
-        snapshot, _ = self._parts()
-        names = self._folder.names()
+        """Folders that a merge has absorbed, and that a retention policy may remove.
+
+        That of the last batch is not among them, since a replay of the batch reads it.
+        """
+        current = self._current()
         return [
-            self._part(kind, number).path
-            for kind in (_BATCH, _SNAPSHOT)
-            for number in _numbers(names, kind)
-            if snapshot is not None and number < snapshot
+            self._folder(span).path
+            for span in self._spans()
+            if any(kept.absorbs(span) for kept in current) and span.first != current[-1].last
         ]
 
+    def _folder(self, span: _Span) -> Folder:
+        return self._root / f"{_BATCHES}={span.first}-{span.last}"
+
+    def _spans(self) -> list[_Span]:
+        """The spans of all folders, each merged one before those that went into it."""
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
+        spans = (_Span(int(match[1]), int(match[2])) for match in matches)
+        return sorted(spans, key=lambda span: (span.first, -span.last))
+
+    def _current(self) -> list[_Span]:
+        """The finished folders that hold every applied batch once, oldest first."""
+        current: list[_Span] = []
+        for span in self._spans():
+            if (not current or span.first > current[-1].last) and self._folder(span).is_finished():
+                current.append(span)
+        return current
+
+    def _merge(self, spans: Sequence[_Span]) -> _Span:
+        merged = _Span(spans[0].first, spans[-1].last)
+        if len(spans) > 1:
+            self._folder(merged).write(self._condense(self._read(spans)).to(self._schema))
+        return merged
+
+    def _read(self, spans: Sequence[_Span]) -> DataFrame:
+        oldest = self._folder(spans[0]).read(self._schema)
+        if len(spans) == 1:
+            return oldest
+        with_folder = StructType(list(self._schema)).add(_BATCHES, StringType())
+        reader = self._root.spark.read.schema(with_folder).option("basePath", self._root.path)
+        newer = reader.parquet(*(self._folder(span).path for span in spans[1:]))
+        if not self._key:
+            return oldest.union(newer.drop(_BATCHES))
+        in_range = key_range(oldest, newer, self._key)
+        if in_range is None:
+            return self._latest_versions(oldest, newer)
+        return oldest.where(~in_range).union(self._latest_versions(oldest.where(in_range), newer))
+
     def _latest_versions(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
-        versions = oldest.withColumn(_BATCH, F.lit(-1)).unionByName(newer)
-        latest = newer.groupBy(*self._key).agg(F.max(_BATCH).alias("_latest"))
-        current = F.col("_latest").isNull() | (F.col("_latest") == F.col(_BATCH))
+        newer = newer.withColumn(_BATCHES, F.substring_index(_BATCHES, "-", -1).cast("bigint"))
+        versions = oldest.withColumn(_BATCHES, F.lit(-1)).unionByName(newer)
+        latest = newer.groupBy(*self._key).agg(F.max(_BATCHES).alias("_latest"))
         joined = balanced_join(versions, latest, self._key, "left")
-        return joined.where(current).select(*self._schema.names)
-
-    def _part(self, kind: str, number: int) -> Folder:
-        return self._folder / f"{kind}={number}"
-
-    def _parts(self) -> tuple[int | None, list[int]]:
-        """The last finished snapshot, and the finished batches after it in ascending order."""
-        names = self._folder.names()
-        snapshots = reversed(_numbers(names, _SNAPSHOT))
-        snapshot = next((n for n in snapshots if self._part(_SNAPSHOT, n).is_finished()), None)
-        later = (n for n in _numbers(names, _BATCH) if snapshot is None or n > snapshot)
-        return snapshot, [n for n in later if self._part(_BATCH, n).is_finished()]
-
-    def _read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self._schema)).add(_BATCH, LongType())
-        reader = self._folder.spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._part(_BATCH, number).path for number in batches))
-
-
-def _numbers(names: Sequence[str], kind: str) -> list[int]:
-    matches = (re.fullmatch(rf"{kind}=(\d+)", name) for name in names)
-    return sorted(int(match[1]) for match in matches if match)
+        return joined.where(f"_latest IS NULL OR _latest = {_BATCHES}").select(*self._schema.names)

@@ -49,8 +49,8 @@ def named(spark, *rows):
 
 
 def test_an_unknown_dialect_is_refused_before_connecting(spark):
-    with pytest.raises(ValueError, match="unsupported dialect 'oracle'"):
-        Database(spark, "oracle", "jdbc:nowhere")
+    with pytest.raises(ValueError, match="unsupported dialect 'sybase'"):
+        Database(spark, "sybase", "jdbc:nowhere")
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from orderloom.plans import audits, features, key_lists, source_checks, summaries
-from orderloom.plans.dataset import order_dataset
+from orderloom.plans.dataset import order_dataset, order_lines
 from orderloom.plans.order_features import order_features, order_top_product
 from orderloom.plans.tables import LINES, OrderSources
 from tests.support import plan_of, sql_settings
@@ -31,6 +31,11 @@ def test_order_features_take_one_shuffle(spark, folders):
     assert plan_of(order_features(lines)).count("Exchange") == 1
 
 
+def test_the_line_dataset_shuffles_the_lines_once_for_both_their_uses(spark, folders):
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(scans(spark, order_lines(spark, folders["larger"]), "src_lines")) == 1
+
+
 def test_with_a_hot_order_every_shuffle_of_lines_is_pre_aggregated(spark, folders):
     lines = OrderSources.from_folder(spark, folders["lopsided"]).read(LINES)
     for rows in (order_features(lines), order_top_product(spark, folders["lopsided"])):

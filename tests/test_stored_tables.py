@@ -39,9 +39,9 @@ def test_readers_see_one_whole_load_even_after_a_failure(spark, tmp_path, schema
     assert table.superseded_paths()[0] == first_path and len(table.superseded_paths()) == 2
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 32])
-def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, schema, named, compact_every):
-    table = BatchTable(spark, str(tmp_path), schema, ["id"], compact_every)
+@pytest.mark.parametrize("merge_every", [2, 3, 16])
+def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, schema, named, merge_every):
+    table = BatchTable(spark, str(tmp_path), schema, ["id"], merge_every)
     table.commit(0, named((1, "a"), (2, "a"), (2, "b"), (3, "a")))
     table.commit(1, named((2, "c"), (4, "c")))
     table.commit(2, named())
@@ -74,14 +74,29 @@ def test_a_replayed_batch_is_skipped_and_a_failed_one_is_redone(spark, tmp_path,
     assert [table.note(0), table.note(1)] == ["first", "second"]
 
 
-def test_nothing_that_is_superseded_is_read(spark, tmp_path, schema, named):
-    table = BatchTable(spark, str(tmp_path), schema, compact_every=2)
-    for number in range(5):
+def test_merges_leave_large_folders_alone_and_supersede_the_others(spark, tmp_path, schema, named):
+    def spans(paths):
+        return {Path(path).name.removeprefix("batches=") for path in paths}
+
+    table = BatchTable(spark, str(tmp_path), schema, merge_every=2)
+    for number in range(7):
         table.commit(number, named((number, "")))
-    superseded = {Path(path).name for path in table.superseded_paths()}
-    assert superseded == {"batch=0", "batch=1", "batch=2", "snapshot=1"}
-    assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
-    assert table.read().count() == 5
+    assert bag(table.read()) == bag((number, "") for number in range(7))
+    read = spans(Path(file).parent for file in table.read().inputFiles())
+    assert read == {"0-3", "4-5", "6-6"}
+    assert spans(table.superseded_paths()) == spans(tmp_path.iterdir()) - read
+    assert spans([table.compact()]) == {"0-6"} and "6-6" not in spans(table.superseded_paths())
+
+
+def test_a_failed_merge_is_ignored_and_redone(spark, tmp_path, schema, named):
+    broken = BatchTable(spark, str(tmp_path), schema, merge_every=2, condense=failing_rows)
+    with pytest.raises(Exception, match="is not true"):
+        for number in range(3):
+            broken.commit(number, named((number, "")))
+    assert broken.read().count() == 2 and broken.superseded_paths() == []
+    table = BatchTable(spark, str(tmp_path), schema, merge_every=2)
+    table.commit(2, named((2, "")))
+    assert table.read().count() == 3 and len(table.superseded_paths()) == 2
 
 
 def test_only_the_given_months_are_replaced_even_by_nothing(spark, tmp_path):
