@@ -245,7 +245,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         settings = read_settings(args.config)
-        site = Deployment.from_settings(spark or build_session(), settings)
+        spark = spark or build_session(settings=settings.get("spark"))
+        site = Deployment.from_settings(spark, settings)
         return args.run(replace(site, cutoff=args.cutoff or site.cutoff), args) or 0
     except ConfigError as error:
         parser.error(str(error))

@@ -38,7 +38,7 @@ class Deployment:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Section) -> Deployment:
-        _expect("the file", settings, may="cutoff staging databases sources destination")
+        _expect("the file", settings, may="cutoff staging spark databases sources destination")
         databases = {
             name: _database(spark, f"databases.{name}", section)
             for name, section in settings.get("databases", {}).items()
