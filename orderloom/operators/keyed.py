@@ -54,7 +54,7 @@ def within_key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str])
 def keep_matching(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``referring``, each as often as ``rows`` has it.
 
-    Spark broadcasts a short list of keys. A longer one that is still few for this table is first
+    A short list of keys is broadcast. A longer one that is still few for this table is first
     sent as a summary, if that fits, so that little more than the matching rows is shuffled.
     """
     candidates = within_key_range(rows, referring, key).where(~has_null(key))

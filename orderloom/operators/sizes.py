@@ -8,23 +8,35 @@ def estimated_bytes(rows: DataFrame) -> int | None:
 
     Spark multiplies the sizes of a join's sides, so its estimate is held to that of the inputs.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
+    plan = _plan(rows)
     scans = plan.collectLeaves()
-    nodes = [plan, *map(scans.apply, range(scans.size()))]
-    whole, *inputs = (int(str(node.stats().sizeInBytes())) for node in nodes)
-    return min(whole, sum(inputs)) if sum(inputs) < _settings(rows).defaultSizeInBytes() else None
+    inputs = sum(_bytes(scans.apply(position)) for position in range(scans.size()))
+    return min(_bytes(plan), inputs) if inputs < _settings(rows).defaultSizeInBytes() else None
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the table is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = estimated_bytes(rows)
     return size is not None and size <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the table is within that threshold even if its joins multiply their rows."""
+    return _bytes(_plan(rows)) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the table's session shuffles, before any are coalesced."""
     return _settings(rows).numShufflePartitions()
 
 
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jconf

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType, StringType
 
-from orderloom.operators.sizes import estimated_bytes, is_small, shuffle_partitions
+from orderloom.operators.sizes import estimated_bytes, fits_broadcast, is_small, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20
@@ -118,9 +118,10 @@ def balanced_join(
 ) -> DataFrame:
     """Equi-join in which no hot key of ``rows``, null included, lands in a single task.
 
-    Spark broadcasts ``other`` if it is small. Otherwise each hot key's rows are salted, and only
-    their partners are copied to every salt. Keys beyond the heaviest ``MAX_HOT_KEYS``, and those
-    of a stream, which cannot be sampled, are left to the skew handling of adaptive execution.
+    If ``other`` fits it is broadcast, and explicitly so, since adaptive execution might otherwise
+    go back to an unsalted shuffle. If not, each hot key's rows are salted, and only their partners
+    are copied to every salt. Keys beyond the heaviest ``MAX_HOT_KEYS``, and those of a stream,
+    which cannot be sampled, are left to the skew handling of adaptive execution.
 
     ``like`` is a table with similarly distributed key columns that is sampled instead of
     ``rows``. Give one whenever ``rows`` is costly to compute.
@@ -128,9 +129,11 @@ def balanced_join(
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"the join type must be one of {_ONE_SIDED_JOINS}, not {how!r}")
     key = list(key)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), key, how)
     sampled = rows if like is None else like
     saltable = not sampled.isStreaming and hash_alike(rows, other, key)
-    hot = saltable and not is_small(other) and hot_keys(sampled, key)
+    hot = saltable and hot_keys(sampled, key)
     if not hot:
         return rows.join(other, key, how)
     salted = rows.withColumn(_SALT, hot.own_part(rows))

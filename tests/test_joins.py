@@ -69,6 +69,17 @@ def test_a_small_side_is_broadcast_and_nothing_is_salted(facts, labels):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_replanning_cannot_turn_the_broadcast_into_an_unsalted_shuffle(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS k", "id % 5 AS v")
+    # Estimated at 80 KB, but twice that once shuffled.
+    keys = spark.range(10_000).selectExpr("id % 20000 AS k").distinct()
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        matching = balanced_join(rows, keys, ["k"], "left_semi")
+        counted = matching.groupBy("k", "v").count().groupBy("k").max("count")
+        counted.collect()
+    assert "SortMergeJoin" not in plan_of(counted) and "ShuffledHashJoin" not in plan_of(counted)
+
+
 def test_keys_of_different_types_still_match(spark, facts, nothing_is_small):
     decimals = spark.range(10).selectExpr("CAST(id AS decimal(9, 2)) AS k")
     assert bag(balanced_join(facts, decimals, ["k"])) == bag(facts.join(decimals, "k"))
