@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Folder:
     """A folder that Spark writes as one Parquet table, or that holds such folders."""
@@ -33,6 +35,11 @@ class Folder:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers and writers other than Spark's."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -63,15 +70,53 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self.file_system.create((self / name).hadoop_path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
 
     def read_text(self, name: str) -> str:
         with closing(self.file_system.open((self / name).hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
 
+class Workspace:
+    """The intermediate tables of one job, in shared storage, where a lost executor loses nothing.
+
+    Tables from ``store`` are removed when the ``with`` block ends, and those from ``keep`` stay for
+    the job's result to read. Each write frees the shuffle files behind it, so a long job needs the
+    local disk of its largest step instead of the sum of all.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._purpose = purpose
+        self._folder = Folder(spark, new_scratch_path(spark, purpose))
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, self._folder / uuid.uuid4().hex)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, Folder(self.spark, new_scratch_path(self.spark, self._purpose)))
+
+    def _write(self, rows: DataFrame, folder: Folder) -> DataFrame:
+        settings = rows.sparkSession.conf
+        earlier = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return folder.write(rows)
+        finally:
+            settings.set(_RELEASE_SHUFFLES, earlier)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder for intermediate tables, which every executor must be able to reach."""
     context = spark.sparkContext

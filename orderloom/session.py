@@ -1,9 +1,16 @@
 """A Spark session set up for the jobs of this library."""
 
+import io
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from orderloom.folders import Folder, new_scratch_path
+
 # The jobs run many short statements of similar shape, so per-statement overhead is worth cutting.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +26,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     name: str = "orderloom", settings: Mapping[str, str] | None = None
@@ -31,3 +40,18 @@ def build_session(
         if key not in settings and not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this library even if it is not installed on the executors."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = Folder(spark, new_scratch_path(spark, "code")), f"{package.name}-shipped.zip"
+    folder.write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).uri)
+    _shipped_to.add(spark.sparkContext)
