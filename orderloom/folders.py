@@ -12,6 +12,8 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.operators.sizes import in_few_files
+
 SUCCESS_MARKER = "_SUCCESS"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -112,7 +114,7 @@ class Workspace:
         earlier = settings.get(_RELEASE_SHUFFLES)
         settings.set(_RELEASE_SHUFFLES, "true")
         try:
-            return folder.write(rows)
+            return folder.write(in_few_files(rows))
         finally:
             settings.set(_RELEASE_SHUFFLES, earlier)
 

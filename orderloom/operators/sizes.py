@@ -1,28 +1,64 @@
-"""Size checks that run no job. They choose between plans, and never affect a result."""
+"""Size checks that choose between plans, and never affect a result.
 
-from pyspark.sql import DataFrame
+Spark judges files by their compressed size, and half a megabyte of Parquet can hold thirty million
+equal rows. So files that look small are measured once, by their rows and decoded widths.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+
+# Ordinary tables grow by less than this when they are decoded.
+USUAL_EXPANSION = 10
+
+_REMEMBERED_TABLES = 10_000
+_decoded_bytes: dict[tuple[int, int], int] = {}
+
+
+def input_bytes(rows: DataFrame) -> int | None:
+    """How large all the table's sources are on disk; None if one, such as a database, doesn't say."""
+    inputs = sum(map(_bytes, _scans(rows)))
+    return inputs if inputs < _settings(rows).defaultSizeInBytes() else None
 
 
 def estimated_bytes(rows: DataFrame) -> int | None:
-    """About how large the table is on disk; None if a source, such as a database, doesn't say.
+    """About how large the table is on disk, if ``input_bytes`` is known.
 
     Spark multiplies the sizes of a join's sides, so its estimate is held to that of the inputs.
     """
-    plan = _plan(rows)
-    scans = plan.collectLeaves()
-    inputs = sum(_bytes(scans.apply(position)) for position in range(scans.size()))
-    return min(_bytes(plan), inputs) if inputs < _settings(rows).defaultSizeInBytes() else None
+    inputs = input_bytes(rows)
+    return inputs and min(_bytes(_plan(rows)), inputs)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """The rows in no more partitions than a scan of their sources has, or than there are cores.
+
+    Thousands of shuffle partitions would otherwise store even a small table as thousands of files.
+    """
+    inputs, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if inputs is None:
+        return rows
+    return rows.coalesce(cores * (1 + inputs // (cores * _settings(rows).filesMaxPartitionBytes())))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``, and stays
+    within ``USUAL_EXPANSION`` times that when decoded."""
     size = estimated_bytes(rows)
-    return size is not None and size <= _settings(rows).autoBroadcastJoinThreshold()
+    return size is not None and _is_within_threshold(rows, size)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within that threshold even if its joins multiply their rows."""
-    return _bytes(_plan(rows)) <= _settings(rows).autoBroadcastJoinThreshold()
+    """Whether the table is that small even if its joins multiply their rows."""
+    return _is_within_threshold(rows, _bytes(_plan(rows)))
+
+
+def guarded(rows: DataFrame) -> DataFrame:
+    """The table as a side of a join, which Spark won't broadcast just because it compresses well."""
+    looks_small = _bytes(_plan(rows)) <= _settings(rows).autoBroadcastJoinThreshold()
+    return rows.hint("merge") if looks_small and not fits_broadcast(rows) else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -30,6 +66,54 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def decoded_bytes(schema: StructType) -> Column:
+    """Aggregate: the size in memory of rows of this schema."""
+    width = F.lit(8 * (1 + len(schema))).cast("long")
+    for field in schema:
+        value = F.col(f"`{field.name.replace('`', '``')}`")
+        if not isinstance(field.dataType, AtomicType):
+            width += F.octet_length(F.to_json(F.array(value)))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            width += F.zeroifnull(F.octet_length(value))
+    return F.zeroifnull(F.sum(width))
+
+
+def remember_decoded_bytes(files: DataFrame, size: int) -> None:
+    """Spare a plain read of files from being measured, when their writer has done so already."""
+    if len(_decoded_bytes) >= _REMEMBERED_TABLES:
+        _decoded_bytes.clear()
+    _decoded_bytes[_identity(_plan(files))] = size
+
+
+def _is_within_threshold(rows: DataFrame, size: int) -> bool:
+    threshold = _settings(rows).autoBroadcastJoinThreshold()
+    decoded = (size * _expansion(rows, scan) for scan in _scans(rows))
+    return size <= threshold and all(size <= USUAL_EXPANSION * threshold for size in decoded)
+
+
+def _expansion(rows: DataFrame, scan) -> float:
+    """By how much a scan's files grow when decoded. Other sources are estimated from rows anyway."""
+    if scan.nodeName() != "LogicalRelation":
+        return 1
+    size = _decoded_bytes.get(_identity(scan))
+    if size is None:
+        spark = rows.sparkSession
+        files = DataFrame(spark._jsparkSession.baseRelationToDataFrame(scan.relation()), spark)
+        size = files.agg(decoded_bytes(files.schema)).first()[0]
+        remember_decoded_bytes(files, size)
+    return size / max(_bytes(scan), 1)
+
+
+def _identity(scan) -> tuple[int, int]:
+    """Changes with a scan's paths and columns, and when its files grow or shrink."""
+    return scan.relation().hashCode(), scan.relation().sizeInBytes()
+
+
+def _scans(rows: DataFrame) -> Iterator:
+    leaves = _plan(rows).collectLeaves()
+    return map(leaves.apply, range(leaves.size()))
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
