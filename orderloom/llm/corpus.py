@@ -5,10 +5,21 @@ from pyspark.sql import functions as F
 
 from orderloom.session import ship_package
 
+# Spark sizes its batches for short rows. With whole documents they would take hundreds of MB.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<folder>/<name>.parquet``, and get the session ready for this package's tasks."""
+
+def prepare(spark: SparkSession) -> None:
+    """Get a session ready for this package's tasks. Settings that it has been given stay."""
     ship_package(spark)
+    for name, value in BATCH_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -27,7 +38,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with null texts made empty."""
+    """Just ``doc_id`` and ``text``, with null texts made empty, in a session that is prepared."""
+    prepare(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
