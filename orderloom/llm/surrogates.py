@@ -52,7 +52,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text, entities = F.col("text"), F.coalesce("entities", F.array())
     between = F.split(text, _detector(_names_in(text)))
     pieces = F.zip_with(between, "entities.surrogate", lambda gap, new: F.concat_ws("", gap, new))
-    return docs.join(found, "doc_id", "left").select(
+    # Copies compress so well that the stored size of the entities says nothing about a broadcast.
+    return docs.join(found.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.when(F.col("entities").isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),
         F.size(entities).cast("long").alias("n_entities"),
