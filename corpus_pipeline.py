@@ -21,36 +21,35 @@ from orderloom.llm.packing import pack_documents
 from orderloom.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from orderloom.llm.tokens import tokenizer_file
 from orderloom.llm.toxicity import fit_toxicity
-from orderloom.session import build_session, ship_package
+from orderloom.operators.sizes import in_few_files
+from orderloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents takes for toxic."""
     labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return fit_toxicity(labelled, labels).drop_toxic(docs)
+    return in_few_files(fit_toxicity(labelled, labels).drop_toxic(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that resemble earlier ones, and documents that have no others; recount ``n_chars``."""
-    ship_package(spark)
-    return drop_repeated_lines(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return in_few_files(drop_repeated_lines(docs, length_column=length_column))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles are at least 80% alike."""
-    ship_package(spark)
-    return drop_near_duplicates(docs)
+    return in_few_files(drop_near_duplicates(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return in_few_files(drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's pieces, with their token ids and their places in sequences of 1,024."""
-    ship_package(spark)
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
+    return in_few_files(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID))
 
 
 STAGES = [

@@ -20,6 +20,7 @@ from orderloom.llm.surrogates import replace_personal_data
 from orderloom.llm.token_files import read_token_files, write_token_files
 from orderloom.llm.tokens import tokenizer_file
 from orderloom.llm.toxicity import fit_toxicity
+from orderloom.operators.sizes import in_few_files
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 1
@@ -30,13 +31,13 @@ SURROGATE_KEY_SETTING = "spark.orderloom.surrogates.secret"
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it holds benchmark passages, of which items, and where."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return contamination_report(docs, benchmark)
+    return in_few_files(contamination_report(docs, benchmark))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 nearest of all other embeddings."""
     vectors = read_table(spark, folder, "embeddings")
-    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return in_few_files(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20))
 
 
 def is_held_out() -> Column:
@@ -47,7 +48,7 @@ def is_held_out() -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity and toxic passages, by a model that saw no held-out label."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
+    scored = in_few_files(fit_toxicity(docs, labels.where(~is_held_out())).score(docs))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "passages")
 
@@ -57,7 +58,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), k=13)
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "spans")
+    return in_few_files(cleaned.select("doc_id", "n_words", "n_removed", digest, "spans"))
 
 
 REPEATED_PASSAGES_SQL = r"""
@@ -82,7 +83,7 @@ FROM (SELECT doc_id FROM texts) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses and rights statements that each document names."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+    return in_few_files(scan_licenses(read_table(spark, folder, "documents")))
 
 
 BASE_LICENSE_PHRASES_SQL = r"""
@@ -114,7 +115,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    placed = place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return in_few_files(placed)
 
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +125,7 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     The key comes from the session. The one used otherwise is public, and fit only for trial runs.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, "trial run")
-    return replace_personal_data(read_table(spark, folder, "documents"), key)
+    return in_few_files(replace_personal_data(read_table(spark, folder, "documents"), key))
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +133,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     docs, path = read_table(spark, folder, "documents"), new_scratch_path(spark, "token-files")
     write_token_files(docs, path, tokenizer_file(FILE_TOKENIZER), FILE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    return in_few_files(read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +173,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines whose words are at least 80% those of an earlier line."""
-    return deduplicate_lines(read_table(spark, folder, "documents"), percent=80)
+    return in_few_files(deduplicate_lines(read_table(spark, folder, "documents"), percent=80))
 
 
 REPEATED_LINES_SQL = r"""
