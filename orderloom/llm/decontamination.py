@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.folders import Workspace
-from orderloom.llm.arrays import GOLDEN, SPACE, Folded, fold, offsets_of, ranges, slices_within
-from orderloom.llm.arrays import text_batches
+from orderloom.llm.arrays import (
+    GOLDEN,
+    SPACE,
+    Folded,
+    changes,
+    fold,
+    offsets_of,
+    ranges,
+    slices_within,
+    text_batches,
+)
 from orderloom.llm.corpus import one_row_per_id, texts
 
 BLOCK_CHARS = 1_000_000
@@ -197,13 +206,15 @@ class QGramIndex:
         lowest = (bands - 1) * self.step - size
         numbers = np.searchsorted(offsets, places + lowest + keys[leading] % width, "right") - 1
 
-        firsts = np.searchsorted(self.last_grams, places)
-        counts = np.searchsorted(self.window_starts, places, "right") - firsts
-        windows, origins = ranges(firsts, counts), np.repeat(bands * size, counts)
-        shared = np.searchsorted(cells, origins + self.last_grams[windows], "right")
-        shared -= np.searchsorted(cells, origins + self.window_starts[windows])
-        regions = np.column_stack((np.repeat(numbers, counts), windows, np.repeat(lowest, counts)))
-        return np.unique(regions[shared >= self.needed[self.window_starts[windows]]], axis=0)
+        # Each such hit proposes the windows around it that the hit before it has not proposed.
+        ends = np.searchsorted(self.window_starts, places, "right")
+        proposed = np.where(changes(bands, numbers), 0, np.roll(ends, 1))
+        firsts = np.maximum(np.searchsorted(self.last_grams, places), proposed)
+        hits, windows = np.repeat(np.arange(len(ends)), ends - firsts), ranges(firsts, ends - firsts)
+        shared = np.searchsorted(cells, bands[hits] * size + self.last_grams[windows], "right")
+        shared -= np.searchsorted(cells, bands[hits] * size + self.window_starts[windows])
+        regions = np.column_stack((numbers[hits], windows, lowest[hits]))
+        return regions[shared >= self.needed[self.window_starts[windows]]]
 
     def _align(
         self, text: Folded, numbers: np.ndarray, windows: np.ndarray, lowest: np.ndarray
@@ -211,30 +222,39 @@ class QGramIndex:
         """Align each whole window with any stretch of its band, and keep those within budget.
 
         A cell holds its edits times the band's width plus the lane in which its alignment began.
+        All regions advance a row at a time, and each leaves once it is done or over its budget.
         """
         width = 2 * self.step
         starts, lengths = self.window_starts[windows], self.window_widths[windows]
         text_starts, text_ends = text.offsets[numbers], text.offsets[numbers + 1]
-        reach = (starts + lowest)[:, None] + np.arange(self.rule.window + width)
-        inside = (reach >= text_starts[:, None]) & (reach < text_ends[:, None])
-        stretch = np.where(inside, text.chars.take(reach, mode="clip"), 0)
+        origins, too_much = starts + lowest, (self.rule.edit_budget(lengths) + 1) * width
 
-        insertions = np.arange(width, dtype=np.int32) * width
-        cells = np.tile(np.arange(width, dtype=np.int32), (len(windows), 1))
-        for row in range(lengths.max()):
-            wanted = self.chars.take(starts + row, mode="clip")[:, None]
-            advanced = cells + np.int32(width) * (stretch[:, row : row + width] != wanted)
-            np.minimum(advanced[:, :-1], cells[:, 1:] + width, out=advanced[:, :-1])
-            advanced = np.minimum.accumulate(advanced - insertions, axis=1) + insertions
-            cells = np.where((row < lengths)[:, None], advanced, cells)
+        def text_at(regions: np.ndarray, distance: np.ndarray | int) -> np.ndarray:
+            positions = origins[regions] + distance
+            inside = (positions >= text_starts[regions]) & (positions < text_ends[regions])
+            return text.chars.take(positions, mode="clip") * inside
 
+        lanes, running = np.arange(width, dtype=np.int32)[:, None], np.arange(len(windows))
+        cells, band, last_rows = lanes.repeat(len(running), axis=1), text_at(running, lanes), []
+        for row in range(lengths.max()):
+            wanted = self.chars[starts[running] + row]
+            before, cells = cells, cells + np.int32(width) * (band != wanted)
+            np.minimum(cells[:-1], before[1:] + width, out=cells[:-1])
+            for skip in 1 << np.arange((self.step - 1).bit_length(), dtype=np.int32):
+                np.minimum(cells[skip:], cells[:-skip] + skip * width, out=cells[skip:])
+            viable, done = cells.min(axis=0) < too_much[running], lengths[running] == row + 1
+            last_rows.append((running[viable & done], cells[:, viable & done].T))
+            running, cells, band = (a.compress(viable & ~done, axis=-1) for a in (running, cells, band))
+            band = np.vstack((band[1:], text_at(running, row + width)))
+
+        found, cells = map(np.concatenate, zip(*last_rows))
         edits, first_lanes = np.divmod(cells.min(axis=1), width)
-        begins = np.maximum(reach[:, 0] + first_lanes, text_starts)
-        ends = np.minimum(reach[:, 0] + lengths + cells.argmin(axis=1), text_ends)
-        begins += text.chars.take(begins, mode="clip") == SPACE
-        ends -= text.chars.take(ends - 1, mode="clip") == SPACE
-        matches = np.column_stack((numbers, self.window_items[windows], begins, ends, edits))
-        return matches[edits <= self.rule.edit_budget(lengths)].tolist()
+        begins = np.maximum(origins[found] + first_lanes, text_starts[found])
+        ends = np.minimum(origins[found] + lengths[found] + cells.argmin(axis=1), text_ends[found])
+        begins += text.chars[begins] == SPACE
+        ends -= text.chars[ends - 1] == SPACE
+        items = self.window_items[windows[found]]
+        return np.column_stack((numbers[found], items, begins, ends, edits)).tolist()
 
 
 def _grams(chars: np.ndarray, q: int) -> np.ndarray:
