@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.arrays import flat_lists, owners_of, ranges
-from orderloom.llm.corpus import one_row_per_id
+from orderloom.llm.corpus import one_row_per_id, prepare
 
 # The bits above a hash string hold its tree's number, so one array keeps all trees in order.
 HASH_BITS = 52
@@ -60,7 +60,7 @@ class Forest:
         scaled = vectors / np.abs(vectors).max()
         squares = np.square(scaled).sum(axis=1)
         strings = self._hash(np.column_stack((scaled, np.sqrt(squares.max() - squares)))).ravel()
-        order = np.argsort(strings)
+        order, self._rough = np.argsort(strings), scaled.astype(np.float32)
         self._strings, self._rows = strings[order], order // trees
 
     def candidates(self, queries: np.ndarray, effort: int) -> Iterator[np.ndarray]:
@@ -85,12 +85,17 @@ class Forest:
     def nearest(
         self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` of the ascending rows but the query's own, and their exact scores."""
+        """The best ``k`` of the ascending rows but the query's own, and their exact scores.
+
+        Single precision first rules out the rows that trail by more than its rounding error.
+        """
         rows = rows[self.ids[rows] != query_id]
-        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-        least = np.partition(scores, -k)[-k] if len(rows) > k else -np.inf
-        contenders = np.flatnonzero(scores >= least)
-        best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+        if len(rows) > k:
+            rough = self._rough.take(rows, axis=0) @ (query / np.abs(query).max()).astype(np.float32)
+            error = np.finfo(np.float32).eps * (len(query) + 2) ** 2
+            rows = rows[rough >= np.partition(rough, -k)[-k] - error]
+        scores = (self.vectors[rows] * query).sum(axis=1)
+        best = np.argsort(-scores, kind="stable")[:k]
         return rows[best], scores[best]
 
     def _descend(self, strings: np.ndarray) -> np.ndarray:
@@ -120,6 +125,7 @@ def nearest_neighbours(
     without an id. A repeated id counts once, with its greatest vector. A shorter vector counts as
     padded with zeros. If either table is empty, so is the result.
     """
+    prepare(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
     shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
     blocks = max(1, math.ceil(queries.count() / settings.block_rows))
