@@ -100,12 +100,10 @@ def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def text_batches(
-    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, so that memory doesn't depend on row counts."""
     for batch in batches:
-        for rows in slices_within(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for rows in slices_within(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             yield batch[rows]
 
 

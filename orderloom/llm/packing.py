@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderloom.folders import Workspace
 from orderloom.llm.arrays import as_binary, ranges, text_batches
 from orderloom.llm.corpus import unique_texts
-from orderloom.llm.tokens import ENCODE_BATCH_BYTES, ID_TYPE, share_tokenizer, worker_encoder
+from orderloom.llm.tokens import ID_TYPE, share_tokenizer, worker_encoder
 from orderloom.operators.sizes import shuffle_partitions
 
 # Frequent lengths are ranked in parts, so small that each shuffle partition gets about this many.
@@ -55,7 +55,7 @@ def cut_pieces(
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, ENCODE_BATCH_BYTES):
+        for batch in text_batches(batches):
             ids, offsets = worker_encoder(definition.value).encode(batch["text"], end_id)
             totals = np.diff(offsets)
             counts = _ceil_div(totals, capacity)

@@ -41,7 +41,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """True for the fifth of the ids whose labels are kept back to judge a model."""
+    """True for the fifth of the ids whose labels are kept back to test a model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -133,7 +133,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     docs, path = read_table(spark, folder, "documents"), new_scratch_path(spark, "token-files")
     write_token_files(docs, path, tokenizer_file(FILE_TOKENIZER), FILE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return in_few_files(read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

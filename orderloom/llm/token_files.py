@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderloom.folders import Folder
 from orderloom.llm.arrays import as_binary, as_lists, flat_lists, owners_of, text_batches
 from orderloom.llm.corpus import unique_texts
-from orderloom.llm.tokens import ENCODE_BATCH_BYTES, ID_TYPE, share_tokenizer, worker_encoder
+from orderloom.llm.tokens import ID_TYPE, share_tokenizer, worker_encoder
 
 MANIFEST = "manifest"
 
@@ -62,7 +62,7 @@ def write_token_files(
     uri, definition = folder.uri, share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = text_batches(batches, ENCODE_BATCH_BYTES)
+        batches = text_batches(batches)
         if (first := next(batches, None)) is None:
             return
         encoder, first_doc_id = worker_encoder(definition.value), first["doc_id"][0].as_py()

@@ -3,21 +3,30 @@
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import SPACE, as_binary, flat_bytes
+from orderloom.llm.arrays import (
+    BATCH_BYTES,
+    SPACE,
+    SpanHasher,
+    as_binary,
+    flat_bytes,
+    offsets_of,
+    ranges,
+)
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_BATCH_BYTES = 4 << 20
 
-_CACHED_CHUNKS = 800_000
-_CACHED_CHUNK_LENGTH = 32
+# The cache takes about 50 MB: 16 bytes per slot and 4 per id.
+_CACHE_SLOTS, _CACHED_IDS = 1 << 21, 1 << 22
 _CHUNKS_PER_CALL = 1024
 
 # The first UTF-8 bytes of all white space outside ASCII.
@@ -63,43 +72,86 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._not_word_leads = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
+        self._cache = _IdCache()
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and offsets of the texts, each followed by ``end_id``."""
         content, offsets = flat_bytes(texts)
         cuts = self._cuts(content, offsets)
-        chunks = as_binary(content, cuts).view(pa.string()).dictionary_encode()
-        encoded = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False))
-        ids, chunk_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
-        id_offsets = chunk_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-        ids = np.insert(ids.view(ID_TYPE), id_offsets[1:], end_id)
-        return ids, id_offsets + np.arange(len(offsets))
+        chunks = pc.dictionary_encode(SpanHasher(content)(cuts[:-1], cuts[1:]) | 1)
+        kinds, hashes = chunks.indices.to_numpy(), chunks.dictionary.to_numpy()
+        examples = np.empty(len(hashes), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+
+        starts, counts, missing = self._cache.find(hashes)
+        new = as_binary(content, cuts).view(pa.string()).take(examples[missing])
+        new_ids, counts[missing] = self._tokenize(new)
+        pool, starts[missing] = self._cache.add(hashes[missing], new_ids, counts[missing])
+
+        ids = pool.take(ranges(starts[kinds], counts[kinds]))
+        id_offsets = offsets_of(counts[kinds])[np.searchsorted(cuts, offsets)]
+        return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(offsets))
 
     def _cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(content) + 1, bool)
         if self._by_word:
             here, following = content[:-1], content[1:]
             leads_word = ((here == SPACE) | (here == ord("\n"))) & (following > SPACE)
-            for lead in _WIDE_SPACE_LEADS:
+            for lead in self._not_word_leads:
                 leads_word &= following != lead
             is_cut[: len(here)] = leads_word
+            # White space that ends a text doesn't lead the next text's first word.
+            is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, chunks: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            new = chunks[places].tolist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, chunk, encoding in zip(places, new, encodings):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(chunk) <= _CACHED_CHUNK_LENGTH and len(self._known) < _CACHED_CHUNKS:
-                    self._known[chunk] = found[place]
-        return found
+    def _tokenize(self, chunks: pa.Array) -> tuple[np.ndarray, list[int]]:
+        ids = []
+        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+            texts = chunks[first : first + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), list(map(len, ids))
+
+
+class _IdCache:
+    """The ids of chunks, by the chunks' 64-bit hashes. Each hash has a choice of two slots.
+
+    Frequent words turn up early, so the first chunk to take a slot keeps it.
+    """
+
+    def __init__(self):
+        self._hashes = np.zeros(_CACHE_SLOTS, np.uint64)
+        self._starts, self._counts = np.zeros((2, _CACHE_SLOTS), np.int32)
+        self._pool, self._used = np.zeros(_CACHED_IDS + BATCH_BYTES, ID_TYPE), 0
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where in the pool each chunk's ids start, how many they are, and which chunks are missing."""
+        slots = self._slots(hashes, holding=hashes)
+        return self._starts[slots], self._counts[slots], np.flatnonzero(self._hashes[slots] != hashes)
+
+    def add(
+        self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A pool that holds these ids too until the next call, and where each chunk's start."""
+        starts, end = self._used + offsets_of(counts)[:-1], self._used + len(ids)
+        if end > len(self._pool):
+            return np.concatenate((self._pool[: self._used], ids)), starts
+        self._pool[self._used : end] = ids
+        if end <= _CACHED_IDS:
+            slots = self._slots(hashes, holding=0)
+            free = np.flatnonzero(self._hashes[slots] == 0)
+            slots, firsts = np.unique(slots[free], return_index=True)
+            self._hashes[slots], self._used = hashes[free[firsts]], end
+            self._starts[slots], self._counts[slots] = starts[free[firsts]], counts[free[firsts]]
+        return self._pool, starts
+
+    def _slots(self, hashes: np.ndarray, holding: np.ndarray | int) -> np.ndarray:
+        first, second = ((hashes >> shift).view(np.int64) & _CACHE_SLOTS - 1 for shift in (8, 36))
+        return np.where(self._hashes[first] == holding, first, second)
 
 
 @lru_cache(maxsize=1)
