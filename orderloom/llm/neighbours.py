@@ -73,8 +73,8 @@ class Forest:
         while len(climbing):
             bits = dropped[climbing, None]
             prefixes = strings[climbing] >> bits
-            firsts[climbing] = np.searchsorted(self._strings, prefixes << bits)
-            counts[climbing] = np.searchsorted(self._strings, prefixes + 1 << bits) - firsts[climbing]
+            firsts[climbing] = self._places(prefixes << bits)
+            counts[climbing] = self._places(prefixes + 1 << bits) - firsts[climbing]
             climbing = climbing[counts[climbing].sum(axis=1) < enough]
             dropped[climbing] += 1
         for first, count in zip(firsts, counts):
@@ -100,10 +100,14 @@ class Forest:
 
     def _descend(self, strings: np.ndarray) -> np.ndarray:
         """Per query, how many trailing bits lie beyond its longest match in any tree."""
-        places = np.searchsorted(self._strings, strings)
+        places = self._places(strings)
         beside = (self._strings.take(places - side, mode="clip") ^ strings for side in (0, 1))
         return np.frexp(np.minimum(*beside).min(axis=1))[1].astype(np.int64)
 
+    def _places(self, strings: np.ndarray) -> np.ndarray:
+        """Search tree by tree rather than query by query, so that each tree stays in the cache."""
+        return np.searchsorted(self._strings, strings.T).T
+
     def _hash(self, points: np.ndarray) -> np.ndarray:
         strings = []
         for first in range(0, len(points), _HASHED_AT_ONCE):
