@@ -1,6 +1,7 @@
 """Find toxic passages as the maximum-scoring segments of a text's token log-odds.
 
-1. A token's score is its log-odds between toxic and clean documents, under Dirichlet priors.
+1. A token's score is its log-odds between toxic and clean documents, under Dirichlet priors. A word
+   that is too rare to tell takes that of its stem, so that unseen inflections count too.
 2. One linear scan (Ruzzo and Tompa, 1999) finds every maximal-scoring segment of a text.
 3. In clean text, high segment scores follow an extreme-value law (Karlin and Altschul, 1990). Fitted
    to clean documents, it tells how many such segments a text of this length would have by chance.
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,8 @@ from orderloom.llm.corpus import one_row_per_id, texts
 MIN_LOG_ODDS = math.log(10)
 MIN_DEVIANCE = 10.83
 
+STEM_CHARS = 5
+
 # The intercept and slope of the logistic curve before any label is seen.
 _PRIOR_CURVE = (-4.0, 2.5)
 
@@ -42,30 +46,45 @@ class Segment(NamedTuple):
     score: float
 
 
+class Tokens(NamedTuple):
+    """For each word of a batch of texts: the number of its text, its hash and that of its stem."""
+
+    rows: np.ndarray
+    words: np.ndarray
+    stems: np.ndarray
+
+
 class Lexicon:
-    """Hashed terms with the number of toxic and of clean documents that hold them.
+    """Hashed words with the toxic and the clean documents that hold them, and stems with the sums.
 
-    The totals add up those numbers over all terms, including the ones that are not listed.
+    The totals add up those numbers over all words, including the ones that are not listed.
     """
 
     def __init__(self, counts: pa.Table, toxic_total: int, clean_total: int):
         self._terms = counts["term"].combine_chunks()
         self._toxic, self._clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
         self._share = _toxic_share(toxic_total, clean_total)
-        scored = self._log_odds(self._toxic, self._clean) > 0
-        toxic_rest = math.log1p(-self._toxic[scored].sum() / (toxic_total + 1))
-        self._background = toxic_rest - math.log1p(-self._clean[scored].sum() / (clean_total + 1))
-
-    def scores(self, tokens: np.ndarray, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """The tokens' log-odds; with ``own_labels``, as if their documents had not been counted."""
-        entries = pc.index_in(tokens, self._terms).fill_null(-1).to_numpy()
-        listed = np.flatnonzero(entries >= 0)
-        toxic, clean = self._toxic[entries[listed]], self._clean[entries[listed]]
-        if own_labels is not None:
-            toxic, clean = toxic - own_labels[listed], clean - (1 - own_labels[listed])
-        log_odds = self._log_odds(toxic, clean)
-        scores = np.full(len(tokens), self._background)
-        scores[listed] = np.where(log_odds > 0, log_odds, self._background)
+        scored, is_stem = self._log_odds(self._toxic, self._clean) > 0, counts["is_stem"].to_numpy()
+        # All other words are rarer in toxic text by at least the share that the scored ones take.
+        self._background = min(
+            math.log1p(-self._toxic[own].sum() / (toxic_total + 1))
+            - math.log1p(-self._clean[own].sum() / (clean_total + 1))
+            for own in (scored & is_stem, scored & ~is_stem)
+        )
+
+    def scores(self, tokens: Tokens, labels: np.ndarray | None = None) -> np.ndarray:
+        """The tokens' log-odds; given their texts' ``labels``, as if each text had not been counted."""
+        scores = np.full(len(tokens.rows), self._background)
+        for terms in (tokens.stems, tokens.words):
+            entries = pc.index_in(terms, self._terms).fill_null(-1).to_numpy()
+            listed = np.flatnonzero(entries >= 0)
+            toxic, clean = self._toxic[entries[listed]], self._clean[entries[listed]]
+            if labels is not None:
+                rows = tokens.rows[listed]
+                own = pd.Series(tokens.words[listed]).groupby([rows, terms[listed]]).transform("nunique")
+                toxic, clean = toxic - own.values * labels[rows], clean - own.values * (1 - labels[rows])
+            log_odds = self._log_odds(toxic, clean)
+            scores[listed[log_odds > 0]] = log_odds[log_odds > 0]
         return scores
 
     def _log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -153,7 +172,7 @@ def fit_toxicity(
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     with Workspace(docs.sparkSession, "toxicity") as work:
         examples = texts(docs).join(F.broadcast(work.store(sample)), "doc_id")
-        lexicon = _fit_lexicon(work.store(_count_terms(examples)), max_terms)
+        lexicon = _fit_lexicon(work.store(_count_words(examples)), max_terms)
         scanned = work.store(_scan(examples, lexicon, label="toxic"))
         law = _fit_law(scanned.where("toxic = 0"))
         seen = scanned.select(F.log1p(law.evidence()), "toxic").toArrow()
@@ -182,37 +201,46 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     return [Segment(start, end, totals[end] - totals[start]) for start, end, _ in found]
 
 
-def _tokenize(batch: pa.RecordBatch) -> tuple[Folded, Spans, np.ndarray]:
+def _tokenize(batch: pa.RecordBatch) -> tuple[Folded, Spans, Tokens]:
     text = fold(batch["text"].to_pylist())
-    words = runs(text.chars != SPACE, text.offsets)
-    return text, words, SpanHasher(text.chars)(words.starts, words.ends).view(np.int64)
+    starts, ends, offsets = words = runs(text.chars != SPACE, text.offsets)
+    hasher = SpanHasher(text.chars)
+    hashes = hasher(starts, ends), ~hasher(starts, np.minimum(ends, starts + STEM_CHARS))
+    return text, words, Tokens(owners_of(offsets), *(own.view(np.int64) for own in hashes))
 
 
-def _count_terms(examples: DataFrame) -> DataFrame:
-    """Per term, the toxic and the clean documents that hold it; repeating a word adds nothing."""
+def _count_words(examples: DataFrame) -> DataFrame:
+    """Per word, the toxic and the clean documents that hold it; repeating a word adds nothing."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            _, words, tokens = _tokenize(batch)
-            terms = pc.dictionary_encode(tokens)
-            pairs = terms.indices.to_numpy() * np.int64(len(batch)) + owners_of(words.offsets)
-            pairs.sort()
+            *_, tokens = _tokenize(batch)
+            entries, words = pd.factorize(tokens.words)
+            stems = np.empty_like(words)
+            stems[entries] = tokens.stems
+            pairs = np.sort(entries * len(batch) + tokens.rows)
             entries, rows = np.divmod(pairs[changes(pairs)], len(batch))
             cells = 2 * entries + batch["toxic"].to_numpy()[rows]
-            clean, toxic = np.bincount(cells, minlength=2 * len(terms.dictionary)).reshape(-1, 2).T
-            yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
+            clean, toxic = np.bincount(cells, minlength=2 * len(words)).reshape(-1, 2).T
+            yield pa.record_batch({"word": words, "stem": stems, "toxic": toxic, "clean": clean})
+
+    counted = examples.mapInArrow(count, "word long, stem long, toxic long, clean long")
+    return _summed(counted, "word", "stem")
+
 
-    counted = examples.mapInArrow(count, "term long, toxic long, clean long").groupBy("term")
-    return counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _toxic_share(toxic_total: int, clean_total: int) -> float:
     return (toxic_total + 1) / (toxic_total + clean_total + 2)
 
 
-def _fit_lexicon(counts: DataFrame, max_terms: int) -> Lexicon:
+def _fit_lexicon(words: DataFrame, max_terms: int) -> Lexicon:
     """List the terms that can be significant, also with one clean document left out."""
-    totals = [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first()]
+    totals = [total or 0 for total in _summed(words).first()]
+    stems = _summed(words, "stem").selectExpr("stem AS term", "toxic", "clean", "true AS is_stem")
+    counts = stems.union(words.selectExpr("word", "toxic", "clean", "false"))
     share = _toxic_share(*totals)
     clean = F.greatest(F.col("clean") - 1, F.lit(0))
     log_odds = F.log1p(F.col("toxic") / share) - F.log1p(clean / (1 - share))
@@ -230,10 +258,9 @@ def _scan(docs: DataFrame, lexicon: Lexicon, label: str | None = None) -> DataFr
         for batch in text_batches(batches):
             text, words, tokens = _tokenize(batch)
             sizes = np.diff(words.offsets)
-            own_labels = np.repeat(batch[label].to_numpy(), sizes) if label else None
-            scores = shared.value.scores(tokens, own_labels)
+            scores = shared.value.scores(tokens, batch[label].to_numpy() if label else None)
             segments = [[] for _ in sizes]
-            for row in np.unique(owners_of(words.offsets)[scores > 0]):
+            for row in np.unique(tokens.rows[scores > 0]):
                 first, last = words.offsets[row : row + 2]
                 for start, end, score in maximal_segments(scores[first:last]):
                     span = words.starts[first + start], words.ends[first + end - 1]

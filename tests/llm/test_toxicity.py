@@ -61,6 +61,11 @@ def test_each_passage_is_found_even_far_apart(spark, model):
     assert [text[passage.start : passage.end] for passage in found.passages] == [RANT, RANT]
 
 
+def test_unseen_inflections_count_by_their_stems(spark, model):
+    scores = by_id(model.score(table(spark, [(1, "grobnaks quazzling"), (2, "grocers quaking")])), "score")
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     docs = table(spark, [(1, RANT), (2, f"{RANT} {LONG_TEXT}")])
     passages = by_id(model.score(docs), "passages")
