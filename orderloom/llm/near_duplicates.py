@@ -131,7 +131,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(
     docs: DataFrame, originals: DataFrame, similarity: Similarity, tile_weight: int, work: Workspace
 ) -> DataFrame:
-    """The components of all confirmed candidate pairs, in two rounds.
+    """The components of all confirmed candidate pairs, in two passes.
 
     The first searches each tile, with the first document of each of its buckets as a visitor. That
     connects a group of near copies over any number of tiles. In the second, whatever is still apart
