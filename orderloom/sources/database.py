@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from threading import RLock
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from orderloom.sources.dialects import dialect_named, quote, quote_all, quote_table
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_TRIP = 10_000
 
+# Seconds to wait before each new attempt at a statement that lost a deadlock or a wait for a lock.
+RETRY_DELAYS = (0.1, 0.5, 2, 10)
+
+# The class of SQLSTATE codes for a transaction that the database rolled back.
+_ROLLED_BACK = "40"
+
+_catalog_locks: dict[str, RLock] = {}
+
 
 class Transaction:
     """Statements that take effect together or not at all."""
@@ -42,6 +57,20 @@ class Transaction:
                 names.append(rows.getString("TABLE_NAME"))
         return names
 
+    def declaration(self, table: str) -> tuple[list[tuple], set[str]]:
+        """A table's columns with their types and sizes, and those of its primary key."""
+        schema, _, name = table.rpartition(".")
+        with closing(self._connection.createStatement()) as statement:
+            found = statement.executeQuery(f"SELECT * FROM {quote_table(table)} WHERE 1 = 0")
+            about = found.getMetaData()
+            facts = about.getColumnName, about.getColumnTypeName, about.getPrecision, about.getScale
+            columns = [tuple(fact(n + 1) for fact in facts) for n in range(about.getColumnCount())]
+        key, catalog = set(), self._connection.getMetaData()
+        with closing(catalog.getPrimaryKeys(None, schema or self._connection.getSchema(), name)) as rows:
+            while rows.next():
+                key.add(rows.getString("COLUMN_NAME"))
+        return columns, key
+
     def has_table(self, table: str) -> bool:
         schema, _, name = table.rpartition(".")
         return name in self.tables(schema, name)
@@ -69,6 +98,7 @@ class Database:
         self.url = url
         self.max_connections = max_connections
         self._properties = dict(properties or {})
+        self._catalog_lock = _catalog_locks.setdefault(url, RLock())
 
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "orderloom") -> Database:
@@ -110,6 +140,26 @@ class Database:
                 connection.rollback()
                 raise
 
+    def change_catalog(self, sql: str) -> None:
+        """Create or drop a table.
+
+        Such statements lock the same system tables in different orders. Those of this process
+        therefore take turns, and one that the database rolls back for another's sake is repeated.
+        """
+        for delay in (*RETRY_DELAYS, None):
+            try:
+                with self._catalog_lock, self.transaction() as transaction:
+                    transaction.execute(sql)
+                return
+            except Py4JJavaError as error:
+                if delay is None or not self._was_rolled_back(error.java_exception):
+                    raise
+                log.warning("the database rolled back %r; trying again", sql)
+                time.sleep(delay)
+
+    def drop_table(self, table: str) -> None:
+        self.change_catalog(f"DROP TABLE {quote_table(table)}")
+
     def create_table_sql(
         self, table: str, columns: Mapping[str, DataType], key: Sequence[str] = ()
     ) -> str:
@@ -121,17 +171,17 @@ class Database:
             parts.append(f"PRIMARY KEY ({quote_all(key)})")
         return f"CREATE TABLE {quote_table(table)} ({', '.join(parts)})"
 
+    def uploaded_value(self, column: str, kind: DataType) -> str:
+        """SQL for a column of an upload as a value of its own type."""
+        if isinstance(kind, TimestampNTZType):
+            return self.dialect.text_as_timestamp.format(column)
+        return f"CAST({column} AS {self.dialect.column_type(kind)})"
+
     def copy_sql(
         self, origin: str, target: str, columns: Mapping[str, DataType], distinct: bool
     ) -> str:
         """A statement that copies an upload's rows into the named, typed columns of a table."""
-
-        def typed(name: str, kind: DataType) -> str:
-            # Long text has to become ordinary text before it can be read as a timestamp.
-            value = "CAST({} AS VARCHAR(32))" if isinstance(kind, TimestampNTZType) else "{}"
-            return f"CAST({value.format(quote(name))} AS {self.dialect.column_type(kind)})"
-
-        values = ", ".join(typed(name, kind) for name, kind in columns.items())
+        values = ", ".join(self.uploaded_value(quote(name), kind) for name, kind in columns.items())
         return (
             f"INSERT INTO {quote_table(target)} ({quote_all(columns)}) "
             f"SELECT {'DISTINCT ' if distinct else ''}{values} FROM {quote_table(origin)}"
@@ -147,13 +197,16 @@ class Database:
         see a session's temporary table.
         """
         table = f"orderloom_{uuid.uuid4().hex}"
-        with self.transaction() as transaction:
-            transaction.execute(self.create_table_sql(table, columns, key))
+        self.change_catalog(self.create_table_sql(table, columns, key))
         try:
             yield table
-        finally:
-            with self.transaction() as transaction:
-                transaction.execute(f"DROP TABLE {quote_table(table)}")
+        except BaseException:
+            try:
+                self.drop_table(table)
+            except Exception:
+                log.exception("could not drop the scratch table %s", table)
+            raise
+        self.drop_table(table)
 
     @contextmanager
     def uploaded(self, rows: DataFrame) -> Iterator[str]:
@@ -172,6 +225,10 @@ class Database:
             self.append(rows, table)
             yield table
 
+    def _was_rolled_back(self, failure) -> bool:
+        from_database = is_instance_of(self.spark._sc._gateway, failure, "java.sql.SQLException")
+        return from_database and (failure.getSQLState() or "").startswith(_ROLLED_BACK)
+
     def _options(self, **options: object) -> dict[str, str]:
         spelled = {name: str(value) for name, value in options.items()}
         return {"driver": self.dialect.jdbc_class, **spelled, **self._properties}

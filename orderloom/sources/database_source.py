@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.operators.keyed import distinct_keys
+from orderloom.operators.skew import balanced_join
 from orderloom.sources.base import as_declared
 from orderloom.sources.database import Database
 from orderloom.sources.dialects import quote, quote_table
 from orderloom.sources.slices import choose_boundaries, slice_predicates
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS_PER_SLICE = 200
-KEY_TEXT = T.VarcharType(200)
 
 _SLICEABLE = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
 
@@ -84,24 +87,32 @@ class DatabaseSource:
         database = self.database
         keys = distinct_keys(referring, key)
         texts = [f.name for f in keys.schema if isinstance(f.dataType, T.StringType)]
-        columns = {f.name: KEY_TEXT if f.name in texts else f.dataType for f in keys.schema}
+        if texts:
+            with database.uploaded(keys) as key_table:
+                rows = replace(self, query=self._text_matching_query(key_table, keys.schema)).read()
+                # A database may ignore case and trailing spaces, so Spark compares once more.
+                yield balanced_join(rows, keys, key, "left_semi").select(*rows.columns)
+            return
+        columns = {field.name: field.dataType for field in keys.schema}
         with database.scratch_table(columns, key) as key_table:
             with database.uploaded(keys) as upload, database.transaction() as transaction:
                 transaction.execute(database.copy_sql(upload, key_table, columns, distinct=True))
-            rows = replace(self, query=self._matching_query(key_table, key, texts)).read()
-            if texts:
-                # A database may ignore case and trailing spaces, and indexes only text of limited
-                # length. It returns every true match, and Spark then compares the whole text.
-                rows = rows.join(keys, list(key), "left_semi").select(*rows.columns)
-            yield rows
-
-    def _matching_query(self, key_table: str, key: Sequence[str], texts: Sequence[str]) -> str:
-        as_key = f"CAST({{}} AS {self.database.dialect.column_type(KEY_TEXT)})"
-        equal = " AND ".join(
-            f"k.{quote(name)} = " + (as_key if name in texts else "{}").format(f"m.{quote(name)}")
-            for name in key
-        )
-        return f"SELECT m.* FROM {self.subquery} m JOIN {quote_table(key_table)} k ON {equal}"
+            equal = " AND ".join(f"k.{quote(name)} = m.{quote(name)}" for name in key)
+            joined = f"SELECT m.* FROM {self.subquery} m JOIN {quote_table(key_table)} k ON {equal}"
+            yield replace(self, query=joined).read()
+
+    def _text_matching_query(self, key_table: str, key: T.StructType) -> str:
+        """Match on whole texts. No index takes text of any length, so the key table has none."""
+
+        def comparable(field: T.StructField, table: str) -> str:
+            value = f"{table}.{quote(field.name)}"
+            if isinstance(field.dataType, T.StringType):
+                return f"CAST({value} AS {self.database.dialect.comparable_text_type})"
+            return self.database.uploaded_value(value, field.dataType) if table == "k" else value
+
+        equal = " AND ".join(f"{comparable(field, 'k')} = {comparable(field, 'm')}" for field in key)
+        wanted = f"SELECT 1 FROM {quote_table(key_table)} k WHERE {equal}"
+        return f"SELECT m.* FROM {self.subquery} m WHERE EXISTS ({wanted})"
 
     def _stored_schema(self) -> T.StructType:
         return self.database.query(f"SELECT * FROM {self.subquery} s").schema
@@ -117,12 +128,26 @@ class DatabaseSource:
         for name in self.slice_by:
             if name not in stored.names or not isinstance(stored[name].dataType, _SLICEABLE):
                 raise ValueError(f"{name!r} is no exact number, date or timestamp of the query")
+        if not self.slice_by and slices > 1:
+            log.warning("without slice_by, one task reads all of %s", self.query)
         if not self.slice_by or slices == 1:
             return []
+        sample = self._sample(SAMPLE_ROWS_PER_SLICE * slices)
+        return slice_predicates(self.slice_by, choose_boundaries(sample, slices), dialect)
+
+    def _sample(self, wanted: int) -> list[tuple]:
+        """The slicing columns of about ``wanted`` random rows that meet the conditions.
+
+        The database can only count the rows before the conditions. If those leave the sample too
+        thin, its size tells how selective they are, and a larger share is drawn.
+        """
+        dialect = self.database.dialect
         with self.database.transaction() as transaction:
             row_count = transaction.number(f"SELECT {dialect.count_rows} FROM {self.subquery} s")
-        wanted = SAMPLE_ROWS_PER_SLICE * slices
-        drawn = f"{dialect.random} < {wanted / max(row_count, 1):E}"
-        sample = self._fetch(f"SELECT * FROM {self.subquery} s WHERE {drawn}")
-        values = map(tuple, sample.select(*self.slice_by).take(2 * wanted))
-        return slice_predicates(self.slice_by, choose_boundaries(values, slices), dialect)
+        share = wanted / max(row_count, 1)
+        while True:
+            drawn = self._fetch(f"SELECT * FROM {self.subquery} s WHERE {dialect.random} < {share:E}")
+            sample = drawn.select(*self.slice_by).orderBy(F.rand()).take(2 * wanted)
+            if share >= 1 or 2 * len(sample) >= wanted:
+                return list(map(tuple, sample))
+            share *= wanted / (len(sample) + 1)

@@ -30,11 +30,13 @@ class Dialect:
     random: str
     count_rows: str
     timestamp_as_text: str
+    text_as_timestamp: str
     empty_table: tuple[str, ...]
     timestamp_type: str
     boolean_type: str
     sized_text_type: str
     long_text_type: str
+    comparable_text_type: str
     counts_code_points: bool
     max_precision: int
 
@@ -73,11 +75,13 @@ POSTGRES = Dialect(
     random="RANDOM()",
     count_rows="COUNT(*)",
     timestamp_as_text="CAST({} AS VARCHAR(32))",
+    text_as_timestamp="CAST({} AS TIMESTAMP)",
     empty_table=("LOCK TABLE {} IN EXCLUSIVE MODE", "DELETE FROM {}"),
     timestamp_type="TIMESTAMP",
     boolean_type="BOOLEAN",
     sized_text_type="VARCHAR({})",
     long_text_type="TEXT",
+    comparable_text_type="TEXT",
     counts_code_points=True,
     max_precision=38,
 )
@@ -88,11 +92,13 @@ SQL_SERVER = Dialect(
     random="RAND(CHECKSUM(NEWID()))",
     count_rows="COUNT_BIG(*)",
     timestamp_as_text="CONVERT(VARCHAR(32), {}, 121)",
+    text_as_timestamp="CAST({} AS DATETIME2(6))",
     empty_table=("DELETE FROM {} WITH (TABLOCKX)",),
     timestamp_type="DATETIME2(6)",
     boolean_type="BIT",
     sized_text_type="NVARCHAR({})",
     long_text_type="NVARCHAR(MAX)",
+    comparable_text_type="NVARCHAR(MAX)",
     counts_code_points=False,
     max_precision=38,
 )
@@ -102,12 +108,18 @@ DERBY = Dialect(
     jdbc_class="org.apache.derby.iapi.jdbc.AutoloadedDriver",
     random="RANDOM()",
     count_rows="COUNT(*)",
-    timestamp_as_text="CAST({} AS VARCHAR(32))",
+    # Derby casts whole timestamps by way of the machine's time zone, which may skip an hour.
+    timestamp_as_text=(
+        "CAST(CAST({0} AS DATE) AS CHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS CHAR(8)) "
+        "|| SUBSTR(CAST({0} AS VARCHAR(32)), 20)"
+    ),
+    text_as_timestamp="TIMESTAMP(CAST({} AS VARCHAR(32)))",
     empty_table=("LOCK TABLE {} IN EXCLUSIVE MODE", "DELETE FROM {}"),
     timestamp_type="TIMESTAMP",
     boolean_type="BOOLEAN",
     sized_text_type="VARCHAR({})",
     long_text_type="CLOB",
+    comparable_text_type="VARCHAR(32672)",
     counts_code_points=False,
     max_precision=31,
 )
