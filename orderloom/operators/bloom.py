@@ -51,11 +51,13 @@ class KeySummary:
         """An upper bound on the summary's size, block numbers included."""
         return self.block_count * _BYTES_PER_BLOCK
 
-    def admit(self, rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    def admit(
+        self, rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES, unique: bool = False
+    ) -> DataFrame:
         """The rows whose key may be on the list. All rows of one key pass, or none does.
 
         Up to ``broadcast_limit`` the summary goes to the rows, which are not shuffled. A larger
-        one is joined to them by block.
+        one is joined to them by block, with hot blocks split unless the rows' keys are ``unique``.
         """
         key = self.keys.columns
         if not hash_alike(rows, self.keys, key):
@@ -64,6 +66,8 @@ class KeySummary:
         located = rows.where(~has_null(key)).withColumn(_BLOCK, _block(hashed, self.block_count))
         if self.size_bytes <= broadcast_limit:
             paired = located.join(F.broadcast(self.blocks), _BLOCK)
+        elif unique:
+            paired = located.join(self.blocks, _BLOCK)
         else:
             paired = balanced_join(located, self.blocks, [_BLOCK])
         bit_missing = any_of(

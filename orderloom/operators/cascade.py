@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
+from orderloom.operators.keyed import is_shuffled_by_key
+from orderloom.sinks.buckets import bucketing_is_enabled
 from orderloom.sinks.staging import Staging
 from orderloom.sources.base import Source
 
@@ -26,7 +28,8 @@ class Entity:
       ``parent_key`` names the parent's columns where they are called differently.
     * Without a ``source`` it is a projection of the parent, repeats included.
 
-    ``columns`` are the columns to stage, by default all.
+    ``columns`` are the columns to stage, by default all. ``regrouped`` says that readers will group
+    the rows by their key again; if the extract shuffles them by it, they are then staged in buckets.
     """
 
     name: str
@@ -35,6 +38,7 @@ class Entity:
     key: Sequence[str] = ()
     parent_key: Sequence[str] = ()
     columns: Sequence[str] = ("*",)
+    regrouped: bool = False
 
     def __post_init__(self):
         if self.source is None and self.parent is None:
@@ -75,8 +79,8 @@ def extract_related(
 def extract_entity(entity: Entity, staging: Staging) -> DataFrame:
     """Stage one entity whose parent is staged, replacing an earlier extract of it."""
 
-    def stage(rows: DataFrame) -> DataFrame:
-        return staging.write(entity.name, rows.select(*entity.columns))
+    def stage(rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        return staging.write(entity.name, rows.select(*entity.columns), bucket_by)
 
     if entity.parent is None:
         return stage(entity.source.read())
@@ -86,7 +90,8 @@ def extract_entity(entity: Entity, staging: Staging) -> DataFrame:
     if entity.parent_key:
         parent = parent.select(*(F.col(p).alias(k) for p, k in zip(entity.parent_key, entity.key)))
     with entity.source.matching(parent, entity.key) as rows:
-        return stage(rows)
+        worth_it = entity.regrouped and bucketing_is_enabled(staging.spark)
+        return stage(rows, entity.key if worth_it and is_shuffled_by_key(rows, parent, entity.key) else ())
 
 
 def lineage(entities: Sequence[Entity], name: str) -> list[Entity]:

@@ -1,8 +1,12 @@
 """Narrow a table to the rows that another table refers to."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from heapq import nlargest
 from itertools import chain, pairwise
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +14,15 @@ from pyspark.sql.types import IntegralType
 
 from orderloom.functions.predicates import any_of, has_null
 from orderloom.operators.bloom import BROADCAST_LIMIT_BYTES, KeySummary
-from orderloom.operators.sizes import estimated_bytes, is_small
-from orderloom.operators.skew import balanced_join, hash_alike
+from orderloom.operators.sizes import estimated_bytes, fits_broadcast, is_small
+from orderloom.operators.skew import (
+    balanced_join,
+    hash_alike,
+    hot_keys,
+    id_columns,
+    sample_instead,
+    sampled_for,
+)
 
 # Keys count as few if the table's own key columns are at least this many times as large.
 FEW_KEYS_RATIO = 25
@@ -20,6 +31,11 @@ FEW_KEYS_RATIO = 25
 MAX_RANGES = 6
 CELLS_PER_DOUBLING = 16
 
+Ranges = list[tuple[int, int]]
+
+# Extracts that run side by side wait for one pass over the table that they all take keys from.
+_known_ranges: WeakKeyDictionary[DataFrame, tuple[Lock, dict[str, Ranges]]] = WeakKeyDictionary()
+
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key once. A key with a null in it can match nothing and is left out."""
@@ -40,9 +56,11 @@ def key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> Colu
     ]
     if not numeric or is_small(rows):
         return None
-    value = F.col(numeric[0])
-    ranges = _covering_ranges(referring, value)
-    return value.isNotNull() & any_of(value.between(*bounds) for bounds in ranges)
+    name, (lock, ranges) = numeric[0], _known_ranges.setdefault(referring, (Lock(), {}))
+    with lock:
+        if name not in ranges:
+            ranges.update(_covering_ranges(referring, sorted({name, *id_columns(referring)})))
+    return F.isnotnull(name) & any_of(F.col(name).between(*bounds) for bounds in ranges[name])
 
 
 def within_key_range(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,18 +81,35 @@ def keep_matching(rows: DataFrame, referring: DataFrame, key: Sequence[str]) ->
         summary = KeySummary.of(referring, key)
         if summary.size_bytes <= BROADCAST_LIMIT_BYTES:
             screened = summary.admit(candidates)
-    keys = distinct_keys(referring, key)
-    return balanced_join(screened, keys, key, "left_semi", candidates).select(*rows.columns)
+    keys, cheap = distinct_keys(referring, key), sampled_for(rows, key)
+    like = candidates if cheap is rows else cheap
+    matching = balanced_join(screened, keys, key, "left_semi", like).select(*rows.columns)
+    return sample_instead(matching, like)
+
+
+def is_shuffled_by_key(matching: DataFrame, referring: DataFrame, key: Sequence[str]) -> bool:
+    """Whether ``keep_matching`` got these rows by a shuffle that left every key whole."""
+    if estimated_bytes(matching) is None or fits_broadcast(distinct_keys(referring, key)):
+        return False
+    return not hot_keys(matching, key)
 
 
-def _covering_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
-    """Ranges that hold all the integers and leave out the widest gaps between them.
+def _covering_ranges(rows: DataFrame, names: Sequence[str]) -> dict[str, Ranges]:
+    """Per integer column, ranges that hold all its values and leave out the widest gaps.
 
     The gaps are found in cells on a log scale, of which all 64-bit values make about 2,000.
     """
+    value = F.col("value")
+    values = rows.select(F.posexplode(F.array(*names)).alias("column", "value")).dropna()
     cell = F.signum(value) * F.ceil(CELLS_PER_DOUBLING * F.log2(F.abs(value.cast("double")) + 1))
-    cells = rows.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value))
-    spans = sorted((lowest, highest) for _, lowest, highest in cells.collect())
+    cells = values.groupBy("column", cell).agg(F.min(value), F.max(value)).collect()
+    return {
+        name: _around_widest_gaps(sorted(cell[2:] for cell in cells if cell.column == number))
+        for number, name in enumerate(names)
+    }
+
+
+def _around_widest_gaps(spans: Ranges) -> Ranges:
     if not spans:
         return []
     gaps = ((before[1], after[0]) for before, after in pairwise(spans))

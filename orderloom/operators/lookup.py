@@ -23,7 +23,7 @@ def attach(
     """
     renamed = lookup.select(key, *attributes).toDF(key, *attributes.values())
     columns = [*rows.columns, *attributes.values()]
-    crowding = hash_alike(rows, renamed, [key]) and hot_keys(renamed, [key])
+    crowding = hash_alike(rows, renamed, [key]) and hot_keys(lookup, [key])
     if crowding:
         return _join_crowded(rows, renamed, crowding, like).select(*columns)
     return balanced_join(rows, renamed, [key], "left", like).select(*columns)
@@ -43,7 +43,7 @@ def _join_crowded(
     visits to empty parts can be dropped.
     """
     key = list(crowding.key)
-    # One row per hot key, so never more than MAX_HOT_KEYS.
+    # One row per hot key, so never more than two per shuffle partition.
     crowded = lookup.where(crowding.is_hot).selectExpr(*key, "true AS _crowded").distinct()
     visits = rows.join(F.broadcast(crowded), key, "left")
     visits = visits.withColumn("_part", crowding.every_part(F.col("_crowded")))

@@ -4,99 +4,101 @@ from __future__ import annotations
 
 import logging
 import pickle
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, islice, repeat, starmap
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DataType, StructType
 
 from orderloom.operators.skew import HotKeys, hot_keys
+from orderloom.session import ship_package
 
 log = logging.getLogger(__name__)
 
 GROUPS_PER_BATCH = 10_000
 
-# Tasks receive this module's code with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+@dataclass(frozen=True)
+class Reducer:
+    """A rule that turns a group's values into one value of ``result_type``, given as DDL text.
 
-class GroupValues:
-    """All values of a group, repeats and nulls included, in no promised order.
-
-    They are streamed rather than held in memory, so they can be gone through once: either one by
-    one, or with ``counted`` as pairs of a distinct value and how often it occurs.
+    ``reduce`` gets a pandas Series with all repeats and nulls, in no promised order. It is backed by
+    Arrow, so integers keep their 64 bits beside nulls. One task must hold the whole Series; for
+    groups that may be too large for that, write a ``MergingReducer``.
     """
 
-    def __init__(self, counted: Iterable[tuple[Any, int]]):
-        self._counted = counted
+    reduce: Callable[[pd.Series], Any]
+    result_type: str
 
-    def counted(self) -> Iterator[tuple[Any, int]]:
-        if self._counted is None:
-            raise RuntimeError("a group's values can be read once; keep them with list(values)")
-        counted, self._counted = self._counted, None
-        return iter(counted)
+    def parts(self, batch: pa.RecordBatch, bounds: list[int]) -> Iterator[pa.Array]:
+        counts = batch["count"].to_numpy()
+        values = batch["value"].take(np.repeat(np.arange(len(batch)), counts))
+        return (values[start:end] for start, end in pairwise(np.append(0, counts.cumsum())[bounds]))
 
-    def __iter__(self) -> Iterator[Any]:
-        return chain.from_iterable(starmap(repeat, self.counted()))
+    def finish(self, parts: Iterable[pa.Array]) -> Any:
+        result = self.reduce(pd.Series(pd.arrays.ArrowExtensionArray(pa.chunked_array(parts))))
+        return None if result is pd.NA else result
 
 
 @dataclass(frozen=True)
-class Reducer:
-    """A rule that turns a group's values into one value of ``result_type``, given as DDL text.
+class MergingReducer:
+    """A rule that never needs a whole group at once, so that many tasks can share a hot one.
 
-    ``partial`` and ``merge`` let many tasks share a hot group. ``partial`` condenses a part of the
-    group into any small picklable state, and ``merge`` turns the states of all parts into what
-    ``reduce`` would have returned. All copies of a value are in the same part.
+    ``partial`` condenses some of a group's distinct values, with how often the group has each, into
+    a small picklable state. ``merge`` turns the states of all parts into the result.
     """
 
-    reduce: Callable[[GroupValues], Any]
+    partial: Callable[[list, list[int]], Any]
+    merge: Callable[[Iterable], Any]
     result_type: str
-    partial: Callable[[GroupValues], Any] | None = None
-    merge: Callable[[Iterator[Any]], Any] | None = None
 
-    def __post_init__(self):
-        if (self.partial is None) != (self.merge is None):
-            raise ValueError("give both partial and merge, or neither")
+    def parts(self, batch: pa.RecordBatch, bounds: list[int]) -> Iterator:
+        values, counts = _as_list(batch["value"]), _as_list(batch["count"])
+        return (self.partial(values[start:end], counts[start:end]) for start, end in pairwise(bounds))
+
+    def finish(self, parts: Iterable) -> Any:
+        return self.merge(parts)
 
 
-def most_frequent_value(result_type: str) -> Reducer:
+def most_frequent_value(result_type: str) -> MergingReducer:
     """The most frequent non-null value, the smallest of those tied, and null if there is none."""
 
-    def leader(counted: Iterable[tuple[Any, int]]) -> tuple[Any, int]:
-        known = (pair for pair in counted if pair[0] is not None)
-        return min(known, key=lambda pair: (-pair[1], pair[0]), default=(None, 0))
+    def leader(values: list, counts: list[int]) -> tuple[int, Any]:
+        ranked = ((-count, value) for value, count in zip(values, counts) if value is not None)
+        return min(ranked, default=(0, None))
 
-    return Reducer(
-        reduce=lambda values: leader(values.counted())[0],
-        result_type=result_type,
-        partial=lambda values: leader(values.counted()),
-        merge=lambda leaders: leader(leaders)[0],
-    )
+    return MergingReducer(leader, lambda leaders: min(leaders)[1], result_type)
 
 
 def reduce_groups(
-    rows: DataFrame, group: str, value: str, reducer: Reducer, result: str = "reduced_value"
+    rows: DataFrame,
+    group: str,
+    value: str,
+    reducer: Reducer | MergingReducer,
+    result: str = "reduced_value",
 ) -> DataFrame:
     """One row per non-null ``group`` with what the reducer makes of its ``value`` column.
 
     Python receives each distinct value of a group once, with its count. Hot groups are counted
     before they are shuffled, and are split among tasks if the reducer can merge.
     """
+    ship_package(rows.sparkSession)
     result_type = DataType.fromDDL(reducer.result_type)
     pairs = rows.select(F.col(group).alias("group"), F.col(value).alias("value"))
     pairs = pairs.where(F.col("group").isNotNull())
 
     def reduce_ordinary(ordinary: DataFrame) -> DataFrame:
         counted = ordinary.repartition("group").groupBy("group", "value").count()
-        return _apply(counted, ["group"], reducer.reduce, result_type)
+        return _apply(counted, reducer.parts, reducer.finish, result_type)
 
     hot = hot_keys(pairs, ["group"])
     if not hot:
@@ -105,44 +107,41 @@ def reduce_groups(
     return reduce_ordinary(pairs.where(~hot.is_hot)).union(reduced).toDF(group, result)
 
 
-def _reduce_hot(hot: HotKeys, reducer: Reducer, result_type: DataType) -> DataFrame:
+def _reduce_hot(hot: HotKeys, reducer: Reducer | MergingReducer, result_type: DataType) -> DataFrame:
     counted = hot.rows.where(hot.is_hot).groupBy("group", "value").count()
-    if reducer.merge is None:
-        log.warning("the reducer cannot merge, so one task streams a hot group's distinct values")
-        return _apply(counted.repartition("group"), ["group"], reducer.reduce, result_type)
-    states = _apply(
-        counted.withColumn("part", hot.part_by("value")).repartition("group", "part"),
-        ["group", "part"],
-        lambda values: pickle.dumps(reducer.partial(values)),
-        BinaryType(),
-    )
-    return _apply(
-        states.withColumn("count", F.lit(1)).repartition("group"),
-        ["group"],
-        lambda values: reducer.merge(map(pickle.loads, values)),
-        result_type,
-    )
-
-
-def _apply(
-    counted: DataFrame, key: list[str], rule: Callable[[GroupValues], Any], result_type: DataType
-) -> DataFrame:
-    """Run the rule on each key of ``counted``, whose partitions must hold whole keys."""
-    schema = StructType([counted.schema[name] for name in key]).add("value", result_type)
-    arrow_schema, width = to_arrow_schema(schema), len(key)
+    if isinstance(reducer, Reducer):
+        log.warning("the reducer cannot merge, so one task holds all values of a hot group")
+        return _apply(counted.repartition("group"), reducer.parts, reducer.finish, result_type)
+
+    def stored_states(batch: pa.RecordBatch, bounds: list[int]) -> Iterator[list]:
+        stored = batch["value"].to_pylist()
+        return (stored[start:end] for start, end in pairwise(bounds))
+
+    def merge(parts: Iterable[list]) -> Any:
+        return reducer.merge(state for part in parts for own in part for state in pickle.loads(own))
+
+    # The counting has spread the group's values over all tasks, and each condenses its share.
+    states = _apply(counted, reducer.parts, lambda own: pickle.dumps(list(own)), BinaryType())
+    return _apply(states.repartition("group"), stored_states, merge, result_type)
+
+
+def _apply(rows: DataFrame, parts: Callable, finish: Callable, result_type: DataType) -> DataFrame:
+    """Within each partition, ``finish`` the ``parts`` that a group has in successive batches."""
+    schema = StructType([rows.schema["group"]]).add("value", result_type)
+    arrow_schema = to_arrow_schema(schema)
+
+    def labelled_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["group"])
+            yield from zip(_as_list(runs.values), parts(batch, [0, *_as_list(runs.run_ends)]))
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(zip(*map(_as_list, batch.columns)) for batch in batches)
-        value_and_count = itemgetter(width, width + 1)
-        results = (
-            (*own_key, rule(GroupValues(map(value_and_count, members))))
-            for own_key, members in groupby(records, itemgetter(slice(width)))
-        )
+        groups = groupby(labelled_parts(batches), itemgetter(0))
+        results = ((group, finish(map(itemgetter(1), own))) for group, own in groups)
         while chunk := list(islice(results, GROUPS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    ordered = counted.select(*key, "value", "count").sortWithinPartitions(*key)
-    return ordered.mapInArrow(reduce_partition, schema)
+    return rows.sortWithinPartitions("group").mapInArrow(reduce_partition, schema)
 
 
 def _as_list(column: pa.Array) -> list:

@@ -1,23 +1,31 @@
 """Joins and groupings that stay balanced when a few keys hold most of the rows.
 
 Hot keys are found in a sample of the key columns. They only decide how rows are spread over
-tasks, so a key that is missed or taken for hot by mistake never changes a result.
+tasks, so a key that is missed or taken for hot by mistake never changes a result. One pass samples
+all id columns of a table, and serves every later join for which the same DataFrame is sampled.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType, StringType
 
-from orderloom.operators.sizes import estimated_bytes, fits_broadcast, is_small, shuffle_partitions
+from orderloom.operators.sizes import (
+    estimated_bytes,
+    fits_broadcast,
+    guarded,
+    is_small,
+    shuffle_partitions,
+)
 
-MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20
 MIN_SAMPLE_ROWS = 20_000
 SAMPLE_ROWS_PER_PARTITION = 100
@@ -29,6 +37,10 @@ PARTS_PER_PARTITION = 32
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+Key = tuple[str, ...]
+_profiles: WeakKeyDictionary[DataFrame, dict[Key, dict[int, int]]] = WeakKeyDictionary()
+_stand_ins: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -43,17 +55,19 @@ class HotKeys:
 
     @cached_property
     def is_hot(self) -> Column:
-        return fingerprint(self.rows, self.key).isin(list(self.parts))
+        return self._is_among(list(self.parts))
 
     @cached_property
     def part_count(self) -> Column:
-        """The number of parts of the row's key; 1 unless it is hot."""
-        table = F.expr(f"map({', '.join(f'{k}L, {n}' for k, n in self.parts.items())})")
-        return F.when(self.is_hot, table[fingerprint(self.rows, self.key)]).otherwise(1)
+        """The number of parts of the row's key; 1 unless it is hot.
 
-    def part_by(self, *columns: Column | str) -> Column:
-        """The part that the row falls into by a hash of the columns; 0 unless its key is hot."""
-        return F.when(self.is_hot, F.pmod(F.hash(*columns), self.part_count)).otherwise(0)
+        These numbers are powers of two, so a few hash sets hold any number of keys.
+        """
+        by_count = defaultdict(list)
+        for value, count in self.parts.items():
+            by_count[count].append(value)
+        choices = (F.when(self._is_among(values), count) for count, values in by_count.items())
+        return F.coalesce(*choices, F.lit(1))
 
     def own_part(self, rows: DataFrame) -> Column:
         """A part for each row, by its input partition and its first column outside the key.
@@ -62,7 +76,8 @@ class HotKeys:
         random number it comes out the same when a lost task is run again, in any row order.
         """
         simple = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
-        return self.part_by(F.spark_partition_id(), *[n for n in simple if n not in self.key][:1])
+        spread = F.hash(F.spark_partition_id(), *[n for n in simple if n not in self.key][:1])
+        return F.when(self.is_hot, F.pmod(spread, self.part_count)).otherwise(0)
 
     def every_part(self, wanted: Column | None = None) -> Column:
         """A generator that copies the row to each part of its key, if ``wanted`` holds for it."""
@@ -70,6 +85,9 @@ class HotKeys:
         last = last if wanted is None else F.when(wanted, last).otherwise(0)
         return F.explode(F.sequence(F.lit(0), last))
 
+    def _is_among(self, fingerprints: list[int]) -> Column:
+        return fingerprint(self.rows, self.key).isin(fingerprints)
+
 
 def fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
     """One number per key value, nulls included, whatever the width of its integer columns."""
@@ -87,26 +105,35 @@ def hash_alike(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> bool:
     return simple and kinds == _key_types(other, key) and all(t == StringType() for t in texts)
 
 
+def id_columns(rows: DataFrame) -> list[str]:
+    """The columns that a table is likely to be joined on."""
+    return [field.name for field in rows.schema if field.dataType == LongType()]
+
+
+def sample_instead(costly: DataFrame, cheap: DataFrame) -> DataFrame:
+    """Return ``costly``, whose hot keys will be looked for in ``cheap``, such as a join's input."""
+    _stand_ins[costly] = cheap
+    return costly
+
+
+def sampled_for(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    cheap = _stand_ins.get(rows)
+    return cheap if cheap is not None and set(key) <= set(cheap.columns) else rows
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The heaviest of the keys that would each fill half a shuffle partition or more.
+    """All keys that would each fill half a shuffle partition, so at most two per partition.
 
-    A small table has none and is not even sampled, since one task can take all of it.
+    A table that is small even when decoded is not sampled, since one task can take all of it.
     """
+    rows = sampled_for(rows, key)
     if is_small(rows):
         return HotKeys(rows, key, {})
-    partitions, size = shuffle_partitions(rows), estimated_bytes(rows)
-    wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
-    fraction = min(1.0, wanted * ASSUMED_BYTES_PER_ROW / size) if size else 1.0
-    seen, counts = _heaviest(rows, key, fraction)
-    if fraction < 1 and seen < min(wanted / 2, 2 * partitions * MIN_HOT_ROWS):
-        # The size estimate ignores filters, which left the sample too thin to show a hot key.
-        seen, counts = _heaviest(rows, key, min(1.0, fraction * wanted / seen) if seen else 1.0)
-    parts = {
-        value: min(count, math.ceil(PARTS_PER_PARTITION * partitions * count / seen))
-        for value, count in counts.items()
-        if count >= seen / (2 * partitions)
-    }
-    return HotKeys(rows, key, parts)
+    known = _profiles.setdefault(rows, {})
+    if tuple(key) not in known:
+        wanted = {tuple(key), *((name,) for name in id_columns(rows))}
+        known.update(_profile(rows, sorted(wanted.difference(known))))
+    return HotKeys(rows, key, known[tuple(key)])
 
 
 def balanced_join(
@@ -120,8 +147,7 @@ def balanced_join(
 
     If ``other`` fits it is broadcast, and explicitly so, since adaptive execution might otherwise
     go back to an unsalted shuffle. If not, each hot key's rows are salted, and only their partners
-    are copied to every salt. Keys beyond the heaviest ``MAX_HOT_KEYS``, and those of a stream,
-    which cannot be sampled, are left to the skew handling of adaptive execution.
+    are copied to every salt.
 
     ``like`` is a table with similarly distributed key columns that is sampled instead of
     ``rows``. Give one whenever ``rows`` is costly to compute.
@@ -131,13 +157,12 @@ def balanced_join(
     key = list(key)
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), key, how)
-    sampled = rows if like is None else like
-    saltable = not sampled.isStreaming and hash_alike(rows, other, key)
-    hot = saltable and hot_keys(sampled, key)
-    if not hot:
-        return rows.join(other, key, how)
-    salted = rows.withColumn(_SALT, hot.own_part(rows))
-    return salted.join(other.withColumn(_SALT, hot.every_part()), [*key, _SALT], how).drop(_SALT)
+    hot = hash_alike(rows, other, key) and hot_keys(rows if like is None else like, key)
+    if hot:
+        rows = rows.withColumn(_SALT, hot.own_part(rows))
+        other, key = other.withColumn(_SALT, hot.every_part()), [*key, _SALT]
+    rows = guarded(rows) if how == "inner" else rows
+    return rows.join(guarded(other), key, how).drop(_SALT)
 
 
 def cluster_unless_hot(
@@ -151,13 +176,39 @@ def cluster_unless_hot(
     return rows if hot_keys(rows if like is None else like, key) else rows.repartition(*key)
 
 
-def _heaviest(rows: DataFrame, key: Sequence[str], fraction: float) -> tuple[int, dict[int, int]]:
-    """The size of a sample, which is the rollup's total, and its most frequent fingerprints."""
-    sample = rows.select(*key).sample(fraction=fraction, seed=0)
-    counts = sample.select(fingerprint(rows, key).alias("value")).rollup("value").count()
-    counts = counts.where(f"value IS NULL OR count >= {MIN_HOT_ROWS}")
-    heaviest = dict(counts.orderBy(F.desc("count"), "value").limit(MAX_HOT_KEYS + 1).collect())
-    return heaviest.pop(None, 0), heaviest
+def _profile(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
+    """For each key, the fingerprints of its hot values and the parts that they need."""
+    partitions, size = shuffle_partitions(rows), estimated_bytes(rows)
+    wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
+    fraction = min(1.0, wanted * ASSUMED_BYTES_PER_ROW / size) if size else 1.0
+    seen, found = _heaviest(rows, keys, fraction, partitions)
+    if fraction < 1 and seen < min(wanted / 2, 2 * partitions * MIN_HOT_ROWS):
+        # The size estimate ignores filters, which left the sample too thin to show a hot key.
+        fraction = min(1.0, fraction * wanted / seen) if seen else 1.0
+        seen, found = _heaviest(rows, keys, fraction, partitions)
+    parts = {key: {} for key in keys}
+    for number, value, count in found:
+        if count >= seen / (2 * partitions):
+            needed = min(count, PARTS_PER_PARTITION * partitions * count / seen)
+            parts[keys[number]][value] = 1 << math.ceil(math.log2(needed))
+    return parts
+
+
+def _heaviest(
+    rows: DataFrame, keys: Sequence[Key], fraction: float, partitions: int
+) -> tuple[int, list[tuple[int, int, int]]]:
+    """The size of a sample, and as many of its most frequent values as can possibly be hot.
+
+    Each value comes with its key's number. A constant after the keys counts the sample's rows.
+    """
+    values = F.array(*(fingerprint(rows, key) for key in keys), F.lit(0))
+    columns = sorted({name for key in keys for name in key})
+    sample = rows.select(*columns).sample(fraction=fraction, seed=0).select(F.posexplode(values))
+    counts = sample.groupBy("pos", "col").count()
+    counts = counts.where(f"pos = {len(keys)} OR count >= {MIN_HOT_ROWS}")
+    ranked = counts.orderBy(F.desc("count"), F.desc("pos"), "col")
+    heaviest = ranked.limit(2 * partitions * len(keys) + 1).collect()
+    return (heaviest[0]["count"], heaviest[1:]) if heaviest else (0, [])
 
 
 def _key_types(rows: DataFrame, key: Sequence[str]) -> list[DataType]:

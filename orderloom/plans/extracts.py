@@ -10,6 +10,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.folders import Folder, new_scratch_path
 from orderloom.functions.dates import Moment, parse_moment
 from orderloom.operators.cascade import Entity, extract_entity, extract_related, lineage
 from orderloom.operators.closure import follow_references
@@ -30,7 +31,7 @@ from orderloom.plans.tables import (
     id_column,
     open_sources,
 )
-from orderloom.sinks.staging import Staging
+from orderloom.sinks.staging import Staging, scratch_staging
 
 
 class Stage(StrEnum):
@@ -63,7 +64,7 @@ def refresh_entities(tables: OrderSources, cutoff: Moment | None) -> list[Entity
     return [
         Entity(Stage.ORDERS, recent, columns=core_columns(ORDERS)),
         Entity(Stage.ORDER_LIST, parent=Stage.ORDERS, columns=["orderid"]),
-        related(Stage.LINES, LINES, Stage.ORDER_LIST),
+        replace(related(Stage.LINES, LINES, Stage.ORDER_LIST), regrouped=True),
         related(Stage.EMPLOYEES, EMPLOYEES, Stage.ORDERS),
         related(Stage.SHIPPERS, SHIPPERS, Stage.ORDERS),
         related(Stage.CUSTOMERS, CUSTOMERS, Stage.ORDERS),
@@ -178,7 +179,9 @@ def collect_employees_with_managers(
     """The employees on recent orders and all managers above them, with the steps up to each."""
     tables = open_sources(spark, sources)
     employees, orders = tables.read(EMPLOYEES), tables.orders_from(cutoff)
-    return follow_references(employees, orders, "empid", "mgrid", Staging(spark))
+    with scratch_staging(spark) as staging:
+        reached = follow_references(employees, orders, "empid", "mgrid", staging)
+        return Folder(spark, new_scratch_path(spark, "employees")).write(reached)
 
 
 EXTRACT_ORDERS_SQL = f"SELECT * EXCLUDE (recordedat) FROM ({RECENT_ORDERS_SQL})"

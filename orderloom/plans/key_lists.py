@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Moment
 from orderloom.functions.sketches import approx_distinct
-from orderloom.operators.bloom import KeySummary
+from orderloom.operators.bloom import BROADCAST_LIMIT_BYTES, KeySummary
 from orderloom.operators.frequent import heaviest_values
 from orderloom.operators.reshape import aggregate_to_rows, stack, stack_labelled
 from orderloom.operators.skew import balanced_join
@@ -75,16 +75,25 @@ def approx_key_counts(
 
 
 def approx_keyed_extract(
-    spark: SparkSession, sources: Sources, cutoff: Moment = DEFAULT_CUTOFF
+    spark: SparkSession,
+    sources: Sources,
+    cutoff: Moment = DEFAULT_CUTOFF,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Filter the lines by a compact summary of the recent order ids, and count them per order.
 
     No line of a recent order is lost. Those of a fraction of a percent of other orders pass too.
+    A summary that is too large to broadcast meets the counts, so single lines are never shuffled.
     """
+
+    def counted(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("orderid").agg(F.count("*").alias("line_count"))
+
     tables = open_sources(spark, sources)
-    summary = KeySummary.of(tables.orders_from(cutoff), ["orderid"])
-    passed = summary.admit(tables.read(LINES))
-    return passed.groupBy("orderid").agg(F.count("*").alias("line_count"))
+    summary, lines = KeySummary.of(tables.orders_from(cutoff), ["orderid"]), tables.read(LINES)
+    if summary.size_bytes <= broadcast_limit:
+        return counted(summary.admit(lines, broadcast_limit))
+    return summary.admit(counted(lines), broadcast_limit, unique=True)
 
 
 def extract_selectivity(

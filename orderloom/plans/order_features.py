@@ -8,7 +8,7 @@ from orderloom.functions.frequency import most_frequent
 from orderloom.functions.money import discounted_cost, total
 from orderloom.operators.frequent import modes_with_ties
 from orderloom.operators.keyed import within_key_range
-from orderloom.operators.reducers import Reducer, most_frequent_value, reduce_groups
+from orderloom.operators.reducers import MergingReducer, Reducer, most_frequent_value, reduce_groups
 from orderloom.operators.skew import cluster_unless_hot
 from orderloom.plans.tables import LINES, OrderSources, Sources, core_columns, open_sources
 
@@ -42,7 +42,7 @@ def product_tallies(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     has ``narrowed`` are either few or well placed already, so they are not clustered again.
     """
     costed = with_order(lines).select("orderid", "productid", discounted_cost().alias("cost"))
-    placed = costed if narrowed else cluster_unless_hot(costed, ["orderid"])
+    placed = costed if narrowed else cluster_unless_hot(costed, ["orderid"], like=lines)
     grouped = placed.groupBy("orderid", "productid")
     return grouped.agg(F.count("*").alias("line_count"), F.sum("cost").alias("cost"))
 
@@ -95,7 +95,7 @@ def custom_group_agg(
     sources: Sources,
     group: str = "orderid",
     value: str = "productid",
-    reducer: Reducer = most_frequent_value("bigint"),
+    reducer: Reducer | MergingReducer = most_frequent_value("bigint"),
 ) -> DataFrame:
     """Reduce one column of the lines per group with the caller's own Python rule."""
     return reduce_groups(open_sources(spark, sources).read(LINES), group, value, reducer)

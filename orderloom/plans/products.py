@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
 from orderloom.operators.lookup import attach, prefixed
+from orderloom.operators.skew import sample_instead
 from orderloom.plans.tables import (
     CATEGORIES,
     PRODUCTS,
@@ -41,7 +42,7 @@ def product_dimension(spark: SparkSession, sources: Sources) -> DataFrame:
     named = attach(products, tables.read(CATEGORIES), "categoryid", prefixed("", "categoryname"))
     contact = {"contactname": "suppliercontactname"}
     flat = attach(named, tables.read(SUPPLIERS), "supplierid", contact, like=products)
-    return flat.select(*PRODUCT_LOOKUP_SCHEMA.names)
+    return sample_instead(flat.select(*PRODUCT_LOOKUP_SCHEMA.names), products)
 
 
 def product_lookup(tables: OrderSources) -> Source:

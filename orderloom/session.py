@@ -1,6 +1,7 @@
 """A Spark session set up for the jobs of this library."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -51,7 +52,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, new_scratch_path(spark, "code")), f"{package.name}-shipped.zip"
+    folder, name = Folder(spark, new_scratch_path(spark, "code")), f"{package.name}-{uuid.uuid4().hex}.zip"
     folder.write_bytes(name, content.getvalue())
     spark.sparkContext.addPyFile((folder / name).uri)
     _shipped_to.add(spark.sparkContext)

@@ -7,14 +7,17 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
 from orderloom.folders import SUCCESS_MARKER, Folder, scratch_root
+from orderloom.operators.sizes import decoded_bytes, remember_decoded_bytes
+from orderloom.sinks.buckets import is_bucketed, read_bucketed, write_bucketed
 
 log = logging.getLogger(__name__)
 
@@ -46,14 +49,18 @@ class Staging:
         elif not self._mark.exists():
             raise ValueError(f"{self.folder.path} was not made by a run with settings {settings}")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Stage ``rows``, replacing an earlier table of that name, and return a read of them."""
         stage = self._stage(name)
         self._withdraw(name)
         self._started.add(name)
-        self._tables[name] = stage.write(rows)
-        log.info("staged %s", stage.path)
-        return self._tables[name]
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"), decoded_bytes(rows.schema).alias("bytes"))
+        staged = write_bucketed(stage, rows, bucket_by) if bucket_by else stage.write(rows)
+        self._tables[name], figures = staged, written.get
+        remember_decoded_bytes(staged, figures["bytes"])
+        log.info("staged %d rows of %d columns in %s", figures["rows"], len(rows.schema), stage.path)
+        return staged
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Stage several independent tables at the same time."""
@@ -63,7 +70,8 @@ class Staging:
         if not self.is_finished(name):
             raise FileNotFoundError(f"{self._stage(name).path} is missing or half-written")
         if name not in self._tables:
-            self._tables[name] = self._stage(name).read()
+            stage = self._stage(name)
+            self._tables[name] = read_bucketed(stage) if is_bucketed(stage) else stage.read()
         return self._tables[name]
 
     def is_finished(self, name: str, *inputs: str) -> bool:
@@ -71,9 +79,12 @@ class Staging:
         own, *others = (self._stage(table).finished_at() for table in (name, *inputs))
         return own is not None and all(other is not None and other <= own for other in others)
 
-    def clear(self) -> None:
-        """Remove this run's tables, and its folder unless something else was put there."""
-        for name in self._started | set(self._tables):
+    def clear(self, *earlier: str) -> None:
+        """Remove this run's tables, and its folder unless something else was put there.
+
+        ``earlier`` names tables that the run staged in earlier steps and has not touched since.
+        """
+        for name in {*self._started, *self._tables, *earlier}:
             self._withdraw(name)
             self.folder.file_system.delete(self._stage(name).hadoop_path, True)
         if self.folder.names() == [self._mark.hadoop_path.getName()]:

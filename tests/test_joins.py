@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import keep_matching, within_key_range
 from orderloom.operators.lookup import attach
+from orderloom.operators.sizes import estimated_bytes
 from orderloom.operators.skew import balanced_join, cluster_unless_hot, hot_keys
 from orderloom.sources.inline import inline_table
 from tests.support import bag, largest_partition_share, plan_of, sql_settings
@@ -140,3 +141,22 @@ def test_key_ranges_reach_the_scan_and_strays_do_not_widen_them(spark, tmp_path,
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(id", plan_of(narrowed))
     assert bag(narrowed) == bag(ids.join(wanted, "id", "left_semi"))
     assert within_key_range(ids, spark.range(0), ["id"]).count() == 0
+
+
+@pytest.mark.parametrize("count, width", [(5_000_000, 1), (20_000, 10_000)], ids=["many", "wide"])
+def test_copies_that_compress_well_are_not_taken_for_small(spark, labels, tmp_path, count, width):
+    copies = spark.range(count).selectExpr("7 AS k", f"repeat('x', {width}) AS name")
+    copies.write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert estimated_bytes(copies) < 1 << 20
+    assert "Broadcast" not in plan_of(balanced_join(labels, copies, ["k"], "left"))
+    assert "Exchange" not in plan_of(cluster_unless_hot(copies, ["k"]))
+    attached = attach(labels.where("k <> 7"), copies, "k", {"name": "name"})
+    assert "SortMergeJoin" in plan_of(attached) and attached.count() == 899
+
+
+def test_any_number_of_hot_keys_is_split(spark, nothing_is_small):
+    rows = spark.range(150_000).selectExpr("id % 1500 AS k")
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = hot_keys(rows, ["k"])
+    assert len(hot.parts) == 1500 and rows.where(hot.part_count < 32).count() == 0
