@@ -12,11 +12,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.folders import Folder, new_scratch_path
 from orderloom.functions.dates import Moment
 from orderloom.operators.skew import balanced_join
 from orderloom.plans.order_features import order_features, orders_and_lines
@@ -28,7 +28,8 @@ from orderloom.plans.tables import (
     dated_from,
     open_sources,
 )
-from orderloom.sinks.staging import Staging
+from orderloom.sinks.staging import Staging, scratch_staging
+from orderloom.sources.inline import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,9 @@ PREDICTORS = ("custid", "shipperid", "shipcountry", "productid", "categoryid")
 # Each value starts out with this many imaginary average orders, which tames rare values.
 PRIOR_ORDERS = 5
 RIDGE = 0.01
-MIN_ORDERS_TO_FIT = 100
+
+# The weights start out at 0 with this variance, so few orders move little from their median.
+WEIGHT_VARIANCE = 0.25
 
 
 @dataclass(frozen=True)
@@ -78,27 +81,27 @@ def cost_examples(tables: OrderSources, cutoff: Moment) -> DataFrame:
 
 
 def fit_cost_model(training: DataFrame, staging: Staging) -> CostModel | None:
-    """Learn from staged examples; None if there are none. With few, it predicts their median."""
+    """Learn from staged examples by ridge regression, alike at any size; None if there are none."""
     log_cost = F.log("totalcost")
-    count, mean, spread, median = training.agg(
-        F.count("*"), F.avg(log_cost), F.stddev_pop(log_cost), F.percentile_approx(log_cost, 0.5)
+    count, mean, variance, median = training.agg(
+        F.count("*"), F.avg(log_cost), F.var_pop(log_cost), F.percentile_approx(log_cost, 0.5)
     ).first()
     if count == 0:
         return None
+    deviation, effects = F.col("deviation"), [F.col(_effect(name)) for name in PREDICTORS]
     training = training.withColumn("deviation", log_cost - mean)
     levels = staging.write_all({name: _levels(training, name) for name in PREDICTORS})
-    if count < MIN_ORDERS_TO_FIT or spread == 0:
-        return CostModel(levels, median, (0.0,) * len(PREDICTORS), median)
-    encoded = _with_effects(training, levels, leave_out=F.col("deviation"))
-    effects = list(map(_effect, PREDICTORS))
-    # Fitting makes several passes, and each would repeat the joins.
-    encoded = staging.write("Encoded", encoded.select("deviation", *effects))
-    vectors = encoded.withColumn("features", array_to_vector(F.array(*effects)))
-    fitted = LinearRegression(
-        labelCol="deviation", regParam=RIDGE, standardization=False, solver="normal"
-    ).fit(vectors)
-    weights = tuple(map(float, fitted.coefficients))
-    return CostModel(levels, mean + fitted.intercept, weights, median)
+    encoded = _with_effects(training, levels, leave_out=deviation).select(deviation, *effects)
+    encoded = staging.write("Encoded", encoded)
+
+    products = (F.covar_pop(a, b) for a in effects for b in [*effects, deviation])
+    moments = np.reshape(encoded.agg(*products).first(), (len(effects), -1))
+    penalty = (RIDGE + variance / (WEIGHT_VARIANCE * count)) * np.eye(len(effects))
+    weights = tuple(np.linalg.solve(moments[:, :-1] + penalty, moments[:, -1]).tolist())
+    # The error is absolute, so the best constant is the median of what the weights leave over.
+    rest = deviation - sum(weight * effect for weight, effect in zip(weights, effects))
+    intercept = mean + encoded.agg(F.percentile_approx(rest, 0.5)).first()[0]
+    return CostModel(levels, intercept, weights, median)
 
 
 def order_cost_model(
@@ -111,15 +114,16 @@ def order_cost_model(
 
     The errors of the model and of its baseline on those later orders are logged.
     """
-    staging = Staging(spark)
-    examples = staging.write("Examples", cost_examples(open_sources(spark, sources), cutoff))
-    later = dated_from(train_until)
-    model = fit_cost_model(examples.where(~later), staging)
-    if model is None:
-        log.warning("no orders to train on before %s", train_until)
-        return examples.limit(0).selectExpr("orderid", "totalcost", "0D AS predicted_cost")
-    predicted = model.predict(examples.where(later))
-    predicted = staging.write("Predictions", predicted.drop("orderdate", *PREDICTORS))
+    with scratch_staging(spark) as staging:
+        examples = staging.write("Examples", cost_examples(open_sources(spark, sources), cutoff))
+        later = dated_from(train_until)
+        model = fit_cost_model(examples.where(~later), staging)
+        if model is None:
+            log.warning("no orders to train on before %s", train_until)
+            columns = examples.selectExpr("orderid", "totalcost", "0D AS predicted_cost")
+            return empty_table(spark, columns.schema)
+        predicted = model.predict(examples.where(later)).drop("orderdate", *PREDICTORS)
+        predicted = Folder(spark, new_scratch_path(spark, "predictions")).write(predicted)
     log.info(
         "mean absolute log error on %d later orders: model %s, training median %s",
         *model.errors(predicted).first(),

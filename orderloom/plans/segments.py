@@ -1,5 +1,7 @@
 """Customer segments by how often, how much and how recently they order."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +18,12 @@ from orderloom.plans.tables import (
 )
 from orderloom.sinks.staging import Staging
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("order_count", "totalcost", "idle_days")
 
 # K-means ends once no centre moves further than this, in standard deviations.
 TOLERANCE = 0.01
-MAX_ITERATIONS = 50
 
 
 def customer_activity(tables: OrderSources, cutoff: Moment, staging: Staging) -> DataFrame:
@@ -43,6 +46,7 @@ def customer_segments(
     cutoff: Moment = DEFAULT_CUTOFF,
     segments: int = 5,
     seed: int = 0,
+    max_passes: int = 50,
 ) -> DataFrame:
     """Cluster the customers of recent orders with k-means, and add each one's ``segment``."""
     activity = customer_activity(open_sources(spark, sources), cutoff, Staging(spark))
@@ -51,9 +55,12 @@ def customer_segments(
         return activity.withColumn("segment", F.lit(0))
     points = activity.withColumn("features", point)
     clustering = KMeans(
-        k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment"
+        k=segments, seed=seed, tol=TOLERANCE, maxIter=max_passes, predictionCol="segment"
     )
-    return clustering.fit(points).transform(points).drop("features")
+    model = clustering.fit(points)
+    if model.summary.numIter >= max_passes:
+        log.warning("the segments may not have settled within %d passes", max_passes)
+    return model.transform(points).drop("features")
 
 
 def _standardized_point(activity: DataFrame) -> Column | None:

@@ -81,3 +81,19 @@ def test_equal_customers_share_a_segment(spark, tmp_path):
     }
     segmented = customer_segments(spark, write_tables(tmp_path, tables))
     assert [row.segment for row in segmented.collect()] == [0] * 9
+
+
+def test_one_more_training_order_changes_little(spark, tmp_path):
+    def predicted(count: int) -> float:
+        customers = [int(number % 5 == 0) for number in range(count)]
+        tables = {
+            ORDERS: [order(n, "2017-01-01", custid) for n, custid in enumerate(customers)],
+            LINES: [line(n, 1, "1000" if custid else "10") for n, custid in enumerate(customers)],
+        }
+        tables[ORDERS].append(order(-1, "2017-08-01", custid=1))
+        tables[LINES].append(line(-1, 1, "1000"))
+        return order_cost_model(spark, write_tables(tmp_path / str(count), tables)).first()[-1]
+
+    assert predicted(1) == pytest.approx(1000)
+    assert predicted(99) == pytest.approx(predicted(100), rel=0.01)
+    assert 100 < predicted(20) < predicted(100) == pytest.approx(1000, rel=0.25)
