@@ -1,5 +1,6 @@
 """Find the different spellings of what is meant to be one name."""
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +11,18 @@ def spelling_map(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value with its ``standard_spelling`` and its own ``row_count``.
 
     Values are spellings of one name if they differ only in case, Unicode form or surrounding
-    white space. The standard is the spelling on most rows, ties to the smallest.
+    white space. The standard is the spelling on most rows, ties to the smallest. Spark cannot
+    normalize text, so Python does, on the distinct values only.
     """
+
+    @F.pandas_udf("string")
+    def caseless(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFD").str.casefold().str.normalize("NFD")
+
     counted = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    name = F.collate(F.regexp_replace(column, r"^\s+|\s+$", ""), "UNICODE_CI")
-    spellings = counted.withColumn("_name", name)
+    trimmed = F.regexp_replace(column, r"(?U)\A\s+|\s+\z", "")
+    # Marked like this, the function is not moved below the grouping as part of a join's null check.
+    spellings = counted.withColumn("_name", caseless.asNondeterministic()(trimmed))
     standards = spellings.groupBy("_name").agg(
         most_frequent(column, "count").alias("standard_spelling")
     )

@@ -149,7 +149,8 @@ WHERE row_count > 1 OR no_product OR no_cost OR negative_cost OR odd_discount
 SHIP_COUNTRY_SPELLINGS_SQL = r"""
 SELECT shipcountry,
        first(shipcountry) OVER (
-           PARTITION BY nfc_normalize(lower(regexp_replace(shipcountry, '^\s+|\s+$', '', 'g')))
+           PARTITION BY nfc_normalize(lower(
+               regexp_replace(shipcountry, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')))
            ORDER BY count(*) DESC, shipcountry
        ) AS standard_spelling,
        count(*) AS order_count
