@@ -16,7 +16,7 @@ def discounted_cost(
 
 
 def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0).cast(EXACT_TOTAL))
+    return F.coalesce(amount, F.lit(0))
 
 
 def total(amount: Column | str) -> Column:

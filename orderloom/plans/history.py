@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from orderloom.concurrency import run_together
 from orderloom.folders import new_scratch_path
+from orderloom.functions.dates import Moment
 from orderloom.operators.constraints import conform, key_violations, with_rejection_reason
 from orderloom.operators.reshape import stack
 from orderloom.plans.dataset import DESTINATION, WHOLE_HISTORY_DATASET_SQL, order_dataset
@@ -23,10 +23,11 @@ def history_load_with_quarantine(
     sources: Sources,
     destination: Destination | str | None = None,
     quarantine_path: str | None = None,
+    cutoff: Moment | None = None,
 ) -> DataFrame:
     """Replace the destination with all valid orders, and a quarantine table with the others.
 
-    No cutoff applies, so undated orders are loaded too. The result is both tables read back;
+    Without a cutoff, undated orders are loaded too. The result is both tables read back;
     ``reason`` is ``repeated_key`` or ``too_wide`` for quarantined rows, and null for loaded ones.
     """
     tables = open_sources(spark, sources)
@@ -35,14 +36,14 @@ def history_load_with_quarantine(
     quarantine_path = quarantine_path or new_scratch_path(spark, "quarantine")
     quarantine = LoadFolders(spark, quarantine_path, QUARANTINE.schema)
     with scratch_staging(spark) as staging:
-        built = staging.write("History", order_dataset(spark, tables, cutoff=None))
+        built = staging.write("History", order_dataset(spark, tables, cutoff))
         violations = staging.write("KeyViolations", key_violations(built, destination.spec.key))
         judged = with_rejection_reason(built, destination.spec, violations)
         valid = conform(judged.where("reason IS NULL"), destination.spec)
         refused = conform(judged.where("reason IS NOT NULL"), QUARANTINE)
-        run_together(
-            spark, [lambda: destination.replace(valid), lambda: quarantine.replace(refused)]
-        )
+        # The destination never lacks an order that the quarantine doesn't have.
+        quarantine.replace(refused)
+        destination.replace(valid)
     return stack([destination.read(), quarantine.read()])
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
 from orderloom.folders import Folder
 from orderloom.operators.keyed import key_range
@@ -70,6 +70,10 @@ class BatchTable:
         spans, many = self._current(), self._merge_every
         if spans and number <= spans[-1].last:
             return
+        for field in self._schema:
+            given = rows.schema[field.name].dataType
+            if isinstance(field.dataType, DecimalType) and getattr(given, "scale", 0) > field.dataType.scale:
+                raise ValueError(f"storing {field.name} as {field.dataType} would lose digits of {given}")
         while len(spans) >= many and spans[-many].length <= spans[-1].length:
             spans[-many:] = [self._merge(spans[-many:])]
         if note is not None:

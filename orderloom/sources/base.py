@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, NumericType, StructType
 
+from orderloom.folders import Folder
 from orderloom.operators.keyed import keep_matching
 
+# The decimal digits that the values of each integer type can have.
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
 
 class Source(Protocol):
     """A table that can be read whole, filtered, or narrowed to given keys."""
@@ -36,8 +42,8 @@ class Source(Protocol):
 class SparkSource:
     """A source that Spark scans itself.
 
-    ``load`` is called anew for every read, so files added in between are seen. ``inspect`` opens
-    the table with its own schema, where ``load`` imposes a declared one.
+    ``load`` is called anew for every read, so files added in between are seen. ``inspect`` is a
+    cheaper way to open the table when only its columns are wanted.
     """
 
     load: Callable[[], DataFrame]
@@ -63,11 +69,24 @@ def frame_source(rows: DataFrame) -> SparkSource:
 
 
 def parquet_source(spark: SparkSession, path: str, schema: StructType) -> SparkSource:
-    """A Parquet file or folder, read with the declared schema."""
-    return SparkSource(
-        load=lambda: spark.read.schema(schema).parquet(path),
-        inspect=lambda: spark.read.parquet(path),
-    )
+    """A Parquet file or folder, read ``as_declared``.
+
+    The declaration is never imposed on the files, since Spark would then read a column that they
+    lack as nulls, and a job would store those as data.
+    """
+
+    def load() -> DataFrame:
+        rows = spark.read.schema(schema).parquet(path)
+        if not (files := rows.inputFiles()):
+            return rows
+        last = Folder(spark, unquote(max(files)))
+        status = last.file_system.getFileStatus(last.hadoop_path)
+        stored = _stored_types(spark, last.path, status.getModificationTime(), status.getLen())
+        if stored.issuperset(rows.dtypes):
+            return rows
+        return as_declared(spark.read.parquet(path), schema)
+
+    return SparkSource(load)
 
 
 def catalog_source(spark: SparkSession, table: str, schema: StructType) -> SparkSource:
@@ -76,7 +95,38 @@ def catalog_source(spark: SparkSession, table: str, schema: StructType) -> Spark
 
 
 def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Those of the declared columns that ``rows`` has, in their declared order and types."""
-    present = {name.lower() for name in rows.columns}
-    fields = (field for field in schema if field.name.lower() in present)
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+    """Those of the declared columns that ``rows`` has, in their declared order and types.
+
+    A number keeps its own type if the declared one could not hold all its digits.
+    """
+    stored = {field.name.lower(): field.dataType for field in rows.schema}
+    kinds = {
+        field.name: _lossless(stored[field.name.lower()], field.dataType)
+        for field in schema
+        if field.name.lower() in stored
+    }
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in kinds.items()))
+
+
+def _lossless(stored: DataType, declared: DataType) -> DataType:
+    if not isinstance(stored, NumericType) or not isinstance(declared, (IntegralType, DecimalType)):
+        return declared
+    if not isinstance(stored, (IntegralType, DecimalType)):
+        return stored
+    (whole, fraction), (most_whole, most_fraction) = _digits(stored), _digits(declared)
+    # Ids stay 64-bit, however wide their column. One that is too large fails the cast.
+    fits = declared == LongType() or whole < most_whole + isinstance(declared, DecimalType)
+    return declared if fits and fraction <= most_fraction else stored
+
+
+def _digits(kind: IntegralType | DecimalType) -> tuple[int, int]:
+    """Before and after the decimal point."""
+    if isinstance(kind, DecimalType):
+        return kind.precision - kind.scale, kind.scale
+    return _INTEGER_DIGITS[kind.simpleString()], 0
+
+
+@lru_cache(maxsize=256)
+def _stored_types(spark: SparkSession, file: str, *version: int) -> frozenset[tuple[str, str]]:
+    """A file's columns. Asking takes a Spark job, so each version of a file is asked once."""
+    return frozenset(spark.read.parquet(file).dtypes)

@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.plans.order_features import order_total_cost
 from orderloom.plans.tables import LINES, ORDERS, SCHEMAS, OrderSources
-from orderloom.sources.base import catalog_source
+from orderloom.sources.base import catalog_source, parquet_source
 from orderloom.sources.inline import inline_table
 from orderloom.sources.temp_tables import drop_temp_table, read_temp_table, store_temp_table
 from tests.support import bag, plan_of
@@ -42,3 +42,13 @@ def test_a_job_needs_only_its_own_tables_and_takes_them_from_the_catalog(spark):
     assert bag(totals) == bag([(1, Decimal("4.5"), 1, 0)])
     with pytest.raises(ValueError, match="no source is given for src_orders"):
         tables.read(ORDERS)
+
+
+@pytest.mark.parametrize("kept_in", ["catalog", "files"])
+def test_finer_numbers_than_declared_lose_no_digit(spark, tmp_path, kept_in):
+    rows = spark.sql("SELECT 1 orderid, 2 productid, 1000.000001 unitprice, 40000 qty, 0.0625 discount")
+    rows.createOrReplaceTempView("finer_lines")
+    rows.write.parquet(path := str(tmp_path / "finer lines"))
+    source = {"catalog": (catalog_source, "finer_lines"), "files": (parquet_source, path)}[kept_in]
+    tables = OrderSources(spark, {LINES: source[0](spark, source[1], SCHEMAS[LINES])})
+    assert bag(order_total_cost(spark, tables)) == bag([(1, Decimal("37500000.0375"), 1, 0)])
