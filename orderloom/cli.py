@@ -24,18 +24,22 @@ from orderloom.plans import (
     segments,
     source_checks,
     summaries,
+    versions,
 )
 from orderloom.plans.backfill import backfill_months, monthly_dataset, write_all_months
+from orderloom.plans.corrections import CorrectedDataset, corrected
+from orderloom.plans.drift import destination_drift
 from orderloom.plans.extracts import Stage, extract_stage, open_staging
 from orderloom.plans.history import history_load_with_quarantine
 from orderloom.plans.incremental import IncrementalDataset
 from orderloom.plans.refresh import refresh
+from orderloom.plans.steps import RefreshSteps, RunLog
 from orderloom.plans.subsets import cascade_extract, cascade_extract_by_category, cascade_sample
-from orderloom.plans.tables import LINES, ORDERS
+from orderloom.plans.tables import LINES, ORDERS, SCHEMAS
 from orderloom.session import build_session
-from orderloom.sinks.parquet_table import LoadFolders
+from orderloom.sinks.parquet_table import LoadFolders, ParquetTable
 from orderloom.sinks.staging import Staging
-from orderloom.streaming.base import read_arrivals, read_arrived
+from orderloom.streaming.base import read_arrivals
 from orderloom.streaming.dataset import OrderDatasetStream
 from orderloom.streaming.extracts import CustomerExtractStream, EnrichedOrderStream
 from orderloom.streaming.features import OrderFeatureStream
@@ -76,6 +80,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         summaries.approx_frequent_products,
         summaries.approx_totalcost_quantiles,
         segments.customer_segments,
+        versions.customer_history,
+        versions.point_in_time_dataset,
     )
 }
 
@@ -100,13 +106,47 @@ def run_refresh(site: Deployment, args: Namespace) -> int | None:
 
 
 def run_extract(site: Deployment, args: Namespace) -> None:
-    """Stage one extract of a run. A refresh with the same run id then uses it."""
+    """Stage all extracts of a run, or a single one, for a build or refresh with the same run id."""
+    if args.stage is None:
+        _steps(site, args).extract(site.tables)
+        return
     spark = site.tables.spark
     staging = open_staging(spark, site.cutoff, site.staging_root, args.run_id)
     rows = extract_stage(spark, site.tables, args.stage, site.cutoff, staging)
     print(f"staged {rows.count()} rows in {(staging.folder / args.stage).path}")
 
 
+def run_build(site: Deployment, args: Namespace) -> None:
+    """Build the dataset from a run's staged extracts."""
+    _steps(site, args).build()
+
+
+def run_load(site: Deployment, args: Namespace) -> int | None:
+    """Replace the destination with a run's staged dataset."""
+    validation = _steps(site, args).load(site.require_destination())
+    print(f"{'loaded' if validation.passed else 'rejected:'} {validation}")
+    return None if validation.passed else EXIT_REJECTED
+
+
+def run_clear(site: Deployment, args: Namespace) -> None:
+    """Remove the staging of a run that has been loaded."""
+    _steps(site, args).clear()
+
+
+def run_log(site: Deployment, args: Namespace) -> None:
+    """Show the keys sent and the rows written by the steps of all runs."""
+    _deliver(_run_log(site).read().orderBy("run_id", ascending=False), args.output)
+
+
+def run_superseded(site: Deployment, args: Namespace) -> None:
+    """Print the folders of the destination's earlier loads, for a retention policy to remove."""
+    destination = site.require_destination()
+    if not isinstance(destination, ParquetTable):
+        raise ConfigError("only a destination in files keeps earlier loads")
+    for path in destination.loads.superseded_paths():
+        print(path)
+
+
 def run_history(site: Deployment, args: Namespace) -> None:
     """Load all orders ever, and set aside those that the destination would refuse."""
     tables, destination = site.tables, site.require_destination()
@@ -123,6 +163,12 @@ def run_incremental(site: Deployment, args: Namespace) -> None:
         print(f"the current rows are in {stored.stored.compact()}")
 
 
+def run_corrections(site: Deployment, args: Namespace) -> None:
+    """Merge the changes logged since the last merge into a stored dataset."""
+    number = CorrectedDataset(site.tables, args.path, site.cutoff, args.logs).advance(args.until)
+    print("nothing new" if number is None else f"merged batch {number}")
+
+
 def run_backfill(site: Deployment, args: Namespace) -> None:
     """Rebuild some or all months of a dataset that is stored by month."""
     stored = monthly_dataset(site.tables.spark, args.path)
@@ -153,8 +199,6 @@ def run_stream(site: Deployment, args: Namespace) -> None:
         raise ConfigError(f"this job needs the landing folders of {' and '.join(streamed)}")
     if kind is OrderFeatureStream:
         job = kind(spark, args.path)
-    elif kind is EnrichedOrderStream:
-        job = kind(site.tables, args.path, site.cutoff, read_arrived(spark, args.orders, ORDERS))
     else:
         job = kind(site.tables, args.path, site.cutoff)
     streams = (read_arrivals(spark, folders[t], t, args.files_per_batch) for t in streamed)
@@ -174,6 +218,12 @@ def run_diff(site: Deployment, args: Namespace) -> None:
     _deliver(changes, args.output)
 
 
+def run_drift(site: Deployment, args: Namespace) -> None:
+    """List the orders in which the destination differs from a fresh build."""
+    tables, destination = corrected(site.tables, logs=args.logs), site.require_destination()
+    _deliver(destination_drift(tables.spark, tables, destination, site.cutoff), args.output)
+
+
 def run_predict(site: Deployment, args: Namespace) -> None:
     """Learn order totals up to a date, and predict those of later orders."""
     spark = site.tables.spark
@@ -195,15 +245,23 @@ def build_parser() -> ArgumentParser:
     command(run_refresh).add_argument("--run-id", help="name of the run; reuse it to resume")
 
     extract = command(run_extract)
-    extract.add_argument("stage", choices=[s.value for s in Stage if s != Stage.DATASET])
-    extract.add_argument("--run-id", required=True, help="name of the run")
+    extract.add_argument("stage", nargs="?", choices=[s.value for s in Stage if s != Stage.DATASET])
+    for step in (extract, command(run_build), command(run_load), command(run_clear)):
+        step.add_argument("--run-id", required=True, help="name of the run")
+    log = command(run_log)
+    command(run_superseded)
 
     command(run_history).add_argument("quarantine", help="folder for the refused rows")
 
-    incremental = command(run_incremental)
-    incremental.add_argument("path", help="folder of the stored dataset")
-    incremental.add_argument("--until", type=parse_moment, help="leave later rows for next time")
+    incremental, corrections = command(run_incremental), command(run_corrections)
+    for merge in (incremental, corrections):
+        merge.add_argument("path", help="folder of the stored dataset")
+        merge.add_argument("--until", type=parse_moment, help="leave later rows for next time")
     incremental.add_argument("--compact", action="store_true", help="also write a plain snapshot")
+    drift = command(run_drift)
+    for own, logs in ((corrections, list(SCHEMAS)), (drift, [])):
+        meaning = f"tables whose change logs apply; by default {'all' if logs else 'none'}"
+        own.add_argument("--logs", nargs="+", choices=SCHEMAS, default=logs, help=meaning)
 
     backfill = command(run_backfill)
     backfill.add_argument("path", help="folder of the stored dataset")
@@ -232,7 +290,7 @@ def build_parser() -> ArgumentParser:
     diff.add_argument("since", type=parse_moment, help="when the earlier run took place")
     predict = command(run_predict)
     predict.add_argument("until", type=parse_moment, help="first order date that is not trained on")
-    for own in (report, diff, predict):
+    for own in (report, diff, predict, drift, log):
         own.add_argument("--output", help="folder for all rows; without it, the first are shown")
     return parser
 
@@ -252,6 +310,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error(str(error))
 
 
+def _run_log(site: Deployment) -> RunLog:
+    if site.run_log is None or site.staging_root is None:
+        raise ConfigError("separate steps need the settings staging and run_log")
+    return RunLog(site.tables.spark, site.run_log)
+
+
+def _steps(site: Deployment, args: Namespace) -> RefreshSteps:
+    return RefreshSteps(_run_log(site), args.run_id, site.cutoff, site.staging_root)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(100, truncate=40)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.functions.dates import Moment, parse_moment
 from orderloom.plans.dataset import DESTINATION
-from orderloom.plans.tables import DEFAULT_CUTOFF, SCHEMAS, OrderSources
+from orderloom.plans.tables import ALL_SCHEMAS, DEFAULT_CUTOFF, OrderSources
 from orderloom.sinks.database_table import DatabaseTable
 from orderloom.sinks.destination import Destination
 from orderloom.sinks.parquet_table import ParquetTable
@@ -35,10 +35,11 @@ class Deployment:
     cutoff: Moment
     staging_root: str | None
     destination: Destination | None
+    run_log: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Section) -> Deployment:
-        _expect("the file", settings, may="cutoff staging spark databases sources destination")
+        _expect("the file", settings, may="cutoff staging run_log spark databases sources destination")
         databases = {
             name: _database(spark, f"databases.{name}", section)
             for name, section in settings.get("databases", {}).items()
@@ -49,6 +50,7 @@ class Deployment:
             cutoff=parse_moment(settings.get("cutoff", DEFAULT_CUTOFF)),
             staging_root=settings.get("staging"),
             destination=None if target is None else _destination(spark, target, databases),
+            run_log=settings.get("run_log"),
         )
 
     def require_destination(self) -> Destination:
@@ -82,8 +84,8 @@ def _sources(
     spark: SparkSession, section: Section, databases: Mapping[str, Database]
 ) -> OrderSources:
     """A table without a section of its own is a Parquet table in ``folder``."""
-    _expect("sources", section, may=" ".join(["folder", *SCHEMAS]))
-    own = {t: _source(spark, t, section[t], databases) for t in SCHEMAS if t in section}
+    _expect("sources", section, may=" ".join(["folder", *ALL_SCHEMAS]))
+    own = {t: _source(spark, t, section[t], databases) for t in ALL_SCHEMAS if t in section}
     if "folder" not in section:
         return OrderSources(spark, own)
     return OrderSources.from_folder(spark, section["folder"]).replacing(own)
@@ -92,7 +94,7 @@ def _sources(
 def _source(
     spark: SparkSession, table: str, section: Section, databases: Mapping[str, Database]
 ) -> Source:
-    where, schema = f"sources.{table}", SCHEMAS[table]
+    where, schema = f"sources.{table}", ALL_SCHEMAS[table]
     if "path" in section:
         _expect(where, section, must="path")
         return parquet_source(spark, section["path"], schema)

@@ -46,6 +46,9 @@ class TableSpec:
         """The same table with columns retyped or added."""
         return TableSpec({**self.columns, **kinds}, self.key)
 
+    def without(self, *names: str) -> TableSpec:
+        return TableSpec({n: kind for n, kind in self.columns.items() if n not in names}, self.key)
+
     def overflows(self, name: str) -> Column:
         """Whether the column's value cannot be stored. Never null."""
         value = F.col(name)
@@ -124,7 +127,11 @@ def validate(rows: DataFrame, spec: TableSpec) -> Validation:
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per null or repeated key value: the key, ``violation`` and ``row_count``."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    return counted_key_violations(rows.groupBy(*key).agg(F.count("*").alias("row_count")), key)
+
+
+def counted_key_violations(counted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``key_violations`` of a table that has one row per key, with its ``row_count``."""
     violation = F.when(has_null(key), NULL_KEY).when(F.col("row_count") > 1, REPEATED_KEY)
     flagged = counted.select(*key, violation.alias("violation"), "row_count")
     return flagged.where(F.col("violation").isNotNull())

@@ -87,14 +87,16 @@ def remember_decoded_bytes(files: DataFrame, size: int) -> None:
 
 def _is_within_threshold(rows: DataFrame, size: int) -> bool:
     threshold = _settings(rows).autoBroadcastJoinThreshold()
-    decoded = (size * _expansion(rows, scan) for scan in _scans(rows))
-    return size <= threshold and all(size <= USUAL_EXPANSION * threshold for size in decoded)
+    if size > threshold:
+        return False
+    # What is small despite large files, or comes from none, has been estimated from its rows.
+    limit = USUAL_EXPANSION * threshold
+    files = (s for s in _scans(rows) if s.nodeName() == "LogicalRelation" and _bytes(s) <= limit)
+    return all(size * _expansion(rows, scan) <= limit for scan in files)
 
 
 def _expansion(rows: DataFrame, scan) -> float:
-    """By how much a scan's files grow when decoded. Other sources are estimated from rows anyway."""
-    if scan.nodeName() != "LogicalRelation":
-        return 1
+    """By how much a scan's files grow when they are decoded."""
     size = _decoded_bytes.get(_identity(scan))
     if size is None:
         spark = rows.sparkSession

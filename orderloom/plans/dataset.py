@@ -44,7 +44,7 @@ from orderloom.plans.tables import (
 )
 from orderloom.sinks.parquet_table import LoadFolders
 from orderloom.sinks.staging import Staging, scratch_staging
-from orderloom.sources.base import Source
+from orderloom.sources.base import Source, SparkSource
 from orderloom.sources.inline import inline_table
 
 # The destination table: its columns in order, their types and widths, and its primary key.
@@ -73,6 +73,14 @@ BUILT = DESTINATION.with_types(orderdate=TimestampNTZType(), totalcost=EXACT_TOT
 # The tables of those who take part in an order, as ``with_parties`` expects them.
 PARTIES = (SHIPPERS, CUSTOMERS, EMPLOYEES)
 
+# What the dataset takes from each lookup, and under which names.
+PARTY_ATTRIBUTES = {
+    SHIPPERS: prefixed("shipper", "phone"),
+    EMPLOYEES: prefixed("emp", "firstname", "birthdate", "hiredate"),
+    CUSTOMERS: prefixed("cust", "companyname", "contactname", "city"),
+}
+TOP_PRODUCT_ATTRIBUTES = prefixed("topproduct", "categoryname", "suppliercontactname")
+
 # The columns that need no lines.
 ENRICHED_COLUMNS = [n for n in BUILT.columns if not n.startswith(("totalcost", "topproduct"))]
 
@@ -99,20 +107,16 @@ def with_parties(
 ) -> DataFrame:
     """Add the attributes of each order's shipper, customer and employee."""
     like = orders if like is None else like
-    for lookup, key, attributes in (
-        (shippers, "shipperid", prefixed("shipper", "phone")),
-        (employees, "empid", prefixed("emp", "firstname", "birthdate", "hiredate")),
-        (customers, "custid", prefixed("cust", "companyname", "contactname", "city")),
-    ):
-        orders = attach(orders, lookup, key, attributes, like)
+    lookups = dict(zip(PARTIES, (shippers, customers, employees)))
+    for table, attributes in PARTY_ATTRIBUTES.items():
+        orders = attach(orders, lookups[table], id_column(table), attributes, like)
     return orders
 
 
 def with_top_product(featured: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Replace ``topproductid`` by that product's attributes; ``lines`` show which are hot."""
     keyed = featured.withColumnRenamed("topproductid", "productid")
-    attributes = prefixed("topproduct", "categoryname", "suppliercontactname")
-    return attach(keyed, products, "productid", attributes, like=lines).drop("productid")
+    return attach(keyed, products, "productid", TOP_PRODUCT_ATTRIBUTES, lines).drop("productid")
 
 
 def assemble(
@@ -127,29 +131,46 @@ def assemble(
     return wide.select(*BUILT.columns)
 
 
-@contextmanager
-def assembled_batch(
-    tables: OrderSources, orders: DataFrame, features: DataFrame
-) -> Iterator[DataFrame]:
-    """The dataset's rows for a batch of orders. Store them before the context ends.
+def narrowed_lookups(
+    staging: Staging, *wanted: tuple[Source, DataFrame, str]
+) -> list[DataFrame]:
+    """For each source, a table that refers to it and their key: at least the rows referred to.
 
-    A batch uses few of a large lookup's rows, so such a lookup is first narrowed to the ids in use.
+    A batch uses few of a large lookup's rows, so these are staged. Only small files are read whole.
     """
+
+    def narrowed(source: Source, referring: DataFrame, key: str) -> DataFrame:
+        if isinstance(source, SparkSource) and is_small(whole := source.read()):
+            return whole
+        with source.matching(referring, [key]) as in_use:
+            return staging.write(key, in_use)
+
+    return run_together(staging.spark, (partial(narrowed, *lookup) for lookup in wanted))
+
+
+def parties_of(tables: OrderSources, orders: DataFrame) -> list[tuple[Source, DataFrame, str]]:
+    return [(tables[table], orders, id_column(table)) for table in PARTIES]
+
+
+@contextmanager
+def described_batch(tables: OrderSources, featured: DataFrame) -> Iterator[DataFrame]:
+    """Add all lookups' attributes to orders with features. Store them before the context ends."""
     with scratch_staging(tables.spark) as staging:
-        orders, features = staging.write_all({"Orders": orders, "Features": features})
-        top_products = features.selectExpr("topproductid AS productid")
+        featured = staging.write("Featured", featured.withColumn("productid", F.col("topproductid")))
+        *parties, products = narrowed_lookups(
+            staging, *parties_of(tables, featured), (product_lookup(tables), featured, "productid")
+        )
+        described = attach(featured, products, "productid", TOP_PRODUCT_ATTRIBUTES)
+        yield with_parties(described.drop("productid"), *parties, like=featured)
 
-        def narrowed(source: Source, referring: DataFrame, key: str) -> DataFrame:
-            whole = source.read()
-            if is_small(whole):
-                return whole
-            with source.matching(referring, [key]) as in_use:
-                return staging.write(key, in_use)
 
-        wanted = [(tables[table], orders, id_column(table)) for table in PARTIES]
-        wanted.append((product_lookup(tables), top_products, "productid"))
-        lookups = run_together(tables.spark, (partial(narrowed, *lookup) for lookup in wanted))
-        yield assemble(orders, features, Lookups(*lookups), top_products)
+@contextmanager
+def assembled_batch(
+    tables: OrderSources, orders: DataFrame, features: DataFrame
+) -> Iterator[DataFrame]:
+    """The dataset's rows for a batch of orders. Store them before the context ends."""
+    with described_batch(tables, orders.join(features, "orderid")) as rows:
+        yield rows.select(*BUILT.columns)
 
 
 def order_dataset(
@@ -202,8 +223,9 @@ def order_lines(
     )
     costed = lines.select("orderid", "productid", discounted_cost().alias("cost"))
     # Clustered just as they are for the features, the lines are shuffled once for both uses.
+    clustered = cluster_unless_hot(costed, ["orderid"], like=lines)
     described = attach(
-        balanced_join(cluster_unless_hot(costed, ["orderid"]), featured, ["orderid"], like=lines),
+        balanced_join(clustered, featured, ["orderid"], like=lines),
         product_lookup(tables).read(),
         "productid",
         prefixed("", "categoryname", "suppliercontactname"),

@@ -2,15 +2,16 @@
 
 import json
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from orderloom.folders import new_scratch_path
 from orderloom.functions.dates import Moment, parse_moment
+from orderloom.operators.constraints import TableSpec
 from orderloom.operators.keyed import distinct_keys
 from orderloom.operators.reshape import stack
 from orderloom.plans.dataset import BUILT, ORDER_DATASET_SQL, assembled_batch, order_dataset
@@ -20,9 +21,7 @@ from orderloom.plans.tables import (
     LINES,
     ORDERS,
     OrderSources,
-    Sources,
     dated_from,
-    open_sources,
     recorded_before,
 )
 from orderloom.sinks.batch_table import BatchTable
@@ -33,18 +32,25 @@ log = logging.getLogger(__name__)
 _STORED = BUILT.with_types(last_batch=IntegerType())
 
 
-class IncrementalDataset:
-    """The order dataset, with the number of the batch that last rebuilt each order.
+class BatchedDataset(ABC):
+    """A stored order dataset, with the number of the batch that last rebuilt each order.
 
-    A batch holds the orders and lines recorded since the end of the batch before it. The sources
-    must only ever gain rows, and none with a ``recordedat`` before an end that has been applied.
+    A batch holds what the ``followed`` tables have recorded since the end of the batch before it.
+    They must only ever gain rows, and none with a ``recordedat`` before an end that has been applied.
     """
 
-    def __init__(self, tables: OrderSources, path: str, cutoff: Moment | None = DEFAULT_CUTOFF):
-        tables.check_columns(also=["recordedat"])
+    def __init__(
+        self,
+        tables: OrderSources,
+        path: str,
+        cutoff: Moment | None,
+        spec: TableSpec,
+        followed: Sequence[str],
+    ):
         self._tables = tables
         self._cutoff = cutoff and parse_moment(cutoff).isoformat()
-        self.stored = BatchTable(tables.spark, path, _STORED.schema, _STORED.key)
+        self._followed = followed
+        self.stored = BatchTable(tables.spark, path, spec.schema, spec.key)
 
     def read(self) -> DataFrame:
         return self.stored.read()
@@ -59,34 +65,38 @@ class IncrementalDataset:
             raise ValueError(f"the stored orders are from {note['cutoff']} on, not {self._cutoff}")
         return parse_moment(note["until"])
 
-    def advance(self, until: Moment | None = None) -> int | None:
+    def advance(self, until: Moment | None = None, now: Moment | None = None) -> int | None:
         """Merge the rows recorded before ``until``, by default all, and return the batch number.
 
-        If they are merged already, nothing changes and the result is None.
+        If they are merged already, nothing changes and the result is None. No batch ends after
+        ``now``, the time on the sources' clock and by default on this machine's. Otherwise a single
+        row stamped in the future would make all rows until then count as merged.
         """
-        start = self.current_until()
-        end = self._after_newest_row(start) if until is None else parse_moment(until)
+        start, now = self.current_until(), parse_moment(now or datetime.now())
+        end = self._after_newest_row(start, now) if until is None else min(parse_moment(until), now)
         if end is None or (start is not None and end <= start):
             return None
-        arrived = self._tables.as_of(end)
-        if start is None:
-            return self._commit(order_dataset(arrived.spark, arrived, self._cutoff), end)
-        with scratch_staging(arrived.spark) as staging:
-            touched = distinct_keys(_recorded_since(arrived, start), ["orderid"])
-            return self._rebuild(arrived, staging.write("Touched", touched), end)
-
-    def _rebuild(self, arrived: OrderSources, touched: DataFrame, end: datetime) -> int:
-        """Replace the touched orders by what all their rows so far make of them."""
-        recent = arrived[ORDERS].where(dated_from(self._cutoff))
-        with (
-            recent.matching(touched, ["orderid"]) as orders,
-            arrived[LINES].matching(touched, ["orderid"]) as lines,
-            assembled_batch(arrived, orders, order_features(lines, narrowed=True)) as rows,
-        ):
-            return self._commit(rows, end)
-
-    def _after_newest_row(self, start: datetime | None) -> datetime | None:
-        newest = _recorded_since(self._tables, start).agg(F.max("recordedat")).first()[0]
+        return self._build(end) if start is None else self._merge(start, end)
+
+    @abstractmethod
+    def _build(self, end: datetime) -> int:
+        """Commit the first batch, which has all orders."""
+
+    @abstractmethod
+    def _merge(self, start: datetime, end: datetime) -> int:
+        """Commit a later batch, which has only the orders that it touches."""
+
+    def _recorded_since(self, start: datetime | None, *columns: str) -> DataFrame:
+        is_new = F.lit(True) if start is None else ~recorded_before(start)
+        new = (self._tables[table].where(is_new).read() for table in self._followed)
+        return stack(rows.select("recordedat", *columns) for rows in new)
+
+    def _after_newest_row(self, start: datetime | None, now: datetime) -> datetime | None:
+        is_past = recorded_before(now)
+        figures = F.max(F.when(is_past, F.col("recordedat"))), F.count_if(~is_past)
+        newest, waiting = self._recorded_since(start).agg(*figures).first()
+        if waiting:
+            log.warning("%d rows are stamped after %s and wait until their time", waiting, now)
         return newest and newest + timedelta(microseconds=1)
 
     def _commit(self, rows: DataFrame, end: datetime) -> int:
@@ -98,38 +108,43 @@ class IncrementalDataset:
         return number
 
 
-def incremental_refresh_upsert(
-    spark: SparkSession,
-    sources: Sources,
-    batch_ends: Sequence[Moment | None] = ("20171001", "20171101", "20171201", None),
-    cutoff: Moment = DEFAULT_CUTOFF,
-    path: str | None = None,
-) -> DataFrame:
-    """Advance the dataset at ``path`` to each of the ends in turn, and return its rows."""
-    path = path or new_scratch_path(spark, "incremental")
-    dataset = IncrementalDataset(open_sources(spark, sources), path, cutoff)
-    for end in batch_ends:
-        dataset.advance(end)
-    return dataset.read()
+class IncrementalDataset(BatchedDataset):
+    """The order dataset over orders and lines that keep arriving, in any order."""
 
+    def __init__(self, tables: OrderSources, path: str, cutoff: Moment | None = DEFAULT_CUTOFF):
+        tables.check_columns(also=["recordedat"])
+        super().__init__(tables, path, cutoff, _STORED, (ORDERS, LINES))
 
-def _recorded_since(tables: OrderSources, start: Moment | None) -> DataFrame:
-    """``orderid`` and ``recordedat`` of the orders and lines recorded from ``start`` on."""
-    is_new = F.lit(True) if start is None else ~recorded_before(start)
-    return stack(
-        tables[table].where(is_new).read().select("orderid", "recordedat")
-        for table in (ORDERS, LINES)
-    )
+    def _build(self, end: datetime) -> int:
+        arrived = self._tables.as_of(end)
+        return self._commit(order_dataset(arrived.spark, arrived, self._cutoff), end)
 
+    def _merge(self, start: datetime, end: datetime) -> int:
+        """Replace the touched orders by what all their rows so far make of them."""
+        arrived = self._tables.as_of(end)
+        new = self._recorded_since(start, "orderid").where(recorded_before(end))
+        recent = arrived[ORDERS].where(dated_from(self._cutoff))
+        with scratch_staging(arrived.spark) as staging:
+            touched = staging.write("Touched", distinct_keys(new, ["orderid"]))
+            with (
+                recent.matching(touched, ["orderid"]) as orders,
+                arrived[LINES].matching(touched, ["orderid"]) as lines,
+                assembled_batch(arrived, orders, order_features(lines, narrowed=True)) as rows,
+            ):
+                return self._commit(rows, end)
+
+
+BATCH_NUMBER_SQL = """
+CASE WHEN recordedat < TIMESTAMP '2017-10-01' THEN 0
+     WHEN recordedat < TIMESTAMP '2017-11-01' THEN 1
+     WHEN recordedat < TIMESTAMP '2017-12-01' THEN 2 ELSE 3 END
+"""
 
 INCREMENTAL_REFRESH_UPSERT_SQL = f"""
 SELECT *
 FROM ({ORDER_DATASET_SQL})
 JOIN (
-    SELECT orderid,
-           max(CASE WHEN recordedat < TIMESTAMP '2017-10-01' THEN 0
-                    WHEN recordedat < TIMESTAMP '2017-11-01' THEN 1
-                    WHEN recordedat < TIMESTAMP '2017-12-01' THEN 2 ELSE 3 END) AS last_batch
+    SELECT orderid, max({BATCH_NUMBER_SQL}) AS last_batch
     FROM (SELECT orderid, recordedat FROM src_orders
           UNION ALL SELECT orderid, recordedat FROM src_lines)
     GROUP BY orderid

@@ -1,20 +1,25 @@
 """Reports on the built dataset that tell whether, and why not, a destination would take it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from orderloom.functions.dates import Moment
-from orderloom.operators.constraints import conversion_report, key_violations, limit_report
+from orderloom.functions.frequency import most_frequent
+from orderloom.operators.constraints import conversion_report, counted_key_violations, limit_report
 from orderloom.operators.profile import profile_columns
 from orderloom.operators.reshape import stack_labelled
+from orderloom.operators.skew import balanced_join, cluster_unless_hot
 from orderloom.plans.dataset import (
     DESTINATION,
     ORDER_DATASET_SQL,
+    PARTIES,
     WHOLE_HISTORY_DATASET_SQL,
     order_dataset,
 )
+from orderloom.plans.products import product_lookup
 from orderloom.plans.refresh import STORED_COLUMNS_SQL
-from orderloom.plans.tables import DEFAULT_CUTOFF, LINES, Sources, open_sources
+from orderloom.plans.tables import DEFAULT_CUTOFF, LINES, Sources, id_column, open_sources
 
 
 def check_column_limits(
@@ -32,11 +37,27 @@ def check_column_limits(
 def check_primary_key(
     spark: SparkSession, sources: Sources, cutoff: Moment | None = None
 ) -> DataFrame:
-    """Null and repeated keys of the dataset (order) and of the lines (order and product)."""
+    """Null and repeated keys of the dataset (order) and of the lines (order and product).
+
+    The dataset is not built. An order has as many rows as the product of its ids' copies in the
+    lookups, so only ids that repeat are joined, and one tally of the lines serves both checks.
+    """
     tables = open_sources(spark, sources)
+    lines, orders = tables.read(LINES), tables.orders_from(cutoff)
+    ids = cluster_unless_hot(lines.select("orderid", "productid"), ["orderid"], like=lines)
+    tally = ids.groupBy("orderid", "productid").agg(F.count("*").alias("row_count"))
+    tops = tally.groupBy("orderid").agg(most_frequent("productid", "row_count")).toDF("id", "productid")
+    # A plain equality would push a null check into this side, whose shuffle could then not be shared.
+    built = orders.join(tops, F.col("orderid").eqNullSafe(F.col("id"))).withColumn("row_count", F.lit(1))
+    lookups = [(product_lookup(tables).read(), "productid", lines)]
+    lookups += [(tables.read(table), id_column(table), orders) for table in PARTIES]
+    for lookup, key, like in lookups:
+        repeated = lookup.groupBy(key).count().where("count > 1")
+        built = balanced_join(built, repeated, [key], "left", like)
+        built = built.withColumn("row_count", F.expr("row_count * coalesce(count, 1)")).drop("count")
     violations = {
-        "dataset": key_violations(order_dataset(spark, tables, cutoff), DESTINATION.key),
-        LINES: key_violations(tables.read(LINES), ["orderid", "productid"]),
+        "dataset": counted_key_violations(built, DESTINATION.key),
+        LINES: counted_key_violations(tally, ["orderid", "productid"]),
     }
     report = stack_labelled("table_name", violations)
     return report.select("table_name", "orderid", "productid", "violation", "row_count")

@@ -58,6 +58,28 @@ SCHEMAS = {
     SUPPLIERS: schema_of(supplierid=_ID, contactname=_TEXT),
 }
 
+# Each table's log of corrections; ``operators.changes`` says what its rows mean.
+CHANGE_LOGS = {
+    ORDERS: "src_order_changes",
+    LINES: "src_line_changes",
+    CUSTOMERS: "src_customer_changes",
+    EMPLOYEES: "src_employee_changes",
+    SHIPPERS: "src_shipper_changes",
+    PRODUCTS: "src_product_changes",
+    CATEGORIES: "src_category_changes",
+    SUPPLIERS: "src_supplier_changes",
+}
+
+ALL_SCHEMAS = SCHEMAS | {
+    log: schema_of(
+        changeid=_ID,
+        **{field.name: field.dataType for field in SCHEMAS[table] if field.name != "recordedat"},
+        deleted=T.BooleanType(),
+        recordedat=_MOMENT,
+    )
+    for table, log in CHANGE_LOGS.items()
+}
+
 # Columns that only some jobs need; the daily refresh runs on sources that lack them.
 OPTIONAL_COLUMNS = ("recordedat", "mgrid")
 
@@ -110,8 +132,8 @@ class OrderSources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> OrderSources:
         """Tables stored as ``<folder>/<table>.parquet``."""
-        paths = {table: f"{str(folder).rstrip('/')}/{table}.parquet" for table in SCHEMAS}
-        return cls(spark, {t: parquet_source(spark, paths[t], SCHEMAS[t]) for t in SCHEMAS})
+        paths = {table: f"{str(folder).rstrip('/')}/{table}.parquet" for table in ALL_SCHEMAS}
+        return cls(spark, {t: parquet_source(spark, paths[t], ALL_SCHEMAS[t]) for t in paths})
 
     def __getitem__(self, table: str) -> Source:
         def missing() -> DataFrame:
@@ -138,8 +160,7 @@ class OrderSources:
     def check_columns(self, tables: Iterable[str] = SCHEMAS, also: Iterable[str] = ()) -> None:
         """Fail if a table lacks a core column, or an optional one that is named in ``also``.
 
-        Spark reads a declared but missing column of a file as nulls, and a job that stores its
-        result must not mistake those for data.
+        A job would fail on it anyway, but perhaps only after hours of work on other tables.
         """
         tables, spared = list(tables), set(OPTIONAL_COLUMNS).difference(also)
         found = run_together(self.spark, (self[table].stored_columns for table in tables))

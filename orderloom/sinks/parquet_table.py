@@ -24,13 +24,17 @@ class LoadFolders:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._own_loads: set[str] = set()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return a read of them."""
         loads = self._loads()
         number = int(_LOAD_NAME.fullmatch(loads[-1])[1]) + 1 if loads else 1
         load = self._folder / f"load-{number:08d}-{uuid.uuid4().hex[:8]}"
-        return load.write(rows.select(*self._schema.names))
+        try:
+            return load.write(rows.select(*self._schema.names))
+        finally:
+            self._own_loads.add(load.path)
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -49,6 +53,17 @@ class LoadFolders:
         paths = [(self._folder / name).path for name in self._loads()]
         return paths[: paths.index(current)] if current else []
 
+    def expire(self) -> list[str]:
+        """Remove the superseded loads that were written through this object; return their paths.
+
+        The current load, one that is still being written, and anything that this run didn't write
+        all stay. Loads of earlier runs are left to a retention policy; see ``superseded_paths``.
+        """
+        expired = [path for path in self.superseded_paths() if path in self._own_loads]
+        for path in expired:
+            self._folder.file_system.delete(Folder(self._folder.spark, path).hadoop_path, True)
+        return expired
+
     def _loads(self) -> list[str]:
         return [name for name in self._folder.names() if _LOAD_NAME.fullmatch(name)]
 

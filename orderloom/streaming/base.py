@@ -19,11 +19,6 @@ def read_arrivals(
     return reader.parquet(str(path))
 
 
-def read_arrived(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """What has landed in such a folder so far, as an ordinary table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(str(path), recursiveFileLookup=True)
-
-
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together under one ``path``.
 

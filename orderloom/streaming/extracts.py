@@ -4,48 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from orderloom.folders import Folder
 from orderloom.functions.dates import Moment
 from orderloom.operators.keyed import distinct_keys, keep_matching
-from orderloom.plans.dataset import BUILT, ENRICHED_COLUMNS, PARTIES, with_parties
+from orderloom.plans.dataset import (
+    BUILT,
+    ENRICHED_COLUMNS,
+    narrowed_lookups,
+    parties_of,
+    with_parties,
+)
 from orderloom.plans.tables import CUSTOMERS, DEFAULT_CUTOFF, SCHEMAS, OrderSources, dated_from
 from orderloom.sinks.batch_table import BatchTable
-from orderloom.sources.inline import empty_table
+from orderloom.sinks.staging import scratch_staging
 from orderloom.streaming.base import StreamJob
 
 
 class EnrichedOrderStream(StreamJob):
     """Append each arriving order with its shipper's, customer's and employee's attributes.
 
-    The job keeps no state and has no watermark, so an order counts however late it arrives. A
-    stream cannot be sampled, so hot keys are looked for in ``typical_orders`` when the job starts.
+    The job keeps no state and has no watermark, so an order counts however late it arrives. Each
+    batch fetches only the lookup rows that it names, and is sampled for its own hot keys.
     """
 
-    def __init__(
-        self,
-        tables: OrderSources,
-        path: str,
-        cutoff: Moment = DEFAULT_CUTOFF,
-        typical_orders: DataFrame | None = None,
-    ):
+    def __init__(self, tables: OrderSources, path: str, cutoff: Moment = DEFAULT_CUTOFF):
         super().__init__(tables.spark, path)
         self._tables = tables
-        self._typical_orders = typical_orders
         self._cutoff = cutoff
-        self._output = Folder(self.spark, self._path("orders"))
+        schema = StructType([BUILT.schema[name] for name in ENRICHED_COLUMNS])
+        self.orders = BatchTable(self.spark, self._path("orders"), schema)
 
     def read(self) -> DataFrame:
-        schema = StructType([BUILT.schema[name] for name in ENRICHED_COLUMNS])
-        if not self._output.exists():
-            return empty_table(self.spark, schema)
-        return self._output.read(schema)
+        return self.orders.read()
+
+    def apply(self, orders: DataFrame, number: int) -> None:
+        with scratch_staging(self.spark) as staging:
+            orders = staging.write("Orders", orders)
+            parties = narrowed_lookups(staging, *parties_of(self._tables, orders))
+            self.orders.commit(number, with_parties(orders, *parties))
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
-        parties = map(self._tables.read, PARTIES)
-        recent = orders.where(dated_from(self._cutoff))
-        enriched = with_parties(recent, *parties, like=self._typical_orders)
-        writer = enriched.select(*ENRICHED_COLUMNS).writeStream
-        return writer.format("parquet").option("path", self._output.path)
+        return orders.where(dated_from(self._cutoff)).writeStream.foreachBatch(self.apply)
 
 
 class CustomerExtractStream(StreamJob):

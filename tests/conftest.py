@@ -48,20 +48,25 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+class Folders(dict):
+    """Folders of source tables by name. Only the generated ones need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        scale = {"generated": "sf0.001", "larger": "sf0.01"}[name]
+        return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
-def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    """Folders of source tables by name."""
+def folders(tmp_path_factory) -> Folders:
     built = {
         "shop": made_up.shop(),
+        "troubled": made_up.troubled_shop(),
         "awkward": made_up.awkward(seed=1),
         "lopsided": made_up.awkward(seed=2, hot_share=1 / 3),
+        "loadable": made_up.loadable(made_up.awkward(seed=3, hot_share=1 / 3)),
         "empty": {},
     }
-    return {
-        "generated": str(data_dir / "sf0.001"),
-        "larger": str(data_dir / "sf0.01"),
-        **{name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in built.items()},
-    }
+    return Folders({n: write_tables(tmp_path_factory.mktemp(n), rows) for n, rows in built.items()})
 
 
 @pytest.fixture

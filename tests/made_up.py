@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from orderloom.plans.tables import (
     CATEGORIES,
+    CHANGE_LOGS,
     CUSTOMERS,
     EMPLOYEES,
     LINES,
@@ -74,6 +75,45 @@ def shop() -> dict[str, list[tuple]]:
     }
 
 
+def change(changeid, row, recorded, deleted=False):
+    """A log entry for a table's row, which loses its own time of recording if it has one."""
+    values = row[:-1] if row[-1] is RECORDED else row
+    return changeid, *values, deleted, datetime.fromisoformat(recorded)
+
+
+def troubled_shop() -> dict[str, list[tuple]]:
+    """The shop with late rows, faults that reject a load, and changes to its tables."""
+    tables = shop()
+    late = datetime(2017, 12, 24)
+    tables[ORDERS].append(order(9, "2016-05-12", 12, 101, 2, "uk ", recorded=late))
+    tables[LINES] += [line(9, 12, "5", recorded=late), line(2, 9, "1", recorded=late)]
+    tables[SHIPPERS].append((2, "555-0199"))
+    tables[CUSTOMERS].append((99, "", "", "x" * 16))
+    logs = {
+        ORDERS: [
+            change(1, order(3, None), "2017-10-05", deleted=True),
+            change(2, order(7, "2016-04-01", custid=None), "2017-10-05"),  # leaves by its date
+            change(3, order(7, "2016-06-01", custid=None), "2017-12-01"),  # and returns
+        ],
+        LINES: [
+            change(1, line(4, None, "6"), "2017-11-01"),  # a first line
+            change(2, line(6, 5, None), "2017-11-30", deleted=True),  # the last line goes
+            change(3, line(2, 9, "0.5"), "2017-01-01"),  # replaces both lines of the product
+        ],
+        CUSTOMERS: [
+            change(2, (10, "Company X", "Contact C", "York"), "2016-05-01"),
+            change(1, (10, "Company X", "Contact C", "Hull"), "2016-05-01"),  # loses the tie
+            change(3, (10, None, None, None), "2017-01-01", deleted=True),
+            change(4, (10, "Company X", "Contact C", "York"), "2017-02-01"),
+            change(5, (12, "Company Z", "Contact E", "Oslo"), "2016-01-01"),  # alters nothing
+            change(6, (12, "Company Z", "Contact E", "Bergen"), "2017-10-01"),
+        ],
+        PRODUCTS: [change(1, (9, 1, 2), "2016-05-02 13:30:00.000001")],
+        SUPPLIERS: [change(1, (2, "Contact F"), "2017-11-15")],
+    }
+    return tables | {CHANGE_LOGS[table]: rows for table, rows in logs.items()}
+
+
 _X, _Y = ("Company X", "Contact C", "Leeds"), ("Company Y", "Contact D", "Lima".ljust(15))
 _SAM = ("Sam\U0001f33f".ljust(10), date(1980, 2, 29), date(2010, 6, 1))
 _PHONE = "555-0101".ljust(24)
@@ -135,7 +175,7 @@ def awkward(seed: int, hot_share: float = 0.0) -> dict[str, list[tuple]]:
         )
         for _ in range(700)
     ]
-    return {
+    tables = {
         ORDERS: [(n, named(), named(), dated(n), named(), text(), instant()) for n in order_ids],
         LINES: lines + lines[:60],
         CUSTOMERS: lookup(text, text, text, copies=25 if hot_share else 1),
@@ -146,3 +186,22 @@ def awkward(seed: int, hot_share: float = 0.0) -> dict[str, list[tuple]]:
         CATEGORIES: lookup(lambda: rng.choice(["Spices", text()])),
         SUPPLIERS: lookup(text),
     }
+
+    def changes(rows):
+        known = list(dict.fromkeys(row[0] for row in rows if row[0] is not None))
+        for changeid in rng.sample(range(1000), min(len(rows), 90)):
+            _, *values = rng.choice(rows[:4] if rng.random() < 0.5 else rows)
+            values = values[:-1] if isinstance(values[-1], datetime) else values
+            yield changeid, one_of(known) or 0, *values, rng.random() < 0.25, instant()
+
+    return tables | {CHANGE_LOGS[table]: list(changes(rows)) for table, rows in tables.items()}
+
+
+def loadable(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The tables without what rejects a load: repeated lookup ids and text that is too wide."""
+    cleaned = {
+        table: [tuple(None if value in TOO_WIDE_TEXTS else value for value in row) for row in rows]
+        for table, rows in tables.items()
+    }
+    lookups = (table for table in CHANGE_LOGS if table != LINES)
+    return cleaned | {t: list({row[0]: row for row in cleaned[t]}.values()) for t in lookups}

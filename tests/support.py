@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orderloom.plans.tables import SCHEMAS
+from orderloom.plans.tables import ALL_SCHEMAS
 
 # DuckDB's names for the types that Spark spells differently.
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def write_table(path: Path, table: str, rows: Sequence[tuple]) -> None:
-    schema = to_arrow_schema(SCHEMAS[table])
+    schema = to_arrow_schema(ALL_SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all eight source tables; those that are not given are empty."""
-    for table in SCHEMAS:
+    """Write all source tables and change logs; those that are not given are empty."""
+    for table in ALL_SCHEMAS:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
@@ -38,7 +38,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def run_sql(folder: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.execute(sql).fetchall()
 

@@ -21,6 +21,7 @@ def command(spark, tmp_path, capsys):
     config = tmp_path / "site.toml"
     config.write_text(
         f"staging = '{tmp_path}/staging'\n"
+        f"run_log = '{tmp_path}/log'\n"
         f"sources.folder = '{write_tables(tmp_path / 'sources', made_up.shop())}'\n"
         f"destination.path = '{tmp_path}/destination'\n"
         "destination.view = 'current_orders'\n"
@@ -43,6 +44,15 @@ def test_an_extract_and_a_refresh_share_a_run(spark, command, tmp_path):
     assert spark.table("current_orders").count() == 0
 
 
+def test_a_refresh_runs_step_by_step(command, tmp_path):
+    command("--cutoff", "20160505", "refresh")
+    assert command("drift").count("missing") == 3 and command("superseded") == ""
+    printed = [command(step, "--run-id", "monday") for step in ("extract", "build", "load", "clear")]
+    assert "loaded 5" in printed[2] and list((tmp_path / "staging").iterdir()) == []
+    assert command("log").count("monday") == 9 and "load-00000001" in command("superseded")
+    assert "merged batch 0" in command("corrections", tmp_path / "corrected", "--until", "20180101")
+
+
 def test_a_rejection_has_its_own_exit_status_and_the_history_still_loads(command, tmp_path):
     write_table(tmp_path / "sources" / f"{SHIPPERS}.parquet", SHIPPERS, [(9, "a"), (9, "b")])
     assert "1 repeated" in command("refresh", status=EXIT_REJECTED)

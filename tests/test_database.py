@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +18,10 @@ from orderloom.functions.dates import moment
 from orderloom.operators.constraints import TableSpec
 from orderloom.plans.dataset import DESTINATION
 from orderloom.plans.products import product_lookup
-from orderloom.plans.refresh import refresh
+from orderloom.plans.refresh import load_order_dataset, refresh
 from orderloom.plans.tables import SCHEMAS, OrderSources, core_columns, id_column
 from orderloom.sinks.database_table import DatabaseTable
-from orderloom.sources.database import Database
+from orderloom.sources.database import Database, Transaction
 from orderloom.sources.database_source import DatabaseSource
 from orderloom.sources.dialects import DERBY
 from orderloom.sources.inline import inline_table
@@ -201,3 +202,71 @@ def test_a_refresh_runs_from_database_to_database(spark, shop, database):
     assert refresh(spark, tables, destination).loaded
     assert bag(destination.read()) == bag(SHOP_LOAD)
     assert tables_of(database) == sorted([*SCHEMAS, "Data"])
+
+
+@pytest.fixture
+def failing_drops(spark, monkeypatch):
+    """A list of SQLSTATE codes; each makes one attempt to drop a table fail with a made-up error."""
+    states, execute = [], Transaction.execute
+
+    def execute_or_fail(transaction, sql):
+        if sql.startswith("DROP") and states:
+            raise Py4JJavaError("made up", spark._jvm.java.sql.SQLException("made up", states.pop()))
+        return execute(transaction, sql)
+
+    monkeypatch.setattr(Transaction, "execute", execute_or_fail)
+    return states
+
+
+def test_a_drop_that_loses_a_deadlock_is_repeated(database, failing_drops):
+    with database.scratch_table(SPEC.columns):
+        failing_drops.append("40001")
+    assert tables_of(database) == failing_drops == []
+
+
+def test_a_failed_drop_does_not_hide_the_first_error(database, failing_drops, caplog):
+    failing_drops.append("08006")
+    with pytest.raises(ZeroDivisionError), database.scratch_table(SPEC.columns) as table:
+        raise ZeroDivisionError
+    assert f"could not drop the scratch table {table}" in caplog.text
+
+
+def test_a_filter_that_keeps_a_thousandth_still_gives_even_slices(spark, database):
+    source = store(database, "T", spark.range(60_000), slice_by=["id"], slices=4)
+    assert largest_partition_share(source.where(F.col("id").between(500, 559)).read()) == 0.25
+
+
+def test_texts_that_differ_only_late_stay_in_the_database(spark, database, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.database_source.balanced_join", lambda rows, *_: rows)
+    rows = [(1, "x" * 900 + end) for end in "12"]
+    with store(database, "T", named(spark, *rows)).matching(named(spark, rows[0]), ["name"]) as sent:
+        assert bag(sent) == bag(rows[:1])
+
+
+def test_times_in_a_daylight_saving_gap_of_the_machine_stay_apart(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual, times = zones.getDefault(), [[datetime(2017, 3, 12, hour, 30, 0, 120)] for hour in (1, 2, 3)]
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        stored = store(database, "T", inline_table(spark, times, "at timestamp_ntz"), slice_by=["at"])
+        assert bag(stored.read()) == bag(times)
+    finally:
+        zones.setDefault(usual)
+
+
+def test_only_a_changed_declaration_recreates_the_table(spark, database, caplog):
+    old = DatabaseTable(database, "Dest", SPEC)
+    new = DatabaseTable(database, "Dest", SPEC.with_types(name=T.VarcharType(20)))
+    for _ in range(2):
+        old.load(named(spark, (1, "old")))
+    assert "recreating" not in caplog.text
+    with pytest.raises(Exception, match="duplicate key"):
+        new.replace(named(spark, (2, "a"), (2, "b")))
+    assert old.is_as_declared() and bag(old.read()) == bag([(1, "old")])
+    assert new.load(named(spark, (2, "now long enough"))).passed and new.is_as_declared()
+    assert bag(new.read()) == bag([(2, "now long enough")]) and tables_of(database) == ["Dest"]
+
+
+def test_a_trial_load_leaves_no_table(spark, shop):
+    assert bag(load_order_dataset(spark, shop)) == bag(SHOP_LOAD)
+    assert tables_of(Database.embedded(spark)) == []

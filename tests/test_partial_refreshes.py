@@ -5,12 +5,14 @@ from datetime import datetime
 import pytest
 
 from orderloom.plans.backfill import backfill_months, monthly_dataset, write_all_months
+from orderloom.plans.corrections import CorrectedDataset, corrected
+from orderloom.plans.dataset import order_dataset
 from orderloom.plans.incremental import IncrementalDataset
 from orderloom.plans.tables import CUSTOMERS, LINES, ORDERS, OrderSources
 from orderloom.sources.base import frame_source
 from tests import made_up
 from tests.made_up import line, order
-from tests.support import bag, failing_rows, files_under, write_tables
+from tests.support import bag, failing_rows, files_under, write_table, write_tables
 
 MAY, JUNE, JULY = (datetime(2017, month, 1) for month in (5, 6, 7))
 
@@ -78,3 +80,24 @@ def test_a_backfill_rebuilds_its_months_and_no_others(spark, tables, tmp_path):
 
     backfill_months(tables, stored, "20170401", MAY, cutoff=MAY)
     assert totals(stored) == bag([(2, 22), (3, 3)])
+
+
+def test_a_row_stamped_in_the_future_holds_up_no_other(spark, tmp_path, caplog):
+    rows = made_up.shop()
+    rows[LINES] += [line(404, 3, "1", recorded=datetime(2999, 1, 1)), line(20, 3, "1")]
+    tables = OrderSources.from_folder(spark, write_tables(tmp_path, rows))
+    dataset = IncrementalDataset(tables, str(tmp_path / "stored"))
+    assert dataset.advance() == 0 and "1 rows are stamped after" in caplog.text
+    orders = [*rows[ORDERS], order(20, "2017-05-01", recorded=MAY)]
+    write_table(tmp_path / f"{ORDERS}.parquet", ORDERS, orders)
+    assert dataset.advance() == 1 and dataset.read().count() == 6
+    assert dataset.advance("29990601", now=JULY) == 2 and dataset.current_until() == JULY
+
+
+def test_all_logs_together_give_a_fresh_build_after_every_batch(spark, folders, tmp_path):
+    tables = OrderSources.from_folder(spark, folders["awkward"])
+    for number, end in enumerate([MAY, JULY, None]):
+        written, dataset = files_under(tmp_path), CorrectedDataset(tables, str(tmp_path))
+        assert dataset.advance(end) == number and written.items() <= files_under(tmp_path).items()
+        assert bag(dataset.read().drop("last_batch")) == bag(order_dataset(spark, corrected(tables, end)))
+    assert dataset.advance() is None

@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from orderloom.operators import skew
 from orderloom.plans import audits, features, key_lists, source_checks, summaries
 from orderloom.plans.dataset import order_dataset, order_lines
+from orderloom.plans.extracts import Stage, collect_order_lines, open_staging
+from orderloom.plans.load_checks import check_primary_key
 from orderloom.plans.order_features import order_features, order_top_product
-from orderloom.plans.tables import LINES, OrderSources
-from tests.support import plan_of, sql_settings
+from orderloom.plans.refresh import order_dataset_refresh
+from orderloom.plans.tables import DEFAULT_CUTOFF, LINES, OrderSources
+from tests.support import bag, plan_of, sql_settings
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -63,3 +68,45 @@ def test_with_a_hot_order_every_shuffle_of_lines_is_pre_aggregated(spark, folder
 def test_no_job_pairs_all_rows_gathers_a_group_or_leaves_the_jvm(spark, folders, job):
     plan = plan_of(job(spark, folders["larger"]))
     assert not re.search(r"Cartesian|NestedLoop|collect_|ObjectHashAggregate|Python|Arrow", plan)
+
+
+def test_a_refresh_samples_each_stored_table_once_and_no_join(spark, folders, monkeypatch):
+    sampled, profile = Counter(), skew._profile
+
+    def counting(rows, keys):
+        (table,) = {re.sub("/part-.*", "", file) for file in rows.inputFiles()}
+        sampled[table] += 1
+        return profile(rows, keys)
+
+    monkeypatch.setattr(skew, "_profile", counting)
+    order_dataset_refresh(spark, folders["shop"])
+    assert set(sampled.values()) == {1}
+
+
+@pytest.mark.parametrize("tables", ["larger", "lopsided"])
+def test_both_key_checks_share_one_scan_of_the_lines(spark, folders, tables):
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(scans(spark, check_primary_key(spark, folders[tables]), "src_lines")) == 1
+
+
+def test_a_large_key_summary_meets_counts_instead_of_lines(spark, folders):
+    counted = key_lists.approx_keyed_extract(spark, folders["larger"], broadcast_limit=0)
+    assert re.search(r"partial_count.*\n(?:(?!.*Exchange).*\n)*?.*FileScan", plan_of(counted))
+    assert bag(counted) == bag(key_lists.approx_keyed_extract(spark, folders["larger"]))
+
+
+def test_extract_and_build_together_shuffle_the_lines_once(spark, folders, tmp_path):
+    def staging():
+        return open_staging(spark, DEFAULT_CUTOFF, str(tmp_path / "it's é"), "monday")
+
+    collect_order_lines(spark, folders["larger"], staging=staging())
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(8)
+    plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
+    (extract,) = (plan.partition("Initial Plan")[0] for plan in plans if "LeftSemi" in plan and "Final" in plan)
+    assert extract.count("Exchange hashpartitioning") == 2, "one for the keys and one for the lines"
+
+    features = order_features(staging().read(Stage.LINES))
+    assert "Exchange" not in plan_of(features)
+    assert bag(features) == bag(order_features((staging().folder / Stage.LINES).read()))
+    assert not any(table.name.startswith("orderloom") for table in spark.catalog.listTables())

@@ -3,8 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from orderloom.plans.dataset import build_order_dataset
 from orderloom.plans.diagnosis import rejection_causes
+from orderloom.plans.drift import destination_drift
 from orderloom.plans.extracts import (
     Stage,
     collect_customers,
@@ -14,11 +17,12 @@ from orderloom.plans.extracts import (
 )
 from orderloom.plans.history import history_load_with_quarantine
 from orderloom.plans.refresh import open_destination, refresh
+from orderloom.plans.steps import RefreshSteps, RunLog
 from orderloom.plans.tables import CUSTOMERS, DEFAULT_CUTOFF, LINES, ORDERS, SCHEMAS, SHIPPERS
 from orderloom.sources.base import SparkSource, frame_source, parquet_source
 from tests import made_up
 from tests.made_up import SHOP_LOAD
-from tests.support import bag, failing_rows, write_tables
+from tests.support import bag, failing_rows, files_under, write_tables
 
 
 @pytest.fixture
@@ -110,3 +114,81 @@ def test_loading_the_history_again_doubles_neither_table(spark, destination, tmp
     assert sorted(row.orderid for row in destination.read().collect()) == [1, 2, 3, 6, 7, 8]
     refused = both.where("reason IS NOT NULL").select("orderid", "custcity", "reason")
     assert bag(refused) == bag([(5, "x" * 16, "too_wide")])
+
+
+@pytest.mark.parametrize(
+    "job, table, column", [(extract_orders, ORDERS, "orderdate"), (build_order_dataset, LINES, "discount")]
+)
+def test_no_single_step_reads_a_missing_column_as_nulls(spark, shop, tmp_path, job, table, column):
+    path = str(tmp_path / "renamed")
+    shop.read(table).withColumnRenamed(column, "other").write.parquet(path)
+    with pytest.raises(AnalysisException, match=column):
+        job(spark, shop.replacing({table: parquet_source(spark, path, SCHEMAS[table])}))
+
+
+def test_the_history_is_not_published_without_its_quarantine(spark, shop, run, destination, tmp_path):
+    run(shop)
+    (tmp_path / "a file").touch()
+    with pytest.raises(Exception, match="a file"):
+        history_load_with_quarantine(spark, shop, destination, str(tmp_path / "a file" / "quarantine"))
+    assert bag(destination.read()) == bag(SHOP_LOAD)
+
+
+def test_separate_steps_keep_their_order_and_their_log(spark, shop, folders, destination, tmp_path):
+    def step(run_id="manual 08:00"):
+        return RefreshSteps(RunLog(spark, str(tmp_path / "log")), run_id, staging_root=str(staged))
+
+    staged = tmp_path / "staging"
+    with pytest.raises(FileNotFoundError, match="not finished Orders"):
+        step().build()
+    step().extract(shop)
+    with pytest.raises(FileNotFoundError, match="not finished Data"):
+        step().load(destination)
+    for _ in range(2):
+        step().build()
+    with pytest.raises(ValueError, match="not been loaded"):
+        step().clear()
+    assert step().load(destination).passed
+    step().clear()
+    assert list(staged.iterdir()) == [] and step().log.read().count() == 9
+
+    step("bad").extract(folders["troubled"])
+    step("bad").build()
+    assert not step("bad").load(destination).passed
+    with pytest.raises(ValueError, match="not been loaded"):
+        step("bad").clear()
+    loads = step().log.read().where("step = 'load'").select("run_id", "row_count")
+    assert bag(loads) == bag([("manual 08:00", 5), ("bad", None)])
+    assert bag(destination.read()) == bag(SHOP_LOAD)
+
+
+def test_expiry_removes_only_what_this_run_wrote_and_replaced(spark, shop, run, destination, tmp_path):
+    folder = tmp_path / "destination"
+    refresh(spark, shop, open_destination(spark, str(folder)))
+    (folder / "notes").mkdir()
+    foreign = set(folder.iterdir())
+    run(shop)
+    superseded = destination.loads.current_path()
+    run(shop, "20160505")
+    (unfinished := folder / "load-00000009-0000abcd").mkdir()
+    assert (destination.loads.expire(), destination.loads.expire()) == ([superseded], [])
+    assert set(folder.iterdir()) == {*foreign, unfinished, Path(destination.loads.current_path())}
+    assert bag(destination.read()) == bag(SHOP_LOAD[3:])
+
+
+def test_drift_compares_values_as_they_are_loaded(spark, shop, run, destination, tmp_path):
+    run(shop)
+    rows, written = made_up.shop(), files_under(tmp_path / "destination")
+    rows[ORDERS] = [row for row in rows[ORDERS] if row[0] != 6]
+    rows[LINES] += [made_up.line(4, 3, "1"), made_up.line(3, 9, "0.4"), made_up.line(2, 3, "1")]
+    rows[CUSTOMERS] = [(10, "Company X", None, "Leeds"), (11, "Company Y", "Contact D", "Lima" + " " * 30)]
+    rows[SHIPPERS] += [(9, "a"), (9, "b")]
+    assert bag(destination_drift(spark, write_tables(tmp_path / "now", rows), destination)) == bag(
+        [
+            (2, "differing", "totalcost,custcontactname"),
+            (4, "missing", None),
+            (5, "unloadable", None),
+            (6, "surplus", None),
+        ]
+    )
+    assert files_under(tmp_path / "destination") == written

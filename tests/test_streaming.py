@@ -1,6 +1,7 @@
 """Streams give the batch results, whatever the arrival order, batch size or stops."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +10,12 @@ from orderloom.plans.dataset import ENRICH_ORDERS_SQL, ORDER_DATASET_SQL
 from orderloom.plans.extracts import COLLECT_CUSTOMERS_SQL
 from orderloom.plans.order_features import ORDER_FEATURES_SQL
 from orderloom.plans.tables import LINES, ORDERS, OrderSources
-from orderloom.streaming.base import read_arrivals, read_arrived
+from orderloom.streaming.base import read_arrivals
 from orderloom.streaming.dataset import OrderDatasetStream
 from orderloom.streaming.extracts import CustomerExtractStream, EnrichedOrderStream
 from orderloom.streaming.features import OrderFeatureStream
-from tests.support import assert_matches_sql, run_sql, write_table
+from tests.made_up import order
+from tests.support import assert_matches_sql, plan_of, run_sql, write_table
 
 PARTS = 3
 
@@ -63,8 +65,7 @@ def test_enriched_orders_are_appended_once(feed):
     assert EnrichedOrderStream(feed.tables, feed.path).read().count() == 0
     for parts in ([0, 1], [2], []):
         feed.land(ORDERS, *parts)
-        landed = read_arrived(feed.tables.spark, feed.root / ORDERS, ORDERS)
-        job = EnrichedOrderStream(feed.tables, feed.path, typical_orders=landed)
+        job = EnrichedOrderStream(feed.tables, feed.path)
         job.catch_up(feed.orders)
     assert_matches_sql(job.read(), feed.folder, ENRICH_ORDERS_SQL)
 
@@ -106,3 +107,14 @@ def test_lines_may_come_before_and_after_their_orders(feed):
     job = OrderDatasetStream(feed.tables, feed.path)
     job.catch_up(*streams)
     assert_matches_sql(job.read(), feed.folder, ORDER_DATASET_SQL)
+
+
+def test_a_customer_that_turns_hot_in_a_later_batch_is_split(spark, folders, tmp_path, nothing_is_small):
+    feed, salted = Feed(spark, folders["shop"], tmp_path), []
+    job = EnrichedOrderStream(feed.tables, feed.path)
+    job.orders.commit = lambda _, rows: salted.append(bool(re.search(r"custid\S+ _salt", plan_of(rows))))
+    for name, customers in {"calm": range(300), "busy": [10] * 100 + [*range(200)]}.items():
+        orders = [order(n, "2017-01-01", custid) for n, custid in enumerate(customers)]
+        write_table(tmp_path / ORDERS / f"{name}.parquet", ORDERS, orders)
+        job.catch_up(feed.orders)
+    assert salted == [False, True]
