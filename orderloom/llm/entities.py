@@ -50,6 +50,13 @@ KINDS = (
     ),
 )
 
+# A family name keeps an ending that tells its bearer's gender.
+FAMILY_NAME = Kind(
+    "family_name",
+    r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?",
+    tail="(?:[ое]ва?|ина?|ск(?:ий|ая)|[οηα]ς|ου|sk[ia]|ov[aá]?)?",
+)
+
 # Any value is a secret if it is assigned to one of these names.
 _SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key|secret[_-]?key"
 SECRET = (

@@ -9,6 +9,7 @@ task, and each shard has a forest of its own. Queries visit the shards in blocks
 candidates are enough depends on the data, so it is measured against brute force.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderloom.llm.arrays import flat_lists, owners_of, ranges
 from orderloom.llm.corpus import one_row_per_id, prepare
 
+log = logging.getLogger(__name__)
+
 # The bits above a hash string hold its tree's number, so one array keeps all trees in order.
 HASH_BITS = 52
 
@@ -148,6 +151,7 @@ def nearest_neighbours(
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_queries)
     truth = _search(vectors, sample, (shards, 1), least_efforts, k, settings)
     effort = math.ceil(truth.agg(F.percentile("effort", settings.recall)).first()[0] or k + 1)
+    log.info("%d candidates per tree give the sampled queries a recall of %g", effort, settings.recall)
 
     def best_found(forest: Forest, ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
         for query_id, point, rows in zip(ids, points, forest.candidates(points, effort)):

@@ -4,6 +4,8 @@ The folder holds ``documents``, ``benchmark``, ``labels`` and ``embeddings`` as
 operator's output is bulky, such as token ids, the report carries a checksum of it instead.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from orderloom.llm.tokens import tokenizer_file
 from orderloom.llm.toxicity import fit_toxicity
 from orderloom.operators.sizes import in_few_files
 
+log = logging.getLogger(__name__)
+
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 1
 
@@ -124,8 +128,9 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
 
     The key comes from the session. The one used otherwise is public, and fit only for trial runs.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "trial run")
-    return in_few_files(replace_personal_data(read_table(spark, folder, "documents"), key))
+    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
+        log.warning("%s is not set, so anyone can recompute these surrogates", SURROGATE_KEY_SETTING)
+    return in_few_files(replace_personal_data(read_table(spark, folder, "documents"), key or "trial run"))
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:

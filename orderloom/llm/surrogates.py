@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from orderloom.folders import Workspace
 from orderloom.llm.corpus import unique_texts
-from orderloom.llm.entities import ALPHABETS, GIVEN_NAMES, KINDS, SECRET, SYMBOL, TITLES
+from orderloom.llm.entities import ALPHABETS, FAMILY_NAME, GIVEN_NAMES, KINDS, SECRET, SYMBOL, TITLES
 
 # After this many collisions an entity's format counts as full, and each new attempt is one longer.
 ATTEMPTS_IN_FORMAT = 6
 
 _GIVEN = " ".join(GIVEN_NAMES.values()).split()
-_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _ENTITY = ["kind", "value"]
 
 
@@ -83,7 +82,7 @@ def _names_in(text: Column) -> Column:
     given, titles = "|".join(_GIVEN), "|".join(TITLES.split())
     person = (
         rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?<![{SYMBOL}])(?:(?:{titles})\.? ){{0,2}}"
-        rf"(?:(?<=(?:{titles})\.? )|(?=(?:{given}) ))((?:(?:{given}) ){{0,3}}{_CAPITALIZED})"
+        rf"(?:(?<=(?:{titles})\.? )|(?=(?:{given}) ))((?:(?:{given}) ){{0,3}}{FAMILY_NAME.pattern})"
         rf"(?![{SYMBOL}])"
     )
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
@@ -103,7 +102,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     kind = F.coalesce(
         *(F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS),
         F.when(mention.isin(_GIVEN), "given_name"),
-        F.when(mention.rlike(f"^{_CAPITALIZED}$"), "family_name").otherwise("secret"),
+        F.when(mention.rlike(f"^{FAMILY_NAME.pattern}$"), FAMILY_NAME.name).otherwise("secret"),
     )
     has_case = F.col("kind").isin("secret", "access_key", "given_name")
     found = F.regexp_extract_all("text", _detector(_names_in(F.col("text"))), 0)
@@ -115,8 +114,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _of_kind(field: str) -> Column:
-    """A field of the row's ``Kind``; empty for names and secrets."""
-    choices = (F.when(F.col("kind") == kind.name, getattr(kind, field)) for kind in KINDS)
+    """A field of the row's ``Kind``; empty for given names and secrets."""
+    choices = (F.when(F.col("kind") == kind.name, getattr(kind, field)) for kind in (*KINDS, FAMILY_NAME))
     return F.coalesce(*choices, F.lit(""))
 
 
@@ -145,7 +144,7 @@ def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, value, drawn = F.col("kind"), F.col("value"), F.col("drawn")
     inner, outer = (F.lit(_keyed(key, f"{role} {attempt}")) for role in ("inner", "outer"))
     seed = F.sha2(F.concat(outer, F.sha2(F.concat_ws(" ", inner, kind, value), 256)), 256)
-    shape = F.concat(F.lit("^("), _of_kind("head"), F.lit(")(.*)("), _of_kind("tail"), F.lit(")$"))
+    shape = F.concat(F.lit("^("), _of_kind("head"), F.lit(")(.+?)("), _of_kind("tail"), F.lit(")$"))
     head, body, tail = (F.regexp_extract_all(value, shape, group)[0] for group in (1, 2, 3))
     growth = F.repeat(F.right(body, F.lit(1)), max(0, attempt + 1 - ATTEMPTS_IN_FORMAT))
     is_hex = kind.isin("ipv6", "mac") | ((kind == "secret") & value.rlike(r"^\p{XDigit}+$"))

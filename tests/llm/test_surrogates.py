@@ -59,7 +59,7 @@ def test_names_keep_gender_script_and_reference(spark):
     assert woman in set(GIVEN_NAMES["latin", "female"].split()) - {"Maria"}
     assert man in set(GIVEN_NAMES["latin", "male"].split()) - {"John"}
     assert re.fullmatch("[A-Z][a-z]{11}", family) and family != "Quillfeather"
-    man, woman = re.fullmatch(r"(\w+) [А-Я][а-я]{7} и (\w+) [А-Я][а-я]{8}", second.text).groups()
+    man, woman = re.fullmatch(r"(\w+) [А-Я][а-я]{5}ин и (\w+) [А-Я][а-я]{5}ина", second.text).groups()
     assert man in GIVEN_NAMES["cyrillic", "male"] and woman in GIVEN_NAMES["cyrillic", "female"]
     assert third.text == f"Ask Mrs. {family}. The Maria is a ship."
 
