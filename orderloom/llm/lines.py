@@ -29,9 +29,10 @@ from orderloom.llm.sets import check_percent, parity_bitmaps, set_digests, simil
 RARITY_CELLS = 1 << 23
 
 # The lists of words that occur more often than this skip the screen, which holds a list in one task.
-CROWDED_COUNT = 2048
+CROWDED_COUNT = 50_000
 
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
+_PAIRS_AT_ONCE = 1 << 15
 _SLICE_CELLS = 1 << 12
 _LEVELS_PER_DOUBLING = 8
 
@@ -273,17 +274,25 @@ def _with_partners(entries: np.ndarray, percent: int) -> np.ndarray:
     sizes, kept = keys & 0xFFFFFFFF, (keys >> 32 & _CROWDED).astype(bool)
     rests = sizes - positions
 
+    def compare(seekers: np.ndarray, partners: np.ndarray, nearest: int) -> None:
+        firsts = np.searchsorted(partners, seekers, "right")
+        largest = keys[seekers] + sizes[seekers] * (100 - percent) // percent
+        counts = np.minimum(np.searchsorted(keys[partners], largest, "right") - firsts, nearest)
+        for slab in arrays.slices_within(counts, _PAIRS_AT_ONCE):
+            a, b = np.repeat(seekers[slab], counts[slab]), partners[arrays.ranges(firsts[slab], counts[slab])]
+            totals = sizes[a] + sizes[b]
+            differing = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+            at_most = np.minimum(np.minimum(rests[a], rests[b]), (totals - differing) >> 1)
+            passed = similar(at_most, totals, percent)
+            kept[a[passed]] = kept[b[passed]] = True
+
     # Each entry looks at the larger ones of its list, for which a shorter prefix of its own will do.
+    # It looks at the nearest first, and two entries that are both kept already need not meet.
     seekers = np.flatnonzero(~kept & (positions < _prefix_length(sizes, 2 * percent, 100 + percent)))
-    largest = keys[seekers] + sizes[seekers] * (100 - percent) // percent
-    counts = np.searchsorted(keys, largest, "right") - seekers - 1
-    for slab in arrays.slices_within(counts, records.RECORDS_AT_ONCE // 8):
-        a, b = np.repeat(seekers[slab], counts[slab]), arrays.ranges(seekers[slab] + 1, counts[slab])
-        totals = sizes[a] + sizes[b]
-        differing = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
-        at_most = np.minimum(np.minimum(rests[a], rests[b]), (totals - differing) >> 1)
-        passed = similar(at_most, totals, percent)
-        kept[a[passed]] = kept[b[passed]] = True
+    for nearest in (1, _WAVE_GROWTH, len(keys)):
+        settled = kept[seekers]
+        compare(seekers[~settled], np.arange(len(keys)), nearest)
+        compare(seekers[settled], np.flatnonzero(~kept), nearest)
     return order[kept]
 
 
