@@ -1,6 +1,6 @@
 """What counts as one document, for operators that identify documents by their ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import ship_package
@@ -37,11 +37,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
+def text_or_empty() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with null texts made empty, in a session that is prepared."""
     prepare(docs.sparkSession)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:

@@ -22,9 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.folders import Workspace
-from orderloom.llm.arrays import SPACE, Folded, SpanHasher, Spans, changes, fold, owners_of, runs
-from orderloom.llm.arrays import text_batches
-from orderloom.llm.corpus import one_row_per_id, texts
+from orderloom.llm.arrays import (
+    SPACE,
+    Folded,
+    SpanHasher,
+    Spans,
+    changes,
+    fold,
+    owners_of,
+    runs,
+    text_batches,
+)
+from orderloom.llm.corpus import one_row_per_id, prepare, text_or_empty, texts
 
 # A term is scored on its own if toxic documents hold it ten times as often as clean ones, and if
 # a likelihood-ratio test confirms that at the 0.1% level. All other terms share one score.
@@ -139,20 +148,24 @@ class ToxicityModel:
         def with_p_value(segment: Column) -> Column:
             return segment.withField("p_value", self.law.p_value(segment))
 
-        logit = self.intercept + self.slope * F.log1p(self.law.evidence())
         passages = F.transform("segments", with_p_value)
         return _scan(texts(docs), self.lexicon).select(
             "doc_id",
-            (1 / (1 + F.exp(-logit))).alias("score"),
+            self._probability().alias("score"),
             F.filter(passages, lambda passage: passage["p_value"] <= significance).alias("passages"),
         )
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents that score below the threshold, with all columns and ``one_row_per_id``."""
-        docs = one_row_per_id(docs)
-        with Workspace(docs.sparkSession, "toxic") as work:
-            toxic = work.keep(self.score(docs).where(F.col("score") >= threshold).select("doc_id"))
-        return docs.join(toxic, docs["doc_id"] == toxic["doc_id"], "left_anti")
+        """The documents that score below the threshold, with all columns and ``one_row_per_id``.
+
+        Each is judged where it is read, so no text is shuffled.
+        """
+        prepare(docs.sparkSession)
+        wrapped = one_row_per_id(docs).select(F.struct("*").alias("row"), text_or_empty())
+        return _scan(wrapped, self.lexicon).where(self._probability() < threshold).select("row.*")
+
+    def _probability(self) -> Column:
+        return 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p(self.law.evidence())))
 
 
 def fit_toxicity(
@@ -254,25 +267,24 @@ def _scan(docs: DataFrame, lexicon: Lexicon, label: str | None = None) -> DataFr
     """Replace ``text`` by ``n_tokens`` and all maximal ``segments``, placed in characters."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            text, words, tokens = _tokenize(batch)
-            sizes = np.diff(words.offsets)
-            scores = shared.value.scores(tokens, batch[label].to_numpy() if label else None)
-            segments = [[] for _ in sizes]
-            for row in np.unique(tokens.rows[scores > 0]):
-                first, last = words.offsets[row : row + 2]
-                for start, end, score in maximal_segments(scores[first:last]):
-                    span = words.starts[first + start], words.ends[first + end - 1]
-                    segments[row].append((*text.original_span(row, *span), score))
-            others = batch.drop_columns("text")
-            schema = pa.unify_schemas([others.schema, _SCANNED])
-            yield pa.record_batch([*others.columns, sizes, segments], schema=schema)
-
-    schema = docs.drop("text").schema
-    for field in from_arrow_schema(_SCANNED):
-        schema = schema.add(field)
-    return docs.mapInArrow(scan, schema)
+    def scan_batch(batch: pa.RecordBatch) -> pa.Array:
+        text, words, tokens = _tokenize(batch)
+        scores = shared.value.scores(tokens, batch["label"].to_numpy() if label else None)
+        segments = [[] for _ in range(len(batch))]
+        for row in np.unique(tokens.rows[scores > 0]):
+            first, last = words.offsets[row : row + 2]
+            for start, end, score in maximal_segments(scores[first:last]):
+                span = words.starts[first + start], words.ends[first + end - 1]
+                segments[row].append((*text.original_span(row, *span), score))
+        return pa.record_batch([np.diff(words.offsets), segments], schema=_SCANNED).to_struct_array()
+
+    @F.arrow_udf(from_arrow_schema(_SCANNED))
+    def scan(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        batches = text_batches([pa.record_batch({"text": texts, "label": labels})])
+        return pa.concat_arrays(list(map(scan_batch, batches)))
+
+    scanned = docs.withColumn("text", scan("text", label or F.lit(0)))
+    return scanned.select(*docs.drop("text").columns, "text.*")
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
