@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 # The bits above a hash string hold its tree's number, so one array keeps all trees in order.
 HASH_BITS = 52
 
+_EFFORT_GROWTH = 1.5
 _HASHED_AT_ONCE = 1024
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "effort": pa.int64()}
@@ -36,19 +37,25 @@ _FOUND = pa.schema(
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's size, the rows that one task holds, and how the search effort is chosen.
+    """The forest's size, how much one task holds, and how the search effort is chosen.
 
-    The effort is the least with which at most ``sample_queries`` queries, picked by a hash of their
-    id, find the share ``recall`` of their true neighbours among all vectors.
+    A shard with its trees, and a block of queries, each take up to about ``task_bytes``. The effort is
+    the least with which at most ``sample_queries`` queries, picked by a hash of their id, find the
+    share ``recall`` of their true neighbours among all vectors.
     """
 
     trees: int = 64
-    shard_rows: int = 8192
-    block_rows: int = 8192
+    task_bytes: int = 128 << 20
+    min_shards: int = 6
     recall: float = 0.95
     sample_queries: int = 128
     seed: int = 0
 
+    def parts(self, vectors: DataFrame) -> int:
+        """Into how many shards or blocks the vectors must be cut."""
+        size = vectors.agg(F.sum(12 * F.size("embedding") + 16 * self.trees)).first()[0]
+        return math.ceil((size or 1) / self.task_bytes)
+
 
 class Forest:
     """The trees over one shard, whose rows are ordered by id."""
@@ -66,19 +73,23 @@ class Forest:
         order, self._rough = np.argsort(strings), scaled.astype(np.float32)
         self._strings, self._rows = strings[order], order // trees
 
-    def candidates(self, queries: np.ndarray, effort: int) -> Iterator[np.ndarray]:
-        """Per query, the rows under the longest prefixes that average ``effort`` rows per tree."""
+    def candidates(self, queries: np.ndarray, effort: int, k: int) -> Iterator[np.ndarray]:
+        """Per query, the rows under the longest prefixes that have ``effort`` entries in all.
+
+        Trees may hold the same rows, so one of them must also have more than ``k`` on its own.
+        """
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
         strings = self._hash(np.pad(scaled, ((0, 0), (0, 1))))
         dropped = self._descend(strings)
         firsts, counts = np.zeros_like(strings), np.zeros_like(strings)
-        climbing, enough = np.arange(len(queries)), min(effort, len(self.ids)) * self.trees
+        climbing = np.arange(len(queries))
         while len(climbing):
             bits = dropped[climbing, None]
             prefixes = strings[climbing] >> bits
             firsts[climbing] = self._places(prefixes << bits)
             counts[climbing] = self._places(prefixes + 1 << bits) - firsts[climbing]
-            climbing = climbing[counts[climbing].sum(axis=1) < enough]
+            too_few = (counts[climbing].sum(axis=1) < effort) | (counts[climbing].max(axis=1) <= k)
+            climbing = climbing[too_few & (dropped[climbing] < HASH_BITS)]
             dropped[climbing] += 1
         for first, count in zip(firsts, counts):
             seen = np.zeros(len(self.ids), bool)
@@ -134,27 +145,25 @@ def nearest_neighbours(
     """
     prepare(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / settings.block_rows))
+    shards, blocks = max(settings.min_shards, settings.parts(vectors)), settings.parts(queries)
 
     def least_efforts(forest: Forest, ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
         """Each query's true neighbours, with the least effort that finds each of them."""
-        for query_id, point in zip(ids, points):
-            rows, scores = forest.nearest(query_id, point, np.arange(len(forest.ids)), k)
-            needed, effort = np.zeros(len(rows), np.int64), k + 1
-            while not needed.all():
-                found = np.isin(rows, next(forest.candidates(point[None], effort)))
-                needed[found & (needed == 0)] = effort
-                effort *= 2
-            yield rows, scores, needed
+        truth = [forest.nearest(*query, np.arange(len(forest.ids)), k) for query in zip(ids, points)]
+        needed, effort = [np.zeros(len(rows), np.int64) for rows, _ in truth], k + 1
+        while waiting := [number for number, own in enumerate(needed) if not own.all()]:
+            for number, rows in zip(waiting, forest.candidates(points[waiting], effort, k)):
+                needed[number][np.isin(truth[number][0], rows) & (needed[number] == 0)] = effort
+            effort = math.ceil(effort * _EFFORT_GROWTH)
+        return ((rows, scores, own) for (rows, scores), own in zip(truth, needed))
 
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_queries)
     truth = _search(vectors, sample, (shards, 1), least_efforts, k, settings)
     effort = math.ceil(truth.agg(F.percentile("effort", settings.recall)).first()[0] or k + 1)
-    log.info("%d candidates per tree give the sampled queries a recall of %g", effort, settings.recall)
+    log.info("%d entries per shard give the sampled queries a recall of %g", effort, settings.recall)
 
     def best_found(forest: Forest, ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
-        for query_id, point, rows in zip(ids, points, forest.candidates(points, effort)):
+        for query_id, point, rows in zip(ids, points, forest.candidates(points, effort, k)):
             rows, scores = forest.nearest(query_id, point, rows, k)
             yield rows, scores, np.full(len(rows), effort)
 

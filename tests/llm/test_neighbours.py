@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.neighbours import Forest, ForestSettings, nearest_neighbours
 
-SMALL_TASKS = ForestSettings(trees=16, shard_rows=700, block_rows=60, sample_queries=64)
+SMALL_TASKS = ForestSettings(trees=16, task_bytes=60_000, sample_queries=64)
 
 
 def vectors_table(spark, rows):
@@ -32,7 +32,7 @@ def test_recall_and_scores_against_brute_force(spark, spread_of_norms):
 def test_ascending_widens_the_candidates_from_a_few_to_all():
     points = np.random.default_rng(1).normal(size=(4000, 16))
     forest = Forest(np.arange(4000), points, trees=8, seed=0)
-    few, more, everything = (set(next(forest.candidates(points[:1], n))) for n in (5, 100, 10**6))
+    few, more, everything = (set(next(forest.candidates(points[:1], n, k=4))) for n in (1, 800, 10**6))
     assert 5 <= len(few) < 200 and few < more < everything and len(everything) == 4000
 
 
