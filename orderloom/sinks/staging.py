@@ -57,9 +57,14 @@ class Staging:
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), decoded_bytes(rows.schema).alias("bytes"))
         staged = write_bucketed(stage, rows, bucket_by) if bucket_by else stage.write(rows)
-        self._tables[name], figures = staged, written.get
-        remember_decoded_bytes(staged, figures["bytes"])
-        log.info("staged %d rows of %d columns in %s", figures["rows"], len(rows.schema), stage.path)
+        self._tables[name] = staged
+        # The figures come by way of an event that a busy cluster may drop, so they aren't waited for.
+        if written._jo.getRowOrEmpty().isDefined():
+            count = written.get["rows"]
+            remember_decoded_bytes(staged, written.get["bytes"])
+        else:
+            count = staged.count()
+        log.info("staged %d rows of %d columns in %s", count, len(rows.schema), stage.path)
         return staged
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from orderloom.folders import scratch_root
+from orderloom.folders import Folder, Workspace, scratch_root
 from orderloom.sinks.staging import Staging, scratch_staging
 from tests.support import bag, failing_rows
 
@@ -81,3 +81,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_every_stage_is_logged_with_its_rows_even_if_empty(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "orderloom.sinks.staging"):
+        Staging(spark, str(tmp_path)).write_all({"Some": spark.range(7), "None": spark.range(0)})
+    assert "staged 7 rows of 1 columns" in caplog.text and "staged 0 rows" in caplog.text
+
+
+def test_a_workspace_leaves_only_what_it_keeps_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), Workspace(spark, "test") as work:
+        stored, kept = work.store(spark.range(5)), work.keep(spark.range(900).repartition(300))
+        raise ZeroDivisionError
+    assert not any(Folder(spark, file).exists() for file in stored.inputFiles())
+    assert kept.count() == 900 and len(kept.inputFiles()) <= spark.sparkContext.defaultParallelism
