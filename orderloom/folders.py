@@ -6,8 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from contextlib import closing
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cache, cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +20,12 @@ from orderloom.operators.sizes import in_few_files
 SUCCESS_MARKER = "_SUCCESS"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+_settings_lock = Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str | None]] = {}
 
 
 class Folder:
@@ -89,7 +98,8 @@ class Workspace:
 
     Tables from ``store`` are removed when the ``with`` block ends, and those from ``keep`` stay for
     the job's result to read. Each write frees the shuffle files behind it, so a long job needs the
-    local disk of its largest step instead of the sum of all.
+    local disk of its largest step instead of the sum of all. It also broadcasts a side of a join only
+    once that has been measured, since tables of copies compress too well for their files to tell.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -110,13 +120,8 @@ class Workspace:
         return self._write(rows, Folder(self.spark, new_scratch_path(self.spark, self._purpose)))
 
     def _write(self, rows: DataFrame, folder: Folder) -> DataFrame:
-        settings = rows.sparkSession.conf
-        earlier = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _step_settings(rows.sparkSession):
             return folder.write(in_few_files(rows))
-        finally:
-            settings.set(_RELEASE_SHUFFLES, earlier)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -135,6 +140,34 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return (Folder(spark, scratch_root(spark)) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold a workspace's settings for as long as any of the session's threads is writing a step."""
+    with _settings_lock:
+        if not _running_steps[spark]:
+            limit = spark.conf.get(_MEASURED_BROADCASTS, None) or spark.conf.get(_ESTIMATED_BROADCASTS)
+            own = {_RELEASE_SHUFFLES: "true", _ESTIMATED_BROADCASTS: "-1", _MEASURED_BROADCASTS: limit}
+            _usual_settings[spark] = {name: spark.conf.get(name, None) for name in own}
+            _apply_settings(spark, own)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                _apply_settings(spark, _usual_settings.pop(spark))
+
+
+def _apply_settings(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @cache
 def _local_scratch_root() -> str:
     """A temporary folder for a single-machine session; it lasts as long as this process."""

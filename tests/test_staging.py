@@ -90,8 +90,10 @@ def test_every_stage_is_logged_with_its_rows_even_if_empty(spark, tmp_path, capl
 
 
 def test_a_workspace_leaves_only_what_it_keeps_even_after_a_failure(spark):
+    settings = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), Workspace(spark, "test") as work:
         stored, kept = work.store(spark.range(5)), work.keep(spark.range(900).repartition(300))
         raise ZeroDivisionError
     assert not any(Folder(spark, file).exists() for file in stored.inputFiles())
     assert kept.count() == 900 and len(kept.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
