@@ -25,6 +25,7 @@ from orderloom.folders import Workspace
 from orderloom.llm import arrays, records
 from orderloom.llm.corpus import one_row_per_id, texts
 from orderloom.llm.sets import check_percent, parity_bitmaps, set_digests, similar
+from orderloom.operators.sizes import guarded
 
 RARITY_CELLS = 1 << 23
 
@@ -113,7 +114,7 @@ def _removals(docs: DataFrame, percent: int, rarity_cells: int, crowded_count: i
         sets = work.store(_full_sets(docs, entries, rarity))
         matches = reduce(DataFrame.unionByName, _waves(entries, sets, percent, work), copies)
         removed = F.sort_array(F.collect_list(F.struct("line_no", *_MATCH)))
-        return work.keep(matches.groupBy("doc_id").agg(removed.alias("removed")))
+        return guarded(work.keep(matches.groupBy("doc_id").agg(removed.alias("removed"))))
 
 
 def _without(text: Column, removed: Column) -> Column:

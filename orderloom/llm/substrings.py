@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderloom.folders import Workspace
 from orderloom.llm import arrays, records
 from orderloom.llm.corpus import unique_texts
+from orderloom.operators.sizes import guarded
 
 WINDOW_WORDS = 13
 
@@ -84,7 +85,7 @@ def remove_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFram
             yield pa.record_batch(columns, schema=_RESULT)
 
     docs = unique_texts(docs)
-    spans = _repeated_paths(docs, k).groupBy("doc_id").agg(_span_list())
+    spans = guarded(_repeated_paths(docs, k).groupBy("doc_id").agg(_span_list()))
     marked = docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.mapInArrow(remove, from_arrow_schema(_RESULT))
 
