@@ -133,7 +133,7 @@ def _word_hashes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     content, offsets = arrays.flat_bytes(strings)
     words = arrays.words_of(content, offsets)
     hashes = arrays.SpanHasher(arrays.lower_ascii(content))(words.starts, words.ends)
-    return hashes >> 64 - _HASH_BITS, words.offsets
+    return hashes >> (64 - _HASH_BITS), words.offsets
 
 
 def _level(count):
@@ -151,7 +151,7 @@ def _rarity_levels(docs: DataFrame, cells: int, work: Workspace) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
         for batch in arrays.text_batches(batches):
-            np.add.at(counts, _word_hashes(batch["text"])[0].view(np.int64) & cells - 1, np.uint32(1))
+            np.add.at(counts, _word_hashes(batch["text"])[0].view(np.int64) & (cells - 1), np.uint32(1))
         used = np.flatnonzero(counts > 0).astype(np.int32)
         offsets = np.searchsorted(used, np.arange(0, cells + 1, _SLICE_CELLS))
         yield pa.record_batch(
@@ -183,14 +183,14 @@ def _rarity_levels(docs: DataFrame, cells: int, work: Workspace) -> np.ndarray:
 def _token_sets(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's distinct tokens, rarest first, and their offsets."""
     keys, offsets = _word_hashes(lines)
-    keys |= levels.take(keys.view(np.int64) & len(levels) - 1).astype(np.uint64) << _HASH_BITS
+    keys |= levels.take(keys.view(np.int64) & (len(levels) - 1)).astype(np.uint64) << _HASH_BITS
     keys |= np.repeat(np.arange(len(lines), dtype=np.uint64) << _TOKEN_BITS, np.diff(offsets))
-    for run in np.split(keys, offsets[:: 1 << 64 - _TOKEN_BITS]):
+    for run in np.split(keys, offsets[:: 1 << (64 - _TOKEN_BITS)]):
         run.sort()
     distinct = arrays.changes(keys)
     distinct[offsets[offsets < len(keys)]] = True
     distinct = np.flatnonzero(distinct)
-    return keys[distinct] & (1 << _TOKEN_BITS) - 1, np.searchsorted(distinct, offsets)
+    return keys[distinct] & ((1 << _TOKEN_BITS) - 1), np.searchsorted(distinct, offsets)
 
 
 def _prefix_length(size: np.ndarray, shared_part: int, of: int) -> np.ndarray:
@@ -268,11 +268,11 @@ def _screen(lines: DataFrame, total_entries: int, percent: int) -> DataFrame:
 
 def _with_partners(entries: np.ndarray, percent: int) -> np.ndarray:
     """Which entries are crowded, or pass all filters together with another entry of their word."""
-    keys = entries["word"].astype(np.int64) << 32 | entries["size"]
+    keys = (entries["word"].astype(np.int64) << 32) | entries["size"]
     order = np.argsort(keys)
     keys, positions = keys[order], entries["position"][order]
     low, high = (entries[name][order].view(np.uint64) for name in ("low_bits", "high_bits"))
-    sizes, kept = keys & 0xFFFFFFFF, (keys >> 32 & _CROWDED).astype(bool)
+    sizes, kept = keys & 0xFFFFFFFF, ((keys >> 32) & _CROWDED).astype(bool)
     rests = sizes - positions
 
     def compare(seekers: np.ndarray, partners: np.ndarray, nearest: int) -> None:

@@ -87,7 +87,7 @@ class Forest:
             bits = dropped[climbing, None]
             prefixes = strings[climbing] >> bits
             firsts[climbing] = self._places(prefixes << bits)
-            counts[climbing] = self._places(prefixes + 1 << bits) - firsts[climbing]
+            counts[climbing] = self._places((prefixes + 1) << bits) - firsts[climbing]
             too_few = (counts[climbing].sum(axis=1) < effort) | (counts[climbing].max(axis=1) <= k)
             climbing = climbing[too_few & (dropped[climbing] < HASH_BITS)]
             dropped[climbing] += 1
@@ -129,7 +129,7 @@ class Forest:
             bits = np.zeros((len(sides), self.trees, 64), bool)
             bits[..., :HASH_BITS] = sides.reshape(len(sides), self.trees, HASH_BITS)
             strings.append(np.packbits(bits, axis=2, bitorder="little").view("<i8")[..., 0])
-        return np.concatenate(strings) | np.arange(self.trees) << HASH_BITS
+        return np.concatenate(strings) | (np.arange(self.trees) << HASH_BITS)
 
 
 def nearest_neighbours(

@@ -32,5 +32,5 @@ def parity_bitmaps(members: np.ndarray, offsets: np.ndarray, bits: int) -> np.nd
     differ in bits (Sandes et al., 2020). ``bits`` is a power of two.
     """
     flips = np.zeros((len(offsets) - 1) * bits, np.uint8)
-    np.add.at(flips, owners_of(offsets) * bits + (members.view(np.int64) & bits - 1), np.uint8(1))
+    np.add.at(flips, owners_of(offsets) * bits + (members.view(np.int64) & (bits - 1)), np.uint8(1))
     return np.packbits(flips & 1).view(np.uint64).reshape(-1, bits // 64)

@@ -150,7 +150,7 @@ class _IdCache:
         return self._pool, starts
 
     def _slots(self, hashes: np.ndarray, holding: np.ndarray | int) -> np.ndarray:
-        first, second = ((hashes >> shift).view(np.int64) & _CACHE_SLOTS - 1 for shift in (8, 36))
+        first, second = ((hashes >> shift).view(np.int64) & (_CACHE_SLOTS - 1) for shift in (8, 36))
         return np.where(self._hashes[first] == holding, first, second)
 
 

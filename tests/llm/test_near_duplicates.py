@@ -8,8 +8,16 @@ import pytest
 from orderloom.folders import Workspace
 from orderloom.llm.components import connected_components
 from orderloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import LONG_TEXT, ODD_ROWS, ODD_TEXTS, by_id, edited, random_words
-from tests.llm.support import smallest_reachable, table
+from tests.llm.support import (
+    LONG_TEXT,
+    ODD_ROWS,
+    ODD_TEXTS,
+    by_id,
+    edited,
+    random_words,
+    smallest_reachable,
+    table,
+)
 
 
 def shingles(words: list[str]) -> set[tuple]:
