@@ -33,7 +33,7 @@ def estimated_bytes(rows: DataFrame) -> int | None:
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
-    """The rows in no more partitions than a scan of their sources has, or than there are cores.
+    """The rows in about as many partitions as a scan of their sources has, and at least one per core.
 
     Thousands of shuffle partitions would otherwise store even a small table as thousands of files.
     """
@@ -44,8 +44,10 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``, and stays
-    within ``USUAL_EXPANSION`` times that when decoded."""
+    """Whether ``estimated_bytes`` is within the broadcast threshold, and no more than usual hides in it.
+
+    Decoded, the table may take ``USUAL_EXPANSION`` times ``spark.sql.autoBroadcastJoinThreshold``.
+    """
     size = estimated_bytes(rows)
     return size is not None and _is_within_threshold(rows, size)
 

@@ -49,7 +49,7 @@ class BatchedDataset(ABC):
     ):
         self._tables = tables
         self._cutoff = cutoff and parse_moment(cutoff).isoformat()
-        self._followed = followed
+        self._followed = sorted(followed)
         self.stored = BatchTable(tables.spark, path, spec.schema, spec.key)
 
     def read(self) -> DataFrame:
@@ -63,6 +63,8 @@ class BatchedDataset(ABC):
         note = json.loads(self.stored.note(last))
         if note["cutoff"] != self._cutoff:
             raise ValueError(f"the stored orders are from {note['cutoff']} on, not {self._cutoff}")
+        if note.get("followed", self._followed) != self._followed:
+            raise ValueError(f"the stored orders follow {note['followed']}, not {self._followed}")
         return parse_moment(note["until"])
 
     def advance(self, until: Moment | None = None, now: Moment | None = None) -> int | None:
@@ -102,7 +104,7 @@ class BatchedDataset(ABC):
     def _commit(self, rows: DataFrame, end: datetime) -> int:
         last = self.stored.last_batch()
         number = 0 if last is None else last + 1
-        note = json.dumps({"until": end.isoformat(), "cutoff": self._cutoff})
+        note = json.dumps({"until": end.isoformat(), "cutoff": self._cutoff, "followed": self._followed})
         self.stored.commit(number, rows.withColumn("last_batch", F.lit(number)), note)
         log.info("merged batch %d, of the rows recorded before %s", number, end)
         return number

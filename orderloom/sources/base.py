@@ -71,8 +71,8 @@ def frame_source(rows: DataFrame) -> SparkSource:
 def parquet_source(spark: SparkSession, path: str, schema: StructType) -> SparkSource:
     """A Parquet file or folder, read ``as_declared``.
 
-    The declaration is never imposed on the files, since Spark would then read a column that they
-    lack as nulls, and a job would store those as data.
+    Spark would read a declared column that the files lack as nulls, and a job would store those as
+    data. So the columns and types are taken from the last file by name, usually the newest.
     """
 
     def load() -> DataFrame:
@@ -81,10 +81,8 @@ def parquet_source(spark: SparkSession, path: str, schema: StructType) -> SparkS
             return rows
         last = Folder(spark, unquote(max(files)))
         status = last.file_system.getFileStatus(last.hadoop_path)
-        stored = _stored_types(spark, last.path, status.getModificationTime(), status.getLen())
-        if stored.issuperset(rows.dtypes):
-            return rows
-        return as_declared(spark.read.parquet(path), schema)
+        stored = _stored_schema(spark, last.path, status.getModificationTime(), status.getLen())
+        return rows if stored == schema else as_declared(spark.read.schema(stored).parquet(path), schema)
 
     return SparkSource(load)
 
@@ -114,9 +112,14 @@ def _lossless(stored: DataType, declared: DataType) -> DataType:
     if not isinstance(stored, (IntegralType, DecimalType)):
         return stored
     (whole, fraction), (most_whole, most_fraction) = _digits(stored), _digits(declared)
-    # Ids stay 64-bit, however wide their column. One that is too large fails the cast.
-    fits = declared == LongType() or whole < most_whole + isinstance(declared, DecimalType)
-    return declared if fits and fraction <= most_fraction else stored
+    if fraction > most_fraction:
+        return stored
+    if declared == LongType():
+        # Ids stay 64-bit, however wide their column. One that is too large fails the cast.
+        return declared
+    # An integer type holds only some of the numbers that have as many digits as its largest.
+    fits = whole <= most_whole if isinstance(declared, DecimalType) else whole < most_whole
+    return declared if fits else stored
 
 
 def _digits(kind: IntegralType | DecimalType) -> tuple[int, int]:
@@ -127,6 +130,6 @@ def _digits(kind: IntegralType | DecimalType) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=256)
-def _stored_types(spark: SparkSession, file: str, *version: int) -> frozenset[tuple[str, str]]:
-    """A file's columns. Asking takes a Spark job, so each version of a file is asked once."""
-    return frozenset(spark.read.parquet(file).dtypes)
+def _stored_schema(spark: SparkSession, file: str, *version: int) -> StructType:
+    """Asking takes a Spark job, so each version of a file is asked once."""
+    return spark.read.parquet(file).schema

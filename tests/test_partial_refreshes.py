@@ -101,3 +101,5 @@ def test_all_logs_together_give_a_fresh_build_after_every_batch(spark, folders,
         assert dataset.advance(end) == number and written.items() <= files_under(tmp_path).items()
         assert bag(dataset.read().drop("last_batch")) == bag(order_dataset(spark, corrected(tables, end)))
     assert dataset.advance() is None
+    with pytest.raises(ValueError, match="follow"):
+        CorrectedDataset(tables, str(tmp_path), logs=[ORDERS]).advance()

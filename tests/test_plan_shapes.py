@@ -103,8 +103,9 @@ def test_extract_and_build_together_shuffle_the_lines_once(spark, folders, tmp_p
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(8)
     plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
-    (extract,) = (plan.partition("Initial Plan")[0] for plan in plans if "LeftSemi" in plan and "Final" in plan)
-    assert extract.count("Exchange hashpartitioning") == 2, "one for the keys and one for the lines"
+    (extract,) = (plan for plan in plans if "LeftSemi" in plan and "Final" in plan)
+    final = extract.partition("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 2, "one for the keys and one for the lines"
 
     features = order_features(staging().read(Stage.LINES))
     assert "Exchange" not in plan_of(features)

@@ -52,3 +52,12 @@ def test_finer_numbers_than_declared_lose_no_digit(spark, tmp_path, kept_in):
     source = {"catalog": (catalog_source, "finer_lines"), "files": (parquet_source, path)}[kept_in]
     tables = OrderSources(spark, {LINES: source[0](spark, source[1], SCHEMAS[LINES])})
     assert bag(order_total_cost(spark, tables)) == bag([(1, Decimal("37500000.0375"), 1, 0)])
+
+
+def test_a_column_that_the_newest_files_have_lost_is_missing(spark, shop, tmp_path):
+    orders = shop.read(ORDERS).drop("shipperid")
+    orders.write.parquet(str(tmp_path / "shipperid=1"))
+    source = parquet_source(spark, str(tmp_path), SCHEMAS[ORDERS])
+    assert source.read().schema == SCHEMAS[ORDERS]
+    orders.drop("orderdate").write.parquet(str(tmp_path / "shipperid=2"))
+    assert "orderdate" not in source.stored_columns()
