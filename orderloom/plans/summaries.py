@@ -8,7 +8,7 @@ from orderloom.functions.frequency import highest_count, most_frequent
 from orderloom.functions.money import total
 from orderloom.operators.frequent import approx_frequent_values
 from orderloom.operators.lookup import attach
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import balanced_join, cluster_unless_hot
 from orderloom.plans.dataset import ORDER_DATASET_SQL
 from orderloom.plans.order_features import (
     TOTAL_SQL,
@@ -88,6 +88,8 @@ def supplier_category_cost(
         product_tallies(lines), orders.select("orderid"), ["orderid"], "left_semi", like=lines
     )
     placed = balanced_join(recent, tables.read(PRODUCTS).distinct(), ["productid"], "left", lines)
+    # Where the products were broadcast, the tallies are still clustered and stay in place.
+    placed = cluster_unless_hot(placed, ["orderid"], like=lines)
     per_order = placed.groupBy("supplierid", "categoryid", "orderid").agg(
         F.sum("line_count").alias("line_count"), F.sum("cost").alias("cost")
     )
