@@ -7,7 +7,7 @@ from orderloom.functions.dates import Moment, day_of
 from orderloom.functions.frequency import most_frequent
 from orderloom.functions.money import or_zero, total
 from orderloom.operators.lookup import attach, prefixed
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import KEY_PART, balanced_join, cluster, cluster_in_parts
 from orderloom.plans.order_features import (
     ORDER_TOTAL_COST_SQL,
     TOTAL_SQL,
@@ -63,20 +63,22 @@ def product_features(
     tallies = product_tallies(lines.where("productid IS NOT NULL"))
     buyers = orders.select("orderid", "custid", "shipcountry")
     sold = balanced_join(tallies, buyers, ["orderid"], like=lines)
-    # One grouping gives a product's rows per customer and per country, so the join runs once.
-    by_customer, by_country = ["productid", "custid"], ["productid", "shipcountry"]
-    split = sold.groupingSets([by_customer, by_country], "productid", "custid", "shipcountry").agg(
-        (F.grouping("custid") == 1).alias("of_country"),
-        F.sum("line_count").alias("lines"),
-        F.count("*").alias("orders"),
-        F.sum("cost").alias("cost"),
+    placed = cluster_in_parts(sold, ["productid"], "custid", like=lines)
+    per_buyer = placed.groupBy("productid", KEY_PART, "custid", "shipcountry").agg(
+        F.sum("line_count").alias("lines"), F.count("*").alias("orders"), F.sum("cost").alias("cost")
     )
-    of_country = F.col("of_country")
-    return split.groupBy("productid").agg(
-        F.sum(F.when(of_country, F.col("lines"))).alias("line_count"),
-        F.sum(F.when(of_country, F.col("orders"))).alias("order_count"),
-        F.count("custid").alias("customer_count"),
-        total(F.when(of_country, F.col("cost"))).alias("totalcost"),
+    # A customer counts in only one of their countries, so all figures add up from here on.
+    countries = Window.partitionBy("productid", KEY_PART, "custid").orderBy("shipcountry")
+    counts_here = F.isnotnull("custid") & (F.row_number().over(countries) == 1)
+    counted = per_buyer.withColumn("customers", counts_here.cast("int"))
+    sums = [F.sum(name).alias(name) for name in ("lines", "orders", "customers", "cost")]
+    per_part = counted.groupBy("productid", KEY_PART, "shipcountry").agg(*sums)
+    per_country = cluster(per_part, ["productid"], lines).groupBy("productid", "shipcountry").agg(*sums)
+    return per_country.groupBy("productid").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("orders").alias("order_count"),
+        F.sum("customers").alias("customer_count"),
+        total("cost").alias("totalcost"),
         most_frequent("shipcountry", "lines").alias("topshipcountry"),
     )
 

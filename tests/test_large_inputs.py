@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderloom.plans import summaries
+from orderloom.plans import features, summaries
 from orderloom.plans.tables import LINES, ORDERS
 from tests import made_up
 from tests.made_up import line, order
@@ -43,3 +43,9 @@ def test_supplier_costs_get_more_tasks_for_more_lines(spark, large):
     costs = summaries.supplier_category_cost(spark, large)
     assert_sized(costs, "orderid")
     assert_matches_sql(costs, large, summaries.SUPPLIER_CATEGORY_COST_SQL)
+
+
+def test_product_features_are_grouped_in_more_tasks_for_more_lines(spark, large):
+    figures = features.product_features(spark, large)
+    assert_sized(figures, "productid")
+    assert_matches_sql(figures, large, features.PRODUCT_FEATURES_SQL)
