@@ -7,7 +7,7 @@ from orderloom.functions.dates import Moment
 from orderloom.functions.text import exceeds_width
 from orderloom.operators.constraints import REPEATED_KEY, TOO_WIDE
 from orderloom.operators.reshape import stack
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import balanced_join, cluster_unless_hot
 from orderloom.plans.dataset import DESTINATION
 from orderloom.plans.order_features import ORDER_FEATURES_SQL, order_features, orders_and_lines
 from orderloom.plans.tables import (
@@ -56,8 +56,12 @@ def rejection_causes(
     load would pass.
     """
     tables = open_sources(spark, sources)
-    faults = stack(_faults(tables, table) for table in _TEXT_FILLS)
-    blocking = faults.join(_uses(tables, cutoff, (ORDERS, *_NAMED)), ["used_table", "used_id"])
+    faults = {table: _faults(tables, table) for table in _TEXT_FILLS}
+    # Only faulty orders keep their id, or the uses would have a group for every order there is.
+    faulty = faults[ORDERS].selectExpr("used_id AS faulty_id").distinct()
+    orders = _dataset_orders(tables, cutoff).join(faulty, F.col("orderid") == F.col("faulty_id"), "left")
+    uses = _uses(orders.withColumn("orderid", F.col("faulty_id")), (ORDERS, *_NAMED))
+    blocking = stack(faults.values()).join(uses, ["used_table", "used_id"])
     causes = blocking.groupBy("table_name", "key_value", "column_name", "problem")
     return causes.agg(F.sum("orders").alias("blocked_orders")).orderBy(F.desc("blocked_orders"))
 
@@ -78,7 +82,7 @@ def lookup_match_rates(
     )
     placeholders = inline_table(spark, [[table] for table in _NAMED], "used_table string")
     per_id = (
-        stack([_uses(tables, cutoff, _NAMED), *known, placeholders])
+        stack([_uses(_dataset_orders(tables, cutoff), _NAMED), *known, placeholders])
         .groupBy("used_table", "used_id")
         .agg(F.sum("orders").alias("orders"), F.count("copies").alias("copies"))
     )
@@ -93,11 +97,15 @@ def lookup_match_rates(
     )
 
 
-def _uses(tables: OrderSources, cutoff: Moment | None, used: tuple[str, ...]) -> DataFrame:
-    """How many of the dataset's ``orders`` have each ``used_id`` of each ``used_table``."""
+def _dataset_orders(tables: OrderSources, cutoff: Moment | None) -> DataFrame:
+    """The orders that have lines, each with its top product as ``productid``."""
     orders, lines = orders_and_lines(tables, cutoff)
-    features = order_features(lines).withColumnRenamed("topproductid", "productid")
-    ids = orders.join(features, "orderid").select(*map(id_column, used)).toDF(*used)
+    return orders.join(order_features(lines).withColumnRenamed("topproductid", "productid"), "orderid")
+
+
+def _uses(orders: DataFrame, used: tuple[str, ...]) -> DataFrame:
+    """How many of the ``orders`` have each ``used_id`` of each ``used_table``."""
+    ids = orders.select(*map(id_column, used)).toDF(*used)
     listed = ids.unpivot([], list(used), "used_table", "used_id")
     return listed.groupBy("used_table", "used_id").agg(F.count("*").alias("orders"))
 
@@ -105,12 +113,12 @@ def _uses(tables: OrderSources, cutoff: Moment | None, used: tuple[str, ...]) ->
 def _faults(tables: OrderSources, table: str) -> DataFrame:
     """A table's faults, each with the ``used_table`` and ``used_id`` by which orders meet it."""
     key = id_column(table)
-    checks = [(key, REPEATED_KEY, F.count("*") > 1)] + [
-        (column, TOO_WIDE, F.bool_or(exceeds_width(F.col(column), DESTINATION.widths[filled])))
-        for column, filled in _TEXT_FILLS[table].items()
-    ]
+    rows, fills = tables.read(table), _TEXT_FILLS[table]
+    too_wide = (exceeds_width(F.col(name), DESTINATION.widths[fills[name]]).alias(name) for name in fills)
+    flagged = cluster_unless_hot(rows.select(key, *too_wide), [key], like=rows)
+    checks = [(key, REPEATED_KEY, F.count("*") > 1), *((name, TOO_WIDE, F.bool_or(name)) for name in fills)]
     findings = (F.struct(F.lit(name), F.lit(problem), failed) for name, problem, failed in checks)
-    checked = tables.read(table).groupBy(key).agg(F.array(*findings).alias("findings"))
+    checked = flagged.groupBy(key).agg(F.array(*findings).alias("findings"))
     listed = checked.select(key, F.inline("findings").alias("column_name", "problem", "failed"))
     faults, through = listed.where("failed"), table
     if table in (CATEGORIES, SUPPLIERS):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderloom.plans import features, summaries
+from orderloom.plans import diagnosis, features, summaries
 from orderloom.plans.tables import LINES, ORDERS
 from tests import made_up
 from tests.made_up import line, order
@@ -49,3 +49,7 @@ def test_product_features_are_grouped_in_more_tasks_for_more_lines(spark, large)
     figures = features.product_features(spark, large)
     assert_sized(figures, "productid")
     assert_matches_sql(figures, large, features.PRODUCT_FEATURES_SQL)
+
+
+def test_rejection_causes_check_more_orders_in_more_tasks(spark, large):
+    assert_sized(diagnosis.rejection_causes(spark, large), "orderid")
