@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.folders import Folder
-from orderloom.operators.sizes import shuffle_partitions
+from orderloom.operators.sizes import shuffle_partitions, sized_partitions
 from orderloom.sources.inline import empty_table
 
 _LAYOUT = "_buckets.json"
@@ -28,7 +28,7 @@ def is_bucketed(folder: Folder) -> bool:
 
 def write_bucketed(folder: Folder, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Store one file per shuffle partition. Rows that were just joined on the key stay in place."""
-    count = shuffle_partitions(rows)
+    count = sized_partitions(rows) or shuffle_partitions(rows)
     writer = rows.repartition(count, *key).write.bucketBy(count, *key).mode("overwrite")
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     with _passing_table(folder.spark) as table:

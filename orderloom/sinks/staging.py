@@ -79,6 +79,10 @@ class Staging:
             self._tables[name] = read_bucketed(stage) if is_bucketed(stage) else stage.read()
         return self._tables[name]
 
+    def is_bucketed(self, name: str) -> bool:
+        """Whether a read of the table has each key's rows together."""
+        return is_bucketed(self._stage(name))
+
     def is_finished(self, name: str, *inputs: str) -> bool:
         """Whether the table was written to its end, and none of its inputs was staged later."""
         own, *others = (self._stage(table).finished_at() for table in (name, *inputs))

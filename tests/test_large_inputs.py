@@ -5,6 +5,7 @@ import re
 import pytest
 
 from orderloom.plans import diagnosis, features, summaries
+from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import LINES, ORDERS
 from tests import made_up
 from tests.made_up import line, order
@@ -53,3 +54,8 @@ def test_product_features_are_grouped_in_more_tasks_for_more_lines(spark, large)
 
 def test_rejection_causes_check_more_orders_in_more_tasks(spark, large):
     assert_sized(diagnosis.rejection_causes(spark, large), "orderid")
+
+
+def test_more_lines_are_staged_in_more_buckets(spark, large):
+    lines = collect_order_lines(spark, large)
+    assert len(lines.inputFiles()) > SESSION_PARTITIONS and lines.count() == 1200
