@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.keyed import drop_matching
 from orderloom.operators.lookup import attach
 from orderloom.operators.reshape import stack
 from orderloom.operators.skew import balanced_join
@@ -28,8 +29,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     nulls = {f"_null{place}": F.isnull(name) for place, name in enumerate(key)}
     values = {f"_value{place}": F.zeroifnull(name) for place, name in enumerate(key)}
     comparable = nulls | values
-    changed = changes.withColumns(comparable).select(*comparable).distinct()
-    unchanged = balanced_join(rows.withColumns(comparable), changed, list(comparable), "left_anti")
+    unchanged = drop_matching(rows.withColumns(comparable), changes.withColumns(comparable), [*comparable])
     new = latest_changes(changes, key).where("NOT deleted")
     return unchanged.select(*rows.columns).union(new.select(*rows.columns))
 

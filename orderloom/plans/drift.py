@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import Moment
 from orderloom.functions.predicates import any_of
 from orderloom.operators.constraints import TableSpec
+from orderloom.operators.skew import cluster
 from orderloom.plans.dataset import order_dataset
 from orderloom.plans.tables import DEFAULT_CUTOFF, Sources
 from orderloom.sinks.destination import Destination
@@ -31,7 +32,7 @@ def compare_loads(stored: DataFrame, built: DataFrame, spec: TableSpec) -> DataF
     names = [name for name in spec.columns if name not in spec.key]
     too_wide = any_of(map(spec.overflows, spec.columns))
     as_loaded = F.when(~too_wide, F.struct(*(spec.stored(name).alias(name) for name in names)))
-    fresh = built.groupBy(*spec.key).agg(
+    fresh = cluster(built, spec.key).groupBy(*spec.key).agg(
         ((F.count("*") > 1) | F.bool_or(too_wide)).alias("unloadable"),
         F.any_value(as_loaded).alias("fresh"),
     )

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from orderloom.operators.changes import apply_changes
+from orderloom.operators.keyed import drop_matching
 from orderloom.plans import diagnosis, features, summaries
 from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import LINES, ORDERS
 from tests import made_up
 from tests.made_up import line, order
-from tests.support import assert_matches_sql, plan_of, sql_settings, write_tables
+from tests.support import assert_matches_sql, bag, plan_of, sql_settings, write_tables
 
 SESSION_PARTITIONS = 2
 
@@ -46,6 +48,36 @@ def test_supplier_costs_get_more_tasks_for_more_lines(spark, large):
     assert_matches_sql(costs, large, summaries.SUPPLIER_CATEGORY_COST_SQL)
 
 
+def shuffled_values(rows, column):
+    """Compute the table, and count the rows in all shuffles that carry the column."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and f"{column}#" in node.output().toString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_rows_that_no_change_names_are_not_shuffled(spark, nothing_is_small):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS k", "-id AS payload")
+    changes = rows.where("payload % 50 = 0").selectExpr(
+        "k", "0L AS payload", "-payload AS changeid", "true AS deleted", "0 AS recordedat"
+    )
+    changed = apply_changes(rows, changes, ["k"])
+    assert 100 <= shuffled_values(changed, "payload") < 200
+    assert bag(changed) == bag(rows.where("payload % 50 <> 0"))
+
+
+def test_dropping_matches_keeps_nulls_repeats_and_what_the_summary_admits_wrongly(spark, nothing_is_small):
+    rows = spark.range(40_000).selectExpr("nullif(id DIV 2, 0) AS k")
+    keys = spark.range(0, 20_000, 4).selectExpr("nullif(id, 0) AS k")
+    assert bag(drop_matching(rows, keys, ["k"])) == bag(rows.where("k IS NULL OR k % 4 <> 0"))
+
+
 def test_product_features_are_grouped_in_more_tasks_for_more_lines(spark, large):
     figures = features.product_features(spark, large)
     assert_sized(figures, "productid")
