@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType
 
 from orderloom.functions.dates import Moment
 from orderloom.operators.changes import apply_changes
-from orderloom.operators.keyed import keep_matching
+from orderloom.operators.keyed import distinct_keys, keep_matching
 from orderloom.operators.reshape import stack
 from orderloom.plans.dataset import BUILT, ORDER_DATASET_SQL, PARTIES, described_batch
 from orderloom.plans.incremental import BATCH_NUMBER_SQL, BatchedDataset
@@ -30,7 +30,7 @@ from orderloom.plans.tables import (
     id_column,
     recorded_before,
 )
-from orderloom.sinks.staging import scratch_staging
+from orderloom.sinks.staging import Staging, scratch_staging
 from orderloom.sources.base import Source, SparkSource
 
 FACT_TABLES = (ORDERS, LINES)
@@ -125,7 +125,7 @@ class CorrectedDataset(BatchedDataset):
             for table in self._logs
         }
         with scratch_staging(tables.spark) as staging:
-            facts, removals = self._redescribed(tables, named), []
+            facts, removals = self._redescribed(tables, named, staging), []
             if logged := [named[table] for table in FACT_TABLES if table in named]:
                 ids = staging.write("Corrected", stack(logged).distinct())
                 with self._rebuilt(tables, ids) as rebuilt:
@@ -145,7 +145,9 @@ class CorrectedDataset(BatchedDataset):
             recent = orders.where(dated_from(self._cutoff))
             yield recent.join(order_features(lines, narrowed=True), "orderid").select(*_FACTS)
 
-    def _redescribed(self, tables: OrderSources, named: dict[str, DataFrame]) -> list[DataFrame]:
+    def _redescribed(
+        self, tables: OrderSources, named: dict[str, DataFrame], staging: Staging
+    ) -> list[DataFrame]:
         """The stored facts of the orders that lookup changes touch; no table without such logs."""
         changed = {id_column(table): named[table] for table in PARTIES if table in named}
         products = [named[PRODUCTS]] if PRODUCTS in named else []
@@ -158,8 +160,10 @@ class CorrectedDataset(BatchedDataset):
             changed["topproductid"] = stack(products).toDF("topproductid")
         if not changed:
             return []
+        # Staged, the ids are judged by their own size instead of that of whole logs and lookups.
+        lists = staging.write_all({key: distinct_keys(ids, [key]) for key, ids in changed.items()})
         stored = self._current().select(*_FACTS)
-        return [stack(keep_matching(stored, ids, [key]) for key, ids in changed.items()).distinct()]
+        return [stack(keep_matching(stored, ids, ids.columns) for ids in lists).distinct()]
 
 
 def corrected_table_sql(table: str, until: str = "infinity") -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType
 
 from orderloom.folders import Folder
-from orderloom.operators.keyed import key_range
+from orderloom.operators.keyed import drop_matching, key_range
 from orderloom.operators.skew import balanced_join
 from orderloom.sources.inline import empty_table
 
@@ -137,19 +137,29 @@ class BatchTable:
         oldest = self._folder(spans[0]).read(self._schema)
         if len(spans) == 1:
             return oldest
-        with_folder = StructType(list(self._schema)).add(_BATCHES, StringType())
-        reader = self._root.spark.read.schema(with_folder).option("basePath", self._root.path)
-        newer = reader.parquet(*(self._folder(span).path for span in spans[1:]))
+        newer = self._numbered(spans[1:])
         if not self._key:
             return oldest.union(newer.drop(_BATCHES))
-        in_range = key_range(oldest, newer, self._key)
+        newest = self._read(spans[-1:])
+        current = self._not_replaced(oldest, newer).union(newest)
+        if len(spans) == 2:
+            return current
+        return current.union(self._latest_versions(self._numbered(spans[1:-1]), newer))
+
+    def _numbered(self, spans: Sequence[_Span]) -> DataFrame:
+        """All rows of the folders, each with the number of its folder's last batch."""
+        with_folder = StructType(list(self._schema)).add(_BATCHES, StringType())
+        reader = self._root.spark.read.schema(with_folder).option("basePath", self._root.path)
+        rows = reader.parquet(*(self._folder(span).path for span in spans))
+        return rows.withColumn(_BATCHES, F.substring_index(_BATCHES, "-", -1).cast("bigint"))
+
+    def _not_replaced(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        in_range = key_range(rows, newer, self._key)
         if in_range is None:
-            return self._latest_versions(oldest, newer)
-        return oldest.where(~in_range).union(self._latest_versions(oldest.where(in_range), newer))
+            return drop_matching(rows, newer, self._key)
+        return rows.where(~in_range).union(drop_matching(rows.where(in_range), newer, self._key))
 
-    def _latest_versions(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
-        newer = newer.withColumn(_BATCHES, F.substring_index(_BATCHES, "-", -1).cast("bigint"))
-        versions = oldest.withColumn(_BATCHES, F.lit(-1)).unionByName(newer)
+    def _latest_versions(self, versions: DataFrame, newer: DataFrame) -> DataFrame:
         latest = newer.groupBy(*self._key).agg(F.max(_BATCHES).alias("_latest"))
         joined = balanced_join(versions, latest, self._key, "left")
         return joined.where(f"_latest IS NULL OR _latest = {_BATCHES}").select(*self._schema.names)

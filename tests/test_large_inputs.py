@@ -9,6 +9,7 @@ from orderloom.operators.keyed import drop_matching
 from orderloom.plans import diagnosis, features, summaries
 from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import LINES, ORDERS
+from orderloom.sinks.batch_table import BatchTable
 from tests import made_up
 from tests.made_up import line, order
 from tests.support import assert_matches_sql, bag, plan_of, sql_settings, write_tables
@@ -78,6 +79,21 @@ def test_dropping_matches_keeps_nulls_repeats_and_what_the_summary_admits_wrongl
     assert bag(drop_matching(rows, keys, ["k"])) == bag(rows.where("k IS NULL OR k % 4 <> 0"))
 
 
+def upserted(spark, path, *batches):
+    """A keyed table after batches of these ranges of ids; ``payload`` is the batch's number."""
+    tables = [spark.range(*ids).selectExpr("id", f"{n} AS payload") for n, ids in enumerate(batches)]
+    stored = BatchTable(spark, str(path), tables[0].schema, ["id"])
+    for number, rows in enumerate(tables):
+        stored.commit(number, rows.coalesce(1))
+    return stored.read()
+
+
+def test_stored_rows_that_no_batch_replaces_are_not_shuffled(spark, tmp_path, nothing_is_small):
+    current = upserted(spark, tmp_path, (0, 5000), (0, 5000, 50))
+    assert shuffled_values(current, "payload") < 200
+    assert bag(current) == bag((n, int(n % 50 == 0)) for n in range(5000))
+
+
 def test_product_features_are_grouped_in_more_tasks_for_more_lines(spark, large):
     figures = features.product_features(spark, large)
     assert_sized(figures, "productid")
