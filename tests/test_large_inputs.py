@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.operators.changes import apply_changes
 from orderloom.operators.keyed import drop_matching
-from orderloom.plans import diagnosis, features, summaries
+from orderloom.plans import diagnosis, features, order_features, summaries
 from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import LINES, ORDERS
 from orderloom.sinks.batch_table import BatchTable
@@ -107,3 +107,8 @@ def test_rejection_causes_check_more_orders_in_more_tasks(spark, large):
 def test_more_lines_are_staged_in_more_buckets(spark, large):
     lines = collect_order_lines(spark, large)
     assert len(lines.inputFiles()) > SESSION_PARTITIONS and lines.count() == 1200
+
+
+def test_staged_lines_are_totalled_in_a_task_per_bucket_without_a_shuffle(spark, large):
+    totals = order_features.order_totals(collect_order_lines(spark, large))
+    assert "Exchange" not in plan_of(totals) and totals.rdd.getNumPartitions() > SESSION_PARTITIONS
