@@ -34,19 +34,23 @@ def customer_features(
     tables = open_sources(spark, sources)
     orders, lines = orders_and_lines(tables, cutoff)
     orders = orders.where("custid IS NOT NULL").select("orderid", "custid", "orderdate")
-    bought = balanced_join(product_tallies(lines), orders, ["orderid"], like=lines)
-    # One grouping gives a customer's rows per order and per product, so the join runs once.
-    by_order, by_product = ["custid", "orderid"], ["custid", "productid"]
-    split = bought.groupingSets([by_order, by_product], "custid", "orderid", "productid").agg(
+    # An order counts with only one of its products, so one grouping of the tallies gives all figures.
+    is_first = F.row_number().over(Window.partitionBy("orderid").orderBy("productid")) == 1
+    tallies = product_tallies(lines).withColumn("is_first", is_first)
+    bought = balanced_join(tallies, orders.withColumn("day", day_of("orderdate")), ["orderid"], like=lines)
+    placed = cluster_in_parts(bought, ["custid"], "productid", like=orders)
+    per_product = placed.groupBy("custid", KEY_PART, "productid").agg(
+        F.count_if("is_first").alias("orders"),
         F.sum("line_count").alias("lines"),
         F.sum("cost").alias("cost"),
-        F.min(day_of("orderdate")).alias("day"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
     )
-    figures = split.groupBy("custid").agg(
-        F.count("orderid").alias("order_count"),
-        F.min("day").alias("first_orderdate"),
-        F.max("day").alias("last_orderdate"),
-        total(F.when(F.isnotnull("orderid"), F.col("cost"))).alias("totalcost"),
+    figures = per_product.groupBy("custid").agg(
+        F.sum("orders").alias("order_count"),
+        F.min("first_day").alias("first_orderdate"),
+        F.max("last_day").alias("last_orderdate"),
+        total("cost").alias("totalcost"),
         most_frequent("productid", "lines").alias("topproductid"),
     )
     names = prefixed("", "companyname", "city")

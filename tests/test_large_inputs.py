@@ -112,3 +112,9 @@ def test_more_lines_are_staged_in_more_buckets(spark, large):
 def test_staged_lines_are_totalled_in_a_task_per_bucket_without_a_shuffle(spark, large):
     totals = order_features.order_totals(collect_order_lines(spark, large))
     assert "Exchange" not in plan_of(totals) and totals.rdd.getNumPartitions() > SESSION_PARTITIONS
+
+
+def test_customer_features_are_grouped_in_more_tasks_for_more_lines(spark, large):
+    figures = features.customer_features(spark, large)
+    assert_sized(figures, r"custid\S+ _key_part")
+    assert_matches_sql(figures, large, features.CUSTOMER_FEATURES_SQL)
