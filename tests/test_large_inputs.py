@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.operators.changes import apply_changes
 from orderloom.operators.keyed import drop_matching
-from orderloom.plans import diagnosis, features, order_features, summaries
+from orderloom.plans import diagnosis, features, load_checks, order_features, summaries
 from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import LINES, ORDERS
 from orderloom.sinks.batch_table import BatchTable
@@ -118,3 +118,9 @@ def test_customer_features_are_grouped_in_more_tasks_for_more_lines(spark, large
     figures = features.customer_features(spark, large)
     assert_sized(figures, r"custid\S+ _key_part")
     assert_matches_sql(figures, large, features.CUSTOMER_FEATURES_SQL)
+
+
+def test_the_key_check_tallies_and_joins_in_more_tasks_for_more_lines(spark, large):
+    report = load_checks.check_primary_key(spark, large)
+    assert_sized(report, "orderid")
+    assert_sized(report, "_id")
