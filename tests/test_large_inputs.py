@@ -7,8 +7,9 @@ import pytest
 from orderloom.operators.changes import apply_changes
 from orderloom.operators.keyed import drop_matching
 from orderloom.plans import diagnosis, features, load_checks, order_features, summaries
+from orderloom.plans.dataset import PARTIES, with_parties
 from orderloom.plans.extracts import collect_order_lines
-from orderloom.plans.tables import LINES, ORDERS
+from orderloom.plans.tables import LINES, ORDERS, OrderSources
 from orderloom.sinks.batch_table import BatchTable
 from tests import made_up
 from tests.made_up import line, order
@@ -124,3 +125,13 @@ def test_the_key_check_tallies_and_joins_in_more_tasks_for_more_lines(spark, lar
     report = load_checks.check_primary_key(spark, large)
     assert_sized(report, "orderid")
     assert_sized(report, "_id")
+
+
+def test_no_shuffle_carries_the_attributes_of_a_broadcast_lookup(spark, folder):
+    tables = OrderSources.from_folder(spark, folder)
+    shippers, customers, employees = map(tables.read, PARTIES)
+    texts = (f"string(id) AS {name}" for name in customers.columns[1:])
+    many = spark.range(2_000_000).selectExpr("id AS custid", *texts)
+    described = with_parties(tables.read(ORDERS), shippers, many, employees)
+    joins = re.findall(r"(SortMerge|ShuffledHash|BroadcastHash)Join", plan_of(described))
+    assert [join == "BroadcastHash" for join in joins] == [True, True, False]
