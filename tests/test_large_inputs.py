@@ -135,3 +135,7 @@ def test_no_shuffle_carries_the_attributes_of_a_broadcast_lookup(spark, folder):
     described = with_parties(tables.read(ORDERS), shippers, many, employees)
     joins = re.findall(r"(SortMerge|ShuffledHash|BroadcastHash)Join", plan_of(described))
     assert [join == "BroadcastHash" for join in joins] == [True, True, False]
+
+
+def test_top_products_get_more_tasks_for_more_lines(spark, large):
+    assert_sized(order_features.order_top_product(spark, large), "orderid")
