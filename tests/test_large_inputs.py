@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.operators.changes import apply_changes
 from orderloom.operators.keyed import drop_matching
-from orderloom.plans import cost_model, diagnosis, features, load_checks, order_features, summaries
+from orderloom.plans import audits, cost_model, diagnosis, features, load_checks, order_features, summaries
 from orderloom.plans.dataset import PARTIES, with_parties
 from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import LINES, ORDERS, OrderSources
@@ -143,3 +143,7 @@ def test_top_products_get_more_tasks_for_more_lines(spark, large):
 
 def test_the_cost_models_examples_get_more_tasks_for_more_lines(spark, large):
     assert_sized(cost_model.cost_examples(OrderSources.from_folder(spark, large), "20160501"), "orderid")
+
+
+def test_the_comparison_of_two_runs_gets_more_tasks_for_more_lines(spark, large):
+    assert_sized(audits.refresh_diff(spark, large), "orderid")
