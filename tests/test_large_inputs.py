@@ -147,3 +147,9 @@ def test_the_cost_models_examples_get_more_tasks_for_more_lines(spark, large):
 
 def test_the_comparison_of_two_runs_gets_more_tasks_for_more_lines(spark, large):
     assert_sized(audits.refresh_diff(spark, large), "orderid")
+
+
+def test_the_limit_check_joins_lines_and_lookups_in_more_tasks_for_more_orders(spark, large):
+    report = load_checks.check_column_limits(spark, large)
+    assert_sized(report, "orderid")
+    assert_sized(report, "custid")
