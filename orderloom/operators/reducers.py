@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DataType, StructType
 
-from orderloom.operators.skew import HotKeys, hot_keys
+from orderloom.operators.skew import HotKeys, cluster, hot_keys
 from orderloom.session import ship_package
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def reduce_groups(
     pairs = pairs.where(F.col("group").isNotNull())
 
     def reduce_ordinary(ordinary: DataFrame) -> DataFrame:
-        counted = ordinary.repartition("group").groupBy("group", "value").count()
+        counted = cluster(ordinary, ["group"]).groupBy("group", "value").count()
         return _apply(counted, reducer.parts, reducer.finish, result_type)
 
     hot = hot_keys(pairs, ["group"])

@@ -153,3 +153,7 @@ def test_the_limit_check_joins_lines_and_lookups_in_more_tasks_for_more_orders(s
     report = load_checks.check_column_limits(spark, large)
     assert_sized(report, "orderid")
     assert_sized(report, "custid")
+
+
+def test_a_reducer_gets_more_tasks_for_more_rows(spark, large):
+    assert_sized(order_features.custom_group_agg(spark, large), "group")
