@@ -157,3 +157,7 @@ def test_the_limit_check_joins_lines_and_lookups_in_more_tasks_for_more_orders(s
 
 def test_a_reducer_gets_more_tasks_for_more_rows(spark, large):
     assert_sized(order_features.custom_group_agg(spark, large), "group")
+
+
+def test_the_conversion_report_gets_more_tasks_for_more_lines(spark, large):
+    assert_sized(load_checks.load_conversions(spark, large), "orderid")
