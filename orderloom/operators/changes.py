@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.keyed import drop_matching
 from orderloom.operators.lookup import attach
 from orderloom.operators.reshape import stack
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import balanced_join, cluster
 
 MOMENT = "recordedat"
 
@@ -106,9 +106,10 @@ def _with_nearest(rows: DataFrame, key: str, value: str, name: str, later: bool
 
     rows = rows.withColumn("_hour", F.unix_date(F.col(MOMENT).cast("date")) * 24 + F.hour(MOMENT))
     closing = (F.min_by if later else F.max_by)(value, F.when(F.isnotnull(value), F.col(MOMENT)))
-    hours = rows.groupBy(key, "_hour").agg(closing.alias(value))
+    hours = cluster(rows, [key, "_hour"]).groupBy(key, "_hour").agg(closing.alias(value))
+    hours = cluster(hours, [key], like=rows)
     carried = hours.withColumn(value, before(Window.partitionBy(key).orderBy(ordered("_hour"))))
-    both = stack([carried.withColumn("_carried", F.lit(True)), rows])
+    both = cluster(stack([carried.withColumn("_carried", F.lit(True)), rows]), [key, "_hour"], like=rows)
     order = F.isnull("_carried"), ordered(MOMENT), F.isnull(value)
     both = both.withColumn(name, before(Window.partitionBy(key, "_hour").orderBy(*order)))
     return both.where("_carried IS NULL").drop("_hour", "_carried")

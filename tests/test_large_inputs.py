@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from orderloom.operators.changes import apply_changes
+from orderloom.operators.changes import apply_changes, attach_as_of
 from orderloom.operators.keyed import drop_matching
 from orderloom.plans import audits, cost_model, diagnosis, features, load_checks, order_features, summaries
 from orderloom.plans.dataset import PARTIES, with_parties
 from orderloom.plans.extracts import collect_order_lines
-from orderloom.plans.tables import LINES, ORDERS, OrderSources
+from orderloom.plans.tables import CHANGE_LOGS, CUSTOMERS, LINES, ORDERS, OrderSources
 from orderloom.sinks.batch_table import BatchTable
 from tests import made_up
 from tests.made_up import line, order
@@ -161,3 +161,8 @@ def test_a_reducer_gets_more_tasks_for_more_rows(spark, large):
 
 def test_the_conversion_report_gets_more_tasks_for_more_lines(spark, large):
     assert_sized(load_checks.load_conversions(spark, large), "orderid")
+
+
+def test_moments_and_changes_are_merged_in_more_tasks_for_more_orders(spark, large):
+    tables = map(OrderSources.from_folder(spark, large).read, (ORDERS, CUSTOMERS, CHANGE_LOGS[CUSTOMERS]))
+    assert_sized(attach_as_of(*tables, "custid", {"city": "city"}, "orderdate"), r"custid\S+ _hour")
