@@ -16,6 +16,10 @@ from orderloom.sources.inline import empty_table
 _BATCHES = "batches"
 _FOLDER_NAME = re.compile(rf"{_BATCHES}=(\d+)-(\d+)")
 
+# Up to so many folders are each screened by the keys of the later ones, and only their replaced rows
+# are shuffled. More would scan those keys too often, so the middle ones then share one join.
+_FOLDERS_READ_SINGLY = 4
+
 
 class _Span(NamedTuple):
     """The batches that one folder holds."""
@@ -140,11 +144,11 @@ class BatchTable:
         newer = self._numbered(spans[1:])
         if not self._key:
             return oldest.union(newer.drop(_BATCHES))
-        newest = self._read(spans[-1:])
-        current = self._not_replaced(oldest, newer).union(newest)
-        if len(spans) == 2:
-            return current
-        return current.union(self._latest_versions(self._numbered(spans[1:-1]), newer))
+        kept = self._not_replaced(oldest, newer)
+        if len(spans) <= _FOLDERS_READ_SINGLY:
+            return kept.union(self._read(spans[1:]))
+        between = self._latest_versions(self._numbered(spans[1:-1]), newer)
+        return kept.union(between).union(self._read(spans[-1:]))
 
     def _numbered(self, spans: Sequence[_Span]) -> DataFrame:
         """All rows of the folders, each with the number of its folder's last batch."""

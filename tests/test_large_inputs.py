@@ -166,3 +166,9 @@ def test_the_conversion_report_gets_more_tasks_for_more_lines(spark, large):
 def test_moments_and_changes_are_merged_in_more_tasks_for_more_orders(spark, large):
     tables = map(OrderSources.from_folder(spark, large).read, (ORDERS, CUSTOMERS, CHANGE_LOGS[CUSTOMERS]))
     assert_sized(attach_as_of(*tables, "custid", {"city": "city"}, "orderdate"), r"custid\S+ _hour")
+
+
+def test_batches_of_mostly_new_keys_are_read_with_little_shuffling(spark, tmp_path, nothing_is_small):
+    current = upserted(spark, tmp_path, (0, 2050), (2000, 4050), (4000, 6000))
+    assert shuffled_values(current, "payload") < 200
+    assert bag(current) == bag((n, n // 2000) for n in range(6000))
