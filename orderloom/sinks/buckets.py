@@ -26,13 +26,13 @@ def is_bucketed(folder: Folder) -> bool:
     return bucketing_is_enabled(folder.spark) and (folder / _LAYOUT).exists()
 
 
-def write_bucketed(folder: Folder, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def write_bucketed(folder: Folder, rows: DataFrame, key: Sequence[str], **options: str) -> DataFrame:
     """Store one file per shuffle partition. Rows that were just joined on the key stay in place."""
     count = sized_partitions(rows) or shuffle_partitions(rows)
     writer = rows.repartition(count, *key).write.bucketBy(count, *key).mode("overwrite")
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     with _passing_table(folder.spark) as table:
-        writer.saveAsTable(table, "parquet", path=_location(folder))
+        writer.saveAsTable(table, "parquet", path=_location(folder), **options)
     if not any(name.endswith(".parquet") for name in folder.names()):
         # Empty buckets have no files, and a folder without any has no columns.
         return folder.write(empty_table(folder.spark, rows.schema))

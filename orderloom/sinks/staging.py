@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# Only Spark reads staged tables, so they can use delta encodings and a codec that older tools lack.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Staging:
     """A folder that one run makes for itself under ``root``, by default the scratch space.
@@ -56,7 +59,10 @@ class Staging:
         self._started.add(name)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), decoded_bytes(rows.schema).alias("bytes"))
-        staged = write_bucketed(stage, rows, bucket_by) if bucket_by else stage.write(rows)
+        if bucket_by:
+            staged = write_bucketed(stage, rows, bucket_by, **_COMPACT)
+        else:
+            staged = stage.write(rows, **_COMPACT)
         self._tables[name] = staged
         # The figures come by way of an event that a busy cluster may drop, so they aren't waited for.
         if written._jo.getRowOrEmpty().isDefined():

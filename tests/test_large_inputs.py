@@ -11,6 +11,7 @@ from orderloom.plans.dataset import PARTIES, with_parties
 from orderloom.plans.extracts import collect_order_lines
 from orderloom.plans.tables import CHANGE_LOGS, CUSTOMERS, LINES, ORDERS, OrderSources
 from orderloom.sinks.batch_table import BatchTable
+from orderloom.sinks.staging import Staging
 from tests import made_up
 from tests.made_up import line, order
 from tests.support import assert_matches_sql, bag, plan_of, sql_settings, write_tables
@@ -172,3 +173,11 @@ def test_batches_of_mostly_new_keys_are_read_with_little_shuffling(spark, tmp_pa
     current = upserted(spark, tmp_path, (0, 2050), (2000, 4050), (4000, 6000))
     assert shuffled_values(current, "payload") < 200
     assert bag(current) == bag((n, n // 2000) for n in range(6000))
+
+
+def test_staged_ids_take_less_than_half_the_room_of_plain_parquet(spark, tmp_path):
+    ids = spark.range(0, 300_000, 3, 1)
+    ids.write.parquet(str(tmp_path / "plain"))
+    assert Staging(spark, str(tmp_path / "staged")).write("Ids", ids).count() == 100_000
+    staged, plain = (next((tmp_path / name).rglob("part-*.parquet")) for name in ("staged", "plain"))
+    assert staged.stat().st_size < plain.stat().st_size / 2
