@@ -181,3 +181,7 @@ def test_staged_ids_take_less_than_half_the_room_of_plain_parquet(spark, tmp_pat
     assert Staging(spark, str(tmp_path / "staged")).write("Ids", ids).count() == 100_000
     staged, plain = (next((tmp_path / name).rglob("part-*.parquet")) for name in ("staged", "plain"))
     assert staged.stat().st_size < plain.stat().st_size / 2
+
+
+def test_the_monthly_summary_gets_more_tasks_for_more_lines(spark, large):
+    assert_sized(summaries.dataset_monthly_summary(spark, large), "orderid")
