@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
-# Only Spark reads staged tables, so they can use delta encodings and a codec that older tools lack.
-_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Only Spark reads staged tables, so they can use a codec that older tools lack.
+_COMPACT = {"compression": "zstd"}
 
 
 class Staging:
