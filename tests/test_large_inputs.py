@@ -1,15 +1,16 @@
 """Larger inputs get more tasks instead of larger ones, and move no more data than they must."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from orderloom.operators.changes import apply_changes, attach_as_of
 from orderloom.operators.keyed import drop_matching
 from orderloom.plans import audits, cost_model, diagnosis, features, load_checks, order_features, summaries
-from orderloom.plans.dataset import PARTIES, with_parties
+from orderloom.plans.dataset import PARTIES, staged_order_totals, with_parties
 from orderloom.plans.extracts import collect_order_lines
-from orderloom.plans.tables import CHANGE_LOGS, CUSTOMERS, LINES, ORDERS, OrderSources
+from orderloom.plans.tables import CHANGE_LOGS, CUSTOMERS, LINES, ORDERS, PRODUCTS, OrderSources
 from orderloom.sinks.batch_table import BatchTable
 from orderloom.sinks.staging import Staging
 from tests import made_up
@@ -51,13 +52,17 @@ def test_supplier_costs_get_more_tasks_for_more_lines(spark, large):
     assert_matches_sql(costs, large, summaries.SUPPLIER_CATEGORY_COST_SQL)
 
 
-def shuffled_values(rows, column):
-    """Compute the table, and count the rows in all shuffles that carry the column."""
+def shuffled_values(rows, column, partitions=None):
+    """Compute the table, and count the rows in all shuffles that carry the column.
+
+    If ``partitions`` is given, only shuffles into that many count.
+    """
 
     def below(node):
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
         carries = node.nodeName() == "Exchange" and f"{column}#" in node.output().toString()
+        carries = carries and partitions in (None, node.outputPartitioning().numPartitions())
         own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
         return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
@@ -185,3 +190,31 @@ def test_staged_ids_take_less_than_half_the_room_of_plain_parquet(spark, tmp_pat
 
 def test_the_monthly_summary_gets_more_tasks_for_more_lines(spark, large):
     assert_sized(summaries.dataset_monthly_summary(spark, large), "orderid")
+
+
+@pytest.fixture
+def bulk(large, tmp_path):
+    """Under the same settings, made-up tables in which one order has a third of the lines.
+
+    That order names two products. The catalogue is large too, and lists some products twice.
+    """
+    rows, late = made_up.shop(), datetime(2017, 12, 24)
+    rows[ORDERS] = [order(n, f"2017-{n % 12 + 1:02}-01", 10 if n % 3 else n) for n in range(300)]
+    rows[LINES] = [line(n // 4, n % 50 or None, str(n)) for n in range(4, 1200)]
+    rows[LINES] += [line(0, 3, "1.5")] * 250 + [line(0, 9, "2", recorded=late)] * 350
+    rows[LINES] += [line(None, 3, "1"), line(404, 3, "1"), line(7, 29, None, recorded=late)]
+    rows[PRODUCTS] += [(n, n % 3 or None, 1) for n in range(3000)]
+    return write_tables(tmp_path, rows)
+
+
+def assert_only_the_bulk_order_takes_fixed_partitions(rows):
+    """Shuffles into the session's partitions carry its two tallies, at most twice, and its own row."""
+    assert shuffled_values(rows, "orderid", SESSION_PARTITIONS) <= 5
+
+
+def test_staged_lines_are_totalled_in_more_tasks_beside_a_hot_order(spark, bulk):
+    staging = Staging(spark)
+    collect_order_lines(spark, bulk, staging=staging)
+    totals = staged_order_totals(staging)
+    assert_only_the_bulk_order_takes_fixed_partitions(totals)
+    assert_matches_sql(totals, bulk, f"FROM ({order_features.ORDER_TOTAL_COST_SQL}) WHERE orderid <> 404")
