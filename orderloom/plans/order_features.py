@@ -9,7 +9,7 @@ from orderloom.functions.money import discounted_cost, total
 from orderloom.operators.frequent import modes_with_ties
 from orderloom.operators.keyed import within_key_range
 from orderloom.operators.reducers import MergingReducer, Reducer, most_frequent_value, reduce_groups
-from orderloom.operators.skew import cluster_unless_hot
+from orderloom.operators.skew import cluster_unless_hot, group_by_key
 from orderloom.plans.tables import LINES, OrderSources, Sources, core_columns, open_sources
 
 
@@ -86,7 +86,7 @@ def order_total_cost(spark: SparkSession, sources: Sources) -> DataFrame:
 def order_top_product(spark: SparkSession, sources: Sources) -> DataFrame:
     """The most frequent product of every order, its lines, and how many products have as many."""
     lines = with_order(open_sources(spark, sources).read(LINES)).select("orderid", "productid")
-    modes = modes_with_ties(cluster_unless_hot(lines, ["orderid"]), ["orderid"], "productid")
+    modes = group_by_key(lines, ["orderid"], lambda rows: modes_with_ties(rows, ["orderid"], "productid"))
     return modes.toDF("orderid", "topproductid", "top_lines", "tied_products")
 
 

@@ -218,3 +218,10 @@ def test_staged_lines_are_totalled_in_more_tasks_beside_a_hot_order(spark, bulk)
     totals = staged_order_totals(staging)
     assert_only_the_bulk_order_takes_fixed_partitions(totals)
     assert_matches_sql(totals, bulk, f"FROM ({order_features.ORDER_TOTAL_COST_SQL}) WHERE orderid <> 404")
+
+
+def test_top_products_get_more_tasks_beside_a_hot_order(spark, bulk):
+    tops = order_features.order_top_product(spark, bulk)
+    assert_only_the_bulk_order_takes_fixed_partitions(tops)
+    assert shuffled_values(tops, "orderid") < 1210, "the hot order's 600 lines are pre-aggregated"
+    assert_matches_sql(tops, bulk, order_features.ORDER_TOP_PRODUCT_SQL)
