@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.folders import Folder, new_scratch_path
 from orderloom.functions.dates import Moment
-from orderloom.operators.skew import balanced_join
+from orderloom.operators.skew import balanced_join, group_by_key
 from orderloom.plans.order_features import order_features, orders_and_lines
 from orderloom.plans.tables import (
     DEFAULT_CUTOFF,
@@ -75,7 +75,9 @@ def cost_examples(tables: OrderSources, cutoff: Moment) -> DataFrame:
     features = order_features(lines).where("totalcost > 0")
     featured = orders.join(features.withColumnRenamed("topproductid", "productid"), "orderid")
     one_category = F.min("categoryid").alias("categoryid")
-    products = tables.read(PRODUCTS).groupBy("productid").agg(one_category)
+    products = group_by_key(
+        tables.read(PRODUCTS), ["productid"], lambda rows: rows.groupBy("productid").agg(one_category)
+    )
     described = balanced_join(featured, products, ["productid"], "left", like=lines)
     return described.select("orderid", "orderdate", "totalcost", *PREDICTORS)
 

@@ -9,7 +9,7 @@ from orderloom.functions.money import discounted_cost, total
 from orderloom.operators.frequent import modes_with_ties
 from orderloom.operators.keyed import within_key_range
 from orderloom.operators.reducers import MergingReducer, Reducer, most_frequent_value, reduce_groups
-from orderloom.operators.skew import cluster_unless_hot, group_by_key
+from orderloom.operators.skew import group_by_key
 from orderloom.plans.tables import LINES, OrderSources, Sources, core_columns, open_sources
 
 
@@ -41,10 +41,8 @@ def product_tallies(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     Tallies add up, and all features of an order follow from them. Lines that a join on ``orderid``
     has ``narrowed`` are either few or well placed already, so they are not clustered again.
     """
-    costed = with_order(lines).select("orderid", "productid", discounted_cost().alias("cost"))
-    placed = costed if narrowed else cluster_unless_hot(costed, ["orderid"], like=lines)
-    grouped = placed.groupBy("orderid", "productid")
-    return grouped.agg(F.count("*").alias("line_count"), F.sum("cost").alias("cost"))
+    costed = _costed(lines)
+    return _tallied(costed) if narrowed else group_by_key(costed, ["orderid"], _tallied, like=lines)
 
 
 def add_up(tallies: DataFrame) -> DataFrame:
@@ -67,9 +65,13 @@ def order_features(lines: DataFrame, narrowed: bool = False) -> DataFrame:
     """Per ``orderid``: ``line_count``, ``totalcost`` and ``topproductid``.
 
     The top product is the one on most lines, whatever their quantities; ties go to the smallest
-    id. This takes one shuffle, or two pre-aggregated ones if an order is hot.
+    id. The lines take one shuffle, or two pre-aggregated ones if their order is hot.
     """
-    return tally_features(product_tallies(lines, narrowed))
+    if narrowed:
+        return tally_features(product_tallies(lines, narrowed))
+    return group_by_key(
+        _costed(lines), ["orderid"], lambda rows: tally_features(_tallied(rows)), lines, for_join=True
+    )
 
 
 def line_cost(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -101,6 +103,15 @@ def custom_group_agg(
     return reduce_groups(open_sources(spark, sources).read(LINES), group, value, reducer)
 
 
+def _costed(lines: DataFrame) -> DataFrame:
+    return with_order(lines).select("orderid", "productid", discounted_cost().alias("cost"))
+
+
+def _tallied(costed: DataFrame) -> DataFrame:
+    grouped = costed.groupBy("orderid", "productid")
+    return grouped.agg(F.count("*").alias("line_count"), F.sum("cost").alias("cost"))
+
+
 COST_SQL = "CAST(unitprice * qty * (1 - discount) AS DECIMAL(31, 7))"
 
 TOTAL_SQL = f"CAST(coalesce(sum({COST_SQL}), 0) AS DECIMAL(38, 7))"

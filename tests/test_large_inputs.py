@@ -225,3 +225,19 @@ def test_top_products_get_more_tasks_beside_a_hot_order(spark, bulk):
     assert_only_the_bulk_order_takes_fixed_partitions(tops)
     assert shuffled_values(tops, "orderid") < 1210, "the hot order's 600 lines are pre-aggregated"
     assert_matches_sql(tops, bulk, order_features.ORDER_TOP_PRODUCT_SQL)
+
+
+def test_tallies_and_features_get_more_tasks_beside_a_hot_order(spark, bulk):
+    lines = OrderSources.from_folder(spark, bulk).read(LINES)
+    tallies, per_order = order_features.product_tallies(lines), order_features.order_features(lines)
+    for rows in (tallies, per_order):
+        assert_only_the_bulk_order_takes_fixed_partitions(rows)
+    for rows in (order_features.tally_features(tallies), per_order):
+        assert_matches_sql(rows, bulk, order_features.ORDER_FEATURES_SQL)
+
+
+def test_the_cost_models_examples_get_more_tasks_for_more_products_and_beside_a_hot_order(spark, bulk):
+    examples = cost_model.cost_examples(OrderSources.from_folder(spark, bulk), "20160501")
+    assert_sized(examples, "productid")
+    assert_only_the_bulk_order_takes_fixed_partitions(examples)
+    assert bag(examples.select("orderid")) == bag((n,) for n in range(300))
