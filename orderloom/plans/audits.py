@@ -7,7 +7,7 @@ from orderloom.functions.dates import Moment, day_of
 from orderloom.functions.frequency import most_frequent
 from orderloom.functions.money import discounted_cost, or_zero, total, whole_units
 from orderloom.operators.reshape import stack
-from orderloom.operators.skew import cluster_unless_hot
+from orderloom.operators.skew import group_by_key
 from orderloom.plans.order_features import (
     CHOSEN_FEATURES_SQL,
     COST_SQL,
@@ -79,23 +79,7 @@ def refresh_diff(
     orders, lines = orders_and_lines(open_sources(spark, sources), cutoff)
     seen = recorded_before(earlier_run)
     costed = lines.withColumns({"cost": discounted_cost(), "old": seen})
-    tallies = (
-        cluster_unless_hot(costed, ["orderid"])
-        .groupBy("orderid", "productid")
-        .agg(
-            F.count("*").alias("new_lines"),
-            F.count_if("old").alias("old_lines"),
-            F.sum("cost").alias("new_cost"),
-            F.sum(F.when(F.col("old"), F.col("cost"))).alias("old_cost"),
-        )
-    )
-    features = tallies.groupBy("orderid").agg(
-        (F.sum("old_lines") > 0).alias("had_lines"),
-        total("old_cost").alias("old_totalcost"),
-        total("new_cost").alias("new_totalcost"),
-        most_frequent("productid", "old_lines").alias("old_topproductid"),
-        most_frequent("productid", "new_lines").alias("new_topproductid"),
-    )
+    features = group_by_key(costed, ["orderid"], _features_of_both_runs, for_join=True)
     existed = seen & F.col("had_lines")
     unchanged = F.expr("old_totalcost = new_totalcost AND old_topproductid <=> new_topproductid")
     return (
@@ -129,6 +113,23 @@ def late_arrival_profile(spark: SparkSession, sources: Sources) -> DataFrame:
     return histogram.withColumn("complete_share", complete / everything)
 
 
+def _features_of_both_runs(costed: DataFrame) -> DataFrame:
+    """Each order's features from all its lines, and from those that are marked ``old``."""
+    tallies = costed.groupBy("orderid", "productid").agg(
+        F.count("*").alias("new_lines"),
+        F.count_if("old").alias("old_lines"),
+        F.sum("cost").alias("new_cost"),
+        F.sum(F.when(F.col("old"), F.col("cost"))).alias("old_cost"),
+    )
+    return tallies.groupBy("orderid").agg(
+        (F.sum("old_lines") > 0).alias("had_lines"),
+        total("old_cost").alias("old_totalcost"),
+        total("new_cost").alias("new_totalcost"),
+        most_frequent("productid", "old_lines").alias("old_topproductid"),
+        most_frequent("productid", "new_lines").alias("new_topproductid"),
+    )
+
+
 REFRESH_RECONCILIATION_SQL = f"""
 WITH judged AS (
     SELECT orderid, totalcost,

@@ -241,3 +241,9 @@ def test_the_cost_models_examples_get_more_tasks_for_more_products_and_beside_a_
     assert_sized(examples, "productid")
     assert_only_the_bulk_order_takes_fixed_partitions(examples)
     assert bag(examples.select("orderid")) == bag((n,) for n in range(300))
+
+
+def test_the_comparison_of_two_runs_gets_more_tasks_beside_a_hot_order(spark, bulk):
+    changes = audits.refresh_diff(spark, bulk)
+    assert_only_the_bulk_order_takes_fixed_partitions(changes)
+    assert_matches_sql(changes, bulk, audits.REFRESH_DIFF_SQL)
