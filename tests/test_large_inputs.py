@@ -247,3 +247,9 @@ def test_the_comparison_of_two_runs_gets_more_tasks_beside_a_hot_order(spark, bu
     changes = audits.refresh_diff(spark, bulk)
     assert_only_the_bulk_order_takes_fixed_partitions(changes)
     assert_matches_sql(changes, bulk, audits.REFRESH_DIFF_SQL)
+
+
+def test_the_limit_check_gets_more_tasks_beside_a_hot_order(spark, bulk):
+    report = load_checks.check_column_limits(spark, bulk)
+    assert_only_the_bulk_order_takes_fixed_partitions(report)
+    assert_matches_sql(report, bulk, load_checks.CHECK_COLUMN_LIMITS_SQL)
