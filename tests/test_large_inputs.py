@@ -253,3 +253,9 @@ def test_the_limit_check_gets_more_tasks_beside_a_hot_order(spark, bulk):
     report = load_checks.check_column_limits(spark, bulk)
     assert_only_the_bulk_order_takes_fixed_partitions(report)
     assert_matches_sql(report, bulk, load_checks.CHECK_COLUMN_LIMITS_SQL)
+
+
+def test_the_conversion_report_gets_more_tasks_beside_a_hot_order(spark, bulk):
+    report = load_checks.load_conversions(spark, bulk)
+    assert_only_the_bulk_order_takes_fixed_partitions(report)
+    assert_matches_sql(report, bulk, load_checks.LOAD_CONVERSIONS_SQL)
