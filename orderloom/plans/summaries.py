@@ -8,7 +8,7 @@ from orderloom.functions.frequency import highest_count, most_frequent
 from orderloom.functions.money import total
 from orderloom.operators.frequent import approx_frequent_values
 from orderloom.operators.lookup import attach
-from orderloom.operators.skew import balanced_join, cluster_unless_hot
+from orderloom.operators.skew import balanced_join, cluster_unless_hot, group_by_key
 from orderloom.plans.dataset import ORDER_DATASET_SQL
 from orderloom.plans.order_features import (
     TOTAL_SQL,
@@ -56,9 +56,10 @@ def dataset_monthly_summary(
     """
     tables = open_sources(spark, sources)
     orders, lines = orders_and_lines(tables, cutoff)
-    name = {"categoryname": "topproductcategoryname"}
-    named = attach(tables.read(PRODUCTS), tables.read(CATEGORIES), "categoryid", name)
-    categories = named.select("productid", "topproductcategoryname").distinct()
+    products, name = tables.read(PRODUCTS), {"categoryname": "topproductcategoryname"}
+    named = attach(products, tables.read(CATEGORIES), "categoryid", name)
+    named = named.select("productid", "topproductcategoryname")
+    categories = group_by_key(named, ["productid"], lambda rows: rows.distinct(), like=products)
     featured = orders.join(order_features(lines), "orderid").select(
         month_of("orderdate").alias("order_month"),
         *("shipcountry", "totalcost"),

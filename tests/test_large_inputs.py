@@ -259,3 +259,10 @@ def test_the_conversion_report_gets_more_tasks_beside_a_hot_order(spark, bulk):
     report = load_checks.load_conversions(spark, bulk)
     assert_only_the_bulk_order_takes_fixed_partitions(report)
     assert_matches_sql(report, bulk, load_checks.LOAD_CONVERSIONS_SQL)
+
+
+def test_the_monthly_summary_gets_more_tasks_for_more_products_and_beside_a_hot_order(spark, bulk):
+    summary = summaries.dataset_monthly_summary(spark, bulk)
+    assert_sized(summary, "productid")
+    assert_only_the_bulk_order_takes_fixed_partitions(summary)
+    assert_matches_sql(summary, bulk, summaries.DATASET_MONTHLY_SUMMARY_SQL)
