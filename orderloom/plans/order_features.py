@@ -61,16 +61,24 @@ def tally_features(tallies: DataFrame) -> DataFrame:
     )
 
 
-def order_features(lines: DataFrame, narrowed: bool = False) -> DataFrame:
+def order_features(lines: DataFrame, narrowed: bool = False, orders: DataFrame | None = None) -> DataFrame:
     """Per ``orderid``: ``line_count``, ``totalcost`` and ``topproductid``.
 
     The top product is the one on most lines, whatever their quantities; ties go to the smallest
     id. The lines take one shuffle, or two pre-aggregated ones if their order is hot.
+
+    Give the ``orders`` that the features will be joined to, so that there are enough tasks for
+    both, however few the lines are. That never changes the rows.
     """
     if narrowed:
         return tally_features(product_tallies(lines, narrowed))
     return group_by_key(
-        _costed(lines), ["orderid"], lambda rows: tally_features(_tallied(rows)), lines, for_join=True
+        _costed(lines),
+        ["orderid"],
+        lambda rows: tally_features(_tallied(rows)),
+        like=lines,
+        for_join=True,
+        partners=[] if orders is None else [orders],
     )
 
 

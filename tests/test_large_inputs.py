@@ -7,6 +7,7 @@ import pytest
 
 from orderloom.operators.changes import apply_changes, attach_as_of
 from orderloom.operators.keyed import drop_matching
+from orderloom.operators.sizes import sized_partitions
 from orderloom.plans import audits, cost_model, diagnosis, features, load_checks, order_features, summaries
 from orderloom.plans.dataset import PARTIES, staged_order_totals, with_parties
 from orderloom.plans.extracts import collect_order_lines
@@ -266,3 +267,26 @@ def test_the_monthly_summary_gets_more_tasks_for_more_products_and_beside_a_hot_
     assert_sized(summary, "productid")
     assert_only_the_bulk_order_takes_fixed_partitions(summary)
     assert_matches_sql(summary, bulk, summaries.DATASET_MONTHLY_SUMMARY_SQL)
+
+
+@pytest.fixture(params=[0, 40], ids=["even", "hot order"])
+def sparse(request, large, tmp_path):
+    """Under the same settings, made-up tables with 1,000 orders, of which only a few have lines."""
+    rows = made_up.shop()
+    rows[ORDERS] = [order(n, f"{2015 + n % 3}-06-01", 10 if n % 2 else n) for n in range(1000)]
+    rows[LINES] = [line(n // 2, n % 4 or None, "2.5") for n in range(12)]
+    rows[LINES] += [line(1, 3, "2.5")] * request.param
+    return write_tables(tmp_path, rows)
+
+
+def assert_sized_for_the_orders(rows, folder, key="orderid"):
+    """The plan shuffles by the key into at least as many partitions as the orders alone need."""
+    needed = sized_partitions(OrderSources.from_folder(rows.sparkSession, folder).read(ORDERS))
+    counts = re.findall(rf"Exchange hashpartitioning\({key}#.*, (\d+)\), ENSURE", plan_of(rows))
+    assert max(map(int, counts)) >= needed > SESSION_PARTITIONS, counts
+
+
+def test_the_limit_check_gets_more_tasks_for_more_orders_with_few_lines(spark, sparse):
+    report = load_checks.check_column_limits(spark, sparse)
+    assert_sized_for_the_orders(report, sparse)
+    assert_matches_sql(report, sparse, load_checks.CHECK_COLUMN_LIMITS_SQL)
