@@ -79,7 +79,7 @@ def refresh_diff(
     orders, lines = orders_and_lines(open_sources(spark, sources), cutoff)
     seen = recorded_before(earlier_run)
     costed = lines.withColumns({"cost": discounted_cost(), "old": seen})
-    features = group_by_key(costed, ["orderid"], _features_of_both_runs, for_join=True)
+    features = group_by_key(costed, ["orderid"], _features_of_both_runs, for_join=True, partners=[orders])
     existed = seen & F.col("had_lines")
     unchanged = F.expr("old_totalcost = new_totalcost AND old_topproductid <=> new_topproductid")
     return (

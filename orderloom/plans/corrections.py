@@ -114,7 +114,7 @@ class CorrectedDataset(BatchedDataset):
     def _build(self, end: datetime) -> int:
         tables = corrected(self._tables, end, self._logs)
         orders, lines = orders_and_lines(tables, self._cutoff)
-        with described_batch(tables, orders.join(order_features(lines), "orderid")) as rows:
+        with described_batch(tables, orders.join(order_features(lines, orders=orders), "orderid")) as rows:
             return self._commit(rows.withColumn("removed", F.lit(False)), end)
 
     def _merge(self, start: datetime, end: datetime) -> int:

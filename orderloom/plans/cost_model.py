@@ -72,7 +72,7 @@ class CostModel:
 def cost_examples(tables: OrderSources, cutoff: Moment) -> DataFrame:
     """One row per recent order with a positive total: date, ``totalcost`` and the predictors."""
     orders, lines = orders_and_lines(tables, cutoff)
-    features = order_features(lines).where("totalcost > 0")
+    features = order_features(lines, orders=orders).where("totalcost > 0")
     featured = orders.join(features.withColumnRenamed("topproductid", "productid"), "orderid")
     one_category = F.min("categoryid").alias("categoryid")
     products = group_by_key(

@@ -100,7 +100,8 @@ def lookup_match_rates(
 def _dataset_orders(tables: OrderSources, cutoff: Moment | None) -> DataFrame:
     """The orders that have lines, each with its top product as ``productid``."""
     orders, lines = orders_and_lines(tables, cutoff)
-    return orders.join(order_features(lines).withColumnRenamed("topproductid", "productid"), "orderid")
+    features = order_features(lines, orders=orders)
+    return orders.join(features.withColumnRenamed("topproductid", "productid"), "orderid")
 
 
 def _uses(orders: DataFrame, used: tuple[str, ...]) -> DataFrame:

@@ -60,7 +60,7 @@ def dataset_monthly_summary(
     named = attach(products, tables.read(CATEGORIES), "categoryid", name)
     named = named.select("productid", "topproductcategoryname")
     categories = group_by_key(named, ["productid"], lambda rows: rows.distinct(), like=products)
-    featured = orders.join(order_features(lines), "orderid").select(
+    featured = orders.join(order_features(lines, orders=orders), "orderid").select(
         month_of("orderdate").alias("order_month"),
         *("shipcountry", "totalcost"),
         F.col("topproductid").alias("productid"),

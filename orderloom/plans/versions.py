@@ -54,7 +54,7 @@ def point_in_time_dataset(
     """
     tables = open_sources(spark, sources)
     orders, lines = orders_and_lines(tables, cutoff)
-    features = order_features(lines).withColumnRenamed("topproductid", "productid")
+    features = order_features(lines, orders=orders).withColumnRenamed("topproductid", "productid")
     rows = orders.drop("recordedat").join(features, "orderid")
     with scratch_staging(spark) as staging:
         for stage, lookups in _HOPS.items():

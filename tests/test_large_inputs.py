@@ -290,3 +290,16 @@ def test_the_limit_check_gets_more_tasks_for_more_orders_with_few_lines(spark, s
     report = load_checks.check_column_limits(spark, sparse)
     assert_sized_for_the_orders(report, sparse)
     assert_matches_sql(report, sparse, load_checks.CHECK_COLUMN_LIMITS_SQL)
+
+
+def test_the_conversion_report_gets_more_tasks_for_more_orders_with_few_lines(spark, sparse):
+    report = load_checks.load_conversions(spark, sparse)
+    assert_sized_for_the_orders(report, sparse)
+    assert_matches_sql(report, sparse, load_checks.LOAD_CONVERSIONS_SQL)
+
+
+@pytest.mark.parametrize(
+    "job", [audits.refresh_diff, diagnosis.lookup_match_rates, summaries.dataset_monthly_summary]
+)
+def test_recent_orders_with_few_lines_meet_their_features_in_more_tasks(spark, sparse, job):
+    assert_sized_for_the_orders(job(spark, sparse), sparse)
