Find the orders touched by lookup changes in one scan

Symptom: incremental_lookup_changes worked out the whole current dataset once for each of its four lists of changed ids, and corrected the products once for categories and again for suppliers.
Evidence: At 0.1 GB the search for touched orders scanned the first stored batch 4 times in batch 1 and 12 times in batch 2: together 15.6 million rows read, 28 stages and 39 MB shuffled.
Fix: All id lists that can be broadcast share one scan, and only the rows they name are compared with the keys of later batches. A longer list keeps its own skew-safe join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2098 -> 1752 s, shuffle 5.20 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 17.69 -> 8.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 848 -> 285 MB; at 6 GB of input CPU 8658 -> 7285 s, shuffle 54.56 -> 48.88 GB, spill 0.00 -> 0.00 GB, read 98.28 -> 47.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 2016 -> 1412 s, shuffle 4.54 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 15.21 -> 7.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 546 -> 285 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from orderloom.functions.predicates import any_of, has_null
 from orderloom.operators.bloom import BROADCAST_LIMIT_BYTES, KeySummary
+from orderloom.operators.reshape import stack
 from orderloom.operators.sizes import estimated_bytes, fits_broadcast, is_small
 from orderloom.operators.skew import (
     balanced_join,
@@ -87,6 +88,25 @@ def keep_matching(rows: DataFrame, referring: DataFrame, key: Sequence[str]) ->
     return sample_instead(matching, like)
 
 
+def keep_matching_any(rows: DataFrame, lists: Sequence[DataFrame]) -> DataFrame:
+    """The rows that at least one of the lists names; each list's columns are its key.
+
+    All lists that can be broadcast share one scan of the rows. A longer one takes its own
+    ``keep_matching``, so a row that several lists name may come more than once.
+    """
+    marked, marks, found = rows, [], []
+    for listed in lists:
+        keys = distinct_keys(listed, listed.columns)
+        if fits_broadcast(keys):
+            marks.append(f"_listed{len(marks)}")
+            marked = marked.join(F.broadcast(keys.withColumn(marks[-1], F.lit(True))), keys.columns, "left")
+        else:
+            found.append(keep_matching(rows, listed, listed.columns))
+    if marks:
+        found.append(marked.where(any_of(map(F.isnotnull, marks))).select(*rows.columns))
+    return stack(found)
+
+
 def drop_matching(rows: DataFrame, referring: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``referring``, those with a null in it included.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType
 
 from orderloom.functions.dates import Moment
 from orderloom.operators.changes import apply_changes
-from orderloom.operators.keyed import distinct_keys, keep_matching
+from orderloom.operators.keyed import distinct_keys, keep_matching, keep_matching_any
 from orderloom.operators.reshape import stack
 from orderloom.plans.dataset import BUILT, ORDER_DATASET_SQL, PARTIES, described_batch
 from orderloom.plans.incremental import BATCH_NUMBER_SQL, BatchedDataset
@@ -151,19 +151,16 @@ class CorrectedDataset(BatchedDataset):
         """The stored facts of the orders that lookup changes touch; no table without such logs."""
         changed = {id_column(table): named[table] for table in PARTIES if table in named}
         products = [named[PRODUCTS]] if PRODUCTS in named else []
-        products += [
-            keep_matching(tables.read(PRODUCTS), named[table], [id_column(table)]).select("productid")
-            for table in (CATEGORIES, SUPPLIERS)
-            if table in named
-        ]
+        if indirect := [named[table] for table in (CATEGORIES, SUPPLIERS) if table in named]:
+            products.append(keep_matching_any(tables.read(PRODUCTS), indirect).select("productid"))
         if products:
             changed["topproductid"] = stack(products).toDF("topproductid")
         if not changed:
             return []
         # Staged, the ids are judged by their own size instead of that of whole logs and lookups.
         lists = staging.write_all({key: distinct_keys(ids, [key]) for key, ids in changed.items()})
-        stored = self._current().select(*_FACTS)
-        return [stack(keep_matching(stored, ids, ids.columns) for ids in lists).distinct()]
+        touched = self.stored.read_chosen(lambda rows: keep_matching_any(rows.where("NOT removed"), lists))
+        return [touched.select(*_FACTS).distinct()]
 
 
 def corrected_table_sql(table: str, until: str = "infinity") -> str:

@@ -97,6 +97,17 @@ class BatchTable:
         spans = self._current()
         return self._read(spans) if spans else empty_table(self._root.spark, self._schema)
 
+    def read_chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``choose`` keeps. It must judge each row alone and keep all columns.
+
+        Choosing comes first, so that only the chosen rows are compared with the later batches' keys.
+        """
+        spans = self._current()
+        if len(spans) < 2 or not self._key:
+            return choose(self.read())
+        versions = self._numbered(spans)
+        return self._latest_versions(choose(versions), self._numbered(spans[1:]), like=versions)
+
     def compact(self) -> str | None:
         """Write the current rows as one plain Parquet folder, and return its path."""
         spans = self._current()
@@ -163,7 +174,9 @@ class BatchTable:
             return drop_matching(rows, newer, self._key)
         return rows.where(~in_range).union(drop_matching(rows.where(in_range), newer, self._key))
 
-    def _latest_versions(self, versions: DataFrame, newer: DataFrame) -> DataFrame:
+    def _latest_versions(
+        self, versions: DataFrame, newer: DataFrame, like: DataFrame | None = None
+    ) -> DataFrame:
         latest = newer.groupBy(*self._key).agg(F.max(_BATCHES).alias("_latest"))
-        joined = balanced_join(versions, latest, self._key, "left")
+        joined = balanced_join(versions, latest, self._key, "left", like)
         return joined.where(f"_latest IS NULL OR _latest = {_BATCHES}").select(*self._schema.names)

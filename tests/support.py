@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.plans.tables import ALL_SCHEMAS
+from orderloom.sinks.staging import Staging
 
 # DuckDB's names for the types that Spark spells differently.
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -69,6 +70,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_counts(rows: DataFrame) -> Counter:
+    """How often the table's plan scans each folder or file, by its name."""
+    leaves, names = rows._jdf.queryExecution().optimizedPlan().collectLeaves(), Counter()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            paths = leaf.relation().location().rootPaths()
+            names.update(paths.apply(n).getName() for n in range(paths.size()))
+    return names
+
+
+def record_staging(monkeypatch) -> dict[str, Counter]:
+    """From now on, note the ``scan_counts`` of the table last staged under each name."""
+    scans, write = {}, Staging.write
+
+    def recording(staging, name, rows, *layout):
+        scans[name] = scan_counts(rows)
+        return write(staging, name, rows, *layout)
+
+    monkeypatch.setattr(Staging, "write", recording)
+    return scans
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns)).collect()
     return max(Counter(row.task for row in tasks).values()) / len(tasks)

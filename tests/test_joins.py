@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.keyed import keep_matching, within_key_range
+from orderloom.operators.keyed import keep_matching, keep_matching_any, within_key_range
 from orderloom.operators.lookup import attach
 from orderloom.operators.sizes import estimated_bytes
 from orderloom.operators.skew import balanced_join, cluster_unless_hot, hot_keys
@@ -126,6 +126,14 @@ def test_matching_keeps_repeats_and_needs_all_columns_of_one_row(spark):
     assert bag(keep_matching(rows, keys, ["b", "a"])) == bag([(1, "x"), (1, "x"), (2, "")])
 
 
+def test_short_long_and_empty_lists_together_find_the_rows_that_any_names(spark):
+    named = [(1, None, 0), (1, None, 0), (None, 7, 0)]
+    rows = inline_table(spark, [*named, (None, None, None), (2, -1, 0)], "a long, b long, c long")
+    short, empty = inline_table(spark, [[1], [1], [None]], "a long"), inline_table(spark, [], "c long")
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert bag(keep_matching_any(rows, [short, spark.range(1000).toDF("b"), empty])) == bag(named)
+
+
 def test_few_scattered_keys_are_sent_as_a_summary_and_still_match_exactly(spark, nothing_is_small):
     rows, keys = spark.range(200_000), spark.range(0, 200_000, 100)
     matching = keep_matching(rows, keys, ["id"])

@@ -5,14 +5,14 @@ from datetime import datetime
 import pytest
 
 from orderloom.plans.backfill import backfill_months, monthly_dataset, write_all_months
-from orderloom.plans.corrections import CorrectedDataset, corrected
+from orderloom.plans.corrections import LOOKUP_TABLES, CorrectedDataset, corrected
 from orderloom.plans.dataset import order_dataset
 from orderloom.plans.incremental import IncrementalDataset
 from orderloom.plans.tables import CUSTOMERS, LINES, ORDERS, OrderSources
 from orderloom.sources.base import frame_source
 from tests import made_up
 from tests.made_up import line, order
-from tests.support import bag, failing_rows, files_under, write_table, write_tables
+from tests.support import bag, failing_rows, files_under, record_staging, write_table, write_tables
 
 MAY, JUNE, JULY = (datetime(2017, month, 1) for month in (5, 6, 7))
 
@@ -103,3 +103,13 @@ def test_all_logs_together_give_a_fresh_build_after_every_batch(spark, folders,
     assert dataset.advance() is None
     with pytest.raises(ValueError, match="follow"):
         CorrectedDataset(tables, str(tmp_path), logs=[ORDERS]).advance()
+
+
+def test_one_scan_finds_the_orders_that_any_lookup_change_touches(spark, folders, tmp_path, monkeypatch):
+    tables, scans = OrderSources.from_folder(spark, folders["troubled"]), record_staging(monkeypatch)
+    dataset = CorrectedDataset(tables, str(tmp_path), logs=LOOKUP_TABLES)
+    for end in ("20171001", "20171101", "20171201"):
+        dataset.advance(end)
+    assert scans["Featured"]["batches=0-0"] == 1 and scans["topproductid"]["src_products.parquet"] == 1
+    fresh = order_dataset(spark, corrected(tables, logs=LOOKUP_TABLES))
+    assert bag(dataset.read().drop("last_batch")) == bag(fresh)

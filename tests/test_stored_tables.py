@@ -61,6 +61,20 @@ def test_rows_outside_the_range_of_changed_keys_are_kept(
     assert bag(table.read()) == bag([*kept, (2, "b"), (4, "b")])
 
 
+def test_choosing_rows_brings_no_replaced_one_back(spark, tmp_path, schema, named):
+    def choose(rows):
+        return rows.where("name = 'a'")
+
+    table = BatchTable(spark, str(tmp_path), schema, ["id"])
+    assert table.read_chosen(choose).count() == 0
+    table.commit(0, named((None, "a"), (1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "a"), (5, None)))
+    table.commit(1, named((None, "a"), (2, "b"), (3, "a"), (4, "a")))
+    table.commit(2, named())
+    table.commit(3, named((4, "a"), (4, "b")))
+    chosen = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (3, "a"), (4, "a")]
+    assert bag(table.read_chosen(choose)) == bag(chosen) == bag(choose(table.read()))
+
+
 def test_a_replayed_batch_is_skipped_and_a_failed_one_is_redone(spark, tmp_path, schema, named):
     table = BatchTable(spark, str(tmp_path), schema)
     table.commit(0, named((1, "a")), note="first")
