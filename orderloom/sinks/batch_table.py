@@ -92,6 +92,13 @@ class BatchTable:
         """The rows that one batch brought."""
         return self._read([_Span(number, number)])
 
+    def read_before(self, number: int) -> DataFrame | None:
+        """The rows as they were before a batch; None if a merge has mixed them with its own."""
+        spans = [span for span in self._current() if span.first < number]
+        if not spans:
+            return empty_table(self._root.spark, self._schema)
+        return self._read(spans) if spans[-1].last < number else None
+
     def read(self) -> DataFrame:
         """The current rows."""
         spans = self._current()

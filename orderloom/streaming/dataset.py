@@ -19,6 +19,7 @@ from orderloom.plans.tables import (
     dated_from,
 )
 from orderloom.sinks.batch_table import BatchTable
+from orderloom.sinks.staging import Staging, scratch_staging
 from orderloom.streaming.base import StreamJob
 from orderloom.streaming.features import RunningTallies
 
@@ -54,10 +55,24 @@ class OrderDatasetStream(StreamJob):
                 lambda: self.tallies.add(number, arrivals.where("NOT is_order")),
             ],
         )
+        with scratch_staging(self.spark) as staging:
+            orders = self._touched_orders(number, new_orders, new_tallies, staging)
+            # Lines whose order is too old or yet to come stay in the tallies, but need no features.
+            features = self.tallies.features_of(orders.select("orderid"))
+            with assembled_batch(self._tables, orders, features) as rows:
+                self.dataset.commit(number, rows)
+
+    def _touched_orders(
+        self, number: int, new_orders: DataFrame, new_tallies: DataFrame, staging: Staging
+    ) -> DataFrame:
+        """A batch's own orders, which need no search, and the earlier ones that it names."""
+        if number == 0:
+            return new_orders
         touched = new_orders.select("orderid").union(new_tallies.select("orderid"))
-        orders = keep_matching(self.orders.read(), touched, ["orderid"])
-        with assembled_batch(self._tables, orders, self.tallies.features_of(touched)) as rows:
-            self.dataset.commit(number, rows)
+        earlier = self.orders.read_before(number)
+        if earlier is None:
+            return staging.write("Touched", keep_matching(self.orders.read(), touched, ["orderid"]))
+        return new_orders.unionByName(staging.write("Touched", keep_matching(earlier, touched, ["orderid"])))
 
     def _add_orders(self, number: int, orders: DataFrame) -> DataFrame:
         self.orders.commit(number, orders.sortWithinPartitions("orderid"))

@@ -14,8 +14,9 @@ from orderloom.streaming.base import read_arrivals
 from orderloom.streaming.dataset import OrderDatasetStream
 from orderloom.streaming.extracts import CustomerExtractStream, EnrichedOrderStream
 from orderloom.streaming.features import OrderFeatureStream
-from tests.made_up import order
-from tests.support import assert_matches_sql, plan_of, run_sql, write_table
+from tests import made_up
+from tests.made_up import line, order
+from tests.support import assert_matches_sql, plan_of, record_staging, run_sql, write_table, write_tables
 
 PARTS = 3
 
@@ -118,3 +119,33 @@ def test_a_customer_that_turns_hot_in_a_later_batch_is_split(spark, folders, tmp
         write_table(tmp_path / ORDERS / f"{name}.parquet", ORDERS, orders)
         job.catch_up(feed.orders)
     assert salted == [False, True]
+
+
+def test_only_earlier_orders_are_searched_and_tallies_are_scanned_once(spark, tmp_path, monkeypatch):
+    # Order 1 comes twice, 2 follows its line, 3 gets a late line, 4 is too old and 404 never comes.
+    first = {
+        ORDERS: [order(1, "2017-01-01"), order(3, "2017-01-03", None), order(4, "2015-01-01")],
+        LINES: [line(1, 3, "1"), line(2, 9, "2"), line(3, None, None), line(None, 3, "1")],
+    }
+    second = {
+        ORDERS: [order(1, "2017-01-01"), order(2, "2017-01-02", country=None), order(None, "2017-01-01")],
+        LINES: [line(3, 9, "3"), line(3, 9, "3"), line(4, 3, "4"), line(404, 3, "1")],
+    }
+    whole = made_up.shop() | {table: first[table] + second[table] for table in first}
+    feed, scans = Feed(spark, write_tables(tmp_path / "whole", whole), tmp_path), record_staging(monkeypatch)
+    job, streams = OrderDatasetStream(feed.tables, feed.path), [feed.orders, feed.lines]
+    for table, rows in first.items():
+        write_table(tmp_path / table / "first.parquet", table, rows)
+    job.catch_up(*streams)
+    assert "Touched" not in scans
+    assert scans["Featured"] == {"batches=0-0": 3}, "the orders, their ids and the tallies"
+
+    for table, rows in second.items():
+        write_table(tmp_path / table / "second.parquet", table, rows)
+    stop_at(job, job.dataset, streams, after_commit=False)
+    assert scans["Touched"] == {"batches=0-0": 1, "batches=1-1": 2}, "earlier orders, and both new id lists"
+
+    job = OrderDatasetStream(feed.tables, feed.path)
+    job.orders.compact()
+    job.catch_up(*streams)
+    assert_matches_sql(job.read(), feed.folder, ORDER_DATASET_SQL)
