@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
-from orderloom.operators.keyed import is_shuffled_by_key
+from orderloom.operators.keyed import distinct_keys, is_shuffled_by_key
+from orderloom.operators.skew import inherit_sample
 from orderloom.sinks.buckets import bucketing_is_enabled
-from orderloom.sinks.staging import Staging
+from orderloom.sinks.staging import Staging, scratch_staging
 from orderloom.sources.base import Source
 
 log = logging.getLogger(__name__)
@@ -89,9 +91,10 @@ def extract_entity(entity: Entity, staging: Staging) -> DataFrame:
         return stage(parent)
     if entity.parent_key:
         parent = parent.select(*(F.col(p).alias(k) for p, k in zip(entity.parent_key, entity.key)))
-    with entity.source.matching(parent, entity.key) as rows:
+    with _wanted_keys(entity, parent, staging) as keys, entity.source.matching(keys, entity.key) as rows:
         worth_it = entity.regrouped and bucketing_is_enabled(staging.spark)
-        return stage(rows, entity.key if worth_it and is_shuffled_by_key(rows, parent, entity.key) else ())
+        staged = stage(rows, entity.key if worth_it and is_shuffled_by_key(rows, keys, entity.key) else ())
+        return inherit_sample(staged, rows)
 
 
 def lineage(entities: Sequence[Entity], name: str) -> list[Entity]:
@@ -104,6 +107,19 @@ def lineage(entities: Sequence[Entity], name: str) -> list[Entity]:
     return chain
 
 
+@contextmanager
+def _wanted_keys(entity: Entity, parent: DataFrame, staging: Staging) -> Iterator[DataFrame]:
+    """A table with the parent's keys, which a source reads once for their ranges and again to match.
+
+    A parent large enough for buckets is scanned just once, for a list that has each key once.
+    """
+    if not staging.is_bucketed(entity.parent):
+        yield parent
+        return
+    with scratch_staging(staging.spark, staging.folder.path) as scratch:
+        yield scratch.write("Keys", distinct_keys(parent, entity.key))
+
+
 def _check_order(entities: Sequence[Entity]) -> None:
     declared: set[str] = set()
     for entity in entities:

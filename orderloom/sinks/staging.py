@@ -116,9 +116,9 @@ class Staging:
 
 
 @contextmanager
-def scratch_staging(spark: SparkSession) -> Iterator[Staging]:
+def scratch_staging(spark: SparkSession, root: str | None = None) -> Iterator[Staging]:
     """Staging for intermediate tables that nothing reads once the block has ended."""
-    staging = Staging(spark)
+    staging = Staging(spark, root)
     try:
         yield staging
     finally:

@@ -5,15 +5,15 @@ from collections import Counter
 
 import pytest
 
-from orderloom.operators import skew
+from orderloom.operators import keyed, skew
 from orderloom.plans import audits, features, key_lists, source_checks, summaries
 from orderloom.plans.dataset import order_dataset, order_lines
 from orderloom.plans.extracts import Stage, collect_order_lines, open_staging
 from orderloom.plans.load_checks import check_primary_key
 from orderloom.plans.order_features import order_features, order_top_product
-from orderloom.plans.refresh import order_dataset_refresh
+from orderloom.plans.refresh import ORDER_DATASET_REFRESH_SQL, order_dataset_refresh
 from orderloom.plans.tables import DEFAULT_CUTOFF, LINES, OrderSources
-from tests.support import bag, plan_of, sql_settings
+from tests.support import assert_matches_sql, bag, plan_of, scan_counts, sql_settings
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -83,6 +83,34 @@ def test_a_refresh_samples_each_stored_table_once_and_no_join(spark, folders, mo
     assert set(sampled.values()) == {1}
 
 
+@pytest.mark.parametrize("tables", ["shop", "empty"])
+def test_a_refresh_scans_its_staged_lines_for_no_sample_or_ranges(
+    spark, folders, tmp_path, monkeypatch, tables
+):
+    def scanned_by(module, name):
+        scans, probe = Counter(), getattr(module, name)
+
+        def counting(rows, keys):
+            scans.update(scan_counts(rows))
+            return probe(rows, keys)
+
+        monkeypatch.setattr(module, name, counting)
+        return scans
+
+    sampled, ranged = scanned_by(skew, "_profile"), scanned_by(keyed, "_covering_ranges")
+    loaded = order_dataset_refresh(spark, folders[tables], staging_root=str(tmp_path))
+    assert_matches_sql(loaded, folders[tables], ORDER_DATASET_REFRESH_SQL)
+    assert Stage.LINES not in sampled and list(tmp_path.iterdir()) == []
+    assert tables == "empty" or Stage.LINES not in ranged
+
+
+def test_staged_lines_keep_the_hot_keys_found_in_their_source(spark, folders, monkeypatch):
+    lines = collect_order_lines(spark, folders["lopsided"])
+    monkeypatch.setattr(skew, "_profile", lambda *_: pytest.fail("the lines were sampled again"))
+    for key in ("orderid", "productid"):
+        assert lines.where(skew.hot_keys(lines, [key]).is_hot).count() > lines.count() / 5
+
+
 @pytest.mark.parametrize("tables", ["larger", "lopsided"])
 def test_both_key_checks_share_one_scan_of_the_lines(spark, folders, tables):
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
