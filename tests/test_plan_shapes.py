@@ -7,7 +7,7 @@ import pytest
 
 from orderloom.operators import keyed, skew
 from orderloom.plans import audits, features, key_lists, source_checks, summaries
-from orderloom.plans.dataset import order_dataset, order_lines
+from orderloom.plans.dataset import assembled_batch, order_dataset, order_lines
 from orderloom.plans.extracts import Stage, collect_order_lines, open_staging
 from orderloom.plans.load_checks import check_primary_key
 from orderloom.plans.order_features import order_features, order_top_product
@@ -104,6 +104,21 @@ def test_a_refresh_scans_its_staged_lines_for_no_sample_or_ranges(
     assert tables == "empty" or Stage.LINES not in ranged
 
 
+def test_a_batch_samples_the_tables_of_the_product_lookup_once(spark, folders, monkeypatch):
+    tables = OrderSources.from_folder(spark, folders["troubled"])
+    expected, sampled, profile = bag(order_dataset(spark, tables)), Counter(), skew._profile
+
+    def counting(rows, keys):
+        sampled.update(scan_counts(rows))
+        return profile(rows, keys)
+
+    monkeypatch.setattr(skew, "_profile", counting)
+    orders = tables.orders_from(DEFAULT_CUTOFF)
+    with assembled_batch(tables, orders, order_features(tables.read(LINES))) as rows:
+        assert bag(rows) == expected
+    assert sampled["src_products.parquet"] == sampled["src_suppliers.parquet"] == 1
+
+
 def test_staged_lines_keep_the_hot_keys_found_in_their_source(spark, folders, monkeypatch):
     lines = collect_order_lines(spark, folders["lopsided"])
     monkeypatch.setattr(skew, "_profile", lambda *_: pytest.fail("the lines were sampled again"))
